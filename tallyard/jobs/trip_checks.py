@@ -1,0 +1,38 @@
+"""Checks to run on monthly trip files before trusting them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyard.analyses.trips import file_profile, verdict
+from tallyard.operators.ranking import share_of
+from tallyard.sinks.files import write_table
+from tallyard.sources.trips import read_trips
+
+ACCEPTED = "accepted"
+QUARANTINE = "quarantine"
+PREVIEW_ROWS = 5
+
+
+def profile(spark: SparkSession, pattern: str) -> DataFrame:
+    """Show the schema and a few rows of the matching files, and return their measures' profile."""
+    trips = read_trips(spark, pattern)
+    trips.printSchema()
+    trips.show(PREVIEW_ROWS, truncate=False)
+    return file_profile(trips)
+
+
+def validate(trips: DataFrame, year: int, output: str) -> DataFrame:
+    """Split the trips into an accepted table and a quarantine that gives each row's ``verdict``.
+
+    Returns the rows per monthly file and verdict, counted in the written tables, and their share
+    of the file.
+    """
+    is_ok = verdict(year) == "ok"
+    accepted = write_table(trips.where(is_ok), output, ACCEPTED)
+    doubtful = write_table(trips.where(~is_ok).withColumn("verdict", verdict(year)), output, QUARANTINE)
+    return (
+        doubtful.unionByName(accepted.withColumn("verdict", F.lit("ok")))
+        .groupBy("file_month", "verdict")
+        .agg(F.count("*").alias("num_rows"))
+        .withColumn("share", share_of("num_rows", ["file_month"]))
+    )
