@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.lines import has_level, log_level
-from tallyard.scratch import measured_checkpoint
+from tallyard.scratch import checkpoint
 
 # The share of all lines that is shortlisted, per line of the sample.
 SHORTLIST_SHARE = 5e-5
@@ -36,8 +36,8 @@ class UniformSample:
         """
         if shortlist is None:
             shortlist = lines.where(self.is_shortlisted())
-        winners, measures = measured_checkpoint(self._lowest(shortlist), size=F.count("*"))
-        if measures["size"] < self.size:
+        winners = checkpoint(self._lowest(shortlist))
+        if winners.count() < self.size:
             winners = self._lowest(lines.where(has_level()))
         return _as_entries(winners)
 

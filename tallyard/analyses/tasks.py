@@ -29,14 +29,17 @@ def task_runs(lines: DataFrame) -> DataFrame:
     """One record per run with any message, however incomplete.
 
     ``outcome`` is ``finished``, else ``failed``, else ``open``. ``duration_sec`` is null where an
-    end is missing or the clock stepped back.
+    end is missing or the clock stepped back. The run's first message names its stage and task;
+    within one line a start comes before a finish, and a finish before a failure.
     """
     identity = ["stage", "task_index", "task_try"]
+    within_line = F.when(is_message(TASK_START), 0).when(is_message(TASK_FINISH), 1).otherwise(2)
+    position = F.col("line_no") * 3 + within_line
     runs = (
         timed(find_messages(lines, dict.fromkeys(_TASK_MESSAGES, ["tid", *identity])))
         .groupBy("file_path", "tid")
         .agg(
-            *(F.min_by(name, "line_no").alias(name) for name in identity),
+            *(F.min_by(name, position).alias(name) for name in identity),
             _time_of_first(TASK_START).alias("start_time"),
             _time_of_first(TASK_FINISH).alias("finish_time"),
             _time_of_first(TASK_FAILURE).alias("failure_time"),

@@ -46,7 +46,7 @@ def stage_months(trips: DataFrame, months: Iterable[str], staging: str) -> DataF
     A month counts as staged once its folder has a success marker, and is then left alone. All
     others are copied in one pass. A month without rows is reported and skipped.
     """
-    spark = trips.sparkSession
+    spark, staging = trips.sparkSession, str(staging)
     folders = {month: filesystem.join(staging, f"file_month={month}") for month in map(_month, months)}
     markers = {month: filesystem.join(folder, SUCCESS_MARKER) for month, folder in folders.items()}
     staged = {month for month, marker in markers.items() if filesystem.exists(spark, marker)}

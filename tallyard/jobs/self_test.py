@@ -12,10 +12,11 @@ def run(spark: SparkSession, size: int = 1_000) -> dict[str, bool]:
     doubled_evens = numbers.where(F.col("id") % 2 == 0).select((F.col("id") * 2).alias("doubled"))
     (sql_count,) = spark.sql("SELECT count(*) FROM {numbers}", numbers=numbers).first()
     (doubled_sum,) = doubled_evens.agg(F.sum("doubled")).first()
+    echoed = numbers.mapInPandas(lambda batches: batches, numbers.schema)
     return {
         "dataframes": numbers.count() == size,
         "sql": sql_count == size,
         "expressions": doubled_sum == 2 * sum(range(0, size, 2)),
         "shared folder": checkpoint(numbers).count() == size,
-        "python workers": numbers.mapInPandas(iter, numbers.schema).count() == size,
+        "python workers": echoed.count() == size,
     }

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import lookup
-from tallyard.scratch import checkpoint, measured_checkpoint
+from tallyard.scratch import checkpoint
 
 EDGES_PER_SLICE = 500_000
 
@@ -30,8 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, step: int) -> DataFrame:
-    edges, measures = measured_checkpoint(edges.distinct(), size=F.count("*"))
-    slices = math.ceil(measures["size"] / EDGES_PER_SLICE)
+    edges = checkpoint(edges.distinct())
+    slices = math.ceil(edges.count() / EDGES_PER_SLICE)
     if slices <= 1:
         return checkpoint(_merge_within_slices(edges.coalesce(1), step))
 
@@ -40,7 +40,7 @@ def _contract(edges: DataFrame, step: int) -> DataFrame:
     sliced = both_ways.repartitionByRange(slices, "node", "neighbour")
     # A node has at most one row per slice here.
     chosen = F.min("component").over(Window.partitionBy("node"))
-    names = checkpoint(_merge_within_slices(sliced, step).withColumn("chosen", chosen))
+    names = checkpoint(_merge_within_slices(sliced, step).withColumn("chosen", chosen).distinct())
 
     is_chosen = F.col("component") == F.col("chosen")
     links = names.where(~is_chosen).select("component", "chosen").toDF("node", "neighbour")

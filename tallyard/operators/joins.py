@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from tallyard.functions.numbers import or_zero, total
-from tallyard.scratch import measured_checkpoint
+from tallyard.scratch import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024**2
 ROWS_PER_SALT = 500_000
@@ -24,8 +24,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
-    table, measures = measured_checkpoint(table, size=total(_row_bytes(table)))
-    if measures["size"] <= BROADCAST_LIMIT_BYTES:
+    table = checkpoint(table)
+    (size,) = table.agg(total(_row_bytes(table))).first()
+    if size <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
     return _salted_join(rows, table, on, how)
 

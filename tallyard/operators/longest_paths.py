@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.numbers import total
 from tallyard.operators.joins import lookup
-from tallyard.scratch import checkpoint, measured_checkpoint
+from tallyard.scratch import checkpoint
 
 BLOCK_NODES = 262_144
 _ONE_BLOCK = 2**63 - 1
@@ -42,16 +41,14 @@ def longest_paths(links: DataFrame) -> DataFrame:
     settled, block_nodes = None, BLOCK_NODES
     while True:
         waiting = checkpoint(waiting)
-        is_blocked = F.col("depth").isNull()
-        swept, measures = measured_checkpoint(
-            _sweep_blocks(waiting, block_nodes), blocked=total(is_blocked.cast("int"))
-        )
-        done = swept.where(~is_blocked)
+        swept = checkpoint(_sweep_blocks(waiting, block_nodes))
+        done = swept.where(F.col("depth").isNotNull())
         settled = done if settled is None else settled.union(done)
-        if not measures["blocked"]:
+        blocked_nodes = swept.where(F.col("depth").isNull()).count()
+        if not blocked_nodes:
             return settled
         waiting = _hand_over(waiting, swept)
-        if measures["blocked"] <= BLOCK_NODES:
+        if blocked_nodes <= BLOCK_NODES:
             block_nodes = _ONE_BLOCK
 
 

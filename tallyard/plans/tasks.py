@@ -28,12 +28,15 @@ def task_runs(spark: SparkSession, data_dir: str, output: str | None = None) ->
 TASK_RUNS_SQL = f"""
 WITH {LOGS}, {TASK_EVENTS},
 marks AS (
-    SELECT file_path, tid, application_id, arg_min(stage, line_no) AS stage,
-        arg_min(task_index, line_no) AS task_index, arg_min(task_try, line_no) AS task_try,
+    SELECT file_path, tid, application_id, arg_min(stage, place) AS stage,
+        arg_min(task_index, place) AS task_index, arg_min(task_try, place) AS task_try,
         arg_min(ts, line_no) FILTER (kind = 'start') AS start_time,
         arg_min(ts, line_no) FILTER (kind = 'finish') AS finished,
         arg_min(ts, line_no) FILTER (kind = 'failure') AS failed
-    FROM task_events WHERE ts IS NOT NULL GROUP BY ALL
+    FROM (
+        SELECT *, (line_no, list_position(['start', 'finish', 'failure'], kind)) AS place
+        FROM task_events WHERE ts IS NOT NULL
+    ) GROUP BY ALL
 )
 SELECT * EXCLUDE (finished, failed), coalesce(finished, failed) AS end_time,
     CASE WHEN end_time >= start_time THEN date_diff('second', start_time, end_time) END

@@ -14,6 +14,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Unlike the default INT96, this type has statistics, so readers can skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Log files are small; the default of 4 MB would put only a few dozen of them in a task.
+    "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # With one user per application, all tasks can share the generated code once it is compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

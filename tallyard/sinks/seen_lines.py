@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import paths
 from tallyard.operators.joins import lookup
-from tallyard.scratch import measured_checkpoint
+from tallyard.scratch import checkpoint
 from tallyard.sinks.stored_table import StoredTable
 
 WORD_KEY = ("file_path", "word")
@@ -31,13 +31,12 @@ class SeenLines:
         ``words`` has one row per ``file_path`` and ``word``, with the ``mask`` of its lines. Only
         batches numbered below ``version`` count as earlier, so a batch can be run again.
         """
-        words, measures = measured_checkpoint(
-            words.withColumn("shard", _shard()), shards=F.collect_set("shard")
-        )
+        words = checkpoint(words.withColumn("shard", _shard()))
         self._table.commit(version, words.sortWithinPartitions("shard", *WORD_KEY))
         if version == 0:
             return words.withColumn("seen", F.lit(0).cast("long"))
-        earlier = self._table.read(before=version).where(F.col("shard").isin(measures["shards"]))
+        (shards,) = words.agg(F.collect_set("shard")).first()
+        earlier = self._table.read(before=version).where(F.col("shard").isin(shards))
         delivered = words.select(*WORD_KEY, F.col("mask").alias("delivered"))
         repeats = (
             lookup(earlier, delivered, WORD_KEY)

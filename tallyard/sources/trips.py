@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard import filesystem
+from tallyard.errors import MissingInputError
 from tallyard.sources.files import read_parquet, require
 
 PICKUP = "tpep_pickup_datetime"
@@ -45,15 +46,10 @@ def read_trips(spark: SparkSession, *locations: str) -> DataFrame:
     trips = read_parquet(spark, *locations, needs=(PICKUP, *MEASURES))
     if "file_month" in trips.columns:
         return trips
-    month = F.regexp_extract("_metadata.file_path", r".*(?<![\w-]-|\d)(\d{4}-\d{2})[./]", 1)
+    month = F.regexp_extract("_metadata.file_path", r".*(?<!\d)(\d{4}-\d{2})[./]", 1)
     return trips.select(month.alias("file_month"), "*")
 
 
-def month_locations(template: str, year: int, months: Iterable[int]) -> list[str]:
-    """Fill in a template such as ``trips/yellow_{year}-{month}.parquet`` for the chosen months."""
-    return [template.format(year=year, month=f"{month:02d}") for month in months]
-
-
 def conform(trips: DataFrame) -> DataFrame:
     """Bring any edition to the declared columns, matched by name whatever their case.
 
@@ -81,3 +77,15 @@ def read_mixed_trips(spark: SparkSession, pattern: str) -> DataFrame:
     """Read each monthly file that matches ``pattern`` with its own schema, as one table."""
     require(spark, pattern)
     return read_editions(spark, {match: match for match in filesystem.glob(spark, pattern)})
+
+
+def read_months(spark: SparkSession, template: str, months: Iterable[str]) -> DataFrame:
+    """Read only the chosen ``yyyy-MM`` months of a template such as ``trips/{month}.parquet``.
+
+    Each is read with its own schema. Months without a file are left out, but one must exist.
+    """
+    locations = {month: template.replace("{month}", month) for month in months}
+    found = {month: at for month, at in locations.items() if filesystem.any_match(spark, at)}
+    if not found:
+        raise MissingInputError(f"No input found at {', '.join(locations.values())}")
+    return read_editions(spark, found).withColumn("file_month", F.col("source")).drop("source")
