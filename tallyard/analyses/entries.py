@@ -20,7 +20,7 @@ def multiline_entries(lines: DataFrame) -> DataFrame:
 
     Untimed lines at the top of a file form an entry of their own, so every line is in one.
     """
-    in_order = F.sort_array(F.collect_set(F.struct("line_no", "value")))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
     entries = LineOrder(lines).sections(
         lines.withColumn("timestamp", log_timestamp()),
         F.col("timestamp").isNotNull(),
@@ -77,5 +77,6 @@ def _thrown_classes(lines: DataFrame) -> DataFrame:
         LineOrder(lines)
         .with_previous(marks, ["line_no", "timestamp"], among=timestamp.isNotNull())
         .where(timestamp.isNull() & F.col("previous_timestamp").isNotNull())
-        .withColumnsRenamed({"previous_line_no": "entry_line_no", "previous_timestamp": "entry_time"})
+        .withColumnRenamed("previous_line_no", "entry_line_no")
+        .withColumnRenamed("previous_timestamp", "entry_time")
     )

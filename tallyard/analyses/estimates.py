@@ -25,14 +25,14 @@ def task_quantiles(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     Each percentile is a duration that occurred, and its rank is off by at most ``1 / accuracy``
     of the runs.
     """
-    percents = (50, 90, 99)
-    estimates = F.percentile_approx("duration_sec", [percent / 100 for percent in percents], accuracy)
+    fractions = {"p50_sec": 0.5, "p90_sec": 0.9, "p99_sec": 0.99}
+    estimates = F.percentile_approx("duration_sec", list(fractions.values()), accuracy)
     return (
         with_cluster(runs)
         .groupBy("cluster_id")
         .agg(
             F.count("*").alias("num_runs"),
-            *(estimates[index].alias(f"p{percent}_sec") for index, percent in enumerate(percents)),
+            *(estimates[index].alias(name) for index, name in enumerate(fractions)),
             F.max("duration_sec").alias("max_sec"),
         )
     )
@@ -44,14 +44,15 @@ def daily_activity(lines: DataFrame) -> DataFrame:
     The ``_7d`` columns cover the day and the six before it. They merge the daily sketches, so
     what was active on several days counts once and the lines are read only once.
     """
-    sketched = {"applications": "application_id", "files": "file_path"}
+    sketched = ("applications", "files")
     files = timed(lines).groupBy("file_path", utc_day("timestamp").alias("day")).count()
     days = (
         with_cluster(in_applications(files))
         .groupBy("cluster_id", "day")
         .agg(
             F.sum("count").alias("num_rows"),
-            *(F.theta_sketch_agg(key, THETA_LOG_ENTRIES).alias(name) for name, key in sketched.items()),
+            F.theta_sketch_agg("application_id", THETA_LOG_ENTRIES).alias("applications"),
+            F.theta_sketch_agg("file_path", THETA_LOG_ENTRIES).alias("files"),
         )
     )
 

@@ -55,7 +55,7 @@ def python_worker_timings(lines: DataFrame) -> DataFrame:
 
 
 def memory_store_usage(lines: DataFrame) -> DataFrame:
-    """Per log file, its storage memory: the capacity, the bytes put in and the lowest free level."""
+    """Per log file, its storage memory: capacity, bytes put in and lowest free level."""
 
     def stored_bytes(prefix: str) -> Column:
         return total(F.when(F.col("name").startswith(prefix), F.col("size")))
@@ -129,33 +129,32 @@ def shuffle_costs(lines: DataFrame) -> DataFrame:
 
     These messages name no stage, so each goes to that of the nearest task start above it.
     """
-    fields = {
-        "stage": TASK_START,
-        "blocks": SHUFFLE_BLOCKS,
-        "filled": SHUFFLE_BLOCKS,
-        "fetches": SHUFFLE_FETCH,
-        "ms": SHUFFLE_FETCH,
-        "size": SPILL,
-    }
-    events = lines.where(any_of(message.may_occur() for message in dict.fromkeys(fields.values())))
-    events = events.select(
-        "file_path", "line_no", *(message.field(name).alias(name) for name, message in fields.items())
+    messages = (TASK_START, SHUFFLE_BLOCKS, SHUFFLE_FETCH, SPILL)
+    events = lines.where(any_of(message.may_occur() for message in messages)).select(
+        "file_path",
+        "line_no",
+        TASK_START.field("stage").alias("stage"),
+        SHUFFLE_BLOCKS.field("blocks").alias("blocks"),
+        SHUFFLE_BLOCKS.field("filled").alias("filled"),
+        SHUFFLE_FETCH.field("fetches").alias("fetches"),
+        SHUFFLE_FETCH.field("ms").alias("ms"),
+        SPILL.field("size").alias("size"),
     )
-    sums = {
-        "num_blocks": total("blocks"),
-        "filled_blocks": total("filled"),
-        "remote_fetches": total("fetches"),
-        "fetch_ms": total("ms"),
-        "num_spills": F.count("size"),
-        "spilled_bytes": total("size"),
-    }
     costs = (
         LineOrder(lines)
         .with_previous(events, ["stage"], among=F.col("stage").isNotNull())
         .where(F.coalesce("blocks", "fetches", "size").isNotNull())
+        .withColumn("stage", F.coalesce("previous_stage", F.lit(UNKNOWN_STAGE)))
     )
     return (
         in_applications(costs)
-        .groupBy("application_id", F.coalesce("previous_stage", F.lit(UNKNOWN_STAGE)).alias("stage"))
-        .agg(*(value.alias(name) for name, value in sums.items()))
+        .groupBy("application_id", "stage")
+        .agg(
+            total("blocks").alias("num_blocks"),
+            total("filled").alias("filled_blocks"),
+            total("fetches").alias("remote_fetches"),
+            total("ms").alias("fetch_ms"),
+            F.count("size").alias("num_spills"),
+            total("size").alias("spilled_bytes"),
+        )
     )

@@ -1,6 +1,6 @@
 """Where to start looking when something went wrong: errors and silences. Repeats count once."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.analyses.parsing import in_applications, timed, with_cluster
@@ -25,22 +25,25 @@ def first_error_context(lines: DataFrame, radius: int = 5) -> DataFrame:
     ``distance`` is 0 for the error itself and negative before it. Among errors of the same second
     the first by path and line number is taken.
     """
-    earliest = F.min(F.struct("timestamp", "file_path", "line_no")).alias("error")
-    wanted = (
+
+    def page(line_no: Column) -> Column:
+        return F.floor(line_no / (2 * radius + 1))
+
+    earliest = F.min(F.struct("timestamp", "file_path", "line_no"))
+    error_line = F.col("error_line")
+    first_line, last_line = error_line - radius, error_line + radius
+    pages = (
         in_applications(timed_errors(lines))
         .groupBy("application_id")
-        .agg(earliest)
-        .withColumn("distance", F.explode(F.sequence(F.lit(-radius), F.lit(radius))))
-        .select(
-            "application_id",
-            "error.file_path",
-            F.try_add("error.line_no", "distance").alias("line_no"),
-            "distance",
-        )
+        .agg(earliest["file_path"].alias("file_path"), earliest["line_no"].alias("error_line"))
+        .withColumn("page", F.explode(F.sequence(page(first_line), page(last_line))))
     )
+    paged = lines.withColumn("page", page(F.col("line_no")))
+    distance = (F.col("line_no") - error_line).cast("int").alias("distance")
     return (
-        lookup(lines, wanted, ["file_path", "line_no"])
-        .select("application_id", "file_path", "line_no", "distance", "value")
+        lookup(paged, pages, ["file_path", "page"], few_match=True)
+        .where(F.col("line_no").between(first_line, last_line))
+        .select("application_id", "file_path", "line_no", distance, "value")
         .distinct()
     )
 

@@ -25,7 +25,8 @@ def split_coverage(lines: DataFrame) -> DataFrame:
         F.count_distinct("application_id").alias("num_applications"),
         F.sum("length").alias("bytes_read"),
     )
-    ranges = splits.withColumns({"start": F.col("offset"), "end": F.col("offset") + F.col("length")})
+    start = F.col("offset")
+    ranges = splits.withColumns({"start": start, "end": start + F.col("length")})
     return (
         reads.join(covered_length(ranges, ["input_path"], _BYTES_PER_BLOCK), "input_path")
         .withColumnRenamed("covered", "distinct_bytes")

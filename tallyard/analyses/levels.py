@@ -13,7 +13,7 @@ from tallyard.operators.ranking import top
 def level_counts(
     lines: DataFrame, keep_unmatched: bool = False, levels: Sequence[str] = LEVELS
 ) -> DataFrame:
-    """The ``count`` of lines per ``log_level`` that occurs; on request also of those with ``''``."""
+    """The ``count`` of lines per ``log_level`` that occurs, on request also for ``''``."""
     level = log_level(levels=levels)
     counts = lines.groupBy(level.alias("log_level")).count()
     return counts if keep_unmatched else level_distribution(counts).drop("percent")

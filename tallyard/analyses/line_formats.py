@@ -29,7 +29,10 @@ class FormatAudit:
 
     def __init__(self, lines: DataFrame):
         is_malformed = F.col("kind").isin(*MALFORMED_KINDS)
-        kept = [F.when(is_malformed, F.col(name)).alias(f"bad_{name}") for name in ("line_no", "value")]
+        kept = [
+            F.when(is_malformed, F.col("line_no")).alias("bad_line_no"),
+            F.when(is_malformed, F.col("value")).alias("bad_value"),
+        ]
         self._tally = checkpoint(
             lines.withColumn("kind", line_kind())
             .groupBy("file_path", line_word(), "kind", *kept)
@@ -51,5 +54,8 @@ class FormatAudit:
     def malformed_lines(self) -> DataFrame:
         """Each malformed line once, with its path, number, kind and text."""
         return self._tally.where(F.col("kind").isin(*MALFORMED_KINDS)).select(
-            "file_path", F.col("bad_line_no").alias("line_no"), "kind", F.col("bad_value").alias("value")
+            "file_path",
+            F.col("bad_line_no").alias("line_no"),
+            "kind",
+            F.col("bad_value").alias("value"),
         )

@@ -50,8 +50,9 @@ def trip_digest(daily: DataFrame, latest: int = 5) -> DataFrame:
     """
 
     def day_lines(day: Column) -> Column:
+        date = (day.dt_year, day.dt_month, day.dt_day)
         return F.array(
-            F.format_string("Year: %d, Month: %02d, Day: %02d", day.dt_year, day.dt_month, day.dt_day),
+            F.format_string("Year: %d, Month: %02d, Day: %02d", *date),
             F.format_string("  Trips: %,d", day.num_trips),
             F.format_string("  Avg Distance: %s miles", fixed_point(day.mean_trip_distance, 2)),
             F.format_string("  Max MTA Tax: $%s", fixed_point(day.max_mta_tax, 2)),

@@ -93,7 +93,8 @@ def recommend(usage: DataFrame, policy: SizingPolicy = SizingPolicy()) -> DataFr
     fitting_cores = _at_least_one(F.floor(policy.max_executor_mb / F.col("mb_per_core")))
     executors = F.ceil(F.col("slots") / F.least(old_cores, fitting_cores))
     cores = F.ceil(F.col("slots") / executors)
-    stepped_mb = F.ceil(cores * F.col("mb_per_core") / policy.memory_step_mb) * policy.memory_step_mb
+    step = policy.memory_step_mb
+    stepped_mb = F.ceil(cores * F.col("mb_per_core") / step) * step
     is_unchanged = (F.col("memory_reason") == "fits") & (cores == F.col("cores"))
     memory_mb = F.when(is_unchanged, F.col("memory_mb")).otherwise(stepped_mb)
     memory_mb = F.least(
@@ -132,7 +133,8 @@ def _at_least_one(number: Column) -> Column:
 def _parallelism(lines: DataFrame) -> DataFrame:
     """The most tasks that ran at once, and their mean over the seconds in which any ran."""
     application = ["application_id"]
-    runs = checkpoint(run_intervals(finished_runs(lines)).groupBy(*application, "start", "end").count())
+    intervals = run_intervals(finished_runs(lines))
+    runs = checkpoint(intervals.groupBy(*application, "start", "end").count())
     task_sec = F.sum((F.col("end") - F.col("start")) * F.col("count")).alias("task_sec")
     return (
         peak_loads(runs, application, {"peak_tasks": F.col("count")}, SECONDS_PER_DAY)
@@ -153,7 +155,8 @@ def _memory_evidence(lines: DataFrame) -> DataFrame:
         BLOCK: ["free"],
         SPILL: ["size"],
     }
-    position = ("file_path", "line_no")
+    request = F.when(is_message(REQUEST), F.struct("file_path", "line_no", *CONFIGURATION))
+    status = F.when(is_message(FINAL_STATUS), F.struct("file_path", "line_no", "outcome"))
     capacity = F.max(F.when(is_message(CAPACITY), F.col("size")))
     lowest_free = F.least(F.min("free"), capacity)
     is_memory_failure = is_message(OUT_OF_MEMORY) | F.col("status").isin(*MEMORY_EXIT_STATUSES)
@@ -161,8 +164,8 @@ def _memory_evidence(lines: DataFrame) -> DataFrame:
         distinct_messages(lines, wanted)
         .groupBy("file_path")
         .agg(
-            F.min(F.when(is_message(REQUEST), F.struct(*position, *CONFIGURATION))).alias("request"),
-            F.max(F.when(is_message(FINAL_STATUS), F.struct(*position, "outcome"))).alias("status"),
+            F.min(request).alias("request"),
+            F.max(status).alias("status"),
             (1 - F.try_divide(lowest_free, capacity)).alias("storage_share"),
             total(F.when(is_message(SPILL), F.col("size"))).alias("spilled_bytes"),
             F.count_if(is_memory_failure).alias("memory_failures"),

@@ -95,7 +95,9 @@ def straggler_tasks(runs: DataFrame, factor: float = 3, min_excess_sec: int = 10
 
 def bottleneck_stages(runs: DataFrame, timeline: DataFrame) -> DataFrame:
     """Per application, its longest stage and its ``idle_sec``: the time that no run covers."""
-    intervals = checkpoint(run_intervals(runs).groupBy(*STAGE_KEY, "start").agg(F.max("end").alias("end")))
+    intervals = checkpoint(
+        run_intervals(runs).groupBy(*STAGE_KEY, "start").agg(F.max("end").alias("end"))
+    )
     longest_first = F.struct(-F.col("stage_sec"), "stage")
     longest = (
         _stage_seconds(intervals)

@@ -64,7 +64,7 @@ def task_runs(lines: DataFrame) -> DataFrame:
 
 
 def started_runs(lines: DataFrame) -> DataFrame:
-    """The runs with a start, paired with their finish if there is one. ``lines`` may be a stream."""
+    """The runs with a start, each with its finish if there is one. ``lines`` may be a stream."""
     start_line = F.when(is_message(TASK_START), F.col("line_no"))
     return (
         timed(find_messages(lines, {TASK_START: ["tid", "stage"], TASK_FINISH: ["tid"]}))

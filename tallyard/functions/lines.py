@@ -50,7 +50,8 @@ def level_tokens(line: ColumnOrName = "value", levels: Sequence[str] = LEVELS) -
 def occurrences(word: str, line: ColumnOrName = "value") -> Column:
     """How often ``word`` occurs in the line."""
     removed_bytes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(word)))
-    return (removed_bytes / len(word.encode())).cast("long")
+    times = (removed_bytes / len(word.encode())).cast("long")
+    return F.when(as_column(line).contains(word), times).otherwise(0)
 
 
 def component(line: ColumnOrName = "value", levels: Sequence[str] = LEVELS) -> Column:

@@ -35,9 +35,9 @@ def _numbers(text: Column) -> Column:
     return F.regexp_extract_all(_text(text), F.lit(r"\d+"), 0).cast("array<long>")
 
 
-COUNT = FieldType(r"\d{1,9}+(?!\d)", _number)
-SIGNED = FieldType(r"-?\d{1,9}+(?!\d)", _number)
-BYTE_COUNT = FieldType(r"\d{1,15}+(?!\d)", _number)
+COUNT = FieldType(r"\d{1,9}+", _number)
+SIGNED = FieldType(r"-?\d{1,9}+", _number)
+BYTE_COUNT = FieldType(r"\d{1,15}+", _number)
 SIZE = FieldType(rf"\d++(?:\.\d++)? (?:{'|'.join(SIZE_UNITS)})", size_in_bytes)
 CAPITALS = FieldType(r"[A-Z_]++", _text)
 TOKEN = FieldType(r"[^ ]+", _text)
@@ -78,25 +78,29 @@ class Message:
         pieces = re.split(r"\{(\w+)\}", shape)
         self.name = name
         self.fields = pieces[1::2]
-        self._marker = max(pieces[0::2], key=len)
-        self._pattern = "".join(
-            f"({field_type(piece).pattern})" if position % 2 else re.escape(piece)
-            for position, piece in enumerate(pieces)
-        )
+        self._wording = pieces[0::2]
 
     def may_occur(self, line: ColumnOrName = "value") -> Column:
         """A cheap substring test that every line with this message passes."""
-        return as_column(line).contains(self._marker)
+        return as_column(line).contains(max(self._wording, key=len))
 
     def field_text(self, name: str, line: ColumnOrName = "value") -> Column:
         """A field as it is written; null or empty if the line is not this message."""
-        group = self.fields.index(name) + 1
-        return F.when(self.may_occur(line), F.regexp_extract(line, self._pattern, group))
+        return F.when(self.may_occur(line), F.regexp_extract(line, self._capturing(name), 1))
 
     def field(self, name: str, line: ColumnOrName = "value") -> Column:
         """A field's value; null if the line is not this message."""
         return field_type(name).convert(self.field_text(name, line))
 
+    def _capturing(self, name: str) -> str:
+        """The pattern of the whole message, with a group around one field."""
+        fields = [field_type(field).pattern for field in self.fields]
+        fields[self.fields.index(name)] = f"({field_type(name).pattern})"
+        *before_fields, ending = map(re.escape, self._wording)
+        if not ending and field_type(self.fields[-1]).convert is _number:
+            ending = r"(?!\d)"
+        return "".join(words + field for words, field in zip(before_fields, fields)) + ending
+
 
 _TASK = "task {task_index}.{task_try} in stage {stage}.{stage_try}"
 

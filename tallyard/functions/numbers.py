@@ -7,7 +7,6 @@ from tallyard.functions.columns import ColumnOrName, as_column
 
 # The size units of Spark's log messages; each is 1024 times the one before.
 SIZE_UNITS = ("B", "KB", "MB", "GB", "TB")
-BYTES_PER_MB = 1024**2
 
 
 def finite(number: ColumnOrName) -> Column:

@@ -47,7 +47,8 @@ def stage_months(trips: DataFrame, months: Iterable[str], staging: str) -> DataF
     others are copied in one pass. A month without rows is reported and skipped.
     """
     spark, staging = trips.sparkSession, str(staging)
-    folders = {month: filesystem.join(staging, f"file_month={month}") for month in map(_month, months)}
+    months = [datetime.strptime(month, "%Y-%m").strftime("%Y-%m") for month in months]
+    folders = {month: filesystem.join(staging, f"file_month={month}") for month in months}
     markers = {month: filesystem.join(folder, SUCCESS_MARKER) for month, folder in folders.items()}
     staged = {month for month, marker in markers.items() if filesystem.exists(spark, marker)}
     if staged:
@@ -68,7 +69,3 @@ def stage_months(trips: DataFrame, months: Iterable[str], staging: str) -> DataF
         raise MissingInputError(f"None of the chosen months is available: {', '.join(folders)}")
     reader = spark.read.schema(trips.schema).option("basePath", staging)
     return reader.parquet(*(folders[month] for month in sorted(available)))
-
-
-def _month(text: str) -> str:
-    return datetime.strptime(text, "%Y-%m").strftime("%Y-%m")

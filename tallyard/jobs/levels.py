@@ -32,7 +32,8 @@ def run(
     tally = checkpoint(lines.groupBy(log_level().alias("log_level"), shortlisted).count())
     shortlist = tally.where(F.col("shortlisted").isNotNull()).select("shortlisted.*")
     counts = tally.groupBy("log_level").agg(F.sum("count").alias("count"))
-    largest_first = in_one_file(counts.where(F.col("log_level") != ""), F.desc("count"), "log_level")
+    with_level = counts.where(F.col("log_level") != "")
+    largest_first = in_one_file(with_level, F.desc("count"), "log_level")
 
     def write_sample() -> None:
         entries = in_one_file(sample.draw(lines, shortlist), "file_path", "line_no")

@@ -27,9 +27,10 @@ def validate(trips: DataFrame, year: int, output: str) -> DataFrame:
     Returns the rows per monthly file and verdict, counted in the written tables, and their share
     of the file.
     """
-    is_ok = verdict(year) == "ok"
-    accepted = write_table(trips.where(is_ok), output, ACCEPTED)
-    doubtful = write_table(trips.where(~is_ok).withColumn("verdict", verdict(year)), output, QUARANTINE)
+    checked = trips.withColumn("verdict", verdict(year))
+    is_ok = F.col("verdict") == "ok"
+    accepted = write_table(checked.where(is_ok).drop("verdict"), output, ACCEPTED)
+    doubtful = write_table(checked.where(~is_ok), output, QUARANTINE)
     return (
         doubtful.unionByName(accepted.withColumn("verdict", F.lit("ok")))
         .groupBy("file_month", "verdict")

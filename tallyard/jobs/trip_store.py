@@ -63,7 +63,8 @@ class TripStore:
         days = pickups.where(in_year(PICKUP, self._year)).select(F.to_date(PICKUP).alias("day"))
         journal = join(self._journal, str(version))
         days.distinct().write.mode("append").parquet(journal)
-        return sorted({row.day for row in self._spark.read.schema("day date").parquet(journal).collect()})
+        noted = self._spark.read.schema(days.schema).parquet(journal)
+        return sorted({row.day for row in noted.collect()})
 
     def _write_months(self, trips: DataFrame, overwrite: str) -> None:
         """Sorting by pickup lets a refresh skip the parts of other months' files by statistics."""

@@ -1,7 +1,6 @@
 """The usage job: the application timeline, cluster summary, statistics and chart data.
 
-The job has two halves. Only the first reads the logs; the second works from the saved CSV files,
-so the charts can be redone in seconds.
+The job can be resumed from its saved CSV files, so redoing the charts needs no scan of the logs.
 """
 
 from typing import NamedTuple
@@ -47,42 +46,49 @@ class SavedUsage(NamedTuple):
         """The applications of positive length, with their duration and their cluster's size."""
         durations = positive_durations(self.timeline)
         sizes = self.summary.select("cluster_id", "num_applications")
-        return lookup(durations, sizes, ["cluster_id"]).select(*durations.columns, "num_applications")
+        with_sizes = lookup(durations, sizes, ["cluster_id"])
+        return with_sizes.select(*durations.columns, "num_applications")
 
 
-def run(spark: SparkSession, source: str, output: str) -> SavedUsage:
-    """Run both halves of the job."""
-    scan_logs(spark, source, output)
-    return resume(spark, output)
-
-
-def scan_logs(spark: SparkSession, source: str, output: str) -> None:
-    """The first half: save the timeline, the cluster summary and the statistics."""
+def run(spark: SparkSession, source: str, output: str, charts: bool = True) -> SavedUsage:
+    """Scan the logs once and write all results into ``output``, or all but the ``charts``."""
     timeline = checkpoint(app_timeline(read_logs(spark, source, numbered=False)))
     summary = cluster_summary(timeline)
-    run_together(
-        spark,
+    writes = [
         lambda: write_csv(timeline.orderBy("application_id"), output, TIMELINE),
         lambda: write_csv(_busiest_first(summary), output, CLUSTER_SUMMARY),
         lambda: write_text(usage_report(summary).orderBy("line_no"), output, STATISTICS),
-    )
+    ]
+    if charts:
+        writes.append(lambda: _write_charts(timeline, summary, output))
+    run_together(spark, *writes)
+    return read_saved(spark, output)
 
 
 def resume(spark: SparkSession, output: str) -> SavedUsage:
-    """The second half: write the chart data from the files that the first half saved."""
-    saved = SavedUsage(
+    """Write the chart data from the timeline and summary that an earlier run saved."""
+    saved = read_saved(spark, output)
+    _write_charts(saved.timeline, saved.summary, output)
+    return saved
+
+
+def read_saved(spark: SparkSession, output: str) -> SavedUsage:
+    """Open the two CSV files in ``output``, or fail with the name of the one that is missing."""
+    return SavedUsage(
         read_csv(spark, join(output, TIMELINE), TIMELINE_SCHEMA),
         read_csv(spark, join(output, CLUSTER_SUMMARY), SUMMARY_SCHEMA),
     )
-    bars = _busiest_first(saved.summary).select("cluster_id", "num_applications")
-    charts = DurationCharts(saved.timeline)
+
+
+def _write_charts(timeline: DataFrame, summary: DataFrame, output: str) -> None:
+    bars = _busiest_first(summary).select("cluster_id", "num_applications")
+    charts = DurationCharts(timeline)
     run_together(
-        spark,
+        timeline.sparkSession,
         lambda: write_csv(bars, output, BAR_CHART),
         lambda: write_csv(charts.histogram().orderBy("cluster_id", "bin"), output, HISTOGRAM),
         lambda: write_csv(charts.density().orderBy("cluster_id", "point"), output, DENSITY),
     )
-    return saved
 
 
 def _busiest_first(summary: DataFrame) -> DataFrame:

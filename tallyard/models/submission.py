@@ -1,7 +1,7 @@
 """Predictions that can be made when an application is submitted: will it fail, and how long?
 
 Both models see only the cluster and the first request. They are trained on the applications that
-started before a cut-off and judged on the later ones, as they would be used.
+started before a cut-off and tested on the later ones, as they would be used.
 """
 
 import logging
@@ -36,7 +36,7 @@ logger = logging.getLogger(__name__)
 
 
 def learn_failures(submissions: DataFrame, test_from: datetime, folder: str) -> DataFrame:
-    """Train, save and judge the failure model, and score every application with a start time.
+    """Train, save and test the failure model, and score every application with a start time.
 
     ``failed`` is null for applications that were killed or never reported; those are scored but
     teach nothing. If the training applications all ended alike, the probability is a constant.
@@ -46,6 +46,7 @@ def learn_failures(submissions: DataFrame, test_from: datetime, folder: str) ->
         submissions.where(F.col("start_time").isNotNull())
         .withColumn("is_test", F.col("start_time") >= F.lit(test_from))
         .withColumn("failed", F.when(outcome.isin("FAILED", "SUCCEEDED"), outcome == "FAILED"))
+        .withColumn("label", F.col("failed").cast("double"))
     )
     labelled = examples.where(F.col("failed").isNotNull())
     sizes = {
@@ -54,7 +55,7 @@ def learn_failures(submissions: DataFrame, test_from: datetime, folder: str) ->
     }
     failures, successes = sizes.get((False, True), 0), sizes.get((False, False), 0)
     if failures and successes:
-        training = labelled.where(~F.col("is_test")).withColumn("label", F.col("failed").cast("int"))
+        training = labelled.where(~F.col("is_test"))
         training = training.groupBy("cluster_id", *CONFIGURATION, "label").count()
     else:
         training = _featureless(examples, {1: failures + 1, 0: successes + 1})
@@ -67,7 +68,7 @@ def learn_failures(submissions: DataFrame, test_from: datetime, folder: str) ->
     area = None
     if (True, True) in sizes and (True, False) in sizes:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="failure_probability", numBins=0)
-        area = evaluator.evaluate(tested.withColumn("label", F.col("failed").cast("double")))
+        area = evaluator.evaluate(tested)
     quality = tested.agg(
         F.count("*").alias("test_applications"),
         F.count_if("failed").alias("test_failures"),
@@ -78,7 +79,7 @@ def learn_failures(submissions: DataFrame, test_from: datetime, folder: str) ->
 
 
 def learn_durations(submissions: DataFrame, test_from: datetime, folder: str) -> DataFrame:
-    """Train, save and judge the duration model, and predict every application of positive length.
+    """Train, save and test the duration model, and predict every application of positive length.
 
     The model fits the logarithm of the seconds, so it errs by a factor and not by an amount. Its
     error is reported beside that of always guessing the training mean. Without training
@@ -98,10 +99,11 @@ def learn_durations(submissions: DataFrame, test_from: datetime, folder: str) ->
     model.write().overwrite().save(join(folder, DURATION_MODEL))
 
     scored = _predict_durations(model, examples)
-    guesses = {"rmse_log10": F.log10("predicted_sec"), "baseline_rmse_log10": mean_label}
+    label = F.col("label")
     quality = scored.where("is_test").agg(
         F.count("*").alias("test_applications"),
-        *(F.sqrt(F.avg((F.col("label") - guess) ** 2)).alias(name) for name, guess in guesses.items()),
+        F.sqrt(F.avg((label - F.log10("predicted_sec")) ** 2)).alias("rmse_log10"),
+        F.sqrt(F.avg((label - mean_label) ** 2)).alias("baseline_rmse_log10"),
     )
     _report(quality, folder, DURATION_QUALITY)
     return scored.select("application_id", "is_test", "duration_sec", "predicted_sec")

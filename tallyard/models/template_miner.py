@@ -1,16 +1,16 @@
 """Message templates learned from the lines themselves, with variable words masked.
 
 Lines are first reduced to *shapes*: no time, numbers masked. Learning works on the different
-shapes, so a message that fills a third of the log weighs no more than any other. Two steps then
-replace the words that vary by ``<*>``; both group by hashes and never compare shapes in pairs.
-
-1. The fixed words of a message occur in all of its shapes, and each value of a variable in only
-   some. A shape's words are therefore read from the most widespread to the rarest, as in the
-   frequent-word tree of Zhang et al., "Syslog processing for switch failure diagnosis and
-   prediction in datacenter networks", 2017. Where many shapes agree so far and then differ, the
-   remaining words are variables.
-2. A very popular value can pass for a fixed word and split off a template of its own. Templates
-   that differ in one word are merged if that word is known to vary there.
+shapes, so a message that fills a third of the log weighs no more than any other.
+
+The fixed words of a message occur in all of its shapes, and each value of a variable in only some.
+A shape's words are therefore read from the most widespread to the rarest, as in the frequent-word
+tree of Zhang et al., "Syslog processing for switch failure diagnosis and prediction in datacenter
+networks", 2017. Where many shapes agree so far and then fork, the remaining words are variables
+and become ``<*>``. Paths in that tree are hashes here, so shapes are never compared in pairs.
+
+A very popular value can pass for a fixed word and split off a template of its own. A second pass
+over the drafts, among which that value is rare, folds such templates back into the general one.
 """
 
 from dataclasses import dataclass
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.lines import TIME_SHAPE, after_timestamp, mask_numbers
 from tallyard.operators.joins import lookup
 from tallyard.operators.line_order import LineOrder
-from tallyard.scratch import checkpoint, new_folder
+from tallyard.scratch import checkpoint
 from tallyard.sinks.files import write_table
 
 MODEL = "templates.parquet"
@@ -30,7 +30,7 @@ WILDCARD = "<*>"
 
 @dataclass(frozen=True)
 class TemplateMiner:
-    """A word varies if it takes ``min_variants`` values among otherwise equal shapes.
+    """A word is a variable if it takes ``min_variants`` values among shapes that agree so far.
 
     At least ``min_fixed_share`` of a template's words stay fixed, which keeps different messages
     of the same length from melting into one.
@@ -42,93 +42,65 @@ class TemplateMiner:
     def tag(self, lines: DataFrame, folder: str) -> DataFrame:
         """Learn and save the templates; return each line once with its template and its id."""
         value = F.col("value")
-        text = F.when(value.rlike(TIME_SHAPE), after_timestamp()).otherwise(value)
-        shaped = LineOrder(lines).each_once(lines).withColumn("shape", mask_numbers(text))
-        shaped = write_table(shaped.drop("value"), new_folder(lines.sparkSession, "shapes"), "lines")
+        shape = mask_numbers(F.when(value.rlike(TIME_SHAPE), after_timestamp()).otherwise(value))
+        shaped = lines.select("file_path", "line_no", shape.alias("shape"))
+        shaped = checkpoint(LineOrder(lines).each_once(shaped))
         templates = write_table(self.learn(shaped.select("shape")), folder, MODEL)
         return lookup(shaped, templates, ["shape"]).drop("shape")
 
     def learn(self, shapes: DataFrame) -> DataFrame:
         """One row per different ``shape``, with its ``template_id`` and ``template``."""
-        shapes = checkpoint(shapes.distinct())
-        drafts = checkpoint(_masked(shapes, "shape", self._rare_words(_words(shapes, "shape")), "draft"))
-        different = drafts.select("draft").distinct()
-        merged = _masked(different, "draft", self._odd_words(_words(different, "draft")), "template")
-        return lookup(drafts, merged, ["draft"]).select(
+        drafts = checkpoint(self._generalize(shapes).toDF("shape", "draft"))
+        templates = self._generalize(drafts.select("draft")).toDF("draft", "template")
+        return lookup(drafts, templates, ["draft"]).select(
             "shape", F.xxhash64("template").alias("template_id"), "template"
         )
 
-    def _rare_words(self, words: DataFrame) -> DataFrame:
-        """Step 1: each shape's words from the first fork in its path onwards."""
-        shared = words.groupBy("word_hash").count().where(F.col("count") > 1)
-        in_order = Window.partitionBy("text_id").orderBy(F.desc_nulls_last("count"), "position")
-        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        steps = checkpoint(
-            lookup(words, shared, ["word_hash"], "left")
-            .withColumn("path", F.bit_xor("word_hash").over(before))
-            .withColumn("depth", F.count("*").over(before))
-            .where(F.col("depth") >= F.col("length") * self.min_fixed_share)
-        )
-        forks = (
-            steps.groupBy("path", "position")
-            .agg((F.count_distinct("word_hash") >= self.min_variants).alias("forks"))
-            .where("forks")
-        )
-        past_fork = F.bool_or("forks").over(Window.partitionBy("text_id").orderBy("depth"))
-        marked = lookup(steps, forks, ["path", "position"], "left").withColumn("varies", past_fork)
-        return marked.where("varies")
-
-    def _odd_words(self, words: DataFrame) -> DataFrame:
-        """Step 2: per template, the word that sets it apart from the most siblings."""
-        in_text = Window.partitionBy("text_id")
-        fixed_others = F.count_if(~F.col("is_wildcard")).over(in_text) - 1 + F.col("is_wildcard").cast("int")
-        candidates = checkpoint(
-            words.withColumn("others", F.bit_xor("word_hash").over(in_text).bitwiseXOR(F.col("word_hash")))
-            .withColumn("fixed_others", fixed_others)
-            .where(F.col("fixed_others") >= F.col("length") * self.min_fixed_share)
-        )
-        families = (
-            candidates.groupBy("others")
-            .agg(F.count("*").alias("siblings"), F.bool_or("is_wildcard").alias("has_wildcard"))
-            .where((F.col("siblings") >= self.min_variants) | F.col("has_wildcard"))
-        )
-        best = F.struct("has_wildcard", "siblings", "position")
-        return (
-            lookup(candidates.where(~F.col("is_wildcard")), families, ["others"])
+    def _generalize(self, texts: DataFrame) -> DataFrame:
+        """Each different text, and the same with its variables masked and single spaces."""
+        texts = checkpoint(texts.toDF("text").distinct().withColumn("text_id", F.md5("text")))
+        steps = checkpoint(self._path_steps(texts))
+        is_fork = (F.count_distinct("word") >= self.min_variants) | F.bool_or(F.isnull("word"))
+        forks = steps.groupBy("path", "position").agg(is_fork.alias("is_fork")).where("is_fork")
+        past_fork = F.bool_or("is_fork").over(Window.partitionBy("text_id").orderBy("depth"))
+        variables = (
+            lookup(steps, forks, ["path", "position"], "left")
+            .withColumn("variable", F.when(past_fork, F.col("position")))
             .groupBy("text_id")
-            .agg(F.max_by("position", best).alias("position"))
+            .agg(F.collect_list("variable").alias("variables"))
         )
 
+        def masked(word: Column, position: Column) -> Column:
+            return F.when(F.array_contains("variables", position), WILDCARD).otherwise(word)
 
-def _split(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+        general = F.array_join(F.transform(_words(), masked), " ")
+        return texts.join(variables, "text_id", "left").select("text", general)
 
+    def _path_steps(self, texts: DataFrame) -> DataFrame:
+        """The words that could be variables, each with the ``path`` of commoner words before it.
 
-def _words(texts: DataFrame, text: str) -> DataFrame:
-    """One row per word. A word's hash covers its place: its position and the text's length."""
-    return (
-        texts.select(F.md5(text).alias("text_id"), _split(text).alias("words"))
-        .select("text_id", F.size("words").alias("length"), "words")
-        .select("text_id", "length", F.posexplode("words").alias("position", "word"))
-        .select(
-            "text_id",
-            "length",
-            "position",
-            F.xxhash64("length", "position", "word").alias("word_hash"),
-            (F.col("word") == WILDCARD).alias("is_wildcard"),
+        ``word`` is a hash of the word in its place, and null for a word that is already masked.
+        """
+        word_in_place = F.xxhash64("length", "position", "word")
+        words = (
+            texts.withColumn("words", _words())
+            .withColumn("length", F.size("words"))
+            .select("text_id", "length", F.posexplode("words").alias("position", "word"))
+            .withColumn("word", F.when(F.col("word") != WILDCARD, word_in_place))
+        )
+        shared = words.groupBy("word").count().where(F.col("count") > 1)
+        commoner = (
+            Window.partitionBy("text_id")
+            .orderBy(F.desc_nulls_last("count"), F.isnull("word"), "position")
+            .rowsBetween(Window.unboundedPreceding, -1)
         )
-    )
-
-
-def _masked(texts: DataFrame, text: str, variable_words: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: the text with its ``variable_words`` masked and single spaces between words."""
-    variables = variable_words.groupBy("text_id").agg(F.collect_list("position").alias("variables"))
-    words = F.transform(
-        _split(text),
-        lambda word, position: F.when(F.array_contains("variables", position), WILDCARD).otherwise(word),
-    )
-    return (
-        texts.withColumn("text_id", F.md5(text))
-        .join(variables, "text_id", "left")
-        .select(text, F.array_join(words, " ").alias(name))
-    )
+        return (
+            lookup(words, shared, ["word"], "left")
+            .withColumn("path", F.bit_xor("word").over(commoner))
+            .withColumn("depth", F.count("word").over(commoner))
+            .where(F.col("depth") >= F.col("length") * self.min_fixed_share)
+        )
+
+
+def _words() -> Column:
+    return F.regexp_extract_all("text", F.lit(r"\S+"), 0)

@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,14 +50,18 @@ def learn_profiles(lines: DataFrame, folder: str, profiles: int = 5, seed: int =
     model holds both the scaling and the centres. Without applications nothing is saved.
     """
     traits = checkpoint(workload_traits(lines))
-    tasks = math.ceil(traits.count() / _APPLICATIONS_PER_TASK)
-    if not tasks:
+    varies = F.min(F.struct(*TRAITS)) < F.max(F.struct(*TRAITS))
+    applications, can_split = traits.agg(F.count("*"), varies).first()
+    if not applications:
         return traits.withColumn("profile", F.lit(0))
     # K-means picks its first centres by position, so positions must depend on the data alone.
+    tasks = math.ceil(applications / _APPLICATIONS_PER_TASK)
     arranged = traits.repartition(tasks, "application_id").sortWithinPartitions("application_id")
+    # Spark's k-means fails when all points are equal; its bisecting kind then finds one centre.
+    method = KMeans if can_split else BisectingKMeans
     stages = [
         StandardScaler(inputCol="logarithms", outputCol="point", withMean=True),
-        KMeans(featuresCol="point", predictionCol="profile", k=profiles, maxIter=100, seed=seed),
+        method(featuresCol="point", predictionCol="profile", k=profiles, maxIter=100, seed=seed),
     ]
     model = Pipeline(stages=stages).fit(checkpoint(_with_logarithms(arranged)))
     model.write().overwrite().save(join(folder, MODEL))

@@ -4,11 +4,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.operators.joins import lookup
-
 # A logarithm this close below a bin's edge is taken to lie on the edge.
 EDGE_TOLERANCE = 1e-9
 # Densities below this are reported as 0.
@@ -74,24 +72,30 @@ def log_density(
 
     The density is that of the logarithms, with Scott's bandwidth. Groups whose values are all
     equal have no bandwidth and no curve. Equal values share one weighted kernel, so the work is
-    the number of different values times the size of the grid.
+    the number of different values times the size of the grid, and it is spread over all tasks.
     """
-    logarithms = rows.select(*by, F.log10(value).alias("z"))
-    bandwidths = (
-        logarithms.groupBy(*by)
-        .agg(
-            F.count("*").alias("size"),
-            (F.stddev_samp("z") * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
-            (F.min("z") < F.max("z")).alias("varies"),
+    group = Window.partitionBy(*by)
+    z, count, size = F.col("z"), F.col("count"), F.col("size")
+    variance = F.sum(count * (z - F.col("z_sum") / size) ** 2).over(group) / (size - 1)
+    kernels = (
+        rows.groupBy(*by, F.log10(value).alias("z"))
+        .count()
+        .withColumns(
+            {
+                "size": F.sum(count).over(group),
+                "z_sum": F.sum(count * z).over(group),
+                "different": F.count("*").over(group),
+            }
         )
-        .where("varies")
+        .where(F.col("different") > 1)
+        .withColumn("bandwidth", F.sqrt(variance) * F.pow(size, -0.2))
     )
     grid_value = axis.at(F.col("point") - 1, points - 1)
-    distance = (grid_value - F.col("z")) / F.col("bandwidth")
-    weight = F.col("count") / (F.col("size") * F.col("bandwidth") * math.sqrt(2 * math.pi))
+    distance = (grid_value - z) / F.col("bandwidth")
+    weight = count / (size * F.col("bandwidth") * math.sqrt(2 * math.pi))
     density = F.sum(weight * F.exp(-0.5 * distance * distance))
     return (
-        lookup(logarithms.groupBy(*by, "z").count(), bandwidths, by)
+        kernels.repartition(*by, "z")
         .withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
         .groupBy(*by, "point")
         .agg(F.when(density < SMALLEST_DENSITY, 0.0).otherwise(density).alias("density"))

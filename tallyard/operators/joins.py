@@ -9,26 +9,40 @@ from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 from tallyard.functions.numbers import or_zero, total
 from tallyard.scratch import checkpoint
 
-BROADCAST_LIMIT_BYTES = 64 * 1024**2
+# The session setting for the largest table, in bytes, that a lookup broadcasts.
+BROADCAST_LIMIT_SETTING = "spark.tallyard.lookup.broadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
+
 ROWS_PER_SALT = 500_000
 # A key outside this many heaviest ones holds less than 1/100,000 of the rows and needs no salt.
 SALTED_KEYS = 100_000
+# The Bloom filter has at most this many 64-bit words, however large the table is.
+FILTER_WORDS = 2**21
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    few_match: bool = False,
+) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one or a few rows per key.
 
     The table is computed and measured first. If it is small it is broadcast, and ``rows`` stay
     where they are. Otherwise both sides are shuffled, with each hot key spread over many tasks.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    ``how`` is ``inner``, ``left_semi`` or ``left``, and the keys have the same types on both sides.
+    If only a ``few_match``, a Bloom filter spares most other rows the shuffle.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup cannot be a {how} join.")
+    if how not in ("inner", "left_semi", "left") or (few_match and how == "left"):
+        raise ValueError(f"This lookup cannot be a {how} join.")
     table = checkpoint(table)
     (size,) = table.agg(total(_row_bytes(table))).first()
-    if size <= BROADCAST_LIMIT_BYTES:
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    if size <= int(limit):
         return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, on, how)
+    return _salted_join(_bloom_filtered(rows, table, on) if few_match else rows, table, on, how)
 
 
 def _row_bytes(table: DataFrame) -> Column:
@@ -41,9 +55,20 @@ def _row_bytes(table: DataFrame) -> Column:
     return sum(lengths, F.lit(8 * (len(table.columns) + 1)).cast("long"))
 
 
+def _bloom_filtered(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows that have a match, and a few that have none. A key sets three bits of one word."""
+    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+    word = F.expr(f"pmod({key_hash}, {FILTER_WORDS})")
+    bit_numbers = (f"int(shiftright({key_hash}, {shift}) & 63)" for shift in (40, 46, 52))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {number})" for number in bit_numbers))
+    bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*on).alias("_key_hash")
-    hot_keys = F.broadcast(
+    hot_keys = checkpoint(
         rows.groupBy(key_hash)
         .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
         .where(F.col("_salts") > 1)
@@ -53,10 +78,10 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(hot_keys, "_key_hash", "left")
+        marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     # The partition number spreads even identical rows, and a retried task sees the same one.
     spread = salted(rows, F.spark_partition_id() % salts)
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")

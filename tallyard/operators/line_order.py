@@ -57,13 +57,12 @@ class LineOrder:
             blocked = blocked.unionByName(openings, allowMissingColumns=True)
             carried = {name: F.coalesce(name, own) for name, own in carried.items()}
         in_block = Window.partitionBy(*_BLOCK_KEY).orderBy("line_no")
-        is_new_line = ~F.col("line_no").eqNullSafe(F.lag("line_no").over(in_block))
         return (
             _hashed(blocked)
             .select(
                 *rows.columns,
                 *(_last_before(value, in_block).alias(name) for name, value in carried.items()),
-                is_new_line.alias("_keep"),
+                _is_new_line(in_block).alias("_keep"),
             )
             .where("_keep")
             .drop("_keep")
@@ -72,21 +71,25 @@ class LineOrder:
     def sections(self, rows: DataFrame, opens: Column, *aggregates: Column) -> DataFrame:
         """Cut each file before every line that meets ``opens``, and aggregate each section.
 
-        The result has ``file_path`` and the aggregates, which must ignore repeated rows. The tail
-        of a section is sent to the block in which it began, so the rows are shuffled only once.
+        The result has ``file_path`` and the aggregates, which see each line once. The tail of a
+        section is sent to the block in which it began, so the rows are shuffled only once.
         """
         blocked = self._thinned(rows).select("*", self._block)
         if self._has_long_files:
-            is_tail = F.col("_first_opening").isNull() | (F.col("line_no") < F.col("_first_opening"))
+            first_opening = F.col("_first_opening")
+            is_tail = first_opening.isNull() | (F.col("line_no") < first_opening)
             home = F.coalesce(F.when(is_tail, F.col("_open_since")), "_block")
             tails = self._open_sections(rows, opens)
             blocked = lookup(blocked, tails, ["file_path", "_block"], "left").select(
                 *rows.columns, home.alias("_block")
             )
         in_block = Window.partitionBy(*_BLOCK_KEY).orderBy("line_no")
+        so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        section = F.max(F.when(opens, F.col("line_no"))).over(so_far)
         return (
             _hashed(blocked)
-            .withColumn("_section", F.max(F.when(opens, F.col("line_no"))).over(in_block))
+            .withColumns({"_section": section, "_keep": _is_new_line(in_block)})
+            .where("_keep")
             .groupBy(*_BLOCK_KEY, "_section")
             .agg(*aggregates)
             .drop("_block_hash", "_block", "_section")
@@ -96,7 +99,7 @@ class LineOrder:
         return rows.distinct() if self._overfull else rows
 
     def _in_long_files(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self._long_files, ["file_path"], "left_semi")
+        return lookup(rows, self._long_files, ["file_path"], "left_semi", few_match=True)
 
     def _carried_into_blocks(
         self, rows: DataFrame, columns: Sequence[str], among: Column | None
@@ -132,5 +135,10 @@ def _hashed(blocked: DataFrame) -> DataFrame:
     return blocked.withColumn("_block_hash", F.xxhash64("file_path", "_block"))
 
 
+def _is_new_line(in_block: WindowSpec) -> Column:
+    """False for a repeat, and for the row without a number that carries values into the block."""
+    return ~F.col("line_no").eqNullSafe(F.lag("line_no").over(in_block))
+
+
 def _last_before(value: Column, window: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))

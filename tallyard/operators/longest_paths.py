@@ -80,7 +80,8 @@ def _sweep_blocks(links: DataFrame, block_nodes: int) -> DataFrame:
 
     def settle(block: int, block_links: Iterator[dict]) -> Iterator[tuple]:
         reached = {}
-        for (graph, node, weight), own in groupby(block_links, itemgetter("graph", "node", "weight")):
+        by_node = groupby(block_links, itemgetter("graph", "node", "weight"))
+        for (graph, node, weight), own in by_node:
             inputs = []
             for link in own:
                 if link["parent"] is None:

@@ -16,7 +16,8 @@ CONTAINER_INVENTORY_SQL = f"""
 WITH {LOGS}
 SELECT container_id, 'application_' || part[2] || '_' || part[3] AS application_id,
     part[4] AS attempt, CASE part[5] WHEN '000001' THEN 'master' ELSE 'executor' END AS role,
-    CASE WHEN length(part[2]) = 13 THEN epoch_ms(try_cast(part[2] AS BIGINT)) END AS cluster_started,
+    CASE WHEN length(part[2]) = 13 THEN epoch_ms(try_cast(part[2] AS BIGINT)) END
+        AS cluster_started,
     count(*) AS num_lines, min(ts) AS start_time, max(ts) AS end_time,
     date_diff('second', min(ts), max(ts)) AS lifetime_sec
 FROM (SELECT *, split(container_id, '_') AS part FROM log_lines WHERE container_id <> '')

@@ -50,7 +50,7 @@ CONTAINER_ANOMALY_SCORES_SQL = f"""
 WITH {LOGS},
 transitions AS (
     SELECT file_path, log_level || ':' || component AS kind,
-        lag(log_level || ':' || component) OVER (PARTITION BY file_path ORDER BY line_no) AS previous
+        lag(kind) OVER (PARTITION BY file_path ORDER BY line_no) AS previous
     FROM log_lines WHERE ts IS NOT NULL QUALIFY previous IS NOT NULL
 ),
 surprises AS (

@@ -188,7 +188,9 @@ submitted AS MATERIALIZED (
     FROM stage_submits LEFT JOIN stage_seconds USING (application_id, stage)
     WHERE application_id <> ''
 ),
-links AS MATERIALIZED (SELECT DISTINCT * EXCLUDE (parents), unnest(parents) AS parent FROM submitted),
+links AS MATERIALIZED (
+    SELECT DISTINCT * EXCLUDE (parents), unnest(parents) AS parent FROM submitted
+),
 chains(application_id, stage, stage_sec, depth, path_sec) AS (
     SELECT DISTINCT application_id, stage, stage_sec, 1, stage_sec FROM submitted
     UNION ALL

@@ -83,10 +83,8 @@ FROM trips WHERE year(day) = 2021
 def daily_trip_digest(
     spark: SparkSession, data_dir: str, year: int = YEAR, latest: int = 5
 ) -> DataFrame:
-    """Give the year's totals and the exact metrics of its five latest days as text."""
-    records = taxi_trips(spark, data_dir)
-    daily = trips.with_exact_fares(trips.daily_metrics(records, year), records, latest)
-    return reports.trip_digest(daily, latest)
+    """Give the year's totals and the metrics of its five latest days as text."""
+    return reports.trip_digest(daily_trip_metrics(spark, data_dir, year), latest)
 
 
 def _two_decimals(column: str) -> str:
@@ -127,7 +125,8 @@ TRIP_DAILY_TREND_SQL = f"""
 WITH {trip_terms()},
 calendar AS (SELECT DATE '2021-01-01' + unnest(range(365))::INTEGER AS day),
 series AS (
-    SELECT day, count(file_month) AS num_trips FROM calendar LEFT JOIN trips USING (day) GROUP BY day
+    SELECT day, count(file_month) AS num_trips
+    FROM calendar LEFT JOIN trips USING (day) GROUP BY day
 )
 SELECT day, num_trips, avg(num_trips) OVER (ORDER BY day ROWS 6 PRECEDING) AS mean_7d,
     num_trips / nullif(lag(num_trips, 7) OVER (ORDER BY day), 0) - 1 AS week_change

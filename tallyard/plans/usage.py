@@ -45,10 +45,12 @@ def cluster_usage_job(spark: SparkSession, data_dir: str, output: str | None = N
 CLUSTER_USAGE_JOB_SQL = APP_TIMELINE_SQL
 
 
-def cluster_usage_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cluster_usage_resume(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Save the timeline and summary, then derive durations and charts from those files alone."""
     output = output or new_folder(spark, "usage")
-    usage_job.scan_logs(spark, location(data_dir, "container_logs"), output)
+    usage_job.run(spark, location(data_dir, "container_logs"), output, charts=False)
     return usage_job.resume(spark, output).durations()
 
 

@@ -39,7 +39,7 @@ class SeenLines:
         earlier = self._table.read(before=version).where(F.col("shard").isin(shards))
         delivered = words.select(*WORD_KEY, F.col("mask").alias("delivered"))
         repeats = (
-            lookup(earlier, delivered, WORD_KEY)
+            lookup(earlier, delivered, WORD_KEY, few_match=True)
             .groupBy(*WORD_KEY)
             .agg(F.bit_or(F.col("mask").bitwiseAND(F.col("delivered"))).alias("seen"))
         )

@@ -69,14 +69,18 @@ class StoredTable:
             changes = changes.fillna({"_deleted": True})
         kind = "changes"
         if self._key and len(self._since_snapshot(version)) >= SNAPSHOT_EVERY:
-            kind = "snapshot"
-            earlier = self.read(version).withColumns({"_deleted": F.lit(False), "version": F.lit(0)})
-            merged = earlier.unionByName(changes.withColumn("version", F.lit(1)))
-            changes = self._live_rows(merged, overlapping=True).withColumn("_deleted", F.lit(False))
+            kind, changes = "snapshot", self._all_rows(version, changes)
         stored_types = StructType.fromDDL(f"{self._schema}, _deleted boolean")
         changes.to(stored_types).write.mode("overwrite").parquet(self._folder(version))
-        marker = f"{version}.{kind}.{_digest(label)}"
-        filesystem.touch(self._spark, filesystem.join(self._location, "_commits", marker))
+        filesystem.touch(self._spark, self._marker(f"{version}.{kind}.{_digest(label)}"))
+
+    def _all_rows(self, version: int, changes: DataFrame) -> DataFrame:
+        """The table as it is after ``changes``, written as changes to an empty one."""
+        earlier = self.read(before=version).withColumn("_deleted", F.lit(False))
+        merged = earlier.withColumn("version", F.lit(version - 1)).unionByName(
+            changes.withColumn("version", F.lit(version))
+        )
+        return self._live_rows(merged, overlapping=True).withColumn("_deleted", F.lit(False))
 
     def _live_rows(self, changes: DataFrame, overlapping: bool) -> DataFrame:
         if self._key and overlapping:
@@ -88,13 +92,18 @@ class StoredTable:
     def _folder(self, version: int) -> str:
         return filesystem.join(self._location, f"version={version}")
 
+    def _marker(self, name: str) -> str:
+        return filesystem.join(self._location, "_commits", name)
+
     def _commits(self) -> list[_Commit]:
-        markers = filesystem.glob(self._spark, filesystem.join(self._location, "_commits", "[0-9]*"))
+        markers = filesystem.glob(self._spark, self._marker("[0-9]*"))
         names = (marker.rpartition("/")[2].split(".") for marker in markers)
         return sorted(_Commit(int(version), kind, label) for version, kind, label in names)
 
     def _since_snapshot(self, before: int | None) -> list[_Commit]:
-        commits = [commit for commit in self._commits() if before is None or commit.version < before]
+        commits = self._commits()
+        if before is not None:
+            commits = [commit for commit in commits if commit.version < before]
         start = max((commit.version for commit in commits if commit.kind == "snapshot"), default=0)
         return [commit for commit in commits if commit.version >= start]
 

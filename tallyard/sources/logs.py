@@ -17,13 +17,17 @@ LISTING_SCHEMA = "file_path string, size_bytes long, modified_at timestamp_ntz"
 # Where YARN puts the logs below the root of a log store.
 TREE_PATTERN = "application_*/*.log"
 
+# An uncompressed file up to this size is read in one piece.
+SMALL_FILE_BYTES = 8 * 1024**2
+_COMPRESSED = r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_logs(spark: SparkSession, location: str, numbered: bool = True) -> DataFrame:
     """Read ``(file_path, line_no, value)`` from wherever the logs are.
 
     ``location`` is a Parquet table of lines, the root of a log store, or a pattern of text files.
-    Numbering the lines of text files costs a copy of them; a caller that can do without
-    ``line_no`` avoids it with ``numbered=False``.
+    With ``numbered=False`` text files give no ``line_no``, which makes large ones cheaper to read.
     """
     location = str(location).rstrip("/")
     columns = ("file_path", "line_no", "value")
@@ -31,42 +35,24 @@ def read_logs(spark: SparkSession, location: str, numbered: bool = True) -> Data
         return read_parquet(spark, location, needs=columns).select(*columns)
     if _holds(spark, location, "application_*"):
         location = filesystem.join(location, TREE_PATTERN)
-    if numbered:
-        return read_numbered_text(spark, location).toDF(*columns)
-    return read_text(spark, location)
+    return read_text(spark, location, numbered).withColumnRenamed("position", "line_no")
 
 
-def read_text(spark: SparkSession, pattern: str) -> DataFrame:
-    """One row ``(file_path, value)`` per line of the text files that match ``pattern``.
+def read_text(spark: SparkSession, pattern: str, numbered: bool = True) -> DataFrame:
+    """The lines of the matching text files, as ``file_path``, ``position`` from 1, and ``value``.
 
-    A filter on ``file_path`` skips whole files.
+    Most logs are small. Those are opened whole and cut into lines, which numbers them for free.
+    Large and compressed files are streamed instead, each large one by many tasks.
     """
-    return _scan(spark, "text", pattern).select(_source_path().alias("file_path"), "value")
-
-
-def read_numbered_text(spark: SparkSession, pattern: str) -> DataFrame:
-    """Like :func:`read_text`, with each line's ``position`` in its file, counted from 1.
-
-    A large file is still read by many tasks. Each numbers the lines of its own split, and the
-    splits' line counts then give the offsets. The scan is saved in between, because a second scan
-    may cut the files differently once executors have come or gone.
-    """
-    scanned = _scan(spark, "text", pattern).select(
-        _source_path().alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        "value",
-    )
-    scanned = write_table(scanned, new_folder(spark, "text-scan"), "lines")
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
-    shifts = (
-        scanned.groupBy("file_path", "split")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select("file_path", "split", (lines_so_far - F.col("last_serial")).alias("shift"))
-    )
-    return lookup(scanned, shifts, ["file_path", "split"]).select(
-        "file_path", (F.col("serial") + F.col("shift")).alias("position"), "value"
-    )
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_small = (F.col("_metadata.file_size") <= SMALL_FILE_BYTES) & ~is_compressed
+    files = _scan(spark, "binaryFile", pattern)
+    lines = _cut_into_lines(files.where(is_small))
+    if not files.where(~is_small).isEmpty():
+        text = _scan(spark, "text", pattern).where(~is_small)
+        streamed = _number_by_splits(text) if numbered else text.select(_source_path(), "value")
+        lines = lines.unionByName(streamed, allowMissingColumns=True)
+    return lines if numbered else lines.drop("position")
 
 
 def read_log_tree(spark: SparkSession, root: str, pattern: str = TREE_PATTERN) -> DataFrame:
@@ -75,7 +61,7 @@ def read_log_tree(spark: SparkSession, root: str, pattern: str = TREE_PATTERN) -
     LF, CR and CRLF end lines. Empty lines are kept, and a byte-order mark that opens a file is
     dropped. The paths stay the same when the store is moved to another disk or bucket.
     """
-    lines = read_numbered_text(spark, filesystem.join(root, pattern))
+    lines = read_text(spark, filesystem.join(root, pattern))
     return lines.withColumn("file_path", _below_root(F.col("file_path"), pattern))
 
 
@@ -88,6 +74,45 @@ def list_log_files(spark: SparkSession, root: str, pattern: str = TREE_PATTERN)
     )
 
 
+def _cut_into_lines(files: DataFrame) -> DataFrame:
+    decoded = F.make_valid_utf8(F.col("content").cast("string"))
+    text, pieces = F.col("text"), F.col("pieces")
+    cleaned = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    for line_end in ("\r\n", "\r"):
+        cleaned = F.replace(cleaned, F.lit(line_end), F.lit("\n"))
+    num_lines = F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int")
+    return (
+        files.select(_source_path(), decoded.alias("text"))
+        .select("file_path", F.split(cleaned, "\n").alias("pieces"))
+        .select("file_path", F.posexplode(F.slice(pieces, 1, num_lines)).alias("index", "value"))
+        .select("file_path", (F.col("index") + 1).cast("long").alias("position"), "value")
+    )
+
+
+def _number_by_splits(text: DataFrame) -> DataFrame:
+    """Each task numbers the lines of its own split, and the splits' sizes give the offsets.
+
+    The scan is saved in between, because a second scan may cut the files differently once
+    executors have come or gone.
+    """
+    scanned = text.select(
+        _source_path(),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        "value",
+    )
+    scanned = write_table(scanned, new_folder(text.sparkSession, "text-scan"), "lines")
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
+    shifts = (
+        scanned.groupBy("file_path", "split")
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .select("file_path", "split", (lines_so_far - F.col("last_serial")).alias("shift"))
+    )
+    return lookup(scanned, shifts, ["file_path", "split"]).select(
+        "file_path", (F.col("serial") + F.col("shift")).alias("position"), "value"
+    )
+
+
 def _below_root(path: Column, pattern: str) -> Column:
     return F.concat(F.lit("/"), F.substring_index(path, "/", -len(pattern.split("/"))))
 
@@ -118,4 +143,4 @@ def _source_path() -> Column:
     """The URI of the row's file, with its percent escapes undone."""
     uri = F.col("_metadata.file_path")
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.when(uri.contains("%"), decoded).otherwise(uri)
+    return F.when(uri.contains("%"), decoded).otherwise(uri).alias("file_path")

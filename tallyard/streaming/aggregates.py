@@ -1,11 +1,10 @@
 """Streamed tables that are plain aggregations. Spark's state store holds one entry per row."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyard.analyses.parsing import timed, with_application, with_cluster
 from tallyard.analyses.tasks import started_runs
-from tallyard.analyses.trips import DAILY_SCHEMA, DAY_KEY, daily_metrics
+from tallyard.analyses.trips import DAILY_SCHEMA, DAY_KEY, sketched_daily_metrics
 from tallyard.functions.lines import has_level, log_level
 from tallyard.functions.times import utc_hour
 from tallyard.sources.trips import MEASURES, PICKUP, TRIP_COLUMNS
@@ -21,7 +20,7 @@ class HourlyLevelCounts(LiveTable):
     def transform(self, stream: DataFrame) -> DataFrame:
         lines = with_cluster(with_application(timed(stream.where(has_level()))))
         hour_start = utc_hour("timestamp").alias("hour_start")
-        return lines.groupBy(F.col("cluster_id"), hour_start, log_level().alias("log_level")).count()
+        return lines.groupBy("cluster_id", hour_start, log_level().alias("log_level")).count()
 
 
 class TaskDurations(LiveTable):
@@ -52,4 +51,4 @@ class DailyTripMetrics(LiveTable):
         self._year = year
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return daily_metrics(stream, self._year)
+        return sketched_daily_metrics(stream, self._year)

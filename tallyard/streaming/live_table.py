@@ -46,7 +46,7 @@ class LiveTable:
         self.table.commit(version, batch)
 
     def read(self) -> DataFrame:
-        """The table as of the last finished batch. Other sessions may read while the stream runs."""
+        """The table as of the last finished batch. Any session may read while the stream runs."""
         return self.table.read()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:

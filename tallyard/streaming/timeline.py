@@ -34,7 +34,11 @@ class AppTimeline(LiveTable):
         merged = (
             arrived.unionByName(self.table.read(), allowMissingColumns=True)
             .groupBy("application_id")
-            .agg(*time_span(), F.max("status").alias("status"), F.bool_or("arrived").alias("arrived"))
+            .agg(
+                *time_span(),
+                F.max("status").alias("status"),
+                F.bool_or("arrived").alias("arrived"),
+            )
         )
         self.table.commit(version, merged.where("arrived"))
 

@@ -1,4 +1,4 @@
-"""Tables full of edge cases. All rows here, the corrupted lines included, are made up for the tests.
+"""Tables full of edge cases. All rows, corrupted lines included, are made up for the tests.
 
 Values come from small ranges, so that ties, collisions and repeats are common.
 """
@@ -169,16 +169,18 @@ def _lines(rng: random.Random, paths: list[str]) -> list[dict]:
             opening = clock.strftime("%y/%m/%d %H:%M:%S ") if is_timed else rng.choice(NOT_TIMES)
             messages = [_message(rng, application) for _ in range(rng.choices([1, 2], [9, 1])[0])]
             value = opening + rng.choice(HEADERS) + " ".join(messages)
-            value = rng.choices([value, value[: rng.randrange(60)], rng.choice(FREE_TEXT)], [16, 1, 4])[0]
+            variants = [value, value[: rng.randrange(60)], rng.choice(FREE_TEXT)]
+            value = rng.choices(variants, [16, 1, 4])[0]
             row = {"file_path": path, "line_no": line_no, "value": value}
             rows += [row] * rng.choices([1, 2, 5], [12, 2, 1])[0]
     for number, time in enumerate(["00/02/29 00:00:00", "69/01/01 00:00:00", "99/12/31 23:59:59"]):
-        rows.append({"file_path": f"/logs/application_8_{number}/a.log", "line_no": 1, "value": time})
+        path = f"/logs/application_8_{number}/a.log"
+        rows.append({"file_path": path, "line_no": 1, "value": time})
     return rows
 
 
 def _listing(rng: random.Random, paths: list[str]) -> list[dict]:
-    never_delivered = [f"/logs/application_9_{number}/empty.log" for number in (3, 4, 99_999, 100_001)]
+    never_delivered = [f"/logs/application_9_{n}/empty.log" for n in (3, 4, 99_999, 100_001)]
     return [
         {"file_path": path, "size_bytes": rng.choice([None, 0, 0, 18, 500])}
         for path in paths + never_delivered + ["/logs/application_8_0/a.log"]

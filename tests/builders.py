@@ -1,5 +1,7 @@
 """Short ways to write down small inputs and to look at outputs."""
 
+import contextlib
+import io
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -63,3 +65,10 @@ def text_of(folder: str | Path) -> str:
 def files_in(folder: Path) -> set[Path]:
     """The data files below a folder. Spark gives rewritten files new names."""
     return set(folder.rglob("part-*"))
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text; for a DataFrame that has been collected, the plan that ran."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode=mode)
+    return printed.getvalue().partition("+- == Initial Plan ==")[0]

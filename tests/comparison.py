@@ -40,14 +40,15 @@ def assert_same_result(actual: DataFrame, expected: DataFrame | pa.Table) -> Non
 
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    zoneless = pa.timestamp("us")
+    types = [zoneless if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, types)))
 
 
 def _sort_key(row: tuple) -> tuple:
     """Floats come last, so that their noise cannot reorder rows that differ elsewhere."""
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    return [(is_null, repr(value)) for is_null, value in exact], [v for v in row if isinstance(v, float)]
+    exact = [repr(value) for value in row if not isinstance(value, float)]
+    return exact, [value for value in row if isinstance(value, float)]
 
 
 def _same_value(actual: object, expected: object) -> bool:

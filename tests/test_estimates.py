@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyard.analyses import estimates, sampling
 from tallyard.analyses.sampling import UniformSample, sample_fraction
@@ -50,7 +49,8 @@ class TestUniformSample:
         assert draws[0] == draws[1] == draws[2]
 
     def test_is_spread_evenly_over_files_and_positions(self, lines):
-        sixths = Counter(row.line_no // 10_000 for row in UniformSample(3_000).draw(lines).collect())
+        drawn = UniformSample(3_000).draw(lines).collect()
+        sixths = Counter(row.line_no // 10_000 for row in drawn)
         assert all(abs(sixths[sixth] - 500) < 5 * math.sqrt(500) for sixth in range(6))
 
     def test_few_lines_are_all_drawn(self, spark):
@@ -69,7 +69,10 @@ def test_fraction_sample_has_about_the_right_size_and_repeats(spark):
 
 
 def test_task_quantiles_of_awkward_logs(spark, awkward_dir):
-    sql = f"WITH {LOGS}, {RUNS} SELECT cluster_id, list_sort(list(duration_sec)) FROM runs GROUP BY 1"
+    sql = f"""
+    WITH {LOGS}, {RUNS}
+    SELECT cluster_id, list_sort(list(duration_sec)) FROM runs GROUP BY cluster_id
+    """
     exact = dict(rows_of(run_sql(sql, awkward_dir)))
     result = rows_of(named.approx_task_quantiles(spark, awkward_dir))
     assert [row[0] for row in result] == sorted(exact)
@@ -112,7 +115,8 @@ def test_daily_activity_beyond_the_size_of_the_sketches(spark):
     """Three days, five days apart, of 40,000 files each; neighbouring days share half of them."""
     file = "(id % 40000 + id div 40000 * 20000)"
     path = f"concat('application_1_', {file} div 2, '/', {file})"
-    lines = generated_lines(spark, 120_000, path, "concat('24/03/', 10 + id div 40000 * 5, ' 00:00:00')")
+    time = "concat('24/03/', 10 + id div 40000 * 5, ' 00:00:00')"
+    lines = generated_lines(spark, 120_000, path, time)
     result = rows_of(estimates.daily_activity(lines))
     assert [row[1] for row in result] == [date(2024, 3, 10) + timedelta(5 * n) for n in range(3)]
     for row, weekly_files in zip(result, (40_000, 60_000, 60_000)):

@@ -56,7 +56,12 @@ def test_timestamp_must_be_real_and_lead_the_line(spark):
         "99/01/02 03:04:05": epoch(2099, 1, 2, 3, 4, 5),
         "00/02/29 00:00:001": epoch(2000, 2, 29),
     }
-    impossible = ["23/02/29 10:00:00", "24/01/01 24:00:00", "24/01/01 10:00:60", "00/00/00 00:00:00"]
+    impossible = [
+        "23/02/29 10:00:00",
+        "24/01/01 24:00:00",
+        "24/01/01 10:00:60",
+        "00/00/00 00:00:00",
+    ]
     misshapen = [" 24/01/01 10:00:00", "24-01-01 10:00:00", "24/1/1 10:00:00  ", "24/01/01", ""]
     cases = {**real, **dict.fromkeys(impossible + misshapen)}
     check(spark, F.unix_seconds(lines.log_timestamp()), cases)

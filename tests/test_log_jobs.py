@@ -1,4 +1,4 @@
-"""The log jobs from the command line down to their files. The odd lines are made up for the tests."""
+"""The log jobs, from the command line to their files. The odd lines are made up for the tests."""
 
 import csv
 import io
@@ -50,7 +50,8 @@ def run(*arguments) -> int:
 class TestLevelJob:
     def test_writes_counts_sample_and_summary(self, store, output):
         assert run("levels", "--input", store, "--output", output) == 0
-        assert text_of(output / levels.COUNTS) == "log_level,count\nINFO,4\nDEBUG,1\nERROR,1\nWARN,1\n"
+        counts = text_of(output / levels.COUNTS)
+        assert counts == "log_level,count\nINFO,4\nDEBUG,1\nERROR,1\nWARN,1\n"
         assert text_of(output / levels.SUMMARY).splitlines() == [
             "Total log lines processed: 11",
             "Total lines with log levels: 7",
@@ -72,7 +73,8 @@ class TestLevelJob:
         levels.run(spark, store, output)
         (output / "notes.txt").write_text("mine")
         levels.run(spark, write_tree(tmp_path / "next", {log_path(): ["WARN"] * 12}), output)
-        assert text_of(output / levels.COUNTS) == "log_level,count\nWARN,12\n"
+        counts = text_of(output / levels.COUNTS)
+        assert counts == "log_level,count\nWARN,12\n"
         assert text_of(output / levels.SAMPLE).count("WARN,WARN") == 10
         assert (output / "notes.txt").read_text() == "mine"
 
@@ -116,7 +118,7 @@ class TestUsageJob:
         assert len(text_of(output / usage.DENSITY).splitlines()) == 1 + 200
 
     def test_resumes_without_the_logs(self, spark, store, tmp_path, output):
-        usage.scan_logs(spark, store, output)
+        usage.run(spark, store, output, charts=False)
         for log in tmp_path.rglob("*.log"):
             log.unlink()
         assert run("usage", "--resume", "--output", output) == 0
@@ -124,7 +126,8 @@ class TestUsageJob:
 
     def test_resuming_names_the_missing_file(self, spark, output, capsys):
         output.mkdir()
-        (output / usage.TIMELINE).write_text("cluster_id,application_id,app_number,start_time,end_time\n")
+        header = "cluster_id,application_id,app_number,start_time,end_time\n"
+        (output / usage.TIMELINE).write_text(header)
         assert run("usage", "--resume", "--output", output) == 1
         assert usage.CLUSTER_SUMMARY in capsys.readouterr().err
 
@@ -170,7 +173,8 @@ def test_listing_queries_and_the_self_test(spark, capsys):
 class TestTimelineStore:
     @pytest.fixture
     def lines(self, spark):
-        long, short = [entry(second, "a: b") for second in range(100)], [entry(5, "a: b"), "untimed"]
+        long = [entry(second, "a: b") for second in range(100)]
+        short = [entry(5, "a: b"), "untimed"]
         return lines_of(spark, {log_path(1): long, log_path(2): short})
 
     def summary(self, timeline):

@@ -1,9 +1,12 @@
 """Every named query against its SQL definition."""
 
+import re
+
 import pytest
 
 from tallyard.errors import MissingInputError
 from tallyard.plans.catalog import named_queries
+from tests.builders import plan_of
 from tests.comparison import assert_same_result, run_sql
 
 QUERIES = named_queries()
@@ -15,7 +18,9 @@ NEEDS_A_MONTH = "daily_trip_job_chosen_months"
 def test_matches_its_sql(spark, awkward_dir, name):
     expected = run_sql(QUERIES[name].sql, awkward_dir)
     assert expected.num_rows > 0
-    assert_same_result(QUERIES[name].run(spark, awkward_dir), expected)
+    result = QUERIES[name].run(spark, awkward_dir)
+    assert_same_result(result, expected)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != NEEDS_A_MONTH])

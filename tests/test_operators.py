@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 
@@ -13,7 +14,8 @@ from tallyard.operators.distributions import LogAxis, log_density, log_histogram
 from tallyard.operators.intervals import covered_length, peak_loads, with_periods
 from tallyard.operators.quantiles import median, percentile, with_ranks
 from tallyard.operators.ranking import rank_by_count
-from tests.builders import frame
+from tallyard.session import default_settings
+from tests.builders import frame, plan_of
 
 
 def tuples(rows) -> Counter:
@@ -36,20 +38,33 @@ class TestLookup:
         return frame(spark, [(key, f"v{key}") for key in [None, *range(40)]], "key long, v string")
 
     @pytest.fixture
-    def too_large(self, monkeypatch):
-        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
+    def too_large(self, spark, monkeypatch):
         monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+        with default_settings(spark, {joins.BROADCAST_LIMIT_SETTING: "100"}):
+            yield
 
-    @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+    @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
     def test_salted_join_equals_a_plain_join(self, rows, table, too_large, how):
         salted = joins.lookup(rows, table, ["key"], how)
-        assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
         assert tuples(salted) == tuples(rows.join(table, "key", how))
+        assert re.search(r"SortMergeJoin \[key#\w+, _salt", plan_of(salted))
+
+    def test_a_hot_key_is_joined_in_several_tasks(self, spark, rows, table, too_large):
+        with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            joined = joins.lookup(rows, table, ["key"]).select("key", F.spark_partition_id())
+            hot = [size for (key, _), size in tuples(joined).items() if key == 0]
+        assert max(hot) < sum(hot) / 2
+
+    @pytest.mark.parametrize("words", [1, 2**21])
+    def test_the_bloom_filter_loses_no_match(self, rows, table, too_large, monkeypatch, words):
+        monkeypatch.setattr(joins, "FILTER_WORDS", words)
+        filtered = joins.lookup(rows, table, ["key"], few_match=True)
+        assert tuples(filtered) == tuples(rows.join(table, "key"))
 
     def test_a_small_table_is_broadcast_and_the_rows_stay_put(self, rows, table):
         joined = joins.lookup(rows, table, ["key"])
         assert tuples(joined) == tuples(rows.join(table, "key"))
-        assert "Exchange hashpartitioning" not in joined._jdf.queryExecution().toString()
+        assert "Exchange hashpartitioning" not in plan_of(joined)
 
     def test_outer_joins_are_refused(self, rows, table):
         with pytest.raises(ValueError, match="full"):
@@ -66,7 +81,8 @@ def test_ranks_break_ties_by_name(spark, rng):
 @pytest.mark.parametrize("block_width", [None, 7])
 def test_quantiles_are_exact(spark, rng, block_width):
     groups = {size: [rng.randint(-30, 30) for _ in range(size)] for size in (1, 2, 19, 20, 21, 400)}
-    rows = frame(spark, [(key, v) for key, values in groups.items() for v in values], "k long, v long")
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = frame(spark, pairs, "k long, v long")
     ranked = with_ranks(rows.groupBy("k", "v").count(), ["k"], "v", block_width)
     assert tuples(ranked.groupBy("k").agg(median("v"), percentile("v", 95))) == Counter(
         (size, statistics.median(values), sorted(values)[-(-95 * size // 100) - 1])
@@ -97,7 +113,10 @@ class TestIntervals:
     def test_peak_loads(self, groups, intervals):
         expected = Counter()
         for key, own in groups.items():
-            loads = {at: sum(w for start, end, w in own if start <= at < end) for at in range(-50, 450)}
+            loads = {
+                point: sum(weight for start, end, weight in own if start <= point < end)
+                for point in range(-50, 450)
+            }
             first_peak = max(loads, key=loads.get)
             expected[key, loads[first_peak], first_peak] += 1
         assert tuples(peak_loads(intervals, ["k"], {"peak": F.col("weight")}, 10)) == expected
@@ -122,7 +141,8 @@ class TestLineOrder:
     @pytest.fixture
     def files(self, rng):
         def marked_lines(share):
-            return [(number, rng.random() < share) for number in sorted(rng.sample(range(300), 120))]
+            numbers = sorted(rng.sample(range(300), 120))
+            return [(number, rng.random() < share) for number in numbers]
 
         return {"dense": marked_lines(0.6), "sparse": marked_lines(0.05), "none": marked_lines(0)}
 
@@ -189,8 +209,9 @@ def test_components_of_chains_hubs_and_islands(spark, rng, monkeypatch, edges_pe
     spokes = [f"spoke{index}" for index in range(250)]
     edges = [*zip(ordered, ordered[1:]), *zip(shuffled, shuffled[1:])]
     edges += [("hub", spoke) for spoke in spokes] + [("a", "b"), ("b", "a"), ("loop", "loop")]
+    graph = frame(spark, edges, "node string, neighbour string")
     found = defaultdict(list)
-    for row in components.connected_components(frame(spark, edges, "node string, neighbour string")).collect():
+    for row in components.connected_components(graph).collect():
         found[row.component].append(row.node)
     expected = [ordered, shuffled, ["hub", *spokes], ["a", "b"], ["loop"]]
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))

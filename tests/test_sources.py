@@ -16,13 +16,18 @@ from tests.comparison import rows_of
 
 
 class TestTextLogs:
+    @pytest.fixture(autouse=True, params=["in one piece", "streamed"])
+    def way_of_reading(self, request, monkeypatch):
+        if request.param == "streamed":
+            monkeypatch.setattr(logs, "SMALL_FILE_BYTES", 20)
+
     def test_line_ends_byte_order_marks_and_white_space(self, spark, tmp_path):
         folder = tmp_path / "a store" / "application_1_2"
         folder.mkdir(parents=True)
-        (folder / "a+b %41.log").write_bytes("﻿one\r\n\n \ttwo \r﻿日志\nlast".encode())
+        (folder / "a+b %41.log").write_bytes("\ufeffone\r\n\n \ttwo \r\ufeff日志\nlast".encode())
         (folder / "empty.log").write_bytes(b"")
         (folder / "other.txt").write_text("not a log\n")
-        values = ["one", "", " \ttwo ", "﻿日志", "last"]
+        values = ["one", "", " \ttwo ", "\ufeff日志", "last"]
         assert rows_of(logs.read_log_tree(spark, f"file://{folder.parent}")) == [
             ("/application_1_2/a+b %41.log", *line) for line in enumerate(values, start=1)
         ]
@@ -31,7 +36,7 @@ class TestTextLogs:
         files = {log_path(app): [str(n) for n in range(1, 1 + 9**app)] for app in (1, 2, 3, 4)}
         root = write_tree(tmp_path, files)
         with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-            assert logs.read_logs(spark, root, numbered=False).rdd.getNumPartitions() > 15
+            assert spark.read.text(f"{root}/*/*.log").rdd.getNumPartitions() > 15
             lines = logs.read_log_tree(spark, root).collect()
         assert len(lines) == sum(map(len, files.values()))
         assert all(line.value == str(line.position) for line in lines)
@@ -46,7 +51,8 @@ class TestTextLogs:
         root = write_tree(tmp_path, files)
         lines_of(spark, files).write.parquet(str(tmp_path / "table"))
         file = tmp_path / log_path().lstrip("/")
-        for location in (root, f"{root}/application_*/*.log", file, file.parent, tmp_path / "table"):
+        pattern = f"{root}/application_*/*.log"
+        for location in (root, pattern, file, file.parent, tmp_path / "table"):
             lines = logs.read_logs(spark, location).where(F.col("file_path").endswith(log_path()))
             assert rows_of(lines.drop("file_path")) == [(1, "one"), (2, "two")], location
 
@@ -67,7 +73,8 @@ class TestTripFiles:
     def folder(self, spark, tmp_path):
         """Two editions: February has whole-number riders, a new column and one we do not know."""
         rows = frame(spark, [trip("", "2021-01-31 23:59:59")], TRIPS_SCHEMA).drop("file_month")
-        rows.withColumn("store_and_fwd_flag", F.lit("Y")).write.parquet(f"{tmp_path}/t-2021-01.parquet")
+        older = {"store_and_fwd_flag": F.lit("Y")}
+        rows.withColumns(older).write.parquet(f"{tmp_path}/t-2021-01.parquet")
         newer = {"passenger_count": F.lit(3), "Airport_fee": F.lit(1.25), "surprise": F.lit("x")}
         rows.withColumns(newer).write.parquet(f"{tmp_path}/t-2021-02.parquet")
         return tmp_path
