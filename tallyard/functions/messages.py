@@ -60,8 +60,8 @@ FIELD_TYPES = {
     "form": TOKEN,
     "host": FieldType(r"[A-Za-z0-9.-]++", _text),
     "container_id": FieldType(CONTAINER_PATTERN, _text),
-    "found": FieldType("locally|remotely", _text),
-    "throwable": FieldType("Error|Exception", _text),
+    "found": FieldType("(?:locally|remotely)", _text),
+    "throwable": FieldType("(?:Error|Exception)", _text),
     "parents": FieldType(r"\[(?:\d{1,9}+(?:, \d{1,9}+)*+)?\]", _numbers),
 }
 
