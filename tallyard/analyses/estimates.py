@@ -90,6 +90,7 @@ def frequent_templates(lines: DataFrame, min_share: float = 0.005) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(template, {tracked})").alias("sketch"),
             F.count("*").alias("rows"),
         )
+        # Unlike a global aggregate, a constant key yields no row when there is no sketch.
         .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_estimate({merged}, {most_reported})").alias("templates"),

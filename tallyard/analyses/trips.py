@@ -5,15 +5,14 @@ whichever monthly file held it. NaN and infinite measures count as missing; nega
 refunds and stay.
 """
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import any_of
 from tallyard.functions.numbers import finite, ratio, total
-from tallyard.functions.times import date_parts, in_days, in_year
+from tallyard.functions.times import date_parts, in_year
 from tallyard.operators.quantiles import percentile, with_ranks
 from tallyard.operators.ranking import top
 from tallyard.sources.trips import MEASURES, PICKUP
@@ -92,14 +91,6 @@ def latest_days(daily: DataFrame, size: int = 20) -> DataFrame:
     return top(daily, size, *latest_first())
 
 
-def picked_up_on(days: Iterable[date]) -> Column:
-    """Whether the pickup is on one of ``days``; each run of days is a range that scans can use."""
-    days, one_day = set(days), timedelta(days=1)
-    firsts = sorted(day for day in days if day - one_day not in days)
-    lasts = sorted(day for day in days if day + one_day not in days)
-    return any_of(in_days(PICKUP, first, last + one_day) for first, last in zip(firsts, lasts))
-
-
 def overview(trips: DataFrame, year: int) -> DataFrame:
     """One row: the rows read, and the days, date range, trips and trips per day of ``year``."""
     day = F.when(in_year(PICKUP, year), F.to_date(PICKUP)).alias("day")

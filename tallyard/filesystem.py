@@ -20,10 +20,15 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders a glob pattern matches."""
+    filesystem, path = _resolve(spark, pattern)
+    return len(filesystem.globStatus(path) or [])
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob pattern matches any file or folder."""
-    filesystem, path = _resolve(spark, pattern)
-    return bool(filesystem.globStatus(path))
+    return count_matches(spark, pattern) > 0
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

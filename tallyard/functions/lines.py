@@ -68,10 +68,12 @@ def log_timestamp(line: ColumnOrName = "value") -> Column:
     """The time that opens the line (20yy, UTC); null if it is absent, indented or impossible.
 
     The text is rewritten as an ISO time and cast, which is much faster than a format pattern.
+    Naming the zone costs another fifth, so it is left out where the session is in UTC anyway.
     """
     line = as_column(line)
     dashed = F.replace(F.substring(line, 1, TIME_LENGTH), F.lit("/"), F.lit("-"))
-    iso_time = F.concat(F.lit("20"), dashed, F.lit("Z"))
+    zone = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), "").otherwise("Z")
+    iso_time = F.concat(F.lit("20"), dashed, zone)
     return F.when(line.rlike(TIME_SHAPE), iso_time.try_cast("timestamp"))
 
 

@@ -1,6 +1,7 @@
 """Dates and durations."""
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tallyard.functions.columns import ColumnOrName, as_column
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+_ONE_DAY = timedelta(days=1)
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -37,19 +39,21 @@ def utc_hour(timestamp: ColumnOrName) -> Column:
     return F.timestamp_seconds(hours * SECONDS_PER_HOUR)
 
 
-def in_days(wall_clock: ColumnOrName, first: date, until: date) -> Column:
-    """Whether a zoneless time falls on ``first`` or later, but before ``until``.
+def in_year(wall_clock: str, year: int) -> Column:
+    """Whether the zoneless time in the named column falls in a calendar year.
 
     Written as a range on the bare column, so that it reaches the Parquet scan.
     """
-    wall_clock = as_column(wall_clock)
-    start, end = (F.lit(day.isoformat()).cast("timestamp_ntz") for day in (first, until))
-    return (wall_clock >= start) & (wall_clock < end)
+    return F.expr(_day_range(wall_clock, date(year, 1, 1), date(year, 12, 31)))
 
 
-def in_year(wall_clock: ColumnOrName, year: int) -> Column:
-    """Whether a zoneless time falls in a calendar year."""
-    return in_days(wall_clock, date(year, 1, 1), date(year + 1, 1, 1))
+def on_days(wall_clock: str, days: Iterable[date]) -> Column:
+    """Like :func:`in_year` for any set of days, with one range for each unbroken run of them."""
+    days = set(days)
+    firsts = sorted(day for day in days if day - _ONE_DAY not in days)
+    lasts = sorted(day for day in days if day + _ONE_DAY not in days)
+    ranges = [_day_range(wall_clock, first, last) for first, last in zip(firsts, lasts)]
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def date_parts(day: ColumnOrName) -> list[Column]:
@@ -64,3 +68,8 @@ def date_parts(day: ColumnOrName) -> list[Column]:
 def date_from_parts() -> Column:
     """The date that the columns of :func:`date_parts` spell."""
     return F.make_date("dt_year", "dt_month", "dt_day")
+
+
+def _day_range(column: str, first: date, last: date) -> str:
+    start, end = (f"TIMESTAMP_NTZ '{day}'" for day in (first, last + _ONE_DAY))
+    return f"(`{column}` >= {start} AND `{column}` < {end})"

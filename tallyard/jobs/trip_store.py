@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.analyses.trips import DAILY_SCHEMA, DAY_KEY, daily_metrics, picked_up_on
+from tallyard.analyses.trips import DAILY_SCHEMA, DAY_KEY, daily_metrics
 from tallyard.filesystem import join
-from tallyard.functions.times import date_from_parts, in_year
+from tallyard.functions.times import date_from_parts, in_year, on_days
 from tallyard.sinks.stored_table import StoredTable
 from tallyard.sources.files import require
 from tallyard.sources.trips import PICKUP, TRIPS_SCHEMA, conform
@@ -51,8 +51,8 @@ class TripStore:
         version = self._metrics.next_version()
         days = self._note_touched_days(reissues, version)
         self._write_months(reissues, overwrite="dynamic")
-        daily = daily_metrics(self.trips().where(picked_up_on(days)), self._year)
-        outdated = self.metrics().where(date_from_parts().isin(days))
+        daily = daily_metrics(self.trips().where(on_days(PICKUP, days)), self._year)
+        outdated = self.metrics().withColumn("day", date_from_parts()).where(on_days("day", days))
         self._metrics.commit(version, daily.withColumn("refreshed", F.lit(True)), replaces=outdated)
 
     def _note_touched_days(self, reissues: DataFrame, version: int) -> list[date]:

@@ -1,13 +1,12 @@
 """Top lists, ranks and shares."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import ColumnOrName
-from tallyard.functions.numbers import or_zero
-from tallyard.operators.running import with_preceding
 
 
 def top(rows: DataFrame, size: int, *order: ColumnOrName) -> DataFrame:
@@ -22,13 +21,16 @@ def top(rows: DataFrame, size: int, *order: ColumnOrName) -> DataFrame:
 def rank_by_count(rows: DataFrame, count: str, tie_break: str) -> DataFrame:
     """Add ``rank`` to all rows: 1 for the largest ``count``, ties in ``tie_break`` order.
 
-    Only the different counts meet in one task. Counts that sum to n take at most sqrt(2n)
-    different values.
+    There is no global sort. Counts that sum to n take at most sqrt(2n) different values, and only
+    those are collected, to tell each group of ties how many rows are ahead of it. ``rows`` are
+    read twice.
     """
-    ahead = with_preceding(
-        rows, "rank", F.sum, F.lit(1), by=[], block=-F.col(count), order=[tie_break]
-    )
-    return ahead.withColumn("rank", (or_zero("rank") + 1).cast("int"))
+    ties = sorted(rows.groupBy(count).agg(F.count("*")).collect(), reverse=True)
+    counts = F.lit([value for value, _ in ties]).cast("array<long>")
+    ahead = F.lit([0, *accumulate(size for _, size in ties)])
+    before_ties = F.element_at(ahead, F.array_position(counts, F.col(count)).cast("int"))
+    among_ties = F.row_number().over(Window.partitionBy(count).orderBy(tie_break))
+    return rows.withColumn("rank", before_ties + among_ties)
 
 
 def share_of(count: str, within: Sequence[str]) -> Column:

@@ -2,7 +2,6 @@
 
 import hashlib
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,84 +9,100 @@ from pyspark.sql.types import StructType
 
 from tallyard import filesystem
 
-SNAPSHOT_EVERY = 32
-
-
-class _Commit(NamedTuple):
-    version: int
-    kind: str
-    label: str
+# How many folders are merged into one. Readers rely on it, so it is part of the table format.
+FAN_IN = 16
 
 
 class StoredTable:
     """Rows with a ``key``, or without one an append-only table. It has one writer at a time.
 
-    A batch writes only its own changes, to the folder ``version=<n>``, and becomes visible when
-    its marker appears in ``_commits``. A batch that was cut off is simply written again. Reading
-    keeps the newest row of each key. Every :data:`SNAPSHOT_EVERY` batches a keyed table writes all
-    of its rows, so that reads stay short; folders older than the snapshot before the latest are
-    never read again and may be expired.
+    Batches are numbered from 0. Each writes its changes to the folder ``version=<n>`` and becomes
+    visible when its marker appears in ``_commits``; a batch that was cut off is simply written
+    again. Reading keeps the newest row of each key.
+
+    If ``compacted``, every 16th batch also takes in the 15 before it, every 256th the 255 before
+    it, and so on. A read then opens few folders, and a row is rewritten only a few times, however
+    long the table lives. Folders that were taken in are not removed, but may be expired.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        key: Sequence[str] = (),
+        compacted: bool = True,
+    ):
         self._spark = spark
         self._location = str(location)
-        self._schema = schema
-        self._columns = StructType.fromDDL(schema).names
+        self._changes_schema = StructType.fromDDL(f"{schema}, _deleted boolean, version long")
+        self._columns = self._changes_schema.names[:-2]
         self._key = list(key)
+        self._compacted = compacted
 
     def next_version(self) -> int:
-        """The number after that of the latest batch."""
-        return max((commit.version + 1 for commit in self._commits()), default=0)
+        """The number of the next batch, which is the number of batches so far."""
+        return filesystem.count_matches(self._spark, self._marker("[0-9]*"))
 
     def has_label(self, label: str) -> bool:
         """Whether a batch was committed under ``label``."""
-        return any(commit.label == _digest(label) for commit in self._commits())
+        return filesystem.any_match(self._spark, self._marker(f"[0-9]*.{_digest(label)}"))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the batch numbered ``before``."""
-        commits = self._since_snapshot(before)
-        if not commits:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        changes = (
-            self._spark.read.schema(f"{self._schema}, _deleted boolean, version long")
-            .option("basePath", self._location)
-            .parquet(*(self._folder(commit.version) for commit in commits))
-        )
-        return self._live_rows(changes, overlapping=len(commits) > 1)
+        folders = self._folders(0, self.next_version() if before is None else before)
+        changes = self._read_changes(folders)
+        if len(folders) > 1:
+            changes = self._newest(changes)
+        return changes.where(~F.col("_deleted")).select(*self._columns)
 
     def commit(
         self, version: int, rows: DataFrame, replaces: DataFrame | None = None, label: str = ""
     ) -> None:
         """Write a batch: upsert ``rows``, and delete the keys of ``replaces`` that they lack.
 
-        ``rows`` hold each key once. The latest batch may be committed again with the same result.
+        ``rows`` hold each key once. The batch is the next one, or replaces the latest one.
         """
+        next_version = self.next_version()
+        if version not in (next_version - 1, next_version):
+            raise ValueError(f"{self._location} expects batch {next_version}, not {version}.")
         changes = rows.select(*self._columns, F.lit(False).alias("_deleted"))
         if replaces is not None:
             changes = changes.join(replaces.select(*self._key), self._key, "full")
             changes = changes.fillna({"_deleted": True})
-        kind = "changes"
-        if self._key and len(self._since_snapshot(version)) >= SNAPSHOT_EVERY:
-            kind, changes = "snapshot", self._all_rows(version, changes)
-        stored_types = StructType.fromDDL(f"{self._schema}, _deleted boolean")
-        changes.to(stored_types).write.mode("overwrite").parquet(self._folder(version))
-        filesystem.touch(self._spark, self._marker(f"{version}.{kind}.{_digest(label)}"))
-
-    def _all_rows(self, version: int, changes: DataFrame) -> DataFrame:
-        """The table as it is after ``changes``, written as changes to an empty one."""
-        earlier = self.read(before=version).withColumn("_deleted", F.lit(False))
-        merged = earlier.withColumn("version", F.lit(version - 1)).unionByName(
-            changes.withColumn("version", F.lit(version))
-        )
-        return self._live_rows(merged, overlapping=True).withColumn("_deleted", F.lit(False))
-
-    def _live_rows(self, changes: DataFrame, overlapping: bool) -> DataFrame:
-        if self._key and overlapping:
-            values = [name for name in self._columns if name not in self._key]
-            newest = F.max_by(F.struct(*values, "_deleted"), "version").alias("newest")
-            changes = changes.groupBy(*self._key).agg(newest).select(*self._key, "newest.*")
-        return changes.where(~F.col("_deleted")).select(*self._columns)
+        changes = changes.withColumn("version", F.lit(version)).to(self._changes_schema)
+        if taken_in := self._folders(self._first_batch_in(version), version):
+            changes = self._newest(self._read_changes(taken_in).union(changes))
+        changes.drop("version").write.mode("overwrite").parquet(self._folder(version))
+        if version == next_version:
+            filesystem.touch(self._spark, self._marker(f"{version}.{_digest(label)}"))
+
+    def _first_batch_in(self, version: int) -> int:
+        span = 1
+        while self._compacted and (version + 1) % (span * FAN_IN) == 0:
+            span *= FAN_IN
+        return version + 1 - span
+
+    def _folders(self, first: int, until: int) -> list[str]:
+        """The folders that hold the batches from ``first`` up to, but without, ``until``."""
+        folders = []
+        while until > first:
+            folders.append(self._folder(until - 1))
+            until = self._first_batch_in(until - 1)
+        return folders
+
+    def _read_changes(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self._spark.createDataFrame([], self._changes_schema).limit(0)
+        reader = self._spark.read.schema(self._changes_schema).option("basePath", self._location)
+        return reader.parquet(*folders)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        if not self._key:
+            return changes
+        others = F.struct(*(name for name in changes.columns if name not in self._key))
+        newest = changes.groupBy(*self._key).agg(F.max_by(others, "version").alias("newest"))
+        return newest.select(*self._key, "newest.*")
 
     def _folder(self, version: int) -> str:
         return filesystem.join(self._location, f"version={version}")
@@ -95,18 +110,6 @@ class StoredTable:
     def _marker(self, name: str) -> str:
         return filesystem.join(self._location, "_commits", name)
 
-    def _commits(self) -> list[_Commit]:
-        markers = filesystem.glob(self._spark, self._marker("[0-9]*"))
-        names = (marker.rpartition("/")[2].split(".") for marker in markers)
-        return sorted(_Commit(int(version), kind, label) for version, kind, label in names)
-
-    def _since_snapshot(self, before: int | None) -> list[_Commit]:
-        commits = self._commits()
-        if before is not None:
-            commits = [commit for commit in commits if commit.version < before]
-        start = max((commit.version for commit in commits if commit.kind == "snapshot"), default=0)
-        return [commit for commit in commits if commit.version >= start]
-
 
 def _digest(label: str) -> str:
     """Any label as part of a file name."""

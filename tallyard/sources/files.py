@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard import filesystem
 from tallyard.errors import MissingColumnError, MissingInputError
+from tallyard.session import default_settings
 from tallyard.sinks.files import CSV_DIALECT, SUCCESS_MARKER
 
 
@@ -16,10 +17,23 @@ def require(spark: SparkSession, *locations: str) -> None:
             raise MissingInputError(f"No input found at {location}")
 
 
+def open_files(spark: SparkSession, file_format: str, *locations: str, **options: str) -> DataFrame:
+    """``spark.read`` for locations that may be patterns over very many folders."""
+    locations = [str(location) for location in locations]
+    # Left alone, Spark starts one listing task for every folder.
+    listing_tasks = 4 * spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
+    if any(symbol in location for location in locations for symbol in "*?[{"):
+        # It also looks for a stream's commit log at the pattern itself, and logs a stack trace.
+        settings["spark.sql.streaming.fileStreamSink.ignoreMetadata"] = "true"
+    with default_settings(spark, settings):
+        return spark.read.load(locations, file_format, **options)
+
+
 def read_parquet(spark: SparkSession, *locations: str, needs: Sequence[str] = ()) -> DataFrame:
     """Read files, folders and patterns as one table that has at least the columns in ``needs``."""
     require(spark, *locations)
-    table = spark.read.parquet(*map(str, locations))
+    table = open_files(spark, "parquet", *locations)
     missing = [name for name in needs if name not in table.columns]
     if missing:
         where = ", ".join(map(str, locations))

@@ -7,9 +7,8 @@ from tallyard import filesystem
 from tallyard.errors import MissingInputError
 from tallyard.operators.joins import lookup
 from tallyard.scratch import new_folder
-from tallyard.session import default_settings
 from tallyard.sinks.files import write_table
-from tallyard.sources.files import read_parquet, require
+from tallyard.sources.files import open_files, read_parquet, require
 
 LINES_SCHEMA = "file_path string, line_no long, value string"
 LISTING_SCHEMA = "file_path string, size_bytes long, modified_at timestamp_ntz"
@@ -127,11 +126,7 @@ def _scan(spark: SparkSession, file_format: str, pattern: str) -> DataFrame:
     folders = folders + slash or "."
     if not filesystem.any_match(spark, folders):
         raise MissingInputError(f"No input found at {pattern}")
-    # Spark would otherwise start one task for every folder.
-    listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with default_settings(spark, {setting: listing_tasks}):
-        files = spark.read.format(file_format).option("pathGlobFilter", names).load(folders)
+    files = open_files(spark, file_format, folders, pathGlobFilter=names)
     if files.isEmpty():
         require(spark, pattern)
         if _holds(spark, pattern, "*"):

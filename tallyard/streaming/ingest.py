@@ -25,6 +25,7 @@ class ParsedLines(LiveTable):
         "file_path string, line_no long, application_id string,"
         " timestamp timestamp, log_level string, value string"
     )
+    compacted = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

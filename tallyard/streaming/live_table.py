@@ -31,11 +31,13 @@ class LiveTable:
     input_schema = LINES_SCHEMA
     schema: str
     key: Sequence[str] = ()
+    compacted = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = StoredTable(spark, join(folder, "table"), self.schema, self.key)
+        location = join(folder, "table")
+        self.table = StoredTable(spark, location, self.schema, self.key, self.compacted)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work."""

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyard.functions import lines, messages, numbers, paths
@@ -47,12 +48,21 @@ def test_component_is_untrimmed_and_needs_a_colon(spark):
     check(spark, lines.component(), cases)
 
 
-def test_timestamp_must_be_real_and_lead_the_line(spark):
+@pytest.fixture(params=["UTC", "America/New_York"])
+def session_zone(spark, request):
+    usual = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield
+    spark.conf.set("spark.sql.session.timeZone", usual)
+
+
+def test_timestamp_must_be_real_and_lead_the_line(spark, session_zone):
     def epoch(*parts: int) -> float:
         return datetime(*parts, tzinfo=timezone.utc).timestamp()
 
     real = {
         "24/02/29 23:59:59 INFO": epoch(2024, 2, 29, 23, 59, 59),
+        "24/03/10 02:30:00": epoch(2024, 3, 10, 2, 30),
         "99/01/02 03:04:05": epoch(2099, 1, 2, 3, 4, 5),
         "00/02/29 00:00:001": epoch(2000, 2, 29),
     }

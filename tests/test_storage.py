@@ -43,14 +43,29 @@ class TestStoredTable:
         table.commit(table.next_version(), frame(spark, [("b", 200)], SCHEMA))
         assert rows_of(table.read()) == [("a", 1), ("b", 200), ("c", 3)]
 
-    def test_reads_start_at_the_latest_snapshot(self, spark, table, monkeypatch):
-        monkeypatch.setattr(stored_table, "SNAPSHOT_EVERY", 2)
-        table.commit(1, frame(spark, [("a", 10)], SCHEMA))
-        table.commit(2, frame(spark, [("d", 4)], SCHEMA), replaces=frame(spark, [("b", 0)], SCHEMA))
-        table.commit(3, frame(spark, [("c", 30)], SCHEMA))
-        assert rows_of(table.read()) == [("a", 10), ("c", 30), ("d", 4)]
+    def test_batches_cannot_be_skipped(self, table):
+        with pytest.raises(ValueError, match="expects batch 1"):
+            table.commit(2, table.read())
+
+    def test_compaction_keeps_upserts_and_deletes(self, spark, table, monkeypatch):
+        monkeypatch.setattr(stored_table, "FAN_IN", 2)
+        expected = dict(rows_of(table.read()))
+        batches = ["ad", "db", "ba", "ec", "dx", "ae"]
+        for version, (upserted, deleted) in enumerate(batches, start=1):
+            gone = frame(spark, [(deleted, 0)], SCHEMA)
+            table.commit(version, frame(spark, [(upserted, version)], SCHEMA), replaces=gone)
+            expected.pop(deleted, None)
+            expected[upserted] = version
+            assert rows_of(table.read()) == sorted(expected.items())
         folders = {file.split("/")[-2] for file in table.read().inputFiles()}
-        assert folders == {"version=2", "version=3"}
+        assert folders == {"version=3", "version=5", "version=6"}
+
+    def test_compaction_keeps_appended_rows_once_each(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(stored_table, "FAN_IN", 2)
+        table = StoredTable(spark, tmp_path, SCHEMA)
+        for version in (0, 1, 1, 2):
+            table.commit(version, frame(spark, [("same", version)], SCHEMA))
+        assert rows_of(table.read()) == [("same", 0), ("same", 1), ("same", 2)]
 
 
 class TestSharedFolder:
