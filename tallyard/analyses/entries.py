@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.analyses.parsing import in_applications
-from tallyard.functions.columns import evaluated_once
+from tallyard.functions.columns import any_of, evaluated_once
 from tallyard.functions.lines import log_level, log_timestamp
+from tallyard.operators.joins import probably_in
 from tallyard.operators.line_order import LineOrder
 
 # A line of a JVM stack trace that names a throwable's class.
@@ -65,11 +66,16 @@ def exception_root_causes(lines: DataFrame) -> DataFrame:
 
 
 def _thrown_classes(lines: DataFrame) -> DataFrame:
-    """Each line that names a class, with the timed line that opens its entry."""
+    """Each line that names a class, with the timed line that opens its entry.
+
+    Few files hold a stack trace, so a cheap first scan finds them and only those are put in order.
+    """
+    may_name_class = any_of(F.col("value").contains(ending) for ending in ("Exception", "Error"))
+    named_class = F.when(may_name_class, F.regexp_extract("value", THROWABLE_PATTERN, 1))
     timestamp = F.col("timestamp")
-    named_class = F.when(timestamp.isNull(), F.regexp_extract("value", THROWABLE_PATTERN, 1))
     marks = (
-        lines.withColumn("timestamp", evaluated_once(log_timestamp()))
+        probably_in(lines, lines.where(named_class != ""), ["file_path"])
+        .withColumn("timestamp", evaluated_once(log_timestamp()))
         .select("file_path", "line_no", "timestamp", named_class.alias("class"))
         .where(timestamp.isNotNull() | (F.col("class") != ""))
     )

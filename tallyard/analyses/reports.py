@@ -1,4 +1,4 @@
-"""Text reports, as rows of ``(line_no, text)`` numbered from 1."""
+"""Text reports, as rows of ``(line_no, text)`` in order, numbered from 1."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def usage_report(summary: DataFrame) -> DataFrame:
         F.col("rank") + len(heading),
         F.format_string("  Cluster %s: %d applications", "cluster_id", "num_applications"),
     )
-    return _numbered(usage_stats(summary), F.array(*heading)).union(clusters)
+    return _numbered(usage_stats(summary), F.array(*heading)).union(clusters).orderBy("line_no")
 
 
 def trip_digest(daily: DataFrame, latest: int = 5) -> DataFrame:

@@ -55,6 +55,6 @@ def audit_line_formats(lines: DataFrame, output: str) -> DataFrame:
 
 def save_report(report: DataFrame, output: str, name: str) -> DataFrame:
     """Write a report's lines in order as text, and return them."""
-    report = checkpoint(report).orderBy("line_no")
+    report = checkpoint(report)
     write_text(report, output, name)
     return report

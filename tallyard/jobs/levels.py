@@ -42,7 +42,7 @@ def run(
     run_together(
         spark,
         lambda: write_csv(largest_first, output, COUNTS),
-        lambda: write_text(in_one_file(level_report(counts), "line_no"), output, SUMMARY),
+        lambda: write_text(level_report(counts), output, SUMMARY),
         write_sample,
     )
     return level_distribution(read_csv(spark, join(output, COUNTS), "log_level string, count long"))

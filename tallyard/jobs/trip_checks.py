@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyard.analyses.trips import file_profile, verdict
 from tallyard.operators.ranking import share_of
+from tallyard.session import run_together
 from tallyard.sinks.files import write_table
 from tallyard.sources.trips import read_trips
 
@@ -29,8 +30,11 @@ def validate(trips: DataFrame, year: int, output: str) -> DataFrame:
     """
     checked = trips.withColumn("verdict", verdict(year))
     is_ok = F.col("verdict") == "ok"
-    accepted = write_table(checked.where(is_ok).drop("verdict"), output, ACCEPTED)
-    doubtful = write_table(checked.where(~is_ok), output, QUARANTINE)
+    accepted, doubtful = run_together(
+        trips.sparkSession,
+        lambda: write_table(checked.where(is_ok).drop("verdict"), output, ACCEPTED),
+        lambda: write_table(checked.where(~is_ok), output, QUARANTINE),
+    )
     return (
         doubtful.unionByName(accepted.withColumn("verdict", F.lit("ok")))
         .groupBy("file_month", "verdict")

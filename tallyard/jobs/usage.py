@@ -57,7 +57,7 @@ def run(spark: SparkSession, source: str, output: str, charts: bool = True) -> S
     writes = [
         lambda: write_csv(timeline.orderBy("application_id"), output, TIMELINE),
         lambda: write_csv(_busiest_first(summary), output, CLUSTER_SUMMARY),
-        lambda: write_text(usage_report(summary).orderBy("line_no"), output, STATISTICS),
+        lambda: write_text(usage_report(summary), output, STATISTICS),
     ]
     if charts:
         writes.append(lambda: _write_charts(timeline, summary, output))

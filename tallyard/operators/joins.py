@@ -1,4 +1,4 @@
-"""A many-to-one join that holds up when the table is large and one key is hot."""
+"""Many-to-one joins that hold up when the table is large and one key is hot."""
 
 from collections.abc import Sequence
 
@@ -33,7 +33,7 @@ def lookup(
     where they are. Otherwise both sides are shuffled, with each hot key spread over many tasks.
 
     ``how`` is ``inner``, ``left_semi`` or ``left``, and the keys have the same types on both sides.
-    If only a ``few_match``, a Bloom filter spares most other rows the shuffle.
+    If only a ``few_match``, :func:`probably_in` spares most of the other rows the shuffle.
     """
     if how not in ("inner", "left_semi", "left") or (few_match and how == "left"):
         raise ValueError(f"This lookup cannot be a {how} join.")
@@ -42,21 +42,15 @@ def lookup(
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     if size <= int(limit):
         return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(_bloom_filtered(rows, table, on) if few_match else rows, table, on, how)
+    return _salted_join(probably_in(rows, table, on) if few_match else rows, table, on, how)
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    """About how much memory a row takes: a slot per column, plus the variable-length values."""
-    lengths = [
-        or_zero(F.octet_length(F.col(field.name).cast("string")))
-        for field in table.schema
-        if not isinstance(field.dataType, (BooleanType, DatetimeType, NumericType))
-    ]
-    return sum(lengths, F.lit(8 * (len(table.columns) + 1)).cast("long"))
+def probably_in(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``table`` and a few others, without shuffling the rows.
 
-
-def _bloom_filtered(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """All rows that have a match, and a few that have none. A key sets three bits of one word."""
+    The table's keys are broadcast as a Bloom filter of bounded size, in which each key sets three
+    bits of one word.
+    """
     key_hash = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
     word = F.expr(f"pmod({key_hash}, {FILTER_WORDS})")
     bit_numbers = (f"int(shiftright({key_hash}, {shift}) & 63)" for shift in (40, 46, 52))
@@ -66,6 +60,16 @@ def _bloom_filtered(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Dat
     return rows.join(F.broadcast(bloom), passes, "left_semi")
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    """About how much memory a row takes: a slot per column, plus the variable-length values."""
+    lengths = [
+        or_zero(F.octet_length(F.col(field.name).cast("string")))
+        for field in table.schema
+        if not isinstance(field.dataType, (BooleanType, DatetimeType, NumericType))
+    ]
+    return sum(lengths, F.lit(8 * (len(table.columns) + 1)).cast("long"))
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*on).alias("_key_hash")
     hot_keys = checkpoint(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyard.operators.joins import lookup
+from tallyard.operators.joins import lookup, probably_in
 
 BLOCK_LINES = 65_536
 
@@ -33,7 +33,7 @@ class LineOrder:
             .first()
         )
         beyond_first_block = ~F.col("line_no").between(0, BLOCK_LINES - 1)
-        self._long_files = lines.where(beyond_first_block).select("file_path").distinct()
+        self._long_files = lines.where(beyond_first_block).select("file_path")
 
     def each_once(self, rows: DataFrame) -> DataFrame:
         """The rows without repeats, with each block's lines together and in order."""
@@ -99,7 +99,7 @@ class LineOrder:
         return rows.distinct() if self._overfull else rows
 
     def _in_long_files(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self._long_files, ["file_path"], "left_semi", few_match=True)
+        return probably_in(rows, self._long_files, ["file_path"])
 
     def _carried_into_blocks(
         self, rows: DataFrame, columns: Sequence[str], among: Column | None

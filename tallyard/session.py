@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,7 +30,10 @@ def build_session(
     app_name: str = "tallyard",
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start or reuse a session with :data:`DEFAULT_SETTINGS`, which ``settings`` can override.
+
+    Without ``master``, the one given to ``spark-submit`` applies.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -65,13 +69,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones do not wait for each other.
 
-    All of them are finished when this returns or raises the first one's error.
+    All of them are finished when this returns their results or raises the first one's error.
     """
     in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        results = [pool.submit(in_callers_job_group(action)) for action in actions]
-    for result in results:
-        result.result()
+        outcomes = [pool.submit(in_callers_job_group(action)) for action in actions]
+    return [outcome.result() for outcome in outcomes]

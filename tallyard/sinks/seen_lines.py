@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions import paths
-from tallyard.operators.joins import lookup
+from tallyard.functions.numbers import or_zero
+from tallyard.operators.joins import probably_in
 from tallyard.scratch import checkpoint
 from tallyard.sinks.stored_table import StoredTable
 
@@ -37,13 +38,13 @@ class SeenLines:
             return words.withColumn("seen", F.lit(0).cast("long"))
         (shards,) = words.agg(F.collect_set("shard")).first()
         earlier = self._table.read(before=version).where(F.col("shard").isin(shards))
-        delivered = words.select(*WORD_KEY, F.col("mask").alias("delivered"))
-        repeats = (
-            lookup(earlier, delivered, WORD_KEY, few_match=True)
+        recorded = (
+            probably_in(earlier, words, WORD_KEY)
             .groupBy(*WORD_KEY)
-            .agg(F.bit_or(F.col("mask").bitwiseAND(F.col("delivered"))).alias("seen"))
+            .agg(F.bit_or("mask").alias("seen"))
         )
-        return words.join(repeats, list(WORD_KEY), "left").fillna({"seen": 0})
+        seen = or_zero("seen").bitwiseAND(F.col("mask"))
+        return words.join(recorded, list(WORD_KEY), "left").withColumn("seen", seen)
 
 
 def _shard() -> Column:

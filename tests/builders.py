@@ -1,7 +1,5 @@
 """Short ways to write down small inputs and to look at outputs."""
 
-import contextlib
-import io
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -69,6 +67,5 @@ def files_in(folder: Path) -> set[Path]:
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text; for a DataFrame that has been collected, the plan that ran."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode=mode)
-    return printed.getvalue().partition("+- == Initial Plan ==")[0]
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), mode).partition("\n+- == Initial Plan ==")[0]

@@ -1,6 +1,7 @@
-"""Every named query against its SQL definition."""
+"""Every named query against its SQL definition, on awkward tables and on empty ones."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,22 +15,49 @@ DEFINED = [name for name, query in QUERIES.items() if query.sql]
 NEEDS_A_MONTH = "daily_trip_job_chosen_months"
 
 
+def run_ahead(request, spark, data_dir):
+    """Run the queries of the selected tests a few at a time; alone, none fills the machine.
+
+    Yields, by name, a future of the query's rows and of the plan that produced them.
+    """
+
+    def run(name: str):
+        result = QUERIES[name].run(spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    yield from run_ahead(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    yield from run_ahead(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_matches_its_sql(spark, awkward_dir, name):
+def test_matches_its_sql(on_awkward_tables, awkward_dir, name):
     expected = run_sql(QUERIES[name].sql, awkward_dir)
+    rows, plan = on_awkward_tables[name].result()
     assert expected.num_rows > 0
-    result = QUERIES[name].run(spark, awkward_dir)
-    assert_same_result(result, expected)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan_of(result))
+    assert_same_result(rows, expected)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != NEEDS_A_MONTH])
-def test_takes_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name].run(spark, empty_dir)
+def test_takes_empty_tables(on_empty_tables, empty_dir, name):
+    rows, _ = on_empty_tables[name].result()
     if name in DEFINED:
-        assert_same_result(result, run_sql(QUERIES[name].sql, empty_dir))
+        assert_same_result(rows, run_sql(QUERIES[name].sql, empty_dir))
     else:
-        assert result.collect() == []
+        assert rows.num_rows == 0
 
 
 def test_chosen_months_fail_on_empty_tables(spark, empty_dir):

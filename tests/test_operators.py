@@ -61,6 +61,12 @@ class TestLookup:
         filtered = joins.lookup(rows, table, ["key"], few_match=True)
         assert tuples(filtered) == tuples(rows.join(table, "key"))
 
+    def test_the_bloom_filter_lets_few_others_through(self, spark, monkeypatch):
+        monkeypatch.setattr(joins, "FILTER_WORDS", 256)
+        passed = joins.probably_in(spark.range(100_000), spark.range(1_000), ["id"])
+        assert passed.where("id < 1000").count() == 1_000
+        assert passed.count() < 3_000
+
     def test_a_small_table_is_broadcast_and_the_rows_stay_put(self, rows, table):
         joined = joins.lookup(rows, table, ["key"])
         assert tuples(joined) == tuples(rows.join(table, "key"))

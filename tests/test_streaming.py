@@ -12,6 +12,7 @@ from tallyard.sources.logs import LINES_SCHEMA
 from tallyard.streaming.aggregates import DailyTripMetrics, HourlyLevelCounts, TaskDurations
 from tallyard.streaming.bursts import ErrorBursts
 from tallyard.streaming.ingest import ParsedLines
+from tallyard.streaming.live_table import STATE_SETTINGS
 from tallyard.streaming.timeline import AppTimeline
 from tests.builders import START, entry, frame, log_path
 from tests.comparison import assert_same_result, rows_of, run_sql
@@ -63,6 +64,12 @@ def test_shuffled_deliveries_with_crashes_in_between(spark, awkward_dir, tmp_pat
     assert_same_result(result, run_sql(sql, awkward_dir))
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, awkward_dir, tmp_path):
+    TaskDurations(spark, tmp_path).follow(f"{awkward_dir}/container_logs.parquet/part-0.parquet")
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
 def test_a_late_error_joins_two_bursts_and_leaves_the_others_alone(spark, tmp_path):
     def deliver(*seconds: int) -> list[tuple]:
         rows = [(log_path(), second, entry(second, "a: b", "ERROR")) for second in seconds]
