@@ -13,6 +13,7 @@ from tallyard.functions.numbers import total
 from tallyard.functions.paths import app_number, is_log_file
 from tallyard.operators.ranking import top
 from tallyard.operators.running import with_preceding
+from tallyard.scratch import checkpoint
 
 # The longest run of digits that always fits a long.
 _LONG_DIGITS = 18
@@ -57,7 +58,7 @@ def app_number_gaps(listing: DataFrame) -> DataFrame:
     A cluster numbers its applications consecutively, so a run between two present numbers stands
     for logs that were lost or never collected.
     """
-    present = (
+    present = checkpoint(
         with_cluster(in_applications(listing))
         .where(F.length(app_number()) <= _LONG_DIGITS)
         .select("cluster_id", app_number().try_cast("long").alias("number"))

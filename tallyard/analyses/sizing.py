@@ -9,9 +9,12 @@ Memory per core follows the strongest evidence in the logs, which ``memory_reaso
 * ``fits``: none of these, so the memory stays.
 
 Cores follow the observed parallelism: the mean number of running tasks while any task ran, plus
-headroom, but no more than ever ran at once. Executors keep their shape unless they would be too
-wide for that work or too large for a node, and there stay enough of them to hold the cached data.
-Nothing shrinks for an application that did not succeed, since it may have died before its peak.
+headroom, but no more than there were tasks to run. ``cores_reason`` is ``saturated`` if that is
+more than was requested and ``idle_cores`` if it is less. Executors keep their width unless it is
+too much for that work or too large for a node, and enough of them stay to hold the cached data.
+
+An application that did not succeed may have died before its peak. It has ``no_evidence`` against
+its cores, and its memory is never taken to be unused.
 """
 
 from dataclasses import dataclass
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyard.analyses.parsing import distinct_messages, in_applications, is_message
 from tallyard.analyses.resources import CONFIGURATION
-from tallyard.analyses.stages import run_intervals
+from tallyard.analyses.stages import STAGE_KEY, run_intervals
 from tallyard.analyses.tasks import finished_runs
 from tallyard.functions.messages import (
     BLOCK,
@@ -68,50 +71,54 @@ def observed_usage(lines: DataFrame) -> DataFrame:
 def recommend(usage: DataFrame, policy: SizingPolicy = SizingPolicy()) -> DataFrame:
     """Add the recommended executors, cores and memory, and the reasons, to the observed usage."""
     succeeded = F.col("outcome").eqNullSafe("SUCCEEDED")
-    reason = _memory_reason(succeeded, policy)
-    memory_scale = (
-        F.when(reason == "out_of_memory", policy.out_of_memory_growth)
-        .when(reason.isin("spills", "cache_full"), policy.pressure_growth)
-        .when(reason == "unused", policy.unused_shrink)
-        .otherwise(1.0)
-    )
+    is_measured = succeeded & F.col("mean_tasks").isNotNull()
     old_cores = _at_least_one(F.col("cores"))
     old_slots = _at_least_one(F.col("executors")) * old_cores
-    busy_slots = F.least("peak_tasks", F.ceil(F.col("mean_tasks") * policy.headroom))
-    cache_slots = F.ceil(or_zero("stores_filled") * old_cores * policy.headroom / memory_scale)
-    slots = F.when(
-        succeeded & busy_slots.isNotNull(), F.least(old_slots, F.greatest(busy_slots, cache_slots))
-    ).otherwise(old_slots)
-    needs = usage.withColumns(
-        {
-            "memory_reason": reason,
-            "slots": _at_least_one(slots),
-            "mb_per_core": F.greatest(F.col("memory_mb"), F.lit(1)) / old_cores * memory_scale,
-        }
-    )
-
-    fitting_cores = _at_least_one(F.floor(policy.max_executor_mb / F.col("mb_per_core")))
-    executors = F.ceil(F.col("slots") / F.least(old_cores, fitting_cores))
-    cores = F.ceil(F.col("slots") / executors)
-    step = policy.memory_step_mb
-    stepped_mb = F.ceil(cores * F.col("mb_per_core") / step) * step
-    is_unchanged = (F.col("memory_reason") == "fits") & (cores == F.col("cores"))
+    scale, slots, cores = F.col("scale"), F.col("slots"), F.col("recommended_cores")
+
+    most_tasks = F.greatest("peak_tasks", "widest_stage")
+    busy_slots = F.least(F.ceil(F.col("mean_tasks") * policy.headroom), most_tasks)
+    cache_slots = F.ceil(or_zero("stores_filled") * old_cores * policy.headroom / scale)
+    needed_slots = _at_least_one(F.greatest(busy_slots, F.least(cache_slots, old_slots)))
+
+    mb_per_core = _at_least_one(F.col("memory_mb")) / old_cores * scale
+    widest = F.least(old_cores, _at_least_one(F.floor(policy.max_executor_mb / mb_per_core)))
+    # An executor that is short of memory does not give any back for being made narrower.
+    wanted_mb = F.when(scale > 1, widest).otherwise(cores) * mb_per_core
+    stepped_mb = F.ceil(wanted_mb / policy.memory_step_mb) * policy.memory_step_mb
+    is_unchanged = (scale == 1) & (cores == old_cores)
     memory_mb = F.when(is_unchanged, F.col("memory_mb")).otherwise(stepped_mb)
-    memory_mb = F.least(
-        F.greatest(memory_mb, F.lit(policy.min_executor_mb)), F.lit(policy.max_executor_mb)
-    )
+    memory_mb = F.greatest(memory_mb, F.lit(policy.min_executor_mb))
+
+    executors = F.ceil(slots / cores)
     cores_reason = (
-        F.when(~succeeded | busy_slots.isNull(), "no_evidence")
+        F.when(~is_measured, "no_evidence")
+        .when(slots > old_slots, "saturated")
         .when(executors * cores < old_slots, "idle_cores")
         .otherwise("fits")
     )
-    return needs.select(
-        *usage.columns,
-        executors.alias("recommended_executors"),
-        cores.alias("recommended_cores"),
-        memory_mb.alias("recommended_memory_mb"),
-        cores_reason.alias("cores_reason"),
-        "memory_reason",
+    return (
+        usage.withColumn("memory_reason", _memory_reason(succeeded, policy))
+        .withColumn("scale", _memory_scale(F.col("memory_reason"), policy))
+        .withColumn("slots", F.when(is_measured, needed_slots).otherwise(old_slots))
+        .withColumn("recommended_cores", F.least(widest, slots))
+        .select(
+            *usage.columns,
+            executors.alias("recommended_executors"),
+            "recommended_cores",
+            F.least(memory_mb, F.lit(policy.max_executor_mb)).alias("recommended_memory_mb"),
+            cores_reason.alias("cores_reason"),
+            "memory_reason",
+        )
+    )
+
+
+def _memory_scale(reason: Column, policy: SizingPolicy) -> Column:
+    return (
+        F.when(reason == "out_of_memory", policy.out_of_memory_growth)
+        .when(reason.isin("spills", "cache_full"), policy.pressure_growth)
+        .when(reason == "unused", policy.unused_shrink)
+        .otherwise(1.0)
     )
 
 
@@ -131,16 +138,23 @@ def _at_least_one(number: Column) -> Column:
 
 
 def _parallelism(lines: DataFrame) -> DataFrame:
-    """The most tasks that ran at once, and their mean over the seconds in which any ran."""
+    """The most tasks at once, their mean over the seconds in which any ran, and most in a stage."""
     application = ["application_id"]
     intervals = run_intervals(finished_runs(lines))
-    runs = checkpoint(intervals.groupBy(*application, "start", "end").count())
-    task_sec = F.sum((F.col("end") - F.col("start")) * F.col("count")).alias("task_sec")
+    runs = checkpoint(intervals.groupBy(*intervals.columns).count())
+    seconds = F.sum((F.col("end") - F.col("start")) * F.col("count"))
+    work = (
+        runs.groupBy(*STAGE_KEY)
+        .agg(seconds.alias("seconds"), F.sum("count").alias("tasks"))
+        .groupBy(*application)
+        .agg(F.sum("seconds").alias("task_sec"), F.max("tasks").alias("widest_stage"))
+    )
     return (
         peak_loads(runs, application, {"peak_tasks": F.col("count")}, SECONDS_PER_DAY)
         .join(covered_length(runs, application, SECONDS_PER_DAY), application)
-        .join(runs.groupBy(*application).agg(task_sec), application)
-        .select(*application, "peak_tasks", F.try_divide("task_sec", "covered").alias("mean_tasks"))
+        .join(work, application)
+        .withColumn("mean_tasks", F.try_divide("task_sec", "covered"))
+        .select(*application, "peak_tasks", "mean_tasks", "widest_stage")
     )
 
 

@@ -28,8 +28,8 @@ def daily_metrics(trips: DataFrame, year: int) -> DataFrame:
     """Per pickup day of ``year``: trips, mean distance, top tax, high fare, lowest tip and riders.
 
     ``q95_fare_amount`` is exact: of the day's n fares, the one at ascending rank ceil(0.95 n).
-    Fares come in whole cents, so totalling the trips of each fare first shrinks even the busiest
-    day to its price list, three times faster than a sketch. The mean of riders is rounded up.
+    Meters charge the same few amounts over and over, so totalling the trips of each fare first
+    leaves little to shuffle and beats a sketch. The mean number of riders is rounded up.
     """
     distance, riders = _reading("trip_distance"), _reading("passenger_count")
     fares = (
@@ -48,7 +48,7 @@ def daily_metrics(trips: DataFrame, year: int) -> DataFrame:
     )
     mean_riders = F.try_divide(F.sum("riders"), F.sum("with_riders"))
     return (
-        with_ranks(fares, ["day"], "fare")
+        with_ranks(fares, ["day"], "fare", block_width=1.0)
         .groupBy(*date_parts("day"))
         .agg(
             F.sum("trips").alias("num_trips"),

@@ -83,8 +83,11 @@ def after_timestamp(line: ColumnOrName = "value") -> Column:
 
 
 def mask_numbers(text: ColumnOrName) -> Column:
-    """The text with one ``#`` in place of each run of ASCII digits."""
-    return F.regexp_replace(text, r"\G([^0-9]*+)[0-9]++", "$1#")
+    """The text with one ``#`` in place of each run of ASCII digits.
+
+    Matching the stretch before each number as well is faster than searching for the number.
+    """
+    return F.regexp_replace(text, r"\G((?>\D*))\d+", "$1#")
 
 
 def _level_pattern(levels: Sequence[str]) -> str:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from tallyard.analyses.trips import daily_metrics, latest_first
 from tallyard.errors import MissingInputError
 from tallyard.functions.numbers import total
 from tallyard.scratch import checkpoint
-from tallyard.sinks.files import SUCCESS_MARKER, in_one_file, write_csv
+from tallyard.session import run_together
+from tallyard.sinks.files import SUCCESS_MARKER, in_one_file, write_csv, write_table
 
 DAILY_METRICS = "daily_metrics.csv"
 STAGING = "staged_months"
@@ -43,29 +45,28 @@ def run_months(trips: DataFrame, months: Iterable[str], year: int, output: str)
 def stage_months(trips: DataFrame, months: Iterable[str], staging: str) -> DataFrame:
     """Give each chosen month a Parquet folder of its own, and return the trips of those folders.
 
-    A month counts as staged once its folder has a success marker, and is then left alone. All
-    others are copied in one pass. A month without rows is reported and skipped.
+    Each month is written and committed on its own, and one that has its success marker is left
+    alone. A month without rows is reported and skipped.
     """
-    spark, staging = trips.sparkSession, str(staging)
-    months = [datetime.strptime(month, "%Y-%m").strftime("%Y-%m") for month in months]
-    folders = {month: filesystem.join(staging, f"file_month={month}") for month in months}
-    markers = {month: filesystem.join(folder, SUCCESS_MARKER) for month, folder in folders.items()}
-    staged = {month for month, marker in markers.items() if filesystem.exists(spark, marker)}
+    spark = trips.sparkSession
+    chosen = {datetime.strptime(month, "%Y-%m").strftime("%Y-%m") for month in months}
+
+    def is_staged(month: str) -> bool:
+        return filesystem.exists(spark, filesystem.join(staging, month, SUCCESS_MARKER))
+
+    def stage(month: str) -> None:
+        write_table(trips.where(F.col("file_month") == month), staging, month)
+
+    staged = set(filter(is_staged, chosen))
     if staged:
         logger.info("Already staged: %s", ", ".join(sorted(staged)))
-
-    wanted = trips.where(F.col("file_month").isin(sorted(folders.keys() - staged)))
+    wanted = trips.where(F.col("file_month").isin(sorted(chosen - staged)))
     found = {row.file_month for row in wanted.select("file_month").distinct().collect()}
-    if found:
-        writer = wanted.write.partitionBy("file_month").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(staging)
-    for month in found:
-        filesystem.touch(spark, markers[month])
-
-    available = staged | found
-    for month in sorted(folders.keys() - available):
+    for month in sorted(chosen - staged - found):
         logger.warning("Month %s is not available and is skipped.", month)
-    if not available:
-        raise MissingInputError(f"None of the chosen months is available: {', '.join(folders)}")
-    reader = spark.read.schema(trips.schema).option("basePath", staging)
-    return reader.parquet(*(folders[month] for month in sorted(available)))
+    if not staged and not found:
+        raise MissingInputError(f"None of the chosen months is available: {sorted(chosen)}")
+
+    run_together(spark, *(partial(stage, month) for month in sorted(found)))
+    folders = [filesystem.join(staging, month) for month in sorted(staged | found)]
+    return spark.read.schema(trips.schema).parquet(*folders)

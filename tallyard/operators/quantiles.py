@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.numbers import or_zero
 from tallyard.operators.running import with_preceding
+from tallyard.scratch import checkpoint
+
+VALUES_PER_TASK = 200_000
 
 
 def with_ranks(
@@ -21,10 +24,13 @@ def with_ranks(
 ) -> DataFrame:
     """To rows of ``(by, value, count)`` add the value's ``last_rank`` and the ``group_size``.
 
-    Give ``block_width`` when a group can have very many different values: a task then ranks only
-    a range of that width. Values on a coarse scale, such as whole seconds, do not need it.
+    Durations in whole seconds are few enough for one task. Give ``block_width`` for values on a
+    finer scale: the counts are then computed and measured first, and if they are many, each task
+    ranks only a range of that width.
     """
-    if block_width is None:
+    if block_width is not None:
+        counts = checkpoint(counts)
+    if block_width is None or counts.count() <= VALUES_PER_TASK:
         group = Window.partitionBy(*by)
         return counts.withColumns(
             {

@@ -75,6 +75,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     All of them are finished when this returns their results or raises the first one's error.
     """
     in_callers_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         outcomes = [pool.submit(in_callers_job_group(action)) for action in actions]
     return [outcome.result() for outcome in outcomes]

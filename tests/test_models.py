@@ -167,13 +167,13 @@ def test_miner_recovers_the_templates_that_made_the_lines(spark, tmp_path):
 
 
 class TestSizing:
-    def application(self, number, *, busy_slots=8, outcome="SUCCEEDED", memory_mb=4096, also=()):
-        """Four executors of two cores, of which ``busy_slots`` each run one task."""
+    def application(self, number, busy=8, waves=1, outcome="SUCCEEDED", memory_mb=4096, also=()):
+        """Four executors of two cores; ``busy`` of the cores run ``waves`` tasks each, in a row."""
         request = f"Will request 4 executor containers, each with 2 cores and {memory_mb} MB memory"
         tasks = [
-            entry(second, f"Executor: {verb} task {tid}.0 in stage 0.0 (TID {tid})")
-            for verb, second in (("Running", 0), ("Finished", 60))
-            for tid in range(busy_slots)
+            entry(tid // busy * 60 + delay, f"Executor: {verb} task 0.0 in stage 0.0 (TID {tid})")
+            for verb, delay in (("Running", 0), ("Finished", 60))
+            for tid in range(busy * waves)
         ]
         return {
             log_path(number, 1): [request, f"Final app status: {outcome},"],
@@ -192,15 +192,18 @@ class TestSizing:
         )
         cases = [
             ({}, (4, 2, 4096, "fits", "fits")),
-            ({"busy_slots": 1}, (1, 1, 2048, "idle_cores", "fits")),
-            ({"busy_slots": 0}, (4, 2, 4096, "no_evidence", "fits")),
+            ({"busy": 1}, (1, 1, 2048, "idle_cores", "fits")),
+            ({"waves": 2}, (5, 2, 4096, "saturated", "fits")),
+            ({"busy": 1, "also": [killed]}, (1, 1, 8192, "idle_cores", "out_of_memory")),
+            ({"busy": 1, "also": storage(150)}, (2, 2, 4096, "idle_cores", "fits")),
+            ({"busy": 0}, (4, 2, 4096, "no_evidence", "fits")),
             ({"also": storage(900)}, (4, 2, 3072, "fits", "unused")),
             ({"also": storage(50)}, (4, 2, 5120, "fits", "cache_full")),
             ({"also": ["spilling in-memory map of 1 GB to disk"]}, (4, 2, 5120, "fits", "spills")),
             ({"also": ["java.lang.OutOfMemoryError"]}, (4, 2, 8192, "fits", "out_of_memory")),
             ({"also": [killed], "memory_mb": 49_152}, (8, 1, 49_152, "fits", "out_of_memory")),
             (
-                {"busy_slots": 1, "outcome": "KILLED", "also": storage(900)},
+                {"busy": 1, "outcome": "KILLED", "also": storage(900)},
                 (4, 2, 4096, "no_evidence", "fits"),
             ),
         ]

@@ -85,7 +85,8 @@ def test_ranks_break_ties_by_name(spark, rng):
 
 
 @pytest.mark.parametrize("block_width", [None, 7])
-def test_quantiles_are_exact(spark, rng, block_width):
+def test_quantiles_are_exact(spark, rng, monkeypatch, block_width):
+    monkeypatch.setattr("tallyard.operators.quantiles.VALUES_PER_TASK", 10)
     groups = {size: [rng.randint(-30, 30) for _ in range(size)] for size in (1, 2, 19, 20, 21, 400)}
     pairs = [(key, value) for key, values in groups.items() for value in values]
     rows = frame(spark, pairs, "k long, v long")

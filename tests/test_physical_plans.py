@@ -6,15 +6,35 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.operators import line_order
-from tallyard.plans.catalog import named_queries
 from tallyard.session import default_settings
 from tests.builders import plan_of
+from tests.running import QUERIES
 
-QUERIES = named_queries()
 
+@pytest.fixture
+def executed_plans(spark, awkward_dir, monkeypatch):
+    """Run a query, and give the plans of its checkpoints and of its result as one text."""
+    plans = []
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
 
-def test_trip_metrics_push_the_year_down_and_read_six_columns(spark, awkward_dir):
-    plan = plan_of(QUERIES["daily_trip_metrics"].run(spark, awkward_dir), "formatted")
+    def recording_checkpoint(rows):
+        saved = checkpoint(rows)
+        plans.append(plan_of(rows))
+        return saved
+
+    def run(name: str) -> str:
+        result = QUERIES[name].run(spark, awkward_dir)
+        result.collect()
+        return "\n".join([*plans, plan_of(result)])
+
+    monkeypatch.setattr(frame_class, "checkpoint", recording_checkpoint)
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield run
+
+
+def test_trip_metrics_push_the_year_down_and_read_six_columns(executed_plans):
+    plan = executed_plans("daily_trip_metrics")
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2021-01-01" in plan
     assert "LessThan(tpep_pickup_datetime,2022-01-01" in plan
     assert re.search(r"ReadSchema: struct<(.*)>", plan)[1].count(":") == 6
@@ -39,12 +59,13 @@ def test_top_lists_do_not_sort_everything(spark, awkward_dir, name):
         "cluster_peak_concurrency",
         "input_split_coverage",
         "python_worker_timings",
+        "error_bursts",
+        "straggler_tasks",
+        "app_number_gaps",
     ],
 )
-def test_branches_share_one_scan(spark, awkward_dir, name):
-    result = QUERIES[name].run(spark, awkward_dir)
-    result.collect()
-    assert plan_of(result).count("FileScan parquet") == 1
+def test_branches_share_one_scan(executed_plans, name):
+    assert executed_plans(name).count("FileScan parquet") == 1
 
 
 def test_filtering_on_the_time_parses_it_once(spark, awkward_dir):

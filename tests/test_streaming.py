@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyard.plans import streams
+from tallyard.sinks import stored_table
 from tallyard.sources.logs import LINES_SCHEMA
 from tallyard.streaming.aggregates import DailyTripMetrics, HourlyLevelCounts, TaskDurations
 from tallyard.streaming.bursts import ErrorBursts
@@ -46,7 +47,8 @@ def crash(live, source, after_commit: bool) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_deliveries_with_crashes_in_between(spark, awkward_dir, tmp_path, name):
+def test_shuffled_deliveries_with_crashes(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(stored_table, "FAN_IN", 2)
     open_table, table, sql = STREAMS[name]
     first, *later = sorted(Path(awkward_dir, f"{table}.parquet").iterdir())
     source, folder = tmp_path / "arrivals", tmp_path / "live"

@@ -68,7 +68,7 @@ def test_a_restart_stages_only_the_unfinished_months(spark, tmp_path, caplog):
     assert counts(daily_trips.run_months(trips, months, 2021, tmp_path)) == expected
     assert "2021-03 is not available" in caplog.text
 
-    finished, cut_off = staging / "file_month=2021-01", staging / "file_month=2021-02"
+    finished, cut_off = staging / "2021-01", staging / "2021-02"
     before = {folder: files_in(folder) for folder in (finished, cut_off)}
     (cut_off / "_SUCCESS").unlink()
     assert counts(daily_trips.run_months(trips, months, 2021, tmp_path)) == expected
