@@ -58,33 +58,39 @@ class TemplateMiner:
 
     def _generalize(self, texts: DataFrame) -> DataFrame:
         """Each different text, and the same with its variables masked and single spaces."""
-        texts = checkpoint(texts.toDF("text").distinct().withColumn("text_id", F.md5("text")))
+        parts = {"text_id": F.md5("text"), "words": F.regexp_extract_all("text", F.lit(r"\S+"), 0)}
+        texts = checkpoint(texts.toDF("text").distinct().withColumns(parts))
         steps = checkpoint(self._path_steps(texts))
         is_fork = (F.count_distinct("word") >= self.min_variants) | F.bool_or(F.isnull("word"))
-        forks = steps.groupBy("path", "position").agg(is_fork.alias("is_fork")).where("is_fork")
-        past_fork = F.bool_or("is_fork").over(Window.partitionBy("text_id").orderBy("depth"))
-        variables = (
+        forks = (
+            steps.where(F.col("depth") >= F.col("length") * self.min_fixed_share)
+            .groupBy("path", "position")
+            .agg(is_fork.alias("is_fork"))
+            .where("is_fork")
+        )
+        cuts = (
             lookup(steps, forks, ["path", "position"], "left")
-            .withColumn("variable", F.when(past_fork, F.col("position")))
             .groupBy("text_id")
-            .agg(F.collect_list("variable").alias("variables"))
+            .agg(
+                F.min(F.when(F.col("is_fork"), F.col("depth"))).alias("first_fork"),
+                F.sort_array(F.collect_list(F.struct("position", "depth"))).alias("steps"),
+            )
         )
 
-        def masked(word: Column, position: Column) -> Column:
-            return F.when(F.array_contains("variables", position), WILDCARD).otherwise(word)
+        def masked(word: Column, step: Column) -> Column:
+            return F.when(step["depth"] >= F.col("first_fork"), WILDCARD).otherwise(word)
 
-        general = F.array_join(F.transform(_words(), masked), " ")
-        return texts.join(variables, "text_id", "left").select("text", general)
+        general = F.concat_ws(" ", F.zip_with("words", "steps", masked))
+        return texts.join(cuts, "text_id", "left").select("text", general)
 
     def _path_steps(self, texts: DataFrame) -> DataFrame:
-        """The words that could be variables, each with the ``path`` of commoner words before it.
+        """Each word with the ``path`` of the commoner words of its text, ``depth`` in number.
 
         ``word`` is a hash of the word in its place, and null for a word that is already masked.
         """
         word_in_place = F.xxhash64("length", "position", "word")
         words = (
-            texts.withColumn("words", _words())
-            .withColumn("length", F.size("words"))
+            texts.withColumn("length", F.size("words"))
             .select("text_id", "length", F.posexplode("words").alias("position", "word"))
             .withColumn("word", F.when(F.col("word") != WILDCARD, word_in_place))
         )
@@ -98,9 +104,4 @@ class TemplateMiner:
             lookup(words, shared, ["word"], "left")
             .withColumn("path", F.bit_xor("word").over(commoner))
             .withColumn("depth", F.count("word").over(commoner))
-            .where(F.col("depth") >= F.col("length") * self.min_fixed_share)
         )
-
-
-def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(r"\S+"), 0)

@@ -117,7 +117,8 @@ def _below_root(path: Column, pattern: str) -> Column:
 
 
 def _holds(spark: SparkSession, folder: str, names: str) -> bool:
-    return filesystem.any_match(spark, filesystem.join(folder, names))
+    """Patterns of log files are not looked into, which would list all of their folders in turn."""
+    return not folder.endswith(".log") and filesystem.any_match(spark, f"{folder}/{names}")
 
 
 def _scan(spark: SparkSession, file_format: str, pattern: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard import filesystem
+from tallyard.sources.files import require
 from tallyard.sources.logs import LINES_SCHEMA, LISTING_SCHEMA
 from tallyard.sources.trips import read_trips
 
@@ -16,17 +17,17 @@ def location(data_dir: str, table: str) -> str:
 
 def container_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered log line. Rows equal in ``file_path`` and ``line_no`` are repeats."""
-    return spark.read.schema(LINES_SCHEMA).parquet(location(data_dir, "container_logs"))
+    return _read(spark, location(data_dir, "container_logs"), LINES_SCHEMA)
 
 
 def log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each time that a file was seen in a listing of the log store."""
-    return spark.read.schema(LISTING_SCHEMA).parquet(location(data_dir, "log_files"))
+    return _read(spark, location(data_dir, "log_files"), LISTING_SCHEMA)
 
 
 def worker_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory of worker machines, one row per ``host``."""
-    return spark.read.schema(NODES_SCHEMA).parquet(location(data_dir, "worker_nodes"))
+    return _read(spark, location(data_dir, "worker_nodes"), NODES_SCHEMA)
 
 
 def taxi_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +38,8 @@ def taxi_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the monthly trip files that were published again, each month complete."""
     return read_trips(spark, location(data_dir, "trip_reissues"))
+
+
+def _read(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    require(spark, table)
+    return spark.read.schema(schema).parquet(table)

@@ -8,7 +8,10 @@ from tallyard.analyses.trips import DAILY_SCHEMA, DAY_KEY, sketched_daily_metric
 from tallyard.functions.lines import has_level, log_level
 from tallyard.functions.times import utc_hour
 from tallyard.sources.trips import MEASURES, PICKUP, TRIP_COLUMNS
-from tallyard.streaming.live_table import LiveTable
+from tallyard.streaming.live_table import STATE_SETTINGS, LiveTable
+
+# Every shuffle partition opens a state store in every batch, so a small state gets few of them.
+_SMALL_STATE_SETTINGS = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": "8"}
 
 
 class HourlyLevelCounts(LiveTable):
@@ -16,6 +19,7 @@ class HourlyLevelCounts(LiveTable):
 
     schema = "cluster_id string, hour_start timestamp, log_level string, count long"
     key = ("cluster_id", "hour_start", "log_level")
+    settings = _SMALL_STATE_SETTINGS
 
     def transform(self, stream: DataFrame) -> DataFrame:
         lines = with_cluster(with_application(timed(stream.where(has_level()))))
@@ -45,6 +49,7 @@ class DailyTripMetrics(LiveTable):
     input_schema = ", ".join(f"{name} {TRIP_COLUMNS[name]}" for name in (PICKUP, *MEASURES))
     schema = DAILY_SCHEMA
     key = DAY_KEY
+    settings = _SMALL_STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str, year: int):
         super().__init__(spark, folder)

@@ -25,13 +25,14 @@ class LiveTable:
 
     A subclass declares the table's ``schema`` and ``key``. It either aggregates the stream in
     :meth:`transform`, whose changed rows are then upserted, or merges each batch into the table
-    itself in :meth:`apply`.
+    itself in :meth:`apply`. The stream runs with ``settings`` unless the session has its own.
     """
 
     input_schema = LINES_SCHEMA
     schema: str
     key: Sequence[str] = ()
     compacted = True
+    settings = STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -54,7 +55,7 @@ class LiveTable:
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume ``stream`` every ``interval``; without one, consume what is there and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with default_settings(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, self.settings):
             return (
                 self.transform(stream)
                 .writeStream.outputMode("update")
