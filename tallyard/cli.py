@@ -22,7 +22,7 @@ from tallyard.models import submission, workloads
 from tallyard.plans.catalog import named_queries
 from tallyard.session import build_session, s3_settings
 from tallyard.sinks.files import write_table
-from tallyard.sources.logs import read_logs
+from tallyard.sources.logs import TREE_PATTERN, read_logs
 from tallyard.sources.trips import read_mixed_trips, read_months, read_trips
 from tallyard.streaming.aggregates import DailyTripMetrics, HourlyLevelCounts, TaskDurations
 from tallyard.streaming.bursts import ErrorBursts
@@ -106,7 +106,7 @@ def _store_trips(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Turn a log store into a data folder for the named queries."""
-    exports.ingest_log_store(spark, args.input, args.output)
+    exports.ingest_log_store(spark, args.input, args.output, args.pattern, args.part)
 
 
 def _parse(spark: SparkSession, args: Namespace) -> None:
@@ -237,7 +237,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--year", type=int, required=True)
     command.add_argument("--reissue", action="store_true", help="replace the input's months only")
 
-    add("ingest", _ingest, "the folder that holds the application_* folders")
+    command = add("ingest", _ingest, "the folder that holds the application_* folders")
+    command.add_argument("--pattern", default=TREE_PATTERN, help="the files to take in this run")
+    command.add_argument("--part", default="all", help="the name under which they are stored")
+
     add("parse", _parse, _LOGS)
     add("export", _export, _LOGS).add_argument("--text", default="ERROR")
     add("sql", _sql, _LOGS, must_write=False).add_argument("statement")

@@ -1,5 +1,7 @@
 """Jobs that turn the logs into a table or a text export for others to use."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from tallyard.analyses.search import lines_containing
 from tallyard.analyses.tasks import task_runs
 from tallyard.scratch import checkpoint
 from tallyard.sinks.files import write_table, write_text
-from tallyard.sources.logs import list_log_files, read_log_tree
+from tallyard.sources.logs import TREE_PATTERN, list_log_files, read_log_tree
+from tallyard.sources.tables import location
 
 PARSED_LOGS = "parsed_logs.parquet"
 TASK_RUNS = "task_runs.parquet"
@@ -17,11 +20,21 @@ MALFORMED_LINES = "malformed_lines.parquet"
 MATCHING_LINES = "matching_lines.txt"
 
 
-def ingest_log_store(spark: SparkSession, root: str, data_dir: str) -> DataFrame:
-    """Turn a tree of text logs into the tables of lines and files that the named queries read."""
-    lines = read_log_tree(spark, root).withColumnRenamed("position", "line_no")
-    write_table(list_log_files(spark, root), data_dir, "log_files.parquet")
-    return write_table(lines, data_dir, "container_logs.parquet")
+def ingest_log_store(
+    spark: SparkSession, root: str, data_dir: str, pattern: str = TREE_PATTERN, part: str = "all"
+) -> None:
+    """Turn a tree of text logs into the tables of lines and files that the named queries read.
+
+    Spark holds the list of the files that it reads in memory. Take a store with millions of them
+    in several runs, each with a narrower ``pattern`` and a ``part`` name of its own; a rerun
+    replaces only its part.
+    """
+    tables = {
+        "container_logs": read_log_tree(spark, root, pattern).toDF("file_path", "line_no", "value"),
+        "log_files": list_log_files(spark, root, pattern),
+    }
+    for name, rows in tables.items():
+        write_table(rows, location(data_dir, name), f"part={quote(part, safe='')}")
 
 
 def save_parsed_logs(lines: DataFrame, output: str) -> DataFrame:

@@ -59,13 +59,13 @@ def read_csv(spark: SparkSession, location: str, schema: str) -> DataFrame:
 def stream_parquet(
     spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files at ``location``, including those that arrive later."""
+    """Stream the Parquet files at or below ``location``, including those that arrive later."""
     require(spark, location)
     location = str(location)
     if filesystem.is_file(spark, location):
         # A file stream takes a folder or a pattern, so a single file is spelled as a pattern.
         location = f"{location[:-1]}[{location[-1]}]"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(location)

@@ -74,15 +74,15 @@ def list_log_files(spark: SparkSession, root: str, pattern: str = TREE_PATTERN)
 
 
 def _cut_into_lines(files: DataFrame) -> DataFrame:
-    decoded = F.make_valid_utf8(F.col("content").cast("string"))
     text, pieces = F.col("text"), F.col("pieces")
-    cleaned = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    for line_end in ("\r\n", "\r"):
-        cleaned = F.replace(cleaned, F.lit(line_end), F.lit("\n"))
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    # Splitting at one fixed character is several times faster than splitting by a pattern.
+    cut = F.when(text.contains("\r"), F.split(text, r"\r\n?|\n")).otherwise(F.split(text, "\n"))
     num_lines = F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int")
     return (
-        files.select(_source_path(), decoded.alias("text"))
-        .select("file_path", F.split(cleaned, "\n").alias("pieces"))
+        files.select(_source_path(), F.col("content").cast("string").alias("text"))
+        .withColumn("text", unmarked)
+        .select("file_path", cut.alias("pieces"))
         .select("file_path", F.posexplode(F.slice(pieces, 1, num_lines)).alias("index", "value"))
         .select("file_path", (F.col("index") + 1).cast("long").alias("position"), "value")
     )

@@ -1,6 +1,7 @@
 """The tables of a data folder. Each is a Parquet file or folder called ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyard import filesystem
 from tallyard.sources.files import require
@@ -41,5 +42,6 @@ def trip_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The declared columns only, without those that the names of partition folders would add."""
     require(spark, table)
-    return spark.read.schema(schema).parquet(table)
+    return spark.read.schema(schema).parquet(table).select(*StructType.fromDDL(schema).names)

@@ -9,6 +9,7 @@ from tallyard.cli import main
 from tallyard.jobs import exports, levels, usage
 from tallyard.jobs.timeline_store import TimelineStore
 from tallyard.sinks.stored_table import StoredTable
+from tallyard.streaming.timeline import AppTimeline
 from tests.builders import entry, files_in, lines_of, log_path, text_of, write_tree
 from tests.comparison import rows_of
 
@@ -150,9 +151,14 @@ class TestExports:
             (log_path(8, 1), 2, "other_timed", FILES[log_path(8, 1)][1]),
         ]
 
-    def test_an_ingested_store_serves_named_queries(self, spark, store, tmp_path, output):
+    def test_a_store_ingested_in_parts_can_be_queried(self, spark, store, tmp_path, output):
         data = tmp_path / "data"
-        assert run("ingest", "--input", store, "--output", data) == 0
+        lines = data / "container_logs.parquet"
+        for cluster in ("1", "2", "2"):
+            part = ["--pattern", f"application_*{cluster}_*/*.log", "--part", cluster]
+            assert run("ingest", "--input", store, "--output", data, *part) == 0
+        assert run("stream-logs", "timeline", "--input", lines, "--output", output) == 0
+        assert AppTimeline(spark, output).read().count() == 3
         assert run("query", "listing_reconciliation", "--input", data, "--output", output) == 0
         result = spark.read.parquet(str(output / "listing_reconciliation_result.parquet"))
         assert [row.status for row in result.collect()] == ["complete"] * len(FILES)

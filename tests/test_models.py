@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pytest
@@ -121,6 +121,17 @@ class TestSubmissionModels:
         (probability,) = {row.failure_probability for row in scored.collect()}
         assert 0 < probability < 0.5
 
+    def test_equal_requests_teach_only_the_mean(self, spark, tmp_path):
+        rows = [
+            ("a", "1", 2, 2, 512, EARLY - timedelta(seconds=10), EARLY, "SUCCEEDED"),
+            ("b", "1", 2, 2, 512, EARLY - timedelta(seconds=1000), EARLY, "FAILED"),
+        ]
+        applications = frame(spark, rows, SUBMISSIONS_SCHEMA)
+        failures = submission.learn_failures(applications, TEST_FROM, tmp_path)
+        durations = submission.learn_durations(applications, TEST_FROM, tmp_path)
+        assert failures.first().failure_probability == pytest.approx(0.5)
+        assert durations.first().predicted_sec == pytest.approx(100)
+
     def test_without_training_the_duration_is_one_second(self, spark, tmp_path):
         rows = frame(spark, [("a", "1", 5, 2, 512, LATE, datetime(2024, 4, 1))], SUBMISSIONS_SCHEMA)
         assert submission.learn_durations(rows, TEST_FROM, tmp_path).first().predicted_sec == 1

@@ -41,6 +41,13 @@ class TestTextLogs:
         assert len(lines) == sum(map(len, files.values()))
         assert all(line.value == str(line.position) for line in lines)
 
+    def test_invalid_bytes_cost_no_lines(self, spark, tmp_path):
+        # Made-up damage: bytes that are not UTF-8, at the ends of the lines.
+        (tmp_path / "damaged.log").write_bytes(b"\xff first line \xe6\nINFO \xf0\x9f\n\xc3")
+        lines = logs.read_logs(spark, f"{tmp_path}/*.log")
+        found = lines.select("line_no", F.col("value").contains("INFO"))
+        assert rows_of(found) == [(1, False), (2, True), (3, False)]
+
     def test_compressed_files_are_read(self, spark, tmp_path):
         (tmp_path / "old.log.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
         lines = logs.read_logs(spark, f"{tmp_path}/*.gz")
