@@ -3,4 +3,7 @@
 ``lines`` is always a table of ``(file_path, line_no, value)`` in any order. Rows that are equal in
 ``file_path`` and ``line_no`` are *repeats*: one line, delivered several times. A line is *timed*
 if it opens with a real date and time.
+
+Most functions only build a plan. Those that reuse an intermediate result, or choose a strategy by
+its size, compute that result when they are called and keep it in the shared folder.
 """

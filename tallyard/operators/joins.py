@@ -30,7 +30,8 @@ def lookup(
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one or a few rows per key.
 
     The table is computed and measured first. If it is small it is broadcast, and ``rows`` stay
-    where they are. Otherwise both sides are shuffled, with each hot key spread over many tasks.
+    where they are. Otherwise a first pass over ``rows`` finds their hot keys, and both sides are
+    shuffled with each hot key spread over many tasks.
 
     ``how`` is ``inner``, ``left_semi`` or ``left``, and the keys have the same types on both sides.
     If only a ``few_match``, :func:`probably_in` spares most of the other rows the shuffle.
@@ -46,18 +47,24 @@ def lookup(
 
 
 def probably_in(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """All rows whose key is in ``table`` and a few others, without shuffling the rows.
+    """All rows whose key is in ``table`` and a few others, without shuffling the rows."""
+    return _join_bloom_filter(rows, table, on, "left_semi")
 
-    The table's keys are broadcast as a Bloom filter of bounded size, in which each key sets three
-    bits of one word.
-    """
+
+def surely_not_in(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows that :func:`probably_in` leaves out."""
+    return _join_bloom_filter(rows, table, on, "left_anti")
+
+
+def _join_bloom_filter(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Broadcast the table's keys as a filter of bounded size; each sets three bits of one word."""
     key_hash = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
     word = F.expr(f"pmod({key_hash}, {FILTER_WORDS})")
     bit_numbers = (f"int(shiftright({key_hash}, {shift}) & 63)" for shift in (40, 46, 52))
     bits = F.expr(" | ".join(f"shiftleft(1L, {number})" for number in bit_numbers))
     bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    return rows.join(F.broadcast(bloom), passes, how)
 
 
 def _row_bytes(table: DataFrame) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyard.operators.joins import lookup, probably_in
+from tallyard.operators.joins import lookup, probably_in, surely_not_in
 
 BLOCK_LINES = 65_536
 
@@ -17,21 +17,20 @@ class LineOrder:
     """Cuts the files of ``lines`` into blocks of line numbers, so that no task sorts a whole file.
 
     One pass over the two key columns finds out which precautions the table needs. Repeats are
-    normally dropped after the shuffle, for free; only if they overfill a block are they dropped
-    before it as well. Likewise, only files longer than a block are read a second time to find
-    what carries over from block to block.
+    normally dropped after the shuffle, for free; only in files where they overfill a block are
+    they dropped before it as well. Likewise, only files longer than a block are parsed a second
+    time to find what carries over from block to block.
 
     The methods take ``rows`` derived from ``lines``, with ``file_path`` and ``line_no`` unchanged.
     """
 
     def __init__(self, lines: DataFrame):
         self._block = F.floor(F.col("line_no") / BLOCK_LINES).alias("_block")
-        self._overfull, self._has_long_files = (
-            lines.groupBy("file_path", self._block)
-            .count()
-            .agg(F.bool_or(F.col("count") > 4 * BLOCK_LINES), F.bool_or(F.col("_block") != 0))
-            .first()
-        )
+        blocks = lines.groupBy("file_path", self._block).count()
+        is_overfull = F.col("count") > 4 * BLOCK_LINES
+        findings = blocks.agg(F.bool_or(is_overfull), F.bool_or(F.col("_block") != 0))
+        self._has_flooded_files, self._has_long_files = findings.first()
+        self._flooded_files = blocks.where(is_overfull).select("file_path")
         beyond_first_block = ~F.col("line_no").between(0, BLOCK_LINES - 1)
         self._long_files = lines.where(beyond_first_block).select("file_path")
 
@@ -96,7 +95,10 @@ class LineOrder:
         )
 
     def _thinned(self, rows: DataFrame) -> DataFrame:
-        return rows.distinct() if self._overfull else rows
+        if not self._has_flooded_files:
+            return rows
+        flooded = probably_in(rows, self._flooded_files, ["file_path"])
+        return surely_not_in(rows, self._flooded_files, ["file_path"]).union(flooded.distinct())
 
     def _in_long_files(self, rows: DataFrame) -> DataFrame:
         return probably_in(rows, self._long_files, ["file_path"])

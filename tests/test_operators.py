@@ -63,7 +63,9 @@ class TestLookup:
 
     def test_the_bloom_filter_lets_few_others_through(self, spark, monkeypatch):
         monkeypatch.setattr(joins, "FILTER_WORDS", 256)
-        passed = joins.probably_in(spark.range(100_000), spark.range(1_000), ["id"])
+        rows, table = spark.range(100_000), spark.range(1_000)
+        passed = joins.probably_in(rows, table, ["id"])
+        assert tuples(passed.union(joins.surely_not_in(rows, table, ["id"]))) == tuples(rows)
         assert passed.where("id < 1000").count() == 1_000
         assert passed.count() < 3_000
 
