@@ -67,10 +67,12 @@ def find_messages(lines: DataFrame, wanted: Mapping[Message, Sequence[str]]) ->
     fields, which are null for the other messages. A line that is two messages gives two rows.
     """
     names = list(dict.fromkeys(name for fields in wanted.values() for name in fields))
+    # Null and not '': a cast that fails costs Spark an exception, even where it is only tried.
+    absent = F.lit(None).cast("string")
 
     def as_message(message: Message) -> Column:
         own = {name: message.field_text(name) for name in wanted[message]}
-        texts = [own.get(name, F.lit("")).alias(name) for name in names]
+        texts = [own.get(name, absent).alias(name) for name in names]
         return F.struct(F.lit(message.name).alias("message"), *texts)
 
     return (
