@@ -9,7 +9,8 @@ from tallyard.operators.components import connected_components
 from tallyard.operators.intervals import covered_length
 from tallyard.operators.joins import lookup
 
-_BYTES_PER_BLOCK = 1024**3
+# About the square root of the largest offset, which bounds both the blocks and their number.
+_BYTES_PER_BLOCK = 2**25
 # Sets the node of an input file apart from that of an application, whatever the file is called.
 _INPUT_TAG = "input "
 

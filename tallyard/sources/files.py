@@ -9,6 +9,11 @@ from tallyard.errors import MissingColumnError, MissingInputError
 from tallyard.session import default_settings
 from tallyard.sinks.files import CSV_DIALECT, SUCCESS_MARKER
 
+# By default Spark would pass over a new file that is dated a week before the newest one.
+_STREAM_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+# A large backlog is worked off in steps, so that a restart does not begin it again.
+_DEFAULT_BATCH_SIZE = {"maxBytesPerTrigger": 128 * 1024**3}
+
 
 def require(spark: SparkSession, *locations: str) -> None:
     """Fail, naming the location, unless each of them matches something."""
@@ -65,7 +70,5 @@ def stream_parquet(
     if filesystem.is_file(spark, location):
         # A file stream takes a folder or a pattern, so a single file is spelled as a pattern.
         location = f"{location[:-1]}[{location[-1]}]"
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(location)
+    size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else _DEFAULT_BATCH_SIZE
+    return spark.readStream.schema(schema).options(**_STREAM_OPTIONS, **size).parquet(location)

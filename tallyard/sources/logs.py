@@ -30,10 +30,10 @@ def read_logs(spark: SparkSession, location: str, numbered: bool = True) -> Data
     """
     location = str(location).rstrip("/")
     columns = ("file_path", "line_no", "value")
-    if location.endswith(".parquet") or _holds(spark, location, "{*.parquet,*=*}"):
-        return read_parquet(spark, location, needs=columns).select(*columns)
     if _holds(spark, location, "application_*"):
         location = filesystem.join(location, TREE_PATTERN)
+    elif location.endswith(".parquet") or _holds(spark, location, "{*.parquet,*=*}"):
+        return read_parquet(spark, location, needs=columns).select(*columns)
     return read_text(spark, location, numbered).withColumnRenamed("position", "line_no")
 
 

@@ -41,7 +41,8 @@ TRIPS_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in TRIP_COLUMNS.items()
 def read_trips(spark: SparkSession, *locations: str) -> DataFrame:
     """Read trip files of one edition as one table, with the columns that they have.
 
-    Files without a ``file_month`` column get it from the last ``yyyy-MM`` in their path.
+    Files without a ``file_month`` column get it from the last ``yyyy-MM`` in their path; it is
+    ``''`` if the path has none.
     """
     trips = read_parquet(spark, *locations, needs=(PICKUP, *MEASURES))
     if "file_month" in trips.columns:

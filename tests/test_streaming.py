@@ -1,5 +1,6 @@
 """Streamed tables equal their SQL definitions whatever the batches, restarts and crashes."""
 
+import os
 import shutil
 from functools import partial
 from pathlib import Path
@@ -18,6 +19,8 @@ from tallyard.streaming.timeline import AppTimeline
 from tests.builders import START, entry, frame, log_path
 from tests.comparison import assert_same_result, rows_of, run_sql
 
+# The modification time of late files, as a copy that keeps the original time would have it.
+LONG_AGO = 1_000_000_000
 STREAMS = {
     "lines": (ParsedLines, "container_logs", streams.STREAM_LOG_INGEST_SQL),
     "levels": (HourlyLevelCounts, "container_logs", streams.STREAM_LEVEL_COUNTS_SQL),
@@ -57,7 +60,7 @@ def test_shuffled_deliveries_with_crashes(spark, awkward_dir, tmp_path, monkeypa
     shutil.copy(first, source)
     assert not open_table(spark, folder).follow(source).isEmpty()
     for delivery in later:
-        shutil.copy(delivery, source)
+        os.utime(shutil.copy(delivery, source), (LONG_AGO, LONG_AGO))
     crash(open_table(spark, folder), source, after_commit=False)
     crash(open_table(spark, folder), source, after_commit=True)
     result = open_table(spark, folder).follow(source, files_per_batch=1)
