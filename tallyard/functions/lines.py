@@ -19,13 +19,15 @@ TIME_LENGTH = 17
 def log_level(line: ColumnOrName = "value", levels: Sequence[str] = LEVELS) -> Column:
     """The leftmost level word anywhere in the line, even inside a word; ``''`` if there is none.
 
-    Substring searches settle the usual line, which holds the common level or none, at a third of
-    the cost of the regular expression.
+    The cases go from cheap to costly. The usual line has the common level right after its time and
+    is settled by its head; only a line with a rarer level needs the regular expression.
     """
     line = as_column(line)
     common, *rare = levels
+    head = F.substring(line, 1, TIME_LENGTH + 1 + len(common))
     return (
-        F.when(has_level(line, rare), F.regexp_extract(line, _level_pattern(levels), 1))
+        F.when(head.endswith(common) & ~has_level(head, rare), common)
+        .when(has_level(line, rare), F.regexp_extract(line, _level_pattern(levels), 1))
         .when(line.contains(common), common)
         .otherwise("")
     )

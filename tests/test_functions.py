@@ -18,6 +18,8 @@ def check(spark, column, cases: dict, kind: str = "string"):
 def test_level_is_the_leftmost_level_word_anywhere(spark):
     cases = {
         "24/03/01 09:00:00 WARN a: retry after ERROR": "WARN",
+        "24/03/01 09:00:05 INFO a: no ERROR": "INFO",
+        "a WARN stands for INFO here": "WARN",
         "INFO then ERROR": "INFO",
         "DEBUG then INFO": "DEBUG",
         "-Dmode=INFORMAL": "INFO",
