@@ -1,13 +1,22 @@
-"""Running many named queries for a test module."""
+"""Running commands and named queries from the tests."""
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.sql import SparkSession
+
+from tallyard.cli import main
 from tallyard.plans.catalog import named_queries
 from tests.builders import plan_of
 
 QUERIES = named_queries()
 
 
+def run_command(*arguments) -> int:
+    """Run a command in the test session, keeping that session's time zone."""
+    zone = "spark.sql.session.timeZone"
+    return main([*map(str, arguments), "--conf", f"{zone}={SparkSession.active().conf.get(zone)}"])
+
+
 def run_ahead(request, spark, data_dir):
     """Run the queries of the selected tests a few at a time; alone, none fills the machine.
 

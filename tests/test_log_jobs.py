@@ -12,6 +12,7 @@ from tallyard.sinks.stored_table import StoredTable
 from tallyard.streaming.timeline import AppTimeline
 from tests.builders import entry, files_in, lines_of, log_path, text_of, write_tree
 from tests.comparison import rows_of
+from tests.running import run_command
 
 FILES = {
     log_path(7, 1): [
@@ -44,13 +45,9 @@ def output(tmp_path):
     return tmp_path / "output"
 
 
-def run(*arguments) -> int:
-    return main([*map(str, arguments), "--conf", "spark.sql.session.timeZone=Asia/Kathmandu"])
-
-
 class TestLevelJob:
     def test_writes_counts_sample_and_summary(self, store, output):
-        assert run("levels", "--input", store, "--output", output) == 0
+        assert run_command("levels", "--input", store, "--output", output) == 0
         counts = text_of(output / levels.COUNTS)
         assert counts == "log_level,count\nINFO,4\nDEBUG,1\nERROR,1\nWARN,1\n"
         assert text_of(output / levels.SUMMARY).splitlines() == [
@@ -80,7 +77,7 @@ class TestLevelJob:
         assert (output / "notes.txt").read_text() == "mine"
 
     def test_missing_input_fails(self, spark, tmp_path, output, capsys):
-        assert run("levels", "--input", tmp_path / "absent", "--output", output) == 1
+        assert run_command("levels", "--input", tmp_path / "absent", "--output", output) == 1
         assert "absent" in capsys.readouterr().err
         assert not output.exists()
 
@@ -92,7 +89,7 @@ class TestLevelJob:
 
 class TestUsageJob:
     def test_writes_timeline_summary_statistics_and_charts(self, store, output):
-        assert run("usage", "--input", store, "--output", output) == 0
+        assert run_command("usage", "--input", store, "--output", output) == 0
         first, second = "1700000000001", "1700000000002"
         assert text_of(output / usage.TIMELINE).splitlines() == [
             "cluster_id,application_id,app_number,start_time,end_time",
@@ -122,14 +119,14 @@ class TestUsageJob:
         usage.run(spark, store, output, charts=False)
         for log in tmp_path.rglob("*.log"):
             log.unlink()
-        assert run("usage", "--resume", "--output", output) == 0
+        assert run_command("usage", "--resume", "--output", output) == 0
         assert text_of(output / usage.HISTOGRAM).splitlines()[1].startswith("1700000000001,1,10.0,")
 
     def test_resuming_names_the_missing_file(self, spark, output, capsys):
         output.mkdir()
         header = "cluster_id,application_id,app_number,start_time,end_time\n"
         (output / usage.TIMELINE).write_text(header)
-        assert run("usage", "--resume", "--output", output) == 1
+        assert run_command("usage", "--resume", "--output", output) == 1
         assert usage.CLUSTER_SUMMARY in capsys.readouterr().err
 
 
@@ -156,24 +153,25 @@ class TestExports:
         lines = data / "container_logs.parquet"
         for cluster in ("1", "2", "2"):
             part = ["--pattern", f"application_*{cluster}_*/*.log", "--part", cluster]
-            assert run("ingest", "--input", store, "--output", data, *part) == 0
-        assert run("stream-logs", "timeline", "--input", lines, "--output", output) == 0
+            assert run_command("ingest", "--input", store, "--output", data, *part) == 0
+        assert run_command("stream-logs", "timeline", "--input", lines, "--output", output) == 0
         assert AppTimeline(spark, output).read().count() == 3
-        assert run("query", "listing_reconciliation", "--input", data, "--output", output) == 0
+        query = ["query", "listing_reconciliation"]
+        assert run_command(*query, "--input", data, "--output", output) == 0
         result = spark.read.parquet(str(output / "listing_reconciliation_result.parquet"))
         assert [row.status for row in result.collect()] == ["complete"] * len(FILES)
-        assert run("query", "top_components", "--input", data, "--set", "colour=red") == 1
+        assert run_command("query", "top_components", "--input", data, "--set", "colour=red") == 1
 
     def test_sql_runs_over_text_logs(self, store, capsys):
         statement = "SELECT max(component) FROM logs WHERE day = DATE '2024-03-01'"
-        assert run("sql", statement, "--input", store) == 0
+        assert run_command("sql", statement, "--input", store) == 0
         assert "demo.Worker" in capsys.readouterr().out
 
 
 def test_listing_queries_and_the_self_test(spark, capsys):
     assert main(["list"]) == 0
     assert "stage_skew" in capsys.readouterr().out
-    assert run("self-test") == 0
+    assert run_command("self-test") == 0
 
 
 class TestTimelineStore:

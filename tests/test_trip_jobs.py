@@ -2,12 +2,12 @@
 
 import pytest
 
-from tallyard.cli import main
 from tallyard.jobs import daily_trips, trip_checks
 from tallyard.jobs.trip_store import TripStore
 from tallyard.sinks.stored_table import StoredTable
 from tests.builders import TRIPS_SCHEMA, files_in, frame, text_of, trip
 from tests.comparison import rows_of
+from tests.running import run_command
 
 
 def counts(daily) -> list[tuple]:
@@ -25,9 +25,8 @@ def test_daily_job_writes_the_csv_and_prints_the_digest(spark, tmp_path, capsys)
     }
     rows = [trip("2021-01", pickup)[:2] + measures for pickup, measures in readings.items()]
     frame(spark, rows, TRIPS_SCHEMA).write.parquet(f"{tmp_path}/2021-01")
-    zone = "spark.sql.session.timeZone=Asia/Kathmandu"
-    arguments = ["trips", "--year", "2021", "--output", f"{tmp_path}/out", "--conf", zone]
-    assert main([*arguments, "--input", f"{tmp_path}/{{month}}"]) == 0
+    arguments = ["trips", "--year", "2021", "--output", f"{tmp_path}/out"]
+    assert run_command(*arguments, "--input", f"{tmp_path}/{{month}}") == 0
 
     assert text_of(tmp_path / "out" / daily_trips.DAILY_METRICS).splitlines() == [
         "dt_year,dt_month,dt_day,num_trips,mean_trip_distance,max_mta_tax,q95_fare_amount,"
@@ -52,7 +51,7 @@ def test_daily_job_writes_the_csv_and_prints_the_digest(spark, tmp_path, capsys)
         "  Avg Passengers: nan",
         "-" * 40,
     ]
-    assert main([*arguments, "--input", f"{tmp_path}/absent"]) == 1
+    assert run_command(*arguments, "--input", f"{tmp_path}/absent") == 1
 
 
 def test_a_restart_stages_only_the_unfinished_months(spark, tmp_path, caplog):
