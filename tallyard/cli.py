@@ -15,7 +15,7 @@ from tallyard.analyses.applications import submissions
 from tallyard.analyses.sampling import UniformSample
 from tallyard.analyses.search import query_logs
 from tallyard.errors import TallyardError
-from tallyard.jobs import daily_trips, exports, levels, self_test, trip_checks, usage
+from tallyard.jobs import daily_trips, exports, levels, self_test, trip_quality, usage
 from tallyard.jobs.timeline_store import TimelineStore
 from tallyard.jobs.trip_store import TripStore
 from tallyard.models import submission, workloads
@@ -93,8 +93,8 @@ def _trips(spark: SparkSession, args: Namespace) -> None:
 
 def _check_trips(spark: SparkSession, args: Namespace) -> None:
     """Profile trip files, and split their rows into an accepted table and a quarantine."""
-    trip_checks.profile(spark, args.input).orderBy("file_month", "measure").show(SHOWN_ROWS)
-    verdicts = trip_checks.validate(read_trips(spark, args.input), args.year, args.output)
+    trip_quality.profile(spark, args.input).orderBy("file_month", "measure").show(SHOWN_ROWS)
+    verdicts = trip_quality.validate(read_trips(spark, args.input), args.year, args.output)
     verdicts.orderBy("file_month", "verdict").show(SHOWN_ROWS)
 
 

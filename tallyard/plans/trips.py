@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.analyses import reports, trips
-from tallyard.jobs import daily_trips, trip_checks
+from tallyard.jobs import daily_trips, trip_quality
 from tallyard.jobs.trip_store import TripStore
 from tallyard.plans.sql_terms import half_even, trip_terms
 from tallyard.scratch import new_folder
@@ -136,7 +136,7 @@ FROM series
 
 def trip_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the trip files' schema and first rows, and each measure's nulls and range by month."""
-    return trip_checks.profile(spark, location(data_dir, "taxi_trips"))
+    return trip_quality.profile(spark, location(data_dir, "taxi_trips"))
 
 
 TRIP_FILE_PROFILE_SQL = f"""
@@ -178,7 +178,7 @@ def trip_validation(
 ) -> DataFrame:
     """Set doubtful trips aside with a reason, and count the verdicts of each monthly file."""
     output = output or new_folder(spark, "validation")
-    return trip_checks.validate(taxi_trips(spark, data_dir), year, output)
+    return trip_quality.validate(taxi_trips(spark, data_dir), year, output)
 
 
 TRIP_VALIDATION_SQL = f"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyard.jobs import daily_trips, exports, trip_checks
+from tallyard.jobs import daily_trips, exports, trip_quality
 from tallyard.jobs.trip_store import TripStore
 from tallyard.streaming.aggregates import DailyTripMetrics
 from tests.builders import entry, log_path, text_of, write_tree
@@ -52,7 +52,7 @@ def test_trip_commands(spark, samples, tmp_path):
         assert run_command(command, *arguments) == 0
 
     run_on(original, "check-trips")
-    assert (tmp_path / trip_checks.QUARANTINE / "_SUCCESS").exists()
+    assert (tmp_path / trip_quality.QUARANTINE / "_SUCCESS").exists()
 
     run_on(original, "stream-trips")
     streamed_days = DailyTripMetrics(spark, tmp_path, 2021).read().count()

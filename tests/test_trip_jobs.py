@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyard.jobs import daily_trips, trip_checks
+from tallyard.jobs import daily_trips, trip_quality
 from tallyard.jobs.trip_store import TripStore
 from tallyard.sinks.stored_table import StoredTable
 from tests.builders import TRIPS_SCHEMA, files_in, frame, text_of, trip
@@ -84,9 +84,9 @@ def test_validation_keeps_every_row_unchanged_in_one_of_two_tables(spark, tmp_pa
         trip("2021-01", "2021-01-05", float("-inf")): "missing_measure",
     }
     fine = [trip("2021-01", "2021-01-05", 0.0)] * 2
-    trip_checks.validate(frame(spark, [*doubtful, *fine], TRIPS_SCHEMA), 2021, tmp_path)
-    assert rows_of(spark.read.parquet(f"{tmp_path}/{trip_checks.ACCEPTED}")) == fine
-    quarantined = rows_of(spark.read.parquet(f"{tmp_path}/{trip_checks.QUARANTINE}"))
+    trip_quality.validate(frame(spark, [*doubtful, *fine], TRIPS_SCHEMA), 2021, tmp_path)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/{trip_quality.ACCEPTED}")) == fine
+    quarantined = rows_of(spark.read.parquet(f"{tmp_path}/{trip_quality.QUARANTINE}"))
     assert {row[:-1]: row[-1] for row in quarantined} == doubtful
 
 
