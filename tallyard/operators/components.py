@@ -19,23 +19,26 @@ from tallyard.operators.joins import lookup
 from tallyard.scratch import checkpoint
 
 EDGES_PER_SLICE = 500_000
+FEWEST_SLICES = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From string pairs ``(node, neighbour)`` to one row per ``node`` with its ``component``.
+    """From pairs ``(node, neighbour)`` to one row per ``node`` with its ``component``.
 
-    A component is named after one of its nodes, which one is not specified.
+    Nodes are strings or integers, and not null. A component is named after one of its nodes, which
+    one is not specified.
     """
     return _contract(edges.select("node", "neighbour"), step=0)
 
 
 def _contract(edges: DataFrame, step: int) -> DataFrame:
     edges = checkpoint(edges.distinct())
-    slices = math.ceil(edges.count() / EDGES_PER_SLICE)
-    if slices <= 1:
-        return checkpoint(_merge_within_slices(edges.coalesce(1), step))
+    num_edges = edges.count()
+    if not num_edges:
+        return edges.toDF("node", "component").limit(0)
 
     # Ranges keep the edges of an ordinary node together and split those of a hub.
+    slices = max(FEWEST_SLICES, math.ceil(num_edges / EDGES_PER_SLICE))
     both_ways = edges.union(edges.select("neighbour", "node"))
     sliced = both_ways.repartitionByRange(slices, "node", "neighbour")
     # A node has at most one row per slice here.
@@ -58,7 +61,7 @@ def _merge_within_slices(sliced: DataFrame, step: int) -> DataFrame:
         if not ends:
             return
         codes, nodes = pd.factorize(np.concatenate(ends))
-        by_hash = np.argsort(pd.util.hash_array(nodes, hash_key=f"{step:016d}"))
+        by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(step)))
         nodes, pairs = nodes[by_hash], np.argsort(by_hash)[codes].reshape(-1, 2)
         root = np.arange(len(nodes))
         while len(pairs):
@@ -69,4 +72,5 @@ def _merge_within_slices(sliced: DataFrame, step: int) -> DataFrame:
             pairs = pairs[pairs[:, 0] != pairs[:, 1]]
         yield pd.DataFrame({"node": nodes, "component": nodes[root]})
 
-    return sliced.mapInPandas(merge, "node string, component string")
+    kind = sliced.schema["node"].dataType.simpleString()
+    return sliced.mapInPandas(merge, f"node {kind}, component {kind}")

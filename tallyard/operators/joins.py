@@ -13,6 +13,8 @@ from tallyard.scratch import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.tallyard.lookup.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
+JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+
 ROWS_PER_SALT = 500_000
 # A key outside this many heaviest ones holds less than 1/100,000 of the rows and needs no salt.
 SALTED_KEYS = 100_000
@@ -33,17 +35,55 @@ def lookup(
     where they are. Otherwise a first pass over ``rows`` finds their hot keys, and both sides are
     shuffled with each hot key spread over many tasks.
 
-    ``how`` is ``inner``, ``left_semi`` or ``left``, and the keys have the same types on both sides.
-    If only a ``few_match``, :func:`probably_in` spares most of the other rows the shuffle.
+    ``how`` is one of :data:`JOIN_TYPES`, and the keys have the same types on both sides. If only a
+    ``few_match``, :func:`probably_in` spares most of the other rows the shuffle.
     """
-    if how not in ("inner", "left_semi", "left") or (few_match and how == "left"):
+    if how not in JOIN_TYPES:
         raise ValueError(f"This lookup cannot be a {how} join.")
     table = checkpoint(table)
     (size,) = table.agg(total(_row_bytes(table))).first()
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     if size <= int(limit):
         return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(probably_in(rows, table, on) if few_match else rows, table, on, how)
+    if not few_match:
+        return salted_join(rows, table, on, how)
+    joined = salted_join(probably_in(rows, table, on), table, on, how)
+    if how in ("left", "left_anti"):
+        return joined.unionByName(surely_not_in(rows, table, on), allowMissingColumns=True)
+    return joined
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int | None = None,
+) -> DataFrame:
+    """The shuffled form of :func:`lookup`, for tables that are not worth measuring.
+
+    It reads ``rows`` twice. Give a low ``rows_per_salt`` where each row causes much work.
+    """
+    key_hash = F.xxhash64(*on).alias("_key_hash")
+    hot_keys = checkpoint(
+        rows.groupBy(key_hash)
+        .agg(F.ceil(F.count("*") / (rows_per_salt or ROWS_PER_SALT)).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), "_key_hash")
+        .limit(SALTED_KEYS)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    # The values spread the rows of one partition, and the partition number spreads identical rows.
+    # A retried task sees the same of both.
+    row_hash = F.xxhash64(F.spark_partition_id(), *_hashable_columns(rows))
+    spread = salted(rows, F.pmod(row_hash, salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def probably_in(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -77,22 +117,5 @@ def _row_bytes(table: DataFrame) -> Column:
     return sum(lengths, F.lit(8 * (len(table.columns) + 1)).cast("long"))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    key_hash = F.xxhash64(*on).alias("_key_hash")
-    hot_keys = checkpoint(
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key_hash")
-        .limit(SALTED_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    # The partition number spreads even identical rows, and a retried task sees the same one.
-    spread = salted(rows, F.spark_partition_id() % salts)
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
