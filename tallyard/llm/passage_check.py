@@ -34,22 +34,28 @@ def confirmed_passages(text: str, excerpts: list[dict], passages: Passages) -> l
         for start, end, similarity in _similar_ranges(ours, theirs, passages):
             found.append((offset + start, offset + end, excerpt["source_id"], similarity))
 
-    places = [word.span() for word in _WORD.finditer(text)] if found else []
-    confirmed, covered = [], 0
-    for start, end, source_id, similarity in sorted(found, key=lambda f: (f[0], -f[1], f[2], -f[3])):
-        if end > covered:
-            confirmed.append(
-                {
-                    "start": places[max(start, covered)][0],
-                    "end": places[end - 1][1],
-                    "source_id": source_id,
-                    "similarity": similarity,
-                }
-            )
-            covered = end
+    confirmed = _without_overlaps(found)
+    places = [word.span() for word in _WORD.finditer(text)] if confirmed else []
+    for passage in confirmed:
+        passage.update(start=places[passage["start"]][0], end=places[passage["end"] - 1][1])
     return confirmed
 
 
+def _without_overlaps(found: list[tuple[int, int, int, float]]) -> list[dict]:
+    """Overlapping ranges merge, at their lowest similarity, if their source is the same."""
+    merged, covered = [], 0
+    for start, end, source, similarity in sorted(found, key=lambda f: (f[0], -f[1], f[2], -f[3])):
+        if end <= covered:
+            continue
+        if start < covered and merged[-1]["source_id"] == source:
+            merged[-1].update(end=end, similarity=min(similarity, merged[-1]["similarity"]))
+        else:
+            start = max(start, covered)
+            merged.append(dict(start=start, end=end, source_id=source, similarity=similarity))
+        covered = end
+    return merged
+
+
 def _similar_ranges(
     our_words: list[bytes], their_words: list[bytes], passages: Passages
 ) -> Iterator[tuple[int, int, float]]:
@@ -78,6 +84,19 @@ def _similar_ranges(
             if similarity >= passages.similarity:
                 covered = last.end
                 yield first.start, last.end + passages.shingle_words - 1, similarity
+        if covered < first.end and first.end - first.start >= passages.span:
+            yield from _verbatim_spans(our_words, their_words, first, passages)
+
+
+def _verbatim_spans(
+    our_words: list[bytes], their_words: list[bytes], run: _Run, passages: Passages
+) -> Iterator[tuple[int, int, float]]:
+    """In repetitive text no one shift may fit a whole run, so its spans are looked up singly."""
+    source = b" %b " % b" ".join(their_words)
+    for start in range(run.start, run.end - passages.span + 1):
+        end = start + passages.min_words
+        if b" %b " % b" ".join(our_words[start:end]) in source:
+            yield start, end, 1.0
 
 
 def _shared_runs(ours: list[tuple], theirs: list[tuple]) -> Iterator[_Run]:
