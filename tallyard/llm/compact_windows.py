@@ -101,17 +101,23 @@ def split_hot_windows(windows: np.ndarray, hot_keys: np.ndarray, span: int) -> n
     """Re-key the windows of one batch whose min-hash is too frequent to meet in one task.
 
     They meet only their own batch under the min-hash. Across batches each of their spans is keyed
-    by its context as well, and only the batch's first with that key is sent.
+    by its context as well, and only the batch's first document with that key sends it.
     """
     is_hot = np.isin(windows["key"], hot_keys)
     if not is_hot.any():
         return windows
     hot = _in_reading_order(windows[is_hot])
     owner, offset, keys = _span_keys(hot, span)
-    keys, firsts = np.unique(keys, return_index=True)
-    spans = hot[owner[firsts]]
-    spans["first"] += offset[firsts]
-    spans["key"], spans["count"], spans["context"] = keys, 1, 0
+    docs = hot["doc"][owner]
+    sent = np.flatnonzero(docs == docs[_first_equal(keys)])
+    # In repetitive text a window has a key many times; one record covers them all.
+    sent = sent[np.lexsort((keys[sent], owner[sent]))]
+    opens = run_starts(owner[sent], keys[sent])
+    first, last = sent[opens], sent[np.roll(opens, -1)]
+    spans = hot[owner[first]]
+    spans["first"] += offset[first]
+    spans["count"] = offset[last] - offset[first] + 1
+    spans["key"], spans["context"] = keys[first], 0
     hot["key"] = mix(hot["key"] + hot["doc"][:1].astype(np.uint64) * GOLDEN)
     return np.concatenate([windows[~is_hot], hot, spans])
 
