@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tallyard.operators.joins import lookup
 from tallyard.scratch import checkpoint
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 8 * 1024**2
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -30,6 +33,15 @@ def row_key() -> Column:
     ).alias("key")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in small batches, unless the session has chosen a size.
+
+    A worker holds several times its batch. The setting stays, as results are computed only later.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def shard_count(spark: SparkSession, size: float, per_shard: int) -> int:
     """Enough shards for each to hold at most about ``per_shard``, and one per shuffle partition."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / per_shard))

@@ -28,7 +28,7 @@ from tallyard.llm.compact_windows import (
 )
 from tallyard.llm.packets import PACKET_SCHEMA, pack, unpack
 from tallyard.llm.passage_check import confirmed_passages
-from tallyard.llm.rows import row_key, shard_count, texts_of, valid_text
+from tallyard.llm.rows import limit_arrow_batches, row_key, shard_count, texts_of, valid_text
 from tallyard.operators.joins import lookup, salted_join
 from tallyard.scratch import checkpoint
 
@@ -52,6 +52,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     A to Z in lower case. Null texts count as empty, and rows without an id are left alone. Rows of
     one id are not sources for each other, and each keeps its row. Other columns are ignored.
     """
+    limit_arrow_batches(docs.sparkSession)
     ranges = checkpoint(_suspected_ranges(docs, passages))
     rows = docs.select(row_key(), valid_text().alias("text"))
     marked = lookup(rows, _verified(ranges, docs, passages), ["key"], "left", few_match=True)
