@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -21,7 +21,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -30,14 +29,20 @@ def build_session(
     app_name: str = "tallyard",
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session with :data:`DEFAULT_SETTINGS`, which ``settings`` can override.
+    """Start or reuse a session, without the web UI.
 
-    Without ``master``, the one given to ``spark-submit`` applies.
+    ``settings`` override those of ``spark-submit``, and :data:`DEFAULT_SETTINGS` fill in what both
+    leave open. Without ``master``, the one given to ``spark-submit`` applies.
     """
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    # What was submitted can be read only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(settings.items())))
+    submitted = SparkConf()
+    defaults = {name: v for name, v in DEFAULT_SETTINGS.items() if not submitted.contains(name)}
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**defaults, **settings}).getOrCreate()
 
 
 def s3_settings(
