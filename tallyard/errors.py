@@ -13,5 +13,9 @@ class MissingColumnError(TallyardError):
     """An input lacks a column that the job needs."""
 
 
+class CheckpointMismatchError(TallyardError):
+    """A streamed table and the checkpoint beside it do not belong together."""
+
+
 class SharedFolderError(TallyardError):
     """The session runs on a cluster but names no folder that all executors can reach."""

@@ -64,3 +64,12 @@ def is_log_file(path: ColumnOrName = "file_path") -> Column:
 
 def _id_part(yarn_id: ColumnOrName, position: int) -> Column:
     return F.substring_index(F.substring_index(yarn_id, "_", position), "_", -1)
+
+
+def application_shard(application: ColumnOrName = "application_id") -> Column:
+    """One of 4,096 shards, each for runs of 256 applications with neighbouring numbers.
+
+    The applications that run at one time are such neighbours, so a batch touches few shards.
+    """
+    neighbours = F.floor(app_number(application).try_cast("long") / 256)
+    return F.pmod(F.hash(cluster_id(application), neighbours), 4_096)

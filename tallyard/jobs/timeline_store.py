@@ -7,6 +7,7 @@ from tallyard.analyses.parsing import time_span, timed, with_application
 from tallyard.analyses.usage import with_id_parts
 from tallyard.filesystem import join
 from tallyard.functions.line_sets import line_mask, line_word
+from tallyard.functions.paths import application_shard
 from tallyard.jobs.usage import TIMELINE_SCHEMA
 from tallyard.sinks.seen_lines import SeenLines
 from tallyard.sinks.stored_table import StoredTable
@@ -20,7 +21,9 @@ class TimelineStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{TIMELINE_SCHEMA}, timed_lines long, num_loads int"
-        self._timeline = StoredTable(spark, join(folder, "timeline"), schema, ["application_id"])
+        self._timeline = StoredTable(
+            spark, join(folder, "timeline"), schema, ["application_id"], shard=application_shard()
+        )
         self._seen = SeenLines(spark, join(folder, "seen_lines"))
 
     def read(self) -> DataFrame:
@@ -28,13 +31,15 @@ class TimelineStore:
         return self._timeline.read()
 
     def merge(self, load_id: str, lines: DataFrame) -> bool:
-        """Merge a load, writing only the applications that it holds; false if it was a replay.
+        """Merge a load, touching only the applications that it holds; false if it was a replay.
 
         The load counts as merged at the very moment its rows become visible, so a run that is cut
-        off can simply be repeated.
+        off can simply be repeated. A load without timed lines stores nothing, not even its id.
         """
         if self._timeline.has_label(load_id):
             return False
+        if timed(lines).isEmpty():
+            return True
         version = self._timeline.next_version()
         words = (
             timed(lines)
@@ -46,18 +51,16 @@ class TimelineStore:
             "start_time",
             "end_time",
             (F.bit_count("mask") - F.bit_count("seen")).alias("timed_lines"),
-            F.lit(True).alias("in_load"),
         )
+        stored = self._timeline.read(matching=loaded.select("application_id"))
         merged = (
-            loaded.unionByName(self.read(), allowMissingColumns=True)
+            loaded.unionByName(stored, allowMissingColumns=True)
             .groupBy("application_id")
             .agg(
                 *time_span(),
                 F.sum("timed_lines").alias("timed_lines"),
                 F.coalesce(F.max("num_loads") + 1, F.lit(1)).alias("num_loads"),
-                F.bool_or("in_load").alias("in_load"),
             )
-            .where("in_load")
         )
         self._timeline.commit(version, with_id_parts(merged), label=load_id)
         return True

@@ -1,30 +1,23 @@
 """A record of the lines that earlier batches delivered, for taking each line exactly once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions import paths
 from tallyard.functions.numbers import or_zero
-from tallyard.operators.joins import probably_in
 from tallyard.scratch import checkpoint
 from tallyard.sinks.stored_table import StoredTable
 
 WORD_KEY = ("file_path", "word")
-_SCHEMA = "shard int, file_path string, word long, mask long"
-_SHARDS = 4_096
-_APPLICATIONS_PER_SHARD = 256
+_SCHEMA = "file_path string, word long, mask long"
 
 
 class SeenLines:
-    """One bit per line, kept in a table because a repeat may come at any later time.
-
-    A batch holds the lines of the few applications that are running, and those have neighbouring
-    numbers. The record is therefore sorted into shards of neighbouring applications, and Parquet's
-    statistics let a batch skip the shards that it does not touch.
-    """
+    """One bit per line, kept in a table because a repeat may come at any later time."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = StoredTable(spark, location, _SCHEMA)
+        shard = paths.application_shard(paths.application_id())
+        self._table = StoredTable(spark, location, _SCHEMA, shard=shard)
 
     def record(self, version: int, words: DataFrame) -> DataFrame:
         """Record a batch's line sets, and return them with ``seen``: the lines that are repeats.
@@ -32,22 +25,11 @@ class SeenLines:
         ``words`` has one row per ``file_path`` and ``word``, with the ``mask`` of its lines. Only
         batches numbered below ``version`` count as earlier, so a batch can be run again.
         """
-        words = checkpoint(words.withColumn("shard", _shard()))
-        self._table.commit(version, words.sortWithinPartitions("shard", *WORD_KEY))
+        words = checkpoint(words)
+        self._table.commit(version, words)
         if version == 0:
             return words.withColumn("seen", F.lit(0).cast("long"))
-        (shards,) = words.agg(F.collect_set("shard")).first()
-        earlier = self._table.read(before=version).where(F.col("shard").isin(shards))
-        recorded = (
-            probably_in(earlier, words, WORD_KEY)
-            .groupBy(*WORD_KEY)
-            .agg(F.bit_or("mask").alias("seen"))
-        )
+        earlier = self._table.read(before=version, matching=words.select(*WORD_KEY))
+        recorded = earlier.groupBy(*WORD_KEY).agg(F.bit_or("mask").alias("seen"))
         seen = or_zero("seen").bitwiseAND(F.col("mask"))
         return words.join(recorded, list(WORD_KEY), "left").withColumn("seen", seen)
-
-
-def _shard() -> Column:
-    application = paths.application_id()
-    neighbours = F.floor(paths.app_number(application).try_cast("long") / _APPLICATIONS_PER_SHARD)
-    return F.pmod(F.hash(paths.cluster_id(application), neighbours), _SHARDS)

@@ -1,13 +1,15 @@
 """A Parquet table that takes numbered batches of upserts and deletes, and survives a crash."""
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyard import filesystem
+from tallyard.operators.joins import lookup
 
 # How many folders are merged into one. Readers rely on it, so it is part of the table format.
 FAN_IN = 16
@@ -23,6 +25,9 @@ class StoredTable:
     If ``compacted``, every 16th batch also takes in the 15 before it, every 256th the 255 before
     it, and so on. A read then opens few folders, and a row is rewritten only a few times, however
     long the table lives. Folders that were taken in are not removed, but may be expired.
+
+    ``shard`` maps a row's key to one of a few thousand integers. Rows are stored in that order, so
+    that Parquet's statistics let a read skip the shards that it does not ask for.
     """
 
     def __init__(
@@ -32,26 +37,47 @@ class StoredTable:
         schema: str,
         key: Sequence[str] = (),
         compacted: bool = True,
+        shard: Column | None = None,
     ):
         self._spark = spark
         self._location = str(location)
-        self._changes_schema = StructType.fromDDL(f"{schema}, _deleted boolean, version long")
-        self._columns = self._changes_schema.names[:-2]
+        self._columns = StructType.fromDDL(schema).names
+        bookkeeping = "_deleted boolean, _shard int, version long"
+        self._changes_schema = StructType.fromDDL(f"{schema}, {bookkeeping}")
         self._key = list(key)
         self._compacted = compacted
+        self._shard = F.lit(0) if shard is None else shard
 
     def next_version(self) -> int:
-        """The number of the next batch, which is the number of batches so far."""
-        return filesystem.count_matches(self._spark, self._marker("[0-9]*"))
+        """The number of the next batch. Markers have no gaps, so a few probes find their end."""
+
+        def is_open(version: int) -> bool:
+            return not filesystem.any_match(self._spark, self._marker(version, "*"))
+
+        bound = 1
+        while not is_open(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=is_open)
 
     def has_label(self, label: str) -> bool:
         """Whether a batch was committed under ``label``."""
-        return filesystem.any_match(self._spark, self._marker(f"[0-9]*.{_digest(label)}"))
+        attempts = filesystem.glob(self._spark, self._attempt(label, "*"))
+        markers = (self._marker(path.rpartition("/")[2], _digest(label)) for path in attempts)
+        return any(filesystem.exists(self._spark, marker) for marker in markers)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the batch numbered ``before``."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before the batch numbered ``before``.
+
+        ``matching`` holds values of the key, or of those of its columns that decide the shard. Only
+        rows with such values are returned, and no others are shuffled.
+        """
         folders = self._folders(0, self.next_version() if before is None else before)
         changes = self._read_changes(folders)
+        if folders and matching is not None:
+            (shards,) = matching.agg(F.collect_set(self._shard)).first()
+            nearby = changes.where(F.col("_shard").isin(shards))
+            wanted = matching.distinct()
+            changes = lookup(nearby, wanted, wanted.columns, "left_semi", few_match=True)
         if len(folders) > 1:
             changes = self._newest(changes)
         return changes.where(~F.col("_deleted")).select(*self._columns)
@@ -70,12 +96,16 @@ class StoredTable:
         if replaces is not None:
             changes = changes.join(replaces.select(*self._key), self._key, "full")
             changes = changes.fillna({"_deleted": True})
-        changes = changes.withColumn("version", F.lit(version)).to(self._changes_schema)
+        changes = changes.withColumns({"_shard": self._shard, "version": F.lit(version)})
+        changes = changes.to(self._changes_schema)
         if taken_in := self._folders(self._first_batch_in(version), version):
             changes = self._newest(self._read_changes(taken_in).union(changes))
-        changes.drop("version").write.mode("overwrite").parquet(self._folder(version))
+        in_shards = changes.drop("version").sortWithinPartitions("_shard")
+        in_shards.write.mode("overwrite").parquet(self._folder(version))
         if version == next_version:
-            filesystem.touch(self._spark, self._marker(f"{version}.{_digest(label)}"))
+            if label:
+                filesystem.touch(self._spark, self._attempt(label, version))
+            filesystem.touch(self._spark, self._marker(version, _digest(label)))
 
     def _first_batch_in(self, version: int) -> int:
         span = 1
@@ -107,8 +137,12 @@ class StoredTable:
     def _folder(self, version: int) -> str:
         return filesystem.join(self._location, f"version={version}")
 
-    def _marker(self, name: str) -> str:
-        return filesystem.join(self._location, "_commits", name)
+    def _marker(self, version: int | str, digest: str) -> str:
+        return filesystem.join(self._location, "_commits", str(version), digest)
+
+    def _attempt(self, label: str, version: int | str) -> str:
+        """Leads from a label to the batches that may bear it, without a list of all markers."""
+        return filesystem.join(self._location, "_labels", _digest(label), str(version))
 
 
 def _digest(label: str) -> str:

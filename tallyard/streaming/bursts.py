@@ -1,10 +1,11 @@
 """Bursts of errors per application, kept current for alerting."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.analyses.incidents import ERROR_MARKS_SCHEMA, error_bursts, error_marks
 from tallyard.filesystem import join
+from tallyard.functions.paths import application_shard
 from tallyard.operators.joins import lookup
 from tallyard.scratch import checkpoint
 from tallyard.sinks.stored_table import StoredTable
@@ -29,19 +30,24 @@ class ErrorBursts(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, max_gap_sec: int = 60):
         super().__init__(spark, folder)
         self._max_gap_sec = max_gap_sec
-        self._marks = StoredTable(spark, join(folder, "error_marks"), ERROR_MARKS_SCHEMA)
+        location = join(folder, "error_marks")
+        self._marks = StoredTable(spark, location, ERROR_MARKS_SCHEMA, shard=self.shard())
+
+    def shard(self) -> Column:
+        return application_shard()
 
     def apply(self, batch: DataFrame, version: int) -> None:
         marks = checkpoint(error_marks(batch, self._max_gap_sec))
         self._marks.commit(version, marks)
         reached = None
         if version > 0:
-            stored = self.table.read().withColumns(
+            applications = marks.select("application_id")
+            stored = self.table.read(matching=applications).withColumns(
                 {"start": F.unix_seconds("burst_start"), "end": F.unix_seconds("burst_end")}
             )
             reached = checkpoint(_near(stored, marks, self._max_gap_sec))
             stretches = marks.unionByName(reached, allowMissingColumns=True)
-            marks = _near(self._marks.read(), stretches, 0)
+            marks = _near(self._marks.read(matching=applications), stretches, 0)
         self.table.commit(version, error_bursts(marks, self._max_gap_sec), replaces=reached)
 
 
@@ -50,6 +56,9 @@ def _near(rows: DataFrame, intervals: DataFrame, distance: int) -> DataFrame:
     spans = intervals.groupBy("application_id").agg(
         (F.min("start") - distance).alias("since"), (F.max("end") + distance).alias("until")
     )
+    # The span of all applications together is a filter that reaches the scan.
+    since, until = spans.agg(F.min("since"), F.max("until")).first()
+    rows = rows.where((F.col("end") >= since) & (F.col("start") <= until))
     return (
         lookup(rows, spans, ["application_id"])
         .where((F.col("end") >= F.col("since")) & (F.col("start") <= F.col("until")))

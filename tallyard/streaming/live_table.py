@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.filesystem import join
+from tallyard.errors import CheckpointMismatchError
+from tallyard.filesystem import exists, join, touch
 from tallyard.session import default_settings
 from tallyard.sinks.stored_table import StoredTable
 from tallyard.sources.files import stream_parquet
@@ -38,7 +39,13 @@ class LiveTable:
         self.spark = spark
         self.folder = folder
         location = join(folder, "table")
-        self.table = StoredTable(spark, location, self.schema, self.key, self.compacted)
+        self.table = StoredTable(
+            spark, location, self.schema, self.key, self.compacted, self.shard()
+        )
+
+    def shard(self) -> Column | None:
+        """The shard of a row, for tables of which each batch reads only a part."""
+        return None
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work."""
@@ -74,8 +81,22 @@ class LiveTable:
         return self.read()
 
     def _apply_once(self, batch: DataFrame, version: int) -> None:
-        if version >= self.table.next_version():
+        stored = self.table.next_version()
+        self._check_checkpoint(version, stored)
+        if version == stored:
             self.apply(batch, version)
         else:
             # The table has this batch already, but Spark saves its state only if the batch is run.
             batch.write.format("noop").mode("append").save()
+
+    def _check_checkpoint(self, version: int, stored: int) -> None:
+        """Batch numbers mean something only to the stream that filled the table."""
+        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        claim = join(self.folder, "table", "_streams", stream_id)
+        if version == stored == 0:
+            touch(self.spark, claim)
+        elif version not in (stored - 1, stored) or not exists(self.spark, claim):
+            raise CheckpointMismatchError(
+                f"The checkpoint in {self.folder} is not the one that filled the table's {stored} "
+                "batches. Restore that checkpoint, or start again in a new folder."
+            )

@@ -1,11 +1,13 @@
 """Each application's start, latest activity and final status, kept current."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.analyses.applications import UNKNOWN_OUTCOME
 from tallyard.analyses.parsing import outline, time_span, with_application, with_cluster
 from tallyard.functions.messages import FINAL_STATUS
+from tallyard.functions.paths import application_shard
+from tallyard.scratch import checkpoint
 from tallyard.streaming.live_table import LiveTable
 
 
@@ -23,27 +25,24 @@ class AppTimeline(LiveTable):
     )
     key = ("application_id",)
 
+    def shard(self) -> Column:
+        return application_shard()
+
     def apply(self, batch: DataFrame, version: int) -> None:
         outcome = FINAL_STATUS.field("outcome")
         status = F.struct("file_path", "line_no", outcome.alias("outcome"))
-        arrived = (
-            with_application(outline(batch, FINAL_STATUS))
-            .where(F.col("start_time").isNotNull())
-            .withColumns({"status": F.when(outcome.isNotNull(), status), "arrived": F.lit(True)})
-        )
-        merged = (
-            arrived.unionByName(self.table.read(), allowMissingColumns=True)
-            .groupBy("application_id")
-            .agg(
-                *time_span(),
-                F.max("status").alias("status"),
-                F.bool_or("arrived").alias("arrived"),
-            )
-        )
-        self.table.commit(version, merged.where("arrived"))
+        files = outline(batch, FINAL_STATUS).where(F.col("start_time").isNotNull())
+        files = with_application(files).withColumn("status", F.when(outcome.isNotNull(), status))
+        arrived = checkpoint(_per_application(files))
+        stored = self.table.read(matching=arrived.select(*self.key))
+        self.table.commit(version, _per_application(arrived.unionByName(stored)))
 
     def read(self) -> DataFrame:
         outcome = F.coalesce("status.outcome", F.lit(UNKNOWN_OUTCOME)).alias("outcome")
         return with_cluster(self.table.read()).select(
             "cluster_id", "application_id", "start_time", "end_time", outcome
         )
+
+
+def _per_application(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("application_id").agg(*time_span(), F.max("status").alias("status"))

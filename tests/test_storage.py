@@ -1,11 +1,14 @@
 """Stored tables, the shared folder and session helpers."""
 
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard import scratch
+from tallyard import filesystem, scratch
 from tallyard.errors import SharedFolderError
 from tallyard.session import default_settings, run_together, s3_settings
 from tallyard.sinks import stored_table
@@ -38,11 +41,27 @@ class TestStoredTable:
 
     def test_a_batch_without_its_marker_is_invisible(self, spark, tmp_path, table):
         table.commit(1, frame(spark, [("a", 100)], SCHEMA))
-        next((tmp_path / "_commits").glob("1.*")).unlink()
+        next((tmp_path / "_commits" / "1").glob("[!.]*")).unlink()
         assert ("a", 1) in rows_of(table.read())
         table.commit(table.next_version(), frame(spark, [("b", 200)], SCHEMA))
         assert rows_of(table.read()) == [("a", 1), ("b", 200), ("c", 3)]
 
+    @pytest.mark.parametrize("batches", [0, 1, 2, 255, 256, 257])
+    def test_the_next_version_is_found_in_a_few_probes(self, spark, tmp_path, monkeypatch, batches):
+        for version in range(batches):
+            (tmp_path / "_commits" / str(version)).mkdir(parents=True)
+            (tmp_path / "_commits" / str(version) / "label").touch()
+        probes, any_match = [], filesystem.any_match
+
+        def probe(session, pattern):
+            probes.append(pattern)
+            return any_match(session, pattern)
+
+        monkeypatch.setattr(filesystem, "any_match", probe)
+        assert StoredTable(spark, tmp_path, SCHEMA).next_version() == batches
+        assert len(probes) <= 20
+        assert all(pattern.split("/")[-2].isdigit() for pattern in probes)
+
     def test_batches_cannot_be_skipped(self, table):
         with pytest.raises(ValueError, match="expects batch 1"):
             table.commit(2, table.read())
@@ -80,9 +99,10 @@ class TestSharedFolder:
         assert first != second
         assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
-    def test_a_cluster_must_name_one(self):
+    @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+    def test_a_cluster_must_name_one(self, master):
         with pytest.raises(SharedFolderError):
-            scratch.shared_folder(self.session_without_folder("yarn"))
+            scratch.shared_folder(self.session_without_folder(master))
 
     def test_a_local_session_gets_a_temporary_one(self, tmp_path, monkeypatch):
         monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
@@ -98,6 +118,21 @@ def test_default_settings_yield_to_the_session_and_are_taken_back(spark):
     assert (spark.conf.get(chosen), spark.conf.get(free)) == ("8", "0")
 
 
+def test_submitted_settings_win_over_the_defaults(monkeypatch):
+    submitted = "--conf spark.sql.session.timeZone=CET --conf spark.sql.shuffle.partitions=3"
+    monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", f"{submitted} pyspark-shell")
+    script = """
+from tallyard.session import build_session
+conf = build_session("local[1]", settings={"spark.sql.shuffle.partitions": "5"}).conf
+for name in ("sql.session.timeZone", "sql.shuffle.partitions", "sql.codegen.cache.maxEntries"):
+    print(conf.get(f"spark.{name}"))
+print(conf.get("spark.ui.enabled"))
+"""
+    root = Path(scratch.__file__).parent.parent
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=root, text=True)
+    assert printed.split() == ["CET", "5", "2000", "false"]
+
+
 def test_actions_run_together_all_finish_and_errors_surface(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -85,3 +85,28 @@ def test_a_late_error_joins_two_bursts_and_leaves_the_others_alone(spark, tmp_pa
     assert deliver(0, 120, 181) == [(0, 1), (120, 1), (181, 1)]
     assert deliver(60, 120) == [(0, 3), (181, 1)]
     assert spark.read.parquet(f"{tmp_path}/live/table/version=1").count() == 2
+
+
+@pytest.mark.parametrize("checkpoint", ["lost", "foreign", "outdated"])
+def test_a_table_refuses_a_checkpoint_that_did_not_fill_it(spark, tmp_path, checkpoint):
+    source, live, moved = tmp_path / "arrivals", tmp_path / "live", tmp_path / "moved"
+
+    def deliver(app: int) -> None:
+        rows = frame(spark, [(log_path(app), 1, entry(0, "a: b"))], LINES_SCHEMA)
+        rows.write.mode("append").parquet(str(source))
+
+    deliver(1)
+    AppTimeline(spark, live).follow(source)
+    if checkpoint == "foreign":
+        AppTimeline(spark, tmp_path / "other").follow(source)
+        shutil.copytree(tmp_path / "other" / "checkpoint", moved / "checkpoint")
+    if checkpoint == "outdated":
+        shutil.copytree(live / "checkpoint", moved / "checkpoint")
+        for app in (2, 3):
+            deliver(app)
+            AppTimeline(spark, live).follow(source)
+    shutil.copytree(live / "table", moved / "table")
+    deliver(4)
+    with pytest.raises(StreamingQueryException, match="is not the one that filled the table"):
+        AppTimeline(spark, moved).follow(source)
+    assert_same_result(AppTimeline(spark, moved).read(), AppTimeline(spark, live).read())
