@@ -1,13 +1,33 @@
 """File checks through Hadoop's client, so that they work wherever Spark can read."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
+_LISTING_THREADS = 16
+
+
+class File(NamedTuple):
+    """A file's URI, without percent escapes, its size and its last change in epoch milliseconds."""
+
+    location: str
+    size_bytes: int
+    modified_ms: int
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def as_uri(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, with percent escapes."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toUri().toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is at ``location``."""
     filesystem, path = _resolve(spark, location)
@@ -20,15 +40,10 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many files and folders a glob pattern matches."""
-    filesystem, path = _resolve(spark, pattern)
-    return len(filesystem.globStatus(path) or [])
-
-
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob pattern matches any file or folder."""
-    return count_matches(spark, pattern) > 0
+    filesystem, path = _resolve(spark, pattern)
+    return bool(filesystem.globStatus(path))
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -37,6 +52,26 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def list_files(spark: SparkSession, folders: str, names: str, prefix: str = "") -> list[File]:
+    """The files in the matching ``folders`` whose names match ``names`` and start with ``prefix``.
+
+    Unlike Spark's readers this sees empty files, and those whose names start with an underscore.
+    """
+    filesystem, path = _resolve(spark, folders)
+    glob_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
+    name_filter, first_filter = glob_filter(names), glob_filter(f"{prefix}*" if prefix else names)
+
+    def files_in(folder) -> list[File]:
+        return [
+            File(status.getPath().toString(), status.getLen(), status.getModificationTime())
+            for status in filesystem.listStatus(folder.getPath(), first_filter)
+            if status.isFile() and (not prefix or name_filter.accept(status.getPath()))
+        ]
+
+    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+        return list(chain.from_iterable(pool.map(files_in, filesystem.globStatus(path) or [])))
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, and its folder if needed."""
     filesystem, path = _resolve(spark, location)

@@ -1,5 +1,9 @@
 """Container logs, as raw text files or as a table of lines."""
 
+import re
+import uuid
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +11,7 @@ from tallyard import filesystem
 from tallyard.errors import MissingInputError
 from tallyard.operators.joins import lookup
 from tallyard.scratch import new_folder
-from tallyard.sinks.files import write_table
+from tallyard.sinks.files import SUCCESS_MARKER, write_table
 from tallyard.sources.files import open_files, read_parquet, require
 
 LINES_SCHEMA = "file_path string, line_no long, value string"
@@ -16,17 +20,12 @@ LISTING_SCHEMA = "file_path string, size_bytes long, modified_at timestamp_ntz"
 # Where YARN puts the logs below the root of a log store.
 TREE_PATTERN = "application_*/*.log"
 
-# An uncompressed file up to this size is read in one piece.
-SMALL_FILE_BYTES = 8 * 1024**2
-_COMPRESSED = r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
-_BYTE_ORDER_MARK = "\ufeff"
-
 
 def read_logs(spark: SparkSession, location: str, numbered: bool = True) -> DataFrame:
     """Read ``(file_path, line_no, value)`` from wherever the logs are.
 
     ``location`` is a Parquet table of lines, the root of a log store, or a pattern of text files.
-    With ``numbered=False`` text files give no ``line_no``, which makes large ones cheaper to read.
+    With ``numbered=False`` text files give no ``line_no``, which makes them cheaper to read.
     """
     location = str(location).rstrip("/")
     columns = ("file_path", "line_no", "value")
@@ -40,18 +39,11 @@ def read_logs(spark: SparkSession, location: str, numbered: bool = True) -> Data
 def read_text(spark: SparkSession, pattern: str, numbered: bool = True) -> DataFrame:
     """The lines of the matching text files, as ``file_path``, ``position`` from 1, and ``value``.
 
-    Most logs are small. Those are opened whole and cut into lines, which numbers them for free.
-    Large and compressed files are streamed instead, each large one by many tasks.
+    Every file is streamed, a large one by many tasks, and a line keeps its bytes even where they are
+    not UTF-8. As in a shell, names that start with a dot do not match.
     """
-    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
-    is_small = (F.col("_metadata.file_size") <= SMALL_FILE_BYTES) & ~is_compressed
-    files = _scan(spark, "binaryFile", pattern)
-    lines = _cut_into_lines(files.where(is_small))
-    if not files.where(~is_small).isEmpty():
-        text = _scan(spark, "text", pattern).where(~is_small)
-        streamed = _number_by_splits(text) if numbered else text.select(_source_path(), "value")
-        lines = lines.unionByName(streamed, allowMissingColumns=True)
-    return lines if numbered else lines.drop("position")
+    lines = _scan(spark, pattern)
+    return _number_by_splits(lines) if numbered else lines.drop("split")
 
 
 def read_log_tree(spark: SparkSession, root: str, pattern: str = TREE_PATTERN) -> DataFrame:
@@ -65,26 +57,15 @@ def read_log_tree(spark: SparkSession, root: str, pattern: str = TREE_PATTERN) -
 
 
 def list_log_files(spark: SparkSession, root: str, pattern: str = TREE_PATTERN) -> DataFrame:
-    """List the non-empty files of a log store without opening them; paths are relative as above."""
-    return _scan(spark, "binaryFile", filesystem.join(root, pattern)).select(
-        _below_root(_source_path(), pattern).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-    )
-
-
-def _cut_into_lines(files: DataFrame) -> DataFrame:
-    text, pieces = F.col("text"), F.col("pieces")
-    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    # Splitting at one fixed character is several times faster than splitting by a pattern.
-    cut = F.when(text.contains("\r"), F.split(text, r"\r\n?|\n")).otherwise(F.split(text, "\n"))
-    num_lines = F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int")
-    return (
-        files.select(_source_path(), F.col("content").cast("string").alias("text"))
-        .withColumn("text", unmarked)
-        .select("file_path", cut.alias("pieces"))
-        .select("file_path", F.posexplode(F.slice(pieces, 1, num_lines)).alias("index", "value"))
-        .select("file_path", (F.col("index") + 1).cast("long").alias("position"), "value")
+    """List all files of a log store, empty ones too, with paths relative as above."""
+    found = filesystem.list_files(spark, *_folders_and_names(spark, filesystem.join(root, pattern)))
+    rows = [file._asdict() for file in found if _is_log(file.location)]
+    schema = pa.schema(zip(filesystem.File._fields, (pa.string(), pa.int64(), pa.int64())))
+    modified = F.timestamp_millis("modified_ms")
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema)).select(
+        _below_root(F.col("location"), pattern).alias("file_path"),
+        "size_bytes",
+        F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),
     )
 
 
@@ -94,12 +75,7 @@ def _number_by_splits(text: DataFrame) -> DataFrame:
     The scan is saved in between, because a second scan may cut the files differently once
     executors have come or gone.
     """
-    scanned = text.select(
-        _source_path(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        "value",
-    )
+    scanned = text.withColumn("serial", F.monotonically_increasing_id())
     scanned = write_table(scanned, new_folder(text.sparkSession, "text-scan"), "lines")
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
     shifts = (
@@ -121,22 +97,54 @@ def _holds(spark: SparkSession, folder: str, names: str) -> bool:
     return not folder.endswith(".log") and filesystem.any_match(spark, f"{folder}/{names}")
 
 
-def _scan(spark: SparkSession, file_format: str, pattern: str) -> DataFrame:
-    """Open the matching files, leaving the listing of the many folders to the executors."""
+def _folders_and_names(spark: SparkSession, pattern: str) -> tuple[str, str]:
     folders, slash, names = pattern.rpartition("/")
     folders = folders + slash or "."
     if not filesystem.any_match(spark, folders):
         raise MissingInputError(f"No input found at {pattern}")
-    files = open_files(spark, file_format, folders, pathGlobFilter=names)
-    if files.isEmpty():
+    return folders, names
+
+
+def _is_log(location: str) -> bool:
+    name = location.rpartition("/")[2]
+    return not name.startswith(".") and name != SUCCESS_MARKER
+
+
+def _scan(spark: SparkSession, pattern: str) -> DataFrame:
+    """The ``file_path``, ``value`` and ``split``, a byte offset, of the matching files' lines."""
+    folders, names = _folders_and_names(spark, pattern)
+    lines = _with_path(open_files(spark, "text", folders, pathGlobFilter=names), _source_path())
+    underscored = filesystem.list_files(spark, folders, names, prefix="_")
+    if hidden := [file.location for file in underscored if _is_log(file.location)]:
+        lines = lines.union(_scan_under_aliases(spark, hidden))
+    if lines.isEmpty():
         require(spark, pattern)
         if _holds(spark, pattern, "*"):
-            return _scan(spark, file_format, filesystem.join(pattern, "*"))
-    return files
+            return _scan(spark, filesystem.join(pattern, "*"))
+    return lines
+
+
+def _scan_under_aliases(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Spark skips files whose names start with an underscore, so a Hadoop view renames them."""
+    view = f"logs-{uuid.uuid4().hex}"
+    # An alias keeps the extension, which names the compression.
+    names = [f"{number}.{re.search(r'[a-z0-9]*$', file)[0]}" for number, file in enumerate(files)]
+    targets = {
+        f"fs.viewfs.mounttable.{view}.link./{name}": filesystem.as_uri(spark, file)
+        for name, file in zip(names, files)
+    }
+    aliases = [f"viewfs://{view}/{name}" for name in names]
+    number = F.substring_index("_metadata.file_name", ".", 1).cast("int")
+    return _with_path(open_files(spark, "text", *aliases, **targets), F.lit(files)[number])
+
+
+def _with_path(text: DataFrame, path: Column) -> DataFrame:
+    split = F.col("_metadata.file_block_start").alias("split")
+    return text.select(path.alias("file_path"), split, "value")
 
 
 def _source_path() -> Column:
     """The URI of the row's file, with its percent escapes undone."""
     uri = F.col("_metadata.file_path")
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.when(uri.contains("%"), decoded).otherwise(uri).alias("file_path")
+    return F.when(uri.contains("%"), decoded).otherwise(uri)

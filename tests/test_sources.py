@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.errors import MissingColumnError, MissingInputError
+from tallyard.jobs.exports import ingest_log_store
+from tallyard.plans.listing import corpus_inventory, listing_reconciliation
 from tallyard.session import default_settings
 from tallyard.sinks.files import in_one_file, write_csv
 from tallyard.sources import logs, trips
@@ -16,11 +18,6 @@ from tests.comparison import rows_of
 
 
 class TestTextLogs:
-    @pytest.fixture(autouse=True, params=["in one piece", "streamed"])
-    def way_of_reading(self, request, monkeypatch):
-        if request.param == "streamed":
-            monkeypatch.setattr(logs, "SMALL_FILE_BYTES", 20)
-
     def test_line_ends_byte_order_marks_and_white_space(self, spark, tmp_path):
         folder = tmp_path / "a store" / "application_1_2"
         folder.mkdir(parents=True)
@@ -48,6 +45,37 @@ class TestTextLogs:
         found = lines.select("line_no", F.col("value").contains("INFO"))
         assert rows_of(found) == [(1, False), (2, True), (3, False)]
 
+    def test_a_damaged_line_keeps_its_bytes_in_files_of_any_size(self, spark, tmp_path):
+        # Made-up damage: a Latin-1 letter in a UTF-8 log.
+        damaged = b"caf\xe9 closed"
+        (tmp_path / "small.log").write_bytes(damaged + b"\n")
+        (tmp_path / "large.log").write_bytes(damaged + (b"\n" + b"x" * 1_023) * 9_000)
+        first_lines = logs.read_logs(spark, f"{tmp_path}/*.log").where("line_no = 1")
+        assert rows_of(first_lines.select(F.col("value").cast("binary"))) == [(damaged,)] * 2
+
+    def test_names_with_a_leading_underscore_are_read(self, spark, tmp_path):
+        folder = tmp_path / "a store" / "application_1_2"
+        folder.mkdir(parents=True)
+        for name in ("a.log", "_b.log", "_c [1]+%41.log", ".unfinished.log", "_notes.txt"):
+            (folder / name).write_text(f"{name}\nend\n")
+        (folder / "_d.gz").write_bytes(gzip.compress(b"packed\n"))
+        assert rows_of(logs.read_log_tree(spark, str(folder.parent))) == [
+            (f"/application_1_2/{name}", *line)
+            for name in ("_b.log", "_c [1]+%41.log", "a.log")
+            for line in ((1, name), (2, "end"))
+        ]
+        assert rows_of(logs.read_logs(spark, f"{folder}/*.gz").select("value")) == [("packed",)]
+
+    def test_an_ingested_store_accounts_for_every_file(self, spark, tmp_path):
+        files = {"/logs/application_1_2/_b.log": ["one"], log_path(1): [], log_path(2): ["two"]}
+        root, tables = write_tree(tmp_path, files), str(tmp_path / "tables")
+        # Made-up damage, which must not change the size that the lines add up to.
+        (tmp_path / log_path(2).lstrip("/")).write_bytes(b"caf\xe9\n")
+        ingest_log_store(spark, root, tables)
+        assert corpus_inventory(spark, tables).first().num_files == 3
+        statuses = listing_reconciliation(spark, tables).select("status")
+        assert rows_of(statuses) == [("complete",), ("complete",), ("empty",)]
+
     def test_compressed_files_are_read(self, spark, tmp_path):
         (tmp_path / "old.log.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
         lines = logs.read_logs(spark, f"{tmp_path}/*.gz")
