@@ -78,10 +78,11 @@ def salted_join(
         marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    # The values spread the rows of one partition, and the partition number spreads identical rows.
-    # A retried task sees the same of both.
-    row_hash = F.xxhash64(F.spark_partition_id(), *_hashable_columns(rows))
-    spread = salted(rows, F.pmod(row_hash, salts))
+    # The values spread the rows of one partition. Identical rows take turns by partition, from
+    # another start in each lap through the salts. A retried task sees the same of both.
+    partition = F.spark_partition_id()
+    start = F.hash(F.floor(partition / salts), *_hashable_columns(rows)).cast("long")
+    spread = salted(rows, F.pmod(start + partition, salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

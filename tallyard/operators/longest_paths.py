@@ -1,25 +1,25 @@
 """Longest paths in dependency graphs whose nodes are numbered after their parents.
 
 Joining level by level would take as many Spark jobs as the longest chain has nodes. Instead each
-graph is cut into blocks of node numbers, and a task settles a whole block in one sweep. Nodes
-that wait for another block are handed its results and swept again, so a chain needs one pass per
-block that it crosses, and no task holds more than a block.
+graph's nodes are cut, in order, into blocks with equally many links, and a task settles a whole
+block in one sweep. Nodes that wait for another block are handed its results and swept again, so a
+chain needs at most one pass per block that it crosses, however sparse its numbers are.
 """
 
-from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+import math
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.numbers import or_zero
 from tallyard.operators.joins import lookup
+from tallyard.operators.running import with_preceding
 from tallyard.scratch import checkpoint
 
-BLOCK_NODES = 262_144
-_ONE_BLOCK = 2**63 - 1
-_ROWS_PER_BATCH = 10_000
+BLOCK_LINKS = 500_000
 
 
 def longest_paths(links: DataFrame) -> DataFrame:
@@ -38,18 +38,15 @@ def longest_paths(links: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("known_depth"),
         F.lit(0).cast("long").alias("known_length"),
     )
-    settled, block_nodes = None, BLOCK_NODES
+    settled = None
     while True:
         waiting = checkpoint(waiting)
-        swept = checkpoint(_sweep_blocks(waiting, block_nodes))
+        swept = checkpoint(_sweep_blocks(waiting))
         done = swept.where(F.col("depth").isNotNull())
         settled = done if settled is None else settled.union(done)
-        blocked_nodes = swept.where(F.col("depth").isNull()).count()
-        if not blocked_nodes:
+        if swept.where(F.col("depth").isNull()).isEmpty():
             return settled
         waiting = _hand_over(waiting, swept)
-        if blocked_nodes <= BLOCK_NODES:
-            block_nodes = _ONE_BLOCK
 
 
 def _hand_over(links: DataFrame, swept: DataFrame) -> DataFrame:
@@ -73,38 +70,68 @@ def _hand_over(links: DataFrame, swept: DataFrame) -> DataFrame:
     )
 
 
-def _sweep_blocks(links: DataFrame, block_nodes: int) -> DataFrame:
-    """One row per node; depth and length are null while it waits for another block."""
-    numbers = ("node", "weight", "depth", "length")
-    schema = pa.schema([("graph", pa.string()), *((name, pa.int64()) for name in numbers)])
-
-    def settle(block: int, block_links: Iterator[dict]) -> Iterator[tuple]:
-        reached = {}
-        by_node = groupby(block_links, itemgetter("graph", "node", "weight"))
-        for (graph, node, weight), own in by_node:
-            inputs = []
-            for link in own:
-                if link["parent"] is None:
-                    inputs.append((link["known_depth"], link["known_length"]))
-                elif link["parent"] // block_nodes == block:
-                    inputs.append(reached.get(link["parent"], (0, 0)))
-                else:
-                    inputs.append((None, None))
-            depths, lengths = zip(*inputs)
-            is_blocked = None in depths
-            reached[node] = (None, None) if is_blocked else (max(depths) + 1, max(lengths) + weight)
-            yield graph, node, weight, *reached[node]
-
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        blocks = groupby(rows, itemgetter("graph", "block"))
-        nodes = (node for (_, block), own in blocks for node in settle(block, own))
-        while chunk := list(islice(nodes, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=schema)
-
+def _in_blocks(links: DataFrame) -> DataFrame:
+    """Add each link's ``block``, and the ``bundle`` of blocks that one task sweeps together."""
+    nodes = with_preceding(
+        links.groupBy("graph", "node").count(),
+        "earlier_links",
+        F.sum,
+        F.col("count"),
+        by=["graph"],
+        block=F.floor(F.col("node") / BLOCK_LINKS),
+        order=["node"],
+    )
+    block = F.floor(F.col("earlier_links") / BLOCK_LINKS).alias("block")
+    later_blocks = nodes.select("graph", "node", block).where(F.col("block") > 0)
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    bundles = max(cores, math.ceil(links.count() / BLOCK_LINKS))
     return (
-        links.withColumn("block", F.expr(f"node div {block_nodes}"))
-        .repartition("graph", "block")
-        .sortWithinPartitions("graph", "node")
-        .mapInArrow(sweep, "graph string, node long, weight long, depth long, length long")
+        lookup(links, later_blocks, ["graph", "node"], "left")
+        .withColumn("block", or_zero("block"))
+        .withColumn("bundle", F.pmod(F.xxhash64("graph", "block"), F.lit(bundles)))
     )
+
+
+def _sweep_blocks(links: DataFrame) -> DataFrame:
+    """One row per node; depth and length are null while it waits for another block."""
+
+    def sweep(bundle: pa.Table) -> pa.Table:
+        """Settle all blocks of a bundle level by level, each level as one array operation."""
+        graph = bundle["graph"].combine_chunks().dictionary_encode().indices.to_numpy()
+        block, node, parent, weight = (
+            bundle[name].fill_null(-1).to_numpy() for name in ("block", "node", "parent", "weight")
+        )
+        link_ends = pd.MultiIndex.from_arrays([graph, block, node])
+        first_links = np.flatnonzero(~link_ends.duplicated())
+        nodes = link_ends[first_links]
+        child = nodes.get_indexer(link_ends)
+        source = nodes.get_indexer(pd.MultiIndex.from_arrays([graph, block, parent]))
+        block_start = pd.Series(node).groupby([graph, block]).transform("min").to_numpy()
+        is_elsewhere = (block > 0) & (parent >= 0) & (parent < block_start)
+        awaited = np.bincount(child[(source >= 0) | is_elsewhere], minlength=len(nodes))
+
+        # The two columns are depth and length.
+        own = np.column_stack([np.ones(len(nodes), np.int64), weight[first_links]])
+        reached = np.zeros_like(own)
+        known = np.column_stack([bundle["known_depth"], bundle["known_length"]])
+        np.maximum.at(reached, child, known)
+        by_source = np.argsort(source)
+        starts = np.searchsorted(source[by_source], np.arange(len(nodes) + 1))
+        ready = np.flatnonzero(awaited == 0)
+        while len(ready):
+            reached[ready] += own[ready]
+            counts = starts[ready + 1] - starts[ready]
+            places = np.repeat(starts[ready + 1] - counts.cumsum(), counts)
+            leaving = by_source[places + np.arange(len(places))]
+            children = child[leaving]
+            np.maximum.at(reached, children, reached[source[leaving]])
+            np.subtract.at(awaited, children, 1)
+            ready = np.unique(children[awaited[children] == 0])
+
+        swept = bundle.select(["graph", "node", "weight"]).take(first_links)
+        for name, values in zip(("depth", "length"), reached.T):
+            swept = swept.append_column(name, pa.array(values, mask=awaited > 0))
+        return swept
+
+    schema = "graph string, node long, weight long, depth long, length long"
+    return _in_blocks(links).groupBy("bundle").applyInArrow(sweep, schema)

@@ -37,7 +37,7 @@ def with_low_limits(request, spark, awkward_dir):
         patch.setattr(joins, "FILTER_WORDS", 2)
         patch.setattr(joins, "ROWS_PER_SALT", 5)
         patch.setattr(line_order, "BLOCK_LINES", 16)
-        patch.setattr(longest_paths, "BLOCK_NODES", 4)
+        patch.setattr(longest_paths, "BLOCK_LINKS", 4)
         patch.setattr(quantiles, "VALUES_PER_TASK", 1)
         yield from run_ahead(request, spark, awkward_dir)
 

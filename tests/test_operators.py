@@ -43,23 +43,29 @@ class TestLookup:
         with default_settings(spark, {joins.BROADCAST_LIMIT_SETTING: "100"}):
             yield
 
-    @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+    @pytest.mark.parametrize("how", joins.JOIN_TYPES)
     def test_salted_join_equals_a_plain_join(self, rows, table, too_large, how):
         salted = joins.lookup(rows, table, ["key"], how)
         assert tuples(salted) == tuples(rows.join(table, "key", how))
         assert re.search(r"SortMergeJoin \[key#\w+, _salt", plan_of(salted))
 
-    def test_a_hot_key_is_joined_in_several_tasks(self, spark, rows, table, too_large):
+    @pytest.mark.parametrize("in_one_partition", [False, True])
+    def test_a_hot_key_is_joined_in_many_tasks(
+        self, spark, rows, table, too_large, in_one_partition
+    ):
+        if in_one_partition:
+            rows = spark.range(600, numPartitions=1).selectExpr("id", "0L AS key")
         with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             joined = joins.lookup(rows, table, ["key"]).select("key", F.spark_partition_id())
             hot = [size for (key, _), size in tuples(joined).items() if key == 0]
         assert max(hot) < sum(hot) / 2
 
     @pytest.mark.parametrize("words", [1, 2**21])
-    def test_the_bloom_filter_loses_no_match(self, rows, table, too_large, monkeypatch, words):
+    @pytest.mark.parametrize("how", joins.JOIN_TYPES)
+    def test_the_bloom_filter_loses_no_row(self, rows, table, too_large, monkeypatch, words, how):
         monkeypatch.setattr(joins, "FILTER_WORDS", words)
-        filtered = joins.lookup(rows, table, ["key"], few_match=True)
-        assert tuples(filtered) == tuples(rows.join(table, "key"))
+        filtered = joins.lookup(rows, table, ["key"], how, few_match=True)
+        assert tuples(filtered) == tuples(rows.join(table, "key", how))
 
     def test_the_bloom_filter_lets_few_others_through(self, spark, monkeypatch):
         monkeypatch.setattr(joins, "FILTER_WORDS", 256)
@@ -226,10 +232,21 @@ def test_components_of_chains_hubs_and_islands(spark, rng, monkeypatch, edges_pe
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
-@pytest.mark.parametrize("block_nodes", [10_000, 100])
-def test_longest_paths(spark, rng, monkeypatch, block_nodes):
-    monkeypatch.setattr(longest_paths, "BLOCK_NODES", block_nodes)
+def test_components_of_sparse_integers_and_of_nothing(spark):
+    edges = [(-(2**63), 7), (7, 2**63 - 1), (2**53, 2**53 + 1)]
+    graph = frame(spark, edges, "node long, neighbour long")
+    members = components.connected_components(graph).groupBy("component").agg(F.collect_set("node"))
+    found = sorted(sorted(nodes) for _, nodes in members.collect())
+    assert found == [[-(2**63), 7, 2**63 - 1], [2**53, 2**53 + 1]]
+    assert components.connected_components(graph.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("block_links", [10_000, 100])
+def test_longest_paths(spark, rng, monkeypatch, block_links):
+    monkeypatch.setattr(longest_paths, "BLOCK_LINKS", block_links)
     graphs = {
+        "sparse": {node * 10**7: [(node - 1) * 10**7] for node in range(1, 90)},
+        "hubs": {0: [None], **{node: [0] for node in range(1, 150)}, 150: list(range(150))},
         "chain": {node: [node - 1 if node else None] for node in range(330)},
         "tangle": {
             node: [rng.randrange(320) for _ in range(rng.randrange(4))] or [None]
