@@ -52,18 +52,19 @@ def log_silences(lines: DataFrame, min_gap_sec: int = 1800) -> DataFrame:
     """Neighbouring timed lines of a file that lie at least ``min_gap_sec`` apart.
 
     Neighbours go by line number, so a clock that steps back makes no silence. ``last_line`` is the
-    last thing that the container said before it fell silent.
+    last thing that the container said before it fell silent; no other text is shuffled.
     """
-    pairs = LineOrder(lines).with_previous(timed(lines), ["line_no", "timestamp", "value"])
-    return pairs.select(
+    pairs = LineOrder(lines).with_previous(timed(lines), ["line_no", "timestamp"])
+    silences = pairs.select(
         "file_path",
         F.col("previous_line_no").alias("line_no"),
         F.col("line_no").alias("next_line_no"),
         F.col("previous_timestamp").alias("silent_from"),
         F.col("timestamp").alias("silent_until"),
         seconds_between("previous_timestamp", "timestamp").alias("gap_sec"),
-        F.col("previous_value").alias("last_line"),
     ).where(F.col("gap_sec") >= min_gap_sec)
+    with_text = lookup(lines, silences, ["file_path", "line_no"], few_match=True)
+    return with_text.select(*silences.columns, F.col("value").alias("last_line")).distinct()
 
 
 def error_spike_hours(

@@ -1,6 +1,6 @@
 """Finding lines by text, by pattern or by SQL."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.analyses.parsing import parse_logs
@@ -15,10 +15,20 @@ def lines_containing(lines: DataFrame, text: str) -> DataFrame:
 def first_matches(lines: DataFrame, pattern: str, limit: int) -> DataFrame:
     """The first ``limit`` different lines, by path and line number, in which ``pattern`` occurs.
 
-    ``pattern`` is a Java regular expression whose dot matches any character at all.
+    ``pattern`` is a Java regular expression whose dot matches any character at all. Each task
+    passes on only its own first lines, because Spark applies a limit on a rank before the shuffle.
     """
-    matches = lines.where(F.col("value").rlike(f"(?s){pattern}"))
-    return matches.distinct().orderBy("file_path", "line_no").limit(limit)
+    order = ("file_path", "line_no")
+    return (
+        lines.where(F.col("value").rlike(f"(?s){pattern}"))
+        .withColumn("_task", F.spark_partition_id())
+        .withColumn("_rank", F.dense_rank().over(Window.partitionBy("_task").orderBy(*order)))
+        .where(F.col("_rank") <= limit)
+        .drop("_task", "_rank")
+        .distinct()
+        .orderBy(*order)
+        .limit(limit)
+    )
 
 
 def query_logs(lines: DataFrame, sql: str, table: str = "logs") -> DataFrame:

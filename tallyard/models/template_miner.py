@@ -11,6 +11,9 @@ and become ``<*>``. Paths in that tree are hashes here, so shapes are never comp
 
 A very popular value can pass for a fixed word and split off a template of its own. A second pass
 over the drafts, among which that value is rare, folds such templates back into the general one.
+
+Units and lists have too few variants to fork. So lists of numbers are cut to one item, and a last
+pass merges templates that differ only in words that hold a number, follow one or have no letter.
 """
 
 from dataclasses import dataclass
@@ -27,6 +30,8 @@ from tallyard.sinks.files import write_table
 MODEL = "templates.parquet"
 WILDCARD = "<*>"
 
+_NUMBER_LIST = "#(?:[,;] ?#)++"
+
 
 @dataclass(frozen=True)
 class TemplateMiner:
@@ -40,21 +45,51 @@ class TemplateMiner:
     min_fixed_share: float = 0.5
 
     def tag(self, lines: DataFrame, folder: str) -> DataFrame:
-        """Learn and save the templates; return each line once with its template and its id."""
+        """Learn and save the templates; return each line once with its template and its id.
+
+        Of the text only the different shapes are shuffled; a line travels with its shape's digest.
+        """
         value = F.col("value")
         shape = mask_numbers(F.when(value.rlike(TIME_SHAPE), after_timestamp()).otherwise(value))
-        shaped = lines.select("file_path", "line_no", shape.alias("shape"))
-        shaped = checkpoint(LineOrder(lines).each_once(shaped))
+        shaped = lines.withColumn("shape", shape)
         templates = write_table(self.learn(shaped.select("shape")), folder, MODEL)
-        return lookup(shaped, templates, ["shape"]).drop("shape")
+        digest = F.unhex(F.md5("shape")).alias("digest")
+        once = LineOrder(lines).each_once(shaped.select("file_path", "line_no", digest))
+        by_digest = templates.select(digest, "template_id", "template")
+        return lookup(once, by_digest, ["digest"]).drop("digest")
 
     def learn(self, shapes: DataFrame) -> DataFrame:
         """One row per different ``shape``, with its ``template_id`` and ``template``."""
-        drafts = checkpoint(self._generalize(shapes).toDF("shape", "draft"))
-        templates = self._generalize(drafts.select("draft")).toDF("draft", "template")
-        return lookup(drafts, templates, ["draft"]).select(
-            "shape", F.xxhash64("template").alias("template_id"), "template"
+        shortened = F.regexp_replace("shape", _NUMBER_LIST, "#")
+        learned = shapes.distinct().withColumn("template", shortened)
+        for step in (self._generalize, self._generalize, self._merge_variants):
+            drafts = checkpoint(learned.toDF("shape", "draft"))
+            general = step(drafts.select("draft")).toDF("draft", "template")
+            learned = lookup(drafts, general, ["draft"]).drop("draft")
+        return learned.select("shape", F.xxhash64("template").alias("template_id"), "template")
+
+    def _merge_variants(self, texts: DataFrame) -> DataFrame:
+        """Each different text, masked where it differs from those with the same firm words."""
+
+        def firm(word: Column, place: Column) -> Column:
+            is_unit = F.coalesce(F.get("words", place - 1).rlike(r"^#(\.#)?$"), F.lit(False))
+            return F.when(word.rlike(r"\p{L}") & ~word.contains("#") & ~is_unit, word)
+
+        outline = F.transform("words", firm)
+        has_enough = F.size(F.array_compact(outline)) >= F.size("words") * self.min_fixed_share
+        family = F.when(has_enough, F.array_join(outline, " ", "\n")).otherwise(F.col("text"))
+        texts = texts.toDF("text").distinct().withColumn("words", F.split("text", " "))
+        texts = checkpoint(texts.withColumn("family", F.md5(family)))
+        agreed = F.when(F.min("word") == F.max("word"), F.min("word")).otherwise(WILDCARD)
+        in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+        merged = (
+            texts.select("family", F.posexplode("words").alias("position", "word"))
+            .groupBy("family", "position")
+            .agg(agreed.alias("word"))
+            .groupBy("family")
+            .agg(F.array_join(in_order, " ").alias("merged"))
         )
+        return lookup(texts, merged, ["family"]).select("text", "merged")
 
     def _generalize(self, texts: DataFrame) -> DataFrame:
         """Each different text, and the same with its variables masked and single spaces."""
