@@ -15,6 +15,8 @@ too much for that work or too large for a node, and enough of them stay to hold
 
 An application that did not succeed may have died before its peak. It has ``no_evidence`` against
 its cores, and its memory is never taken to be unused.
+
+Advice is never cut down to fit: if even one core needs more than a node has, it ``exceeds_node``.
 """
 
 from dataclasses import dataclass
@@ -106,9 +108,10 @@ def recommend(usage: DataFrame, policy: SizingPolicy = SizingPolicy()) -> DataFr
             *usage.columns,
             executors.alias("recommended_executors"),
             "recommended_cores",
-            F.least(memory_mb, F.lit(policy.max_executor_mb)).alias("recommended_memory_mb"),
+            memory_mb.alias("recommended_memory_mb"),
             cores_reason.alias("cores_reason"),
             "memory_reason",
+            (memory_mb > policy.max_executor_mb).alias("exceeds_node"),
         )
     )
 

@@ -177,6 +177,21 @@ def test_miner_recovers_the_templates_that_made_the_lines(spark, tmp_path):
     assert len({row.template_id for row in tagged}) == len(templates)
 
 
+def test_miner_merges_units_and_lists_but_not_different_messages(spark, sample_dir, tmp_path):
+    tagged = TemplateMiner().tag(container_logs(spark, sample_dir), tmp_path)
+    sizes = dict(tagged.groupBy("template").count().collect())
+
+    def shares(words: str) -> list[float]:
+        counts = sorted((size for text, size in sizes.items() if words in text), reverse=True)
+        return [count / sum(counts) for count in counts]
+
+    # Loggers are named with or without their package, and blocks are stored in two forms.
+    assert sum(shares("Submitting stage")[:2]) > 0.99
+    assert sum(shares("stored as")[:4]) > 0.99
+    assert sum(shares("Executor: Running task")[:2]) > 0.99
+    assert sum(shares("Executor: Finished task")[:2]) > 0.99
+
+
 class TestSizing:
     def application(self, number, busy=8, waves=1, outcome="SUCCEEDED", memory_mb=4096, also=()):
         """Four executors of two cores; ``busy`` of the cores run ``waves`` tasks each, in a row."""
@@ -222,12 +237,33 @@ class TestSizing:
         for number, (evidence, _) in enumerate(cases):
             files |= self.application(number, **evidence)
         advice = rows_of(sizing.recommend(sizing.observed_usage(lines_of(spark, files))))
-        assert [row[-5:] for row in advice] == [expected for _, expected in cases]
+        assert [row[-6:] for row in advice] == [(*expected, False) for _, expected in cases]
+
+    def test_large_executors_keep_their_memory_per_core_and_are_flagged(self, spark):
+        failure, spill = ["java.lang.OutOfMemoryError"], ["spilling in-memory map of 1 GB to disk"]
+        cases = [
+            (65_536, [], (2, 65_536, "fits", False)),
+            (65_536, spill, (1, 40_960, "spills", False)),
+            (65_536, failure, (1, 65_536, "out_of_memory", False)),
+            (131_072, [], (1, 65_536, "fits", False)),
+            (131_072, failure, (1, 131_072, "out_of_memory", True)),
+            (262_144, [], (1, 131_072, "fits", True)),
+            (262_144, failure, (1, 262_144, "out_of_memory", True)),
+        ]
+        files = {}
+        for number, (memory_mb, signs, _) in enumerate(cases):
+            files |= self.application(number, memory_mb=memory_mb, also=signs)
+        advice = sizing.recommend(sizing.observed_usage(lines_of(spark, files)))
+        columns = ("recommended_cores", "recommended_memory_mb", "memory_reason", "exceeds_node")
+        found = advice.orderBy("application_id").select(*columns).collect()
+        assert found == [expected for *_, expected in cases]
 
     def test_every_awkward_request_gets_usable_advice(self, spark, awkward_dir):
         usage = sizing.observed_usage(container_logs(spark, awkward_dir))
         advice = sizing.recommend(usage).toArrow()
         sql = f"WITH {LOGS}, {CONFIGURATIONS} SELECT * EXCLUDE (cluster_id) FROM configurations"
         assert_same_result(advice.select(range(4)), run_sql(sql, awkward_dir))
-        for *_, executors, cores, memory_mb, _, _ in rows_of(advice):
-            assert executors >= 1 and cores >= 1 and 1_024 <= memory_mb <= 65_536
+        for *_, executors, cores, memory_mb, _, _, exceeds_node in rows_of(advice):
+            assert executors >= 1 and cores >= 1 and memory_mb >= 1_024
+            assert exceeds_node == (memory_mb > 65_536)
+            assert cores == 1 or not exceeds_node
