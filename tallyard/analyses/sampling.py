@@ -16,12 +16,14 @@ SHORTLIST_SHARE = 5e-5
 class UniformSample:
     """A draw of ``size`` different lines in which every line with a level has the same chance.
 
-    Each line gets a lot, a seeded hash of its position, and the lowest lots win. Repeats share a
-    lot, and the same seed gives the same lines however the rows are ordered or partitioned.
+    Each line gets a lot, a seeded hash of its path and its ``identity`` column, and the lowest lots
+    win. Repeats share a lot, and the same seed gives the same lines however the rows are ordered or
+    partitioned.
     """
 
     size: int = 10
     seed: int = 0
+    identity: str = "line_no"
 
     def is_shortlisted(self) -> Column:
         """Whether a line's lot is so low that in a large corpus only such lines can win."""
@@ -42,7 +44,7 @@ class UniformSample:
         return _as_entries(winners)
 
     def _lot(self) -> Column:
-        return F.xxhash64(F.lit(self.seed), "file_path", "line_no")
+        return F.xxhash64(F.lit(self.seed), "file_path", self.identity)
 
     def _lowest(self, lines: DataFrame) -> DataFrame:
         return lines.distinct().orderBy(self._lot(), "file_path", "line_no").limit(self.size)

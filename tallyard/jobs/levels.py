@@ -1,5 +1,7 @@
 """The severity job: level counts, sample entries and a text summary, from one scan of the logs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,10 @@ def run(
     """Write the three results into ``output``; return the saved counts with their percentages."""
     lines = read_logs(spark, source, numbered=False)
     if "line_no" not in lines.columns:
-        # The sample only has to tell lines apart, which is cheaper than numbering them.
+        # Numbering text would cost a copy of it. A serial number tells equal lines apart, but it
+        # depends on the partitioning, so lots go by the text.
         lines = lines.withColumn("line_no", F.monotonically_increasing_id())
+        sample = replace(sample, identity="value")
 
     shortlisted = F.when(sample.is_shortlisted(), F.struct(*lines.columns)).alias("shortlisted")
     tally = checkpoint(lines.groupBy(log_level().alias("log_level"), shortlisted).count())
@@ -36,7 +40,7 @@ def run(
     largest_first = in_one_file(with_level, F.desc("count"), "log_level")
 
     def write_sample() -> None:
-        entries = in_one_file(sample.draw(lines, shortlist), "file_path", "line_no")
+        entries = in_one_file(sample.draw(lines, shortlist), "file_path", "log_entry")
         write_csv(entries.select("log_entry", "log_level"), output, SAMPLE)
 
     run_together(
