@@ -35,17 +35,30 @@ class DurationCharts:
         return log_density(self._durations, "duration_sec", ["cluster_id"], self.axis, points)
 
 
-def busiest_cluster_histogram(timeline: DataFrame) -> DataFrame:
-    """The histogram of the cluster with the most applications, on an axis of its own.
+class BusiestClusterCharts:
+    """The duration chart of the cluster with the most applications, on an axis of its own.
 
     Applications of zero length count in choosing the cluster, but not in the sample size ``n``.
+    ``timeline`` is read several times, so pass a saved or checkpointed one.
     """
-    timeline = checkpoint(timeline)
-    by_size = cluster_summary(timeline).orderBy(F.desc("num_applications"), "cluster_id")
-    busiest = [row.cluster_id for row in by_size.take(1)]
-    charts = DurationCharts(timeline.where(F.col("cluster_id").isin(busiest)))
-    sample_size = F.lit(charts.axis.size).cast("long").alias("n")
-    return charts.histogram().select("cluster_id", sample_size, "bin", "lo", "hi", "count")
+
+    def __init__(self, timeline: DataFrame):
+        by_size = cluster_summary(timeline).orderBy(F.desc("num_applications"), "cluster_id")
+        busiest = [row.cluster_id for row in by_size.take(1)]
+        self._charts = DurationCharts(timeline.where(F.col("cluster_id").isin(busiest)))
+        self._size = F.lit(self._charts.axis.size).cast("long").alias("n")
+
+    def histogram(self) -> DataFrame:
+        """Per bin, the edges in seconds and the number of applications."""
+        return self._charts.histogram().select("cluster_id", self._size, "bin", "lo", "hi", "count")
+
+    def density(self, points: int = 200) -> DataFrame:
+        """The smooth curve; as ``expected_count`` per bin it can be drawn over the histogram."""
+        axis = self._charts.axis
+        scale = axis.size * (axis.high - axis.low) / axis.default_bins()
+        expected = (F.col("density") * scale).alias("expected_count")
+        curve = self._charts.density(points)
+        return curve.select("cluster_id", self._size, "point", "x", "density", expected)
 
 
 def duration_summary(timeline: DataFrame) -> DataFrame:

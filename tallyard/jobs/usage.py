@@ -8,14 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.analyses.durations import DurationCharts, positive_durations
+from tallyard.analyses.durations import BusiestClusterCharts, DurationCharts, positive_durations
 from tallyard.analyses.reports import usage_report
 from tallyard.analyses.usage import app_timeline, cluster_summary
 from tallyard.filesystem import join
 from tallyard.operators.joins import lookup
 from tallyard.scratch import checkpoint
 from tallyard.session import run_together
-from tallyard.sinks.files import write_csv, write_text
+from tallyard.sinks.files import in_one_file, write_csv, write_text
 from tallyard.sources.files import read_csv
 from tallyard.sources.logs import read_logs
 
@@ -25,6 +25,8 @@ STATISTICS = "usage_stats.txt"
 BAR_CHART = "charts/applications_per_cluster.csv"
 HISTOGRAM = "charts/duration_histogram.csv"
 DENSITY = "charts/duration_density.csv"
+BUSIEST_HISTOGRAM = "charts/busiest_cluster_histogram.csv"
+BUSIEST_DENSITY = "charts/busiest_cluster_density.csv"
 
 TIMELINE_SCHEMA = (
     "cluster_id string, application_id string, app_number string,"
@@ -53,7 +55,7 @@ class SavedUsage(NamedTuple):
 def run(spark: SparkSession, source: str, output: str, charts: bool = True) -> SavedUsage:
     """Scan the logs once and write all results into ``output``, or all but the ``charts``."""
     timeline = checkpoint(app_timeline(read_logs(spark, source, numbered=False)))
-    summary = cluster_summary(timeline)
+    summary = checkpoint(cluster_summary(timeline))
     writes = [
         lambda: write_csv(timeline.orderBy("application_id"), output, TIMELINE),
         lambda: write_csv(_busiest_first(summary), output, CLUSTER_SUMMARY),
@@ -82,14 +84,31 @@ def read_saved(spark: SparkSession, output: str) -> SavedUsage:
 
 def _write_charts(timeline: DataFrame, summary: DataFrame, output: str) -> None:
     bars = _busiest_first(summary).select("cluster_id", "num_applications")
-    charts = DurationCharts(timeline)
     run_together(
         timeline.sparkSession,
         lambda: write_csv(bars, output, BAR_CHART),
+        lambda: _write_all_clusters(timeline, output),
+        lambda: _write_busiest_cluster(timeline, output),
+    )
+
+
+def _write_all_clusters(timeline: DataFrame, output: str) -> None:
+    charts = DurationCharts(timeline)
+    run_together(
+        timeline.sparkSession,
         lambda: write_csv(charts.histogram().orderBy("cluster_id", "bin"), output, HISTOGRAM),
         lambda: write_csv(charts.density().orderBy("cluster_id", "point"), output, DENSITY),
     )
 
 
+def _write_busiest_cluster(timeline: DataFrame, output: str) -> None:
+    charts = BusiestClusterCharts(timeline)
+    run_together(
+        timeline.sparkSession,
+        lambda: write_csv(in_one_file(charts.histogram(), "bin"), output, BUSIEST_HISTOGRAM),
+        lambda: write_csv(in_one_file(charts.density(), "point"), output, BUSIEST_DENSITY),
+    )
+
+
 def _busiest_first(summary: DataFrame) -> DataFrame:
     return summary.orderBy(F.desc("num_applications"), "cluster_id")

@@ -171,7 +171,7 @@ SELECT * REPLACE (CASE WHEN density < 1e-100 THEN 0 ELSE density END AS density)
 
 def busiest_cluster_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the duration histogram and sample size of the cluster with the most applications."""
-    return durations.busiest_cluster_histogram(app_timeline(spark, data_dir))
+    return durations.BusiestClusterCharts(checkpoint(app_timeline(spark, data_dir))).histogram()
 
 
 BUSIEST_CLUSTER_DURATIONS_SQL = f"""
@@ -186,6 +186,11 @@ SELECT * FROM histogram
 """
 
 
+def busiest_cluster_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
+    """Estimate the busiest cluster's density of log durations, scaled to overlay its histogram."""
+    return durations.BusiestClusterCharts(checkpoint(app_timeline(spark, data_dir))).density(points)
+
+
 def cluster_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster and day, count the applications started and active and their running time."""
     return usage.daily_usage(app_timeline(spark, data_dir))

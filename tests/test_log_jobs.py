@@ -8,6 +8,7 @@ import pytest
 from tallyard.cli import main
 from tallyard.jobs import exports, levels, usage
 from tallyard.jobs.timeline_store import TimelineStore
+from tallyard.session import default_settings
 from tallyard.sinks.stored_table import StoredTable
 from tallyard.streaming.timeline import AppTimeline
 from tests.builders import entry, files_in, lines_of, log_path, text_of, write_tree
@@ -76,6 +77,16 @@ class TestLevelJob:
         assert text_of(output / levels.SAMPLE).count("WARN,WARN") == 10
         assert (output / "notes.txt").read_text() == "mine"
 
+    def test_the_sample_of_raw_text_does_not_depend_on_the_partitioning(self, spark, tmp_path):
+        files = {log_path(app): [entry(second, "a: b") for second in range(300)] for app in (1, 2)}
+        store, samples = write_tree(tmp_path, files), []
+        for size in ("1000", "1000000"):
+            with default_settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+                levels.run(spark, store, tmp_path / size)
+            samples.append(text_of(tmp_path / size / levels.SAMPLE))
+        assert samples[0] == samples[1]
+        assert len(samples[0].splitlines()) == 1 + 10
+
     def test_missing_input_fails(self, spark, tmp_path, output, capsys):
         assert run_command("levels", "--input", tmp_path / "absent", "--output", output) == 1
         assert "absent" in capsys.readouterr().err
@@ -121,6 +132,12 @@ class TestUsageJob:
             log.unlink()
         assert run_command("usage", "--resume", "--output", output) == 0
         assert text_of(output / usage.HISTOGRAM).splitlines()[1].startswith("1700000000001,1,10.0,")
+        bins = list(csv.DictReader(io.StringIO(text_of(output / usage.BUSIEST_HISTOGRAM))))
+        assert [(row["n"], row["count"]) for row in bins] == [("2", "1"), ("2", "1")]
+        # Logarithms 1 and 2 have the bandwidth 0.61557; two bins of width 0.5 hold two of them.
+        curve = list(csv.DictReader(io.StringIO(text_of(output / usage.BUSIEST_DENSITY))))
+        assert len(curve) == 200
+        assert float(curve[0]["expected_count"]) == pytest.approx(0.41065, abs=1e-5)
 
     def test_resuming_names_the_missing_file(self, spark, output, capsys):
         output.mkdir()
@@ -197,6 +214,13 @@ class TestTimelineStore:
         assert files_in(tmp_path) == written
         assert self.summary(timeline) == [("0001", 99, 100, 2), ("0002", 0, 1, 1)]
 
+    def test_an_empty_load_does_not_use_up_its_id(self, spark, lines, tmp_path):
+        timeline = TimelineStore(spark, tmp_path)
+        timeline.merge("monday", lines.where("value = 'untimed'"))
+        assert not any(tmp_path.iterdir())
+        assert timeline.merge("monday", lines)
+        assert self.summary(timeline) == [("0001", 99, 100, 1), ("0002", 0, 1, 1)]
+
     def test_a_load_that_was_cut_off_leaves_no_trace(self, spark, lines, tmp_path, monkeypatch):
         timeline, commit = TimelineStore(spark, tmp_path), StoredTable.commit
         timeline.merge("first", lines.where("line_no <= 10"))
