@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.columns import evaluated_once
 from tallyard.llm.lattice import best_paths, best_states, spell, transfer
 from tallyard.llm.piece_model import PieceModel
-from tallyard.llm.rows import valid_text
+from tallyard.llm.rows import limit_arrow_batches, valid_text
 from tallyard.operators.joins import lookup
 from tallyard.scratch import checkpoint
 
@@ -38,6 +38,7 @@ def encode_documents(
     """
     if chunk_chars < 2 * model.longest:
         raise ValueError(f"A chunk must hold at least {2 * model.longest} characters.")
+    limit_arrow_batches(docs.sparkSession)
     prefix = F.when(F.col("text") != "", " " if model.adds_space else "").otherwise("")
     key = F.struct(F.col("doc_id").cast("long"), F.sha2("text", 256)).cast(_KEY)
     texts = docs.select("doc_id", evaluated_once(valid_text()).alias("text"))
