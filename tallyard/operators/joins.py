@@ -18,8 +18,11 @@ JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 ROWS_PER_SALT = 500_000
 # A key outside this many heaviest ones holds less than 1/100,000 of the rows and needs no salt.
 SALTED_KEYS = 100_000
-# The Bloom filter has at most this many 64-bit words, however large the table is.
+# A Bloom filter has at most this many 64-bit words, however large the table is, unless the session
+# setting gives another size in bytes. It needs about a byte per key to be selective.
 FILTER_WORDS = 2**21
+FILTER_SIZE_SETTING = "spark.tallyard.lookup.filterBytes"
+_WORDS_PER_PAGE = 64
 
 
 def lookup(
@@ -98,13 +101,25 @@ def surely_not_in(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataF
 
 
 def _join_bloom_filter(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Broadcast the table's keys as a filter of bounded size; each sets three bits of one word."""
+    """Broadcast the table's keys as a filter of bounded size; each sets three bits of one word.
+
+    The words travel in pages, so that the broadcast is hardly larger than the filter itself.
+    """
+    size = int(rows.sparkSession.conf.get(FILTER_SIZE_SETTING, str(8 * FILTER_WORDS)))
     key_hash = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
-    word = F.expr(f"pmod({key_hash}, {FILTER_WORDS})")
+    word = F.expr(f"pmod({key_hash}, {max(1, size // 8)})")
+    page, slot = F.floor(word / _WORDS_PER_PAGE), (word % _WORDS_PER_PAGE).cast("int")
     bit_numbers = (f"int(shiftright({key_hash}, {shift}) & 63)" for shift in (40, 46, 52))
     bits = F.expr(" | ".join(f"shiftleft(1L, {number})" for number in bit_numbers))
-    bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    slots = F.sequence(F.lit(0), F.lit(_WORDS_PER_PAGE - 1))
+    bloom = (
+        table.groupBy(page.alias("_page"), slot.alias("slot"))
+        .agg(F.bit_or(bits).alias("bits"))
+        .groupBy("_page")
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "bits"))).alias("used"))
+        .select("_page", F.transform(slots, lambda n: or_zero(F.col("used")[n])).alias("_words"))
+    )
+    passes = (page == F.col("_page")) & (bits.bitwiseAND(F.col("_words")[slot]) == bits)
     return rows.join(F.broadcast(bloom), passes, how)
 
 
