@@ -7,7 +7,6 @@ from tallyard.analyses.usage import cluster_summary
 from tallyard.functions.times import seconds_between
 from tallyard.operators.distributions import LogAxis, log_density, log_histogram
 from tallyard.operators.quantiles import median, percentile, with_ranks
-from tallyard.scratch import checkpoint
 
 
 def positive_durations(timeline: DataFrame) -> DataFrame:

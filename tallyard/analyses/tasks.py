@@ -63,9 +63,10 @@ def task_runs(lines: DataFrame) -> DataFrame:
     )
 
 
-def started_runs(lines: DataFrame) -> DataFrame:
-    """The runs with a start, each with its finish if there is one. ``lines`` may be a stream."""
+def run_ends(lines: DataFrame) -> DataFrame:
+    """Per run, the times and line numbers of its start and its finish; either may be missing."""
     start_line = F.when(is_message(TASK_START), F.col("line_no"))
+    finish_line = F.when(is_message(TASK_FINISH), F.col("line_no"))
     return (
         timed(find_messages(lines, {TASK_START: ["tid", "stage"], TASK_FINISH: ["tid"]}))
         .groupBy("file_path", "tid")
@@ -73,15 +74,21 @@ def started_runs(lines: DataFrame) -> DataFrame:
             F.min_by("stage", start_line).alias("stage"),
             _time_of_first(TASK_START).alias("start_time"),
             _time_of_first(TASK_FINISH).alias("finish_time"),
+            F.min(start_line).alias("start_line"),
+            F.min(finish_line).alias("finish_line"),
         )
-        .where(F.col("start_time").isNotNull())
-        .withColumn("duration_sec", elapsed_seconds("start_time", "finish_time"))
     )
 
 
+def started_runs(ends: DataFrame) -> DataFrame:
+    """Of :func:`run_ends`, the runs with a start, each with its duration if it has one."""
+    runs = ends.where(F.col("start_time").isNotNull()).drop("start_line", "finish_line")
+    return runs.withColumn("duration_sec", elapsed_seconds("start_time", "finish_time"))
+
+
 def finished_runs(lines: DataFrame) -> DataFrame:
     """The applications' runs that have a duration: the ``runs`` that other analyses take."""
-    return in_applications(started_runs(lines).where(F.col("duration_sec").isNotNull()))
+    return in_applications(started_runs(run_ends(lines)).where(F.col("duration_sec").isNotNull()))
 
 
 def app_task_times(runs: DataFrame) -> DataFrame:

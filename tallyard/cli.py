@@ -24,9 +24,10 @@ from tallyard.session import build_session, s3_settings
 from tallyard.sinks.files import write_table
 from tallyard.sources.logs import TREE_PATTERN, read_logs
 from tallyard.sources.trips import read_mixed_trips, read_months, read_trips
-from tallyard.streaming.aggregates import DailyTripMetrics, HourlyLevelCounts, TaskDurations
+from tallyard.streaming.aggregates import DailyTripMetrics, HourlyLevelCounts
 from tallyard.streaming.bursts import ErrorBursts
 from tallyard.streaming.ingest import ParsedLines
+from tallyard.streaming.tasks import TaskDurations
 from tallyard.streaming.timeline import AppTimeline
 
 LOG_STREAMS = {

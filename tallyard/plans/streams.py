@@ -10,9 +10,10 @@ from tallyard.plans.sql_terms import FINAL_STATUSES, LOGS, RUNS, TIMELINE
 from tallyard.plans.trips import DAILY_TRIP_METRICS_SQL, YEAR
 from tallyard.scratch import new_folder
 from tallyard.sources.tables import location
-from tallyard.streaming.aggregates import DailyTripMetrics, HourlyLevelCounts, TaskDurations
+from tallyard.streaming.aggregates import DailyTripMetrics, HourlyLevelCounts
 from tallyard.streaming.bursts import ErrorBursts
 from tallyard.streaming.ingest import ParsedLines
+from tallyard.streaming.tasks import TaskDurations
 from tallyard.streaming.timeline import AppTimeline
 
 

@@ -39,8 +39,8 @@ def read_logs(spark: SparkSession, location: str, numbered: bool = True) -> Data
 def read_text(spark: SparkSession, pattern: str, numbered: bool = True) -> DataFrame:
     """The lines of the matching text files, as ``file_path``, ``position`` from 1, and ``value``.
 
-    Every file is streamed, a large one by many tasks, and a line keeps its bytes even where they are
-    not UTF-8. As in a shell, names that start with a dot do not match.
+    Every file is streamed, a large one by many tasks, and a line keeps its bytes even where they
+    are not UTF-8. As in a shell, names that start with a dot do not match.
     """
     lines = _scan(spark, pattern)
     return _number_by_splits(lines) if numbered else lines.drop("split")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.analyses.parsing import timed, with_application, with_cluster
-from tallyard.analyses.tasks import started_runs
 from tallyard.analyses.trips import DAILY_SCHEMA, DAY_KEY, sketched_daily_metrics
 from tallyard.functions.lines import has_level, log_level
 from tallyard.functions.times import utc_hour
@@ -27,22 +26,6 @@ class HourlyLevelCounts(LiveTable):
         return lines.groupBy("cluster_id", hour_start, log_level().alias("log_level")).count()
 
 
-class TaskDurations(LiveTable):
-    """Every started task, with its finish and duration once those are known.
-
-    A finish that arrives before its start waits in the state, for any number of batches.
-    """
-
-    schema = (
-        "file_path string, tid long, stage long,"
-        " start_time timestamp, finish_time timestamp, duration_sec long"
-    )
-    key = ("file_path", "tid")
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return started_runs(stream)
-
-
 class DailyTripMetrics(LiveTable):
     """The daily trip metrics of one year. A late trip updates the day of its pickup."""
 

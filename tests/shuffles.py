@@ -22,7 +22,7 @@ class Shuffled:
 def measured(spark: SparkSession) -> Iterator[Shuffled]:
     """The figures are filled in when the block ends."""
     listeners = spark.sparkContext._jsc.sc().listenerBus()
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("[!.]*")
     listeners.waitUntilEmpty()
     start, shuffled = log.stat().st_size, Shuffled()
     yield shuffled
@@ -32,7 +32,8 @@ def measured(spark: SparkSession) -> Iterator[Shuffled]:
         for line in events:
             if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and line.endswith(b"\n"):
                 if metrics := json.loads(line).get("Task Metrics"):
-                    written, read = metrics["Shuffle Write Metrics"], metrics["Shuffle Read Metrics"]
+                    written = metrics["Shuffle Write Metrics"]
+                    read = metrics["Shuffle Read Metrics"]
                     shuffled.records += written["Shuffle Records Written"]
                     shuffled.size_bytes += written["Shuffle Bytes Written"]
                     shuffled.largest_read = max(shuffled.largest_read, read["Total Records Read"])

@@ -8,6 +8,7 @@ from tallyard.analyses.search import first_matches
 from tallyard.jobs.timeline_store import TimelineStore
 from tallyard.models.template_miner import TemplateMiner
 from tallyard.streaming.bursts import ErrorBursts
+from tallyard.streaming.tasks import TaskDurations
 from tallyard.streaming.timeline import AppTimeline
 from tests.builders import entry, lines_of, log_path, plan_of
 from tests.shuffles import measured
@@ -47,13 +48,13 @@ def test_templates_are_mined_without_shuffling_text(spark, long_lines, tmp_path)
     assert "shape#" not in plan_of(tagged, "formatted")
 
 
-@pytest.mark.parametrize("kind", [AppTimeline, ErrorBursts, TimelineStore])
+@pytest.mark.parametrize("kind", [AppTimeline, ErrorBursts, TaskDurations, TimelineStore])
 def test_a_small_batch_does_not_shuffle_the_stored_applications(spark, tmp_path, kind):
     store = kind(spark, tmp_path)
 
     def merge(number: int, applications: int) -> None:
-        error = entry(100 * number, "a: b", "ERROR")
-        lines = lines_of(spark, {log_path(app, number): [error] for app in range(applications)})
+        error = entry(10 * number, "Executor: Running task 0.0 in stage 0.0 (TID 0)", "ERROR")
+        lines = lines_of(spark, {log_path(app): [error] for app in range(applications)})
         if kind is TimelineStore:
             store.merge(f"load {number}", lines)
         else:
@@ -64,7 +65,7 @@ def test_a_small_batch_does_not_shuffle_the_stored_applications(spark, tmp_path,
     with measured(spark) as shuffled:
         merge(2, 1)
     assert 0 < shuffled.records < 100
-    assert store.read().select("application_id").distinct().count() == 2_000
+    assert store.read().count() == 2_000
 
 
 def test_a_batchs_shards_reach_the_scan(spark, tmp_path):

@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from tallyard.plans import streams
 from tallyard.sinks import stored_table
 from tallyard.sources.logs import LINES_SCHEMA
-from tallyard.streaming.aggregates import DailyTripMetrics, HourlyLevelCounts, TaskDurations
+from tallyard.streaming.aggregates import DailyTripMetrics, HourlyLevelCounts
 from tallyard.streaming.bursts import ErrorBursts
 from tallyard.streaming.ingest import ParsedLines
 from tallyard.streaming.live_table import STATE_SETTINGS
+from tallyard.streaming.tasks import TaskDurations
 from tallyard.streaming.timeline import AppTimeline
 from tests.builders import START, entry, frame, log_path
 from tests.comparison import assert_same_result, rows_of, run_sql
@@ -70,7 +71,8 @@ def test_shuffled_deliveries_with_crashes(spark, awkward_dir, tmp_path, monkeypa
 
 
 def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, awkward_dir, tmp_path):
-    TaskDurations(spark, tmp_path).follow(f"{awkward_dir}/container_logs.parquet/part-0.parquet")
+    source = f"{awkward_dir}/container_logs.parquet/part-0.parquet"
+    HourlyLevelCounts(spark, tmp_path).follow(source)
     assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
