@@ -59,8 +59,10 @@ class Passages:
     votes: int = 2
 
     def __post_init__(self) -> None:
-        if not (1 <= self.span < 2**15 and 1 <= self.votes <= self.hashes <= 64):
-            raise ValueError("A passage needs 1 to 32,767 shingles, and votes among up to 64 hashes.")
+        if not 1 <= self.span < 2**15:
+            raise ValueError("The shortest passage must have from 1 to 32,767 shingles.")
+        if not 1 <= self.votes <= self.hashes <= 64:
+            raise ValueError("Ask for at least one vote, out of at most 64 hashes.")
 
     @property
     def span(self) -> int:
@@ -69,10 +71,10 @@ class Passages:
 
     @property
     def window_type(self) -> np.dtype:
-        """``count`` spans from token ``first`` on. ``context`` has one bit of each token in them."""
+        """``count`` spans from token ``first`` on; ``context`` has a bit of each token in them."""
         place = [("doc", "i8"), ("first", "i4"), ("count", "i2")]
-        context_bytes = (2 * self.span + 6) // 8
-        return np.dtype([("key", "u8"), ("function", "u1"), *place, ("context", "u1", (context_bytes,))])
+        context = ("context", "u1", ((2 * self.span + 6) // 8,))
+        return np.dtype([("key", "u8"), ("function", "u1"), *place, context])
 
 
 def find_windows(doc_ids: np.ndarray, texts: pa.Array, passages: Passages) -> np.ndarray:
@@ -92,7 +94,8 @@ def find_windows(doc_ids: np.ndarray, texts: pa.Array, passages: Passages) -> np
         windows["key"], windows["function"] = mix(tokens[node]), function
         windows["doc"], windows["first"] = doc_ids[owner[node]], position[first]
         windows["count"] = np.minimum(node, right - span) - first + 1
-        windows["context"] = _next_eight_bits(tokens).take(first[:, None] + context_places, mode="clip")
+        places = first[:, None] + context_places
+        windows["context"] = _next_eight_bits(tokens).take(places, mode="clip")
         found.append(windows)
     return np.concatenate(found)
 
@@ -126,7 +129,8 @@ def link_windows(windows: np.ndarray, span: int) -> np.ndarray:
     """Link windows to earlier documents' windows with the same key, in stars and not in all pairs.
 
     Each is linked to the first with its key, and for each of its spans to the first whose context
-    agrees there too. So a document that merely shares a phrase cannot hide the true source.
+    agrees there too. So a document that merely shares a phrase cannot hide the true source. Only
+    documents that have all but the outermost words of a span can, as few bits tell them apart.
     """
     windows = _in_reading_order(windows[pd.Index(windows["key"]).duplicated(keep=False)])
     first_with_key = _first_equal(windows["key"])
@@ -149,7 +153,8 @@ def join_intervals(links: np.ndarray, passages: Passages) -> pa.Table:
     """The ranges of words in which enough hash functions link the same two documents.
 
     A link is a rectangle of span starts, one side in each document. A sweep joins the rectangles
-    that overlap, and those with enough votes are merged into ranges.
+    that overlap, and those with enough votes are merged into ranges. A source's range gets a
+    margin, as single context bits can misplace a span by a word or two in repetitive text.
     """
     links = links[np.lexsort([links[name] for name in ("source_first", "first", "source", "doc")])]
     voter = np.uint64(1) << links["function"]
@@ -164,10 +169,11 @@ def join_intervals(links: np.ndarray, passages: Passages) -> pa.Table:
         opens[1:] |= np.abs(np.diff(links[side])) > 3 * passages.span
     opens = np.flatnonzero(opens)
     ranges = {"doc_id": links["doc"][opens], "source_id": links["source"][opens]}
-    for side in ("", "source_"):
+    for side, margin in (("", 0), ("source_", passages.shingle_words)):
         first, count = links[f"{side}first"], links[f"{side}count"]
-        ranges[f"{side}start"] = np.minimum.reduceat(first, opens)
-        ranges[f"{side}end"] = np.maximum.reduceat(first + count, opens) + passages.min_words - 1
+        end = first + count + passages.min_words - 1
+        ranges[f"{side}start"] = np.maximum(np.minimum.reduceat(first, opens) - margin, 0)
+        ranges[f"{side}end"] = np.maximum.reduceat(end, opens) + margin
     return pa.table(ranges)
 
 

@@ -65,7 +65,7 @@ def _similar_ranges(
     """
     if len(our_words) < passages.min_words:
         return
-    if our_words == their_words:
+    if _spaced(our_words) in _spaced(their_words):
         yield 0, len(our_words), 1.0
         return
     ours = exact_shingles(our_words, passages.shingle_words)
@@ -92,13 +92,17 @@ def _verbatim_spans(
     our_words: list[bytes], their_words: list[bytes], run: _Run, passages: Passages
 ) -> Iterator[tuple[int, int, float]]:
     """In repetitive text no one shift may fit a whole run, so its spans are looked up singly."""
-    source = b" %b " % b" ".join(their_words)
+    source = _spaced(their_words)
     for start in range(run.start, run.end - passages.span + 1):
         end = start + passages.min_words
-        if b" %b " % b" ".join(our_words[start:end]) in source:
+        if _spaced(our_words[start:end]) in source:
             yield start, end, 1.0
 
 
+def _spaced(words: list[bytes]) -> bytes:
+    return b" ".join([b"", *words, b""])
+
+
 def _shared_runs(ours: list[tuple], theirs: list[tuple]) -> Iterator[_Run]:
     first_place = dict(zip(reversed(theirs), range(len(theirs) - 1, -1, -1)))
     places = enumerate(map(first_place.get, ours))

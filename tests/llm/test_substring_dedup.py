@@ -27,7 +27,8 @@ def assert_all_verbatim_repeats_are_cut(texts: dict[int, str], result) -> None:
         places = [word.span() for word in re.finditer(r"\S+", text, re.ASCII)]
         parts = text.encode().lower().split()
         for start in range(len(parts) - 49):
-            if first_seen.setdefault(hash(tuple(parts[start : start + 50])), row.doc_id) < row.doc_id:
+            run = hash(tuple(parts[start : start + 50]))
+            if first_seen.setdefault(run, row.doc_id) < row.doc_id:
                 assert is_cut[[first for first, _ in places[start : start + 50]]].all()
 
 
@@ -83,6 +84,8 @@ def test_partial_copies_do_not_hide_a_source(spark, rng, monkeypatch, as_on_a_cl
     monkeypatch.setattr(substring_dedup, "WORDS_PER_BUNDLE", 500)
     common = words(rng, 80)
     shares = [common[:45], common[20:65], common[35:], *[common] * 90]
+    # Numbers on either side keep a share from growing by chance.
+    shares = [[str(number), *share, str(number)] for number, share in enumerate(shares)]
     texts = [" ".join(words(rng, 30) + share + words(rng, 30)) for share in shares]
     texts += ["ha " * 60 + "ho " * 70, "hi " * 20 + "ho " * 300 + "ha " * 200]
     result = remove_repeated_passages(documents(spark, enumerate(texts)))
