@@ -16,6 +16,7 @@ from tallyard.llm.collision_index import CollisionIndex, Hashing, lengths
 
 VECTORS_PER_SHARD = 16_384
 QUERIES_PER_BLOCK = 8_192
+FEWEST_SHARDS = 4
 
 
 def nearest_neighbours(
@@ -30,8 +31,7 @@ def nearest_neighbours(
     component. A repeated id counts once, with its best score.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, math.ceil(vectors.count() / VECTORS_PER_SHARD))
+    shards = max(FEWEST_SHARDS, math.ceil(vectors.count() / VECTORS_PER_SHARD))
     blocks = max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK))
 
     def own(count: int) -> Column:
@@ -54,13 +54,8 @@ def nearest_neighbours(
         )
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.repartition("query_id")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    rank = F.row_number().over(nearest_first).alias("rank")
+    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -89,9 +84,11 @@ def _search(shard: pa.Table, block: pa.Table, k: int, hashing: Hashing) -> pa.Ta
                 scores = (vectors[others] * queries[query]).sum(axis=1)
                 order = np.lexsort((ids[others], -scores))
                 best = order[np.sort(np.unique(ids[others[order]], return_index=True)[1])[:k]]
-                found.append((np.full(len(best), query_ids[query]), ids[others[best]], scores[best]))
-    columns = [np.concatenate(parts) for parts in zip(*found)]
-    return pa.table(columns, ["query_id", "vec_id", "score"])
+                found.append((query_ids[query].repeat(len(best)), ids[others[best]], scores[best]))
+    names = ["query_id", "vec_id", "score"]
+    pairs = pa.table([np.concatenate(parts) for parts in zip(*found)], names)
+    # All rows of a repeated id, query or vector, come to the same task.
+    return pairs.group_by(names[:2]).aggregate([("score", "max")]).rename_columns(names)
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
