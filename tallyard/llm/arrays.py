@@ -95,8 +95,8 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     owner, place = spread(limb_counts)
     surplus_bits = 8 * np.maximum(8 * place + 8 - lengths[owner], 0)
     limbs = eight_bytes_at(data)[starts[owner] + 8 * place] << surplus_bits.view(np.uint64)
-    sums = np.add.reduceat(mix(limbs + place.view(np.uint64) * GOLDEN), to_offsets(limb_counts)[:-1])
-    return mix(sums + lengths.view(np.uint64))
+    terms = mix(limbs + place.view(np.uint64) * GOLDEN)
+    return mix(np.add.reduceat(terms, to_offsets(limb_counts)[:-1]) + lengths.view(np.uint64))
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -105,7 +105,8 @@ def split_words(texts: pa.Array) -> Words:
     lowered = np.frombuffer(data.tobytes().lower(), np.uint8)
     is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
     starts, ends = runs(~is_space, offsets)
-    return Words(hash_ranges(lowered, starts, ends), ends - starts, np.searchsorted(starts, offsets))
+    hashes = hash_ranges(lowered, starts, ends)
+    return Words(hashes, ends - starts, np.searchsorted(starts, offsets))
 
 
 def hash_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

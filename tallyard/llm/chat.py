@@ -165,7 +165,7 @@ def join_conversations(formatted: DataFrame) -> DataFrame:
 
 
 def parsed_turns(text: Column, template: ChatTemplate = INSTRUCT_TEMPLATE) -> Column:
-    """Read a formatted conversation back into its turns, each a ``role`` and the original ``text``."""
+    """Read a formatted conversation back into turns, each a ``role`` and its original ``text``."""
     other_opening, separator, other_closing = template.other_marks
     closings = [role.closing for role in template.roles.values()] + [other_closing]
 

@@ -60,7 +60,8 @@ class CollisionIndex:
         for projected in self._directions @ np.column_stack([scaled, lift]).T:
             order = projected.argsort()
             bitsets = np.zeros((len(first_ranks) + 1, math.ceil(self._size / 64)), np.uint64)
-            np.add.at(bitsets, (next_page, order >> 6), np.uint64(1) << (order & 63).view(np.uint64))
+            bits = np.uint64(1) << (order & 63).view(np.uint64)
+            np.add.at(bitsets, (next_page, order >> 6), bits)
             self._page_values.append(projected[order[middle_ranks]])
             self._before_page.append(bitsets.cumsum(axis=0))
 

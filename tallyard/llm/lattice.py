@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyard.llm.arrays import from_utf8, slices, spread, to_offsets, utf8
+from tallyard.llm.arrays import from_utf8, slices, to_offsets, utf8
 from tallyard.llm.piece_model import SPACE_MARK, PieceModel
 
 # The more text is taken at once, the more of its words are repeats that need no work.
@@ -67,7 +67,8 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
         finer = []
         for node, (entry, leaving) in enumerate(zip([0, *exits], exits)):
             if 2 * node + 1 < len(level):
-                finer.append(int((level[2 * node][entry] + level[2 * node + 1][:, leaving]).argmax()))
+                through = level[2 * node][entry] + level[2 * node + 1][:, leaving]
+                finer.append(int(through.argmax()))
             finer.append(leaving)
         exits = finer
     return exits
@@ -98,7 +99,8 @@ def _encode_slice(model: PieceModel, texts: pa.Array) -> pa.Array:
     distinct = stretches.dictionary
     solved = [_backtrace(model, distinct[part]) for part in slices(distinct, _LATTICE_BYTES)]
     paths = pa.chunked_array(solved, pa.list_(pa.int32())).combine_chunks().take(stretches.indices)
-    return pa.ListArray.from_arrays(paths.offsets.take(np.searchsorted(cuts, offsets)), paths.values)
+    first_stretches = np.searchsorted(cuts, offsets)
+    return pa.ListArray.from_arrays(paths.offsets.take(first_stretches), paths.values)
 
 
 def _backtrace(model: PieceModel, texts: pa.Array) -> pa.Array:
@@ -107,7 +109,8 @@ def _backtrace(model: PieceModel, texts: pa.Array) -> pa.Array:
     bounds = np.searchsorted(character_starts, offsets)
     starts, steps = bounds[:-1], np.diff(bounds)
     ending = model.pieces_ending(data.tobytes().decode())
-    _, last, origins = _forward(model, ending, starts, steps, np.full(len(starts), model.unknown_id))
+    nothing_before = np.full(len(starts), model.unknown_id)
+    _, last, origins = _forward(model, ending, starts, steps, nothing_before)
 
     # Each piece is noted at its last character, and each fallback id at its own byte.
     chosen = np.full(len(character_starts) - 1, -1, np.int32)

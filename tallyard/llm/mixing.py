@@ -80,7 +80,8 @@ def weigh_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     texts have no tokens and are drawn like the rest of their cell. The draw is a hash of the seed,
     id and text, so repeated rows share their fate. Other columns are ignored.
     """
-    return _drawn(docs, mixture).select("row.doc_id", "cell.*", "n_tokens", "probability", "sampled")
+    drawn = _drawn(docs, mixture)
+    return drawn.select("row.doc_id", "cell.*", "n_tokens", "probability", "sampled")
 
 
 def sample_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -92,11 +93,12 @@ def _drawn(docs: DataFrame, mixture: Mixture) -> DataFrame:
     topic = F.col(mixture.topic_column) if mixture.topic_column else _topic(mixture.keywords)
     values = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic}
     cell = [F.coalesce(v.cast("string"), F.lit(UNKNOWN)).alias(name) for name, v in values.items()]
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), row_key()), 11) / 2**53
     rows = docs.select(
         F.struct("*").alias("row"),
         evaluated_once(F.struct(*cell)).alias("cell"),
         F.regexp_count(whole_text(), F.lit(r"\S+")).cast("long").alias("n_tokens"),
-        (F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), row_key()), 11) / 2**53).alias("draw"),
+        draw.alias("draw"),
     )
     cells = checkpoint(rows.groupBy("cell").agg(F.sum("n_tokens").cast("double").alias("tokens")))
     weighed = lookup(rows, _rake(cells, mixture), ["cell"])
@@ -115,7 +117,9 @@ def _topic(keywords: Mapping[str, tuple[str, ...]]) -> Column:
         return F.when(F.size(found) > 0, F.array_max(F.array(*votes))["topic"])
 
     every_keyword = sorted({word for words in keywords.values() for word in words})
-    found = F.array_intersect(F.split(F.lower(whole_text()), r"[\s\p{Punct}]+"), F.lit(every_keyword))
+    text_words = F.split(F.lower(whole_text()), r"[\s\p{Punct}]+")
+    found = F.array_intersect(text_words, F.lit(every_keyword))
+    # As the argument of a function, the costly search is evaluated once.
     return F.coalesce(F.transform(F.array(found), best)[0], F.lit(GENERAL_TOPIC))
 
 
@@ -160,7 +164,7 @@ def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _marginal(cells: DataFrame, name: str, target: Target, token_share: float) -> DataFrame:
     """Share the budget out by weight, with no value getting more than it has (water filling)."""
-    values = cells.groupBy(name).agg(F.sum("tokens").alias("tokens"), F.sum("usable").alias("stock"))
+    values = cells.groupBy(name).sum("tokens", "usable").toDF(name, "tokens", "stock")
     if target.weights:
         given = F.map_from_arrays(
             F.lit(list(target.weights)), F.lit([float(w) for w in target.weights.values()])

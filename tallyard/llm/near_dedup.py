@@ -1,7 +1,7 @@
 """Near duplicates by MinHash buckets and star-shaped candidate edges.
 
 1. Every text is sketched in one pass. Of equal texts only one goes on.
-2. In each bucket, every member is compared with one hub, so a bucket of ``n`` costs ``n - 1`` pairs.
+2. In each bucket, every member is compared with one hub, so ``n`` members cost ``n - 1`` pairs.
 3. A member may resemble another but not the hub. Whoever is left outside its bucket's largest
    component therefore becomes the centre of a star of its own, and a lossless bitmap test cuts that
    star down to the members that it can be linked with. Large buckets are worked in tiles.

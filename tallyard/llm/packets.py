@@ -17,8 +17,8 @@ def pack(records: np.ndarray, field: str, shards: int) -> pa.RecordBatch:
     order = shard.astype(np.min_scalar_type(shards)).argsort(kind="stable")
     rows = records.view(np.uint8).reshape(-1, records.itemsize)[order]
     starts = np.flatnonzero(run_starts(shard[order]))
-    packets = [part.T.tobytes() for part in np.split(rows, starts)[1:]]
-    return pa.record_batch({"shard": shard[order[starts]], "packet": pa.array(packets, pa.binary())})
+    packets = pa.array([part.T.tobytes() for part in np.split(rows, starts)[1:]], pa.binary())
+    return pa.record_batch({"shard": shard[order[starts]], "packet": packets})
 
 
 def unpack(packets: pa.Table, record_type: np.dtype) -> np.ndarray:

@@ -157,7 +157,8 @@ class Merges:
         state = np.array([np.arange(len(left)), left, 0 * left, right, 0 * right])
         while state.size:
             pair, left, left_step, right, right_step = state
-            in_left, in_right = self._next_score[left, left_step], self._next_score[right, right_step]
+            in_left = self._next_score[left, left_step]
+            in_right = self._next_score[right, right_step]
             border = self._key(self._last[left, left_step], self._first[right, right_step])
             across = self._join_scores[self._joins.get_indexer(border)]
             # Of merges with equal scores, the leftmost goes first.

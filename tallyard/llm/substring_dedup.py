@@ -44,7 +44,7 @@ _PASSAGES = "array<struct<start: int, end: int, source_id: long, similarity: dou
 
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
-    """For every row: ``doc_id``, its repeated ``passages``, ``removed_chars`` and the ``text`` left.
+    """For every row: ``doc_id``, repeated ``passages``, ``removed_chars`` and the ``text`` left.
 
     A passage has a ``start`` and an exclusive ``end`` in code points, the ``source_id`` of a
     document with a smaller id that has it too, and their ``similarity``. So the first occurrence
@@ -143,7 +143,8 @@ def _verified(ranges: DataFrame, docs: DataFrame, passages: Passages) -> DataFra
     texts = texts_of(docs, ranges.select(F.explode(F.array("doc_id", "source_id"))))
     # A source is split into words once per bundle of requests, and a popular one has many bundles.
     wanted_words = F.sum(F.col("source_end") - F.col("source_start"))
-    bundles = ranges.groupBy("source_id").agg(F.ceil(wanted_words / WORDS_PER_BUNDLE).alias("bundles"))
+    bundle_count = F.ceil(wanted_words / WORDS_PER_BUNDLE).alias("bundles")
+    bundles = ranges.groupBy("source_id").agg(bundle_count)
     requests = checkpoint(
         lookup(ranges, bundles, ["source_id"])
         .groupBy("source_id", F.pmod(F.xxhash64("doc_id"), "bundles").alias("bundle"))

@@ -78,6 +78,12 @@ def decoded(token_ids: Column | str, model: PieceModel) -> Column:
     return F.make_valid_utf8(spelled(token_ids).cast("string"))
 
 
+def with_round_trip(encoded: DataFrame, model: PieceModel) -> DataFrame:
+    """Add ``round_trip`` to encoded documents: whether their ids decode to their text."""
+    digest = F.sha2(decoded("token_ids", model), 256)
+    return encoded.withColumn("round_trip", digest == F.col("text_sha256"))
+
+
 def _cut_along_best_path(texts: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
     """Numbered parts of each text that begin and end where a piece of its best path does."""
     margin = model.longest

@@ -4,7 +4,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallyard.llm import mixing, queries
 from tallyard.llm.mixing import Mixture, Target, sample_mixture, weigh_documents

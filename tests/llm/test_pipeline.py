@@ -45,7 +45,7 @@ def test_each_stage_takes_effect_among_odd_rows(spark, rng, tmp_path, piece_mode
 
 def test_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, []), []))
-    assert result.columns == ["doc_id", "text_sha256", "token_ids", "n_tokens"]
+    assert result.columns == ["doc_id", "text_sha256", "token_ids", "n_tokens", "round_trip"]
     assert result.collect() == []
 
 
