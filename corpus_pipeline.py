@@ -13,7 +13,7 @@ from tallyard.llm.near_dedup import drop_near_duplicates
 from tallyard.llm.piece_model import load_model
 from tallyard.llm.quality import drop_low_quality, train_classifier
 from tallyard.llm.queries import read_table
-from tallyard.llm.tokenizing import encode_documents
+from tallyard.llm.tokenizing import encode_documents, with_round_trip
 from tallyard.scratch import new_folder
 
 
@@ -47,8 +47,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every row with the model in ``TOKENIZER_DIR``. Null and empty texts get no tokens."""
-    return encode_documents(docs, load_model())
+    """Encode every row with the model in ``TOKENIZER_DIR``, and check that it decodes to its text.
+
+    Null and empty texts get no tokens, and repeated rows each keep their row.
+    """
+    model = load_model()
+    return with_round_trip(encode_documents(docs, model), model)
 
 
 STAGES = [
