@@ -10,6 +10,7 @@ window's similarity to every template, and spares ordinary text the hashing and
 
 import math
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -102,9 +103,14 @@ class _Catalogue:
             for words in wordings
         ]
         self.widths = sorted({len(own[0]) for own in self._shingles})
+        self._strides = [matching.stride(len(own)) for own in self._shingles]
+        # At each position, a window holds at most one shingle per width that its templates have.
+        capacity = Counter()
+        for stride, _ in set(zip(self._strides, (len(own[0]) for own in self._shingles))):
+            capacity[stride] += 2 * stride
         self._bands = max(
-            matching.bands(len(set(map(tuple, own))), 2 * matching.stride(len(own)) * len(self.widths))
-            for own in self._shingles
+            matching.bands(len(set(map(tuple, own))), capacity[stride])
+            for own, stride in zip(self._shingles, self._strides)
         )
 
     def words_at(self, place: int) -> list[str]:
@@ -117,10 +123,10 @@ class _Catalogue:
             F.struct(
                 F.lit(template.license).alias("license"),
                 F.lit(template.family).alias("family"),
-                F.lit(self._matching.stride(len(own))).alias("stride"),
+                F.lit(stride).alias("stride"),
                 F.array_distinct(F.split(F.lit(",".join(map(" ".join, own))), ",")).alias("wanted"),
             )
-            for template, own in zip(self._templates, self._shingles)
+            for template, own, stride in zip(self._templates, self._shingles, self._strides)
         ]
         return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
@@ -152,14 +158,18 @@ def _windows(docs: DataFrame, catalogue: _Catalogue) -> DataFrame:
 
     split = F.split(F.lower(whole_text()), r"[^\p{L}\p{N}]+")
     starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), may_start)
-    known = catalogue.table(docs.sparkSession).select("stride", F.explode("wanted").alias("shingle"))
+    spark = docs.sparkSession
+    known = catalogue.table(spark).select("stride", F.explode("wanted").alias("shingle"))
     window = F.floor(F.col("position") / F.col("stride"))
+    # The windows are small but costly to hash, so their partitions must not be merged by size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         docs.select(row_key(), evaluated_once(split).alias("words"))
         .select("key", F.inline(F.transform(starts, shingles_at)))
         .select("key", "position", F.explode("texts").alias("shingle"))
         .join(F.broadcast(known.distinct()), "shingle")
         .select("key", "stride", "shingle", F.explode(F.array(window - 1, window)).alias("window"))
+        .repartition(tasks, "key", "stride", "window")
         .groupBy("key", "stride", "window")
         .agg(F.collect_set("shingle").alias("shingles"))
     )
