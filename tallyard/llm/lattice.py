@@ -4,6 +4,7 @@ At a border between two chunks, the state of a path is the piece that holds the
 before the border, together with how far that piece hangs over it.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ from tallyard.llm.piece_model import SPACE_MARK, PieceModel
 # The more text is taken at once, the more of its words are repeats that need no work.
 _TEXT_BYTES = 8 * 1024**2
 _LATTICE_BYTES = 256 * 1024
+_SECTION_PIECES = 16
 
 
 class Transfer(NamedTuple):
@@ -34,22 +36,31 @@ def best_paths(model: PieceModel, texts: pa.Array) -> pa.Array:
 def transfer(model: PieceModel, before: str, chunk: str, after: str) -> Transfer:
     """The transfer matrix of a chunk, up to a constant, given the text on either side of it.
 
-    The first chunk has one entry state, and the last chunk one exit state.
+    The first chunk has one entry state, and the last chunk one exit state. A long chunk without
+    forced cuts is the product of short sections, which are worked out side by side.
     """
     chunk = _without_middle(model, chunk)
     ending = model.pieces_ending(before + chunk + after)
-    entry_ends, entry_pieces = _states(model, ending, len(before))
-    lengths = len(ending) - 1 - entry_ends
-    best, last, origins = _forward(model, ending, entry_ends, lengths, entry_pieces)
+    sections = max(1, len(chunk) // (_SECTION_PIECES * model.longest))
+    borders = len(before) + len(chunk) * np.arange(sections + 1) // sections
+    states = [_states(model, ending, border) for border in borders]
+
+    # There is a lane for each entry state of each section.
+    lane_counts = [len(ends) for ends, _ in states[:-1]]
+    starts, entry_pieces = np.concatenate(states[:-1], axis=1)
+    lengths = borders[1:].repeat(lane_counts) - starts
+    best, last, origins = _forward(model, ending, starts, lengths, entry_pieces)
+
+    matrices = []
+    lane_groups = np.split(origins - starts, np.cumsum(lane_counts)[:-1])
+    for lanes, (exit_ends, exit_pieces) in zip(lane_groups, states[1:]):
+        cells = (lanes[:, None] + exit_ends - model.lengths[exit_pieces]).ravel()
+        weights = best[cells] + model.step_weights(last[cells], np.tile(exit_pieces, len(lanes)))
+        matrices.append(weights.reshape(len(lanes), -1))
+    weights = reduce(_max_plus_product, matrices)
     if not after:
-        return Transfer(best[origins + lengths][:, None], np.zeros(1, np.int64))
-
-    border = len(before) + len(chunk)
-    exit_ends, exit_pieces = _states(model, ending, border)
-    steps = (exit_ends - model.lengths[exit_pieces]) - entry_ends[:, None]
-    cells = (origins[:, None] + steps).ravel()
-    weights = best[cells] + model.step_weights(last[cells], np.tile(exit_pieces, len(origins)))
-    return Transfer(weights.reshape(steps.shape), exit_ends - border)
+        return Transfer(weights.max(axis=1, keepdims=True), np.zeros(1, np.int64))
+    return Transfer(weights, states[-1][0] - borders[-1])
 
 
 def best_states(matrices: list[np.ndarray]) -> list[int]:
@@ -60,7 +71,7 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
     """
     levels = [matrices]
     while len(level := levels[-1]) > 1:
-        products = [(a[:, :, None] + b).max(axis=1) for a, b in zip(level[::2], level[1::2])]
+        products = list(map(_max_plus_product, level[::2], level[1::2]))
         levels.append(products + level[2 * len(products) :])
     exits = [0]
     for level in reversed(levels[:-1]):
@@ -89,6 +100,10 @@ def spell(model: PieceModel, ids: pa.Array) -> pa.Array:
     return pa.array(texts, pa.binary())
 
 
+def _max_plus_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left[:, :, None] + right).max(axis=1)
+
+
 def _encode_slice(model: PieceModel, texts: pa.Array) -> pa.Array:
     """Every path passes through the forced cuts, so each different stretch is solved once."""
     data, offsets = utf8(texts)

@@ -128,11 +128,11 @@ def _cut_along_best_path(texts: DataFrame, model: PieceModel, chunk_chars: int)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int, margin: int) -> Iterator[pa.RecordBatch]:
-    """Chunks with ``margin`` characters of context. The last takes in a rest under the margin."""
+    """Chunks with ``margin`` characters of context. No piece can span one, as none is short."""
     for batch in batches:
         for key, text in zip(batch["key"], batch["text"]):
             text = text.as_py()
-            starts = range(0, max(1, len(text) - margin), size)
+            starts = range(0, max(1, len(text) - 2 * margin), size)
             ends = [*starts[1:], len(text)]
             yield pa.record_batch(
                 {

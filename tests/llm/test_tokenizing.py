@@ -37,6 +37,7 @@ def hard_texts(rng) -> list[str]:
     """Texts whose pieces span the borders of small chunks, some without any forced cut."""
     texts = [unit * count for unit in (" ", "a", "-", "ab", "😀", "the") for count in (33, 47, 402)]
     texts += [prose(rng, 90).replace(" ", "") for _ in range(5)]
+    texts += ["".join(rng.choices("ACGT", k=3_000)), "-" * 2_100]
     return texts + ["".join(rng.choices(FRAGMENTS, k=length)) for length in range(10, 200, 5)]
 
 
@@ -63,7 +64,7 @@ def test_the_scan_finds_the_best_of_all_paths(chunks):
     assert lattice.best_states(matrices) == list(best)
 
 
-@pytest.mark.parametrize("chunk_chars", [32, 45])
+@pytest.mark.parametrize("chunk_chars", [32, 45, 1_000])
 def test_chunking_changes_no_id(spark, piece_model, library, hard_texts, chunk_chars):
     encoded = encode_documents(documents(spark, enumerate(hard_texts)), piece_model, chunk_chars)
     found = [row.token_ids for row in encoded.orderBy("doc_id").collect()]
