@@ -4,6 +4,8 @@ Each stage is written as Parquet to the shared folder and read back by the next,
 costs no more than its share of one stage. All stages but the last keep the columns of the input.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard import filesystem
@@ -15,6 +17,7 @@ from tallyard.llm.quality import drop_low_quality, train_classifier
 from tallyard.llm.queries import read_table
 from tallyard.llm.tokenizing import encode_documents, with_round_trip
 from tallyard.scratch import new_folder
+from tallyard.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -64,12 +67,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the last one's table."""
-    folder = new_folder(spark, "corpus")
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``data_dir``, and return the last one's table.
+
+    The stages' tables go into ``folder``, which must not hold them yet; by default a new one.
+    """
+    folder = folder or new_folder(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         output = filesystem.join(folder, name)
         stage(spark, docs, data_dir).write.parquet(output)
         docs = spark.read.parquet(output)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line or through ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="a data folder with documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the stages' tables")
+    options = parser.parse_args(arguments)
+    run(build_session(app_name="tallyard corpus"), options.input, options.output)
+
+
+if __name__ == "__main__":
+    main()
