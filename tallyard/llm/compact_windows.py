@@ -6,6 +6,7 @@ its min-hash. Only about ``2 / span`` of the nodes have room for a span (Peng, W
 "Near-duplicate sequence search at scale", 2023). Longer passages are chains of spans.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,6 +41,7 @@ LINK = np.dtype(
 _SCATTER = np.uint64(0x9E3779B1)
 _GATHER = np.uint64(pow(0x9E3779B1, -1, 2**32))
 _LOW_HALF = np.uint64(2**32 - 1)
+_LINKS_AT_ONCE = 4_096
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,13 @@ class Passages:
         """The tokens of the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def shared_run(self) -> int:
+        """So many tokens in a row are in both of two similar spans, as each edit costs several."""
+        shared = math.ceil(round(2 * self.similarity / (1 + self.similarity) * self.span, 6))
+        edits = (self.span - shared) // max(1, self.shingle_words - 1)
+        return math.ceil(shared / (edits + 1))
+
     @property
     def window_type(self) -> np.dtype:
         """``count`` spans from token ``first`` on; ``context`` has a bit of each token in them."""
@@ -125,7 +134,7 @@ def split_hot_windows(windows: np.ndarray, hot_keys: np.ndarray, span: int) -> n
     return np.concatenate([windows[~is_hot], hot, spans])
 
 
-def link_windows(windows: np.ndarray, span: int) -> np.ndarray:
+def link_windows(windows: np.ndarray, passages: Passages) -> np.ndarray:
     """Link windows to earlier documents' windows with the same key, in stars and not in all pairs.
 
     Each is linked to the first with its key, and for each of its spans to the first whose context
@@ -135,7 +144,7 @@ def link_windows(windows: np.ndarray, span: int) -> np.ndarray:
     windows = _in_reading_order(windows[pd.Index(windows["key"]).duplicated(keep=False)])
     first_with_key = _first_equal(windows["key"])
     crowded = np.flatnonzero(np.bincount(first_with_key)[first_with_key] > 2)
-    owner, _, keys = _span_keys(windows[crowded], span)
+    owner, _, keys = _span_keys(windows[crowded], passages.span)
     earlier = owner[_first_equal(keys)]
     changes = run_starts(owner, earlier)
     later = np.concatenate([np.arange(len(windows)), crowded[owner[changes]]])
@@ -146,7 +155,7 @@ def link_windows(windows: np.ndarray, span: int) -> np.ndarray:
     links = np.empty(len(pairs), LINK)
     links[["doc", "first", "count", "function"]] = ours[["doc", "first", "count", "function"]]
     links[["source", "source_first", "source_count"]] = theirs[["doc", "first", "count"]]
-    return links
+    return links[_share_a_run(ours["context"], theirs["context"], passages.shared_run)]
 
 
 def join_intervals(links: np.ndarray, passages: Passages) -> pa.Table:
@@ -206,9 +215,29 @@ def _span_keys(windows: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray,
     """For every span: its window, its offset in it, and a key of its min-hash and context."""
     owner, offset = spread(windows["count"])
     context = windows["context"]
-    bits = eight_bytes_at(context.ravel())[owner * context.shape[1] + (offset >> 3)]
-    bits = bits >> (offset & 7).view(np.uint64) & np.uint64(2 ** min(span, 56) - 1)
-    return owner, offset, mix(windows["key"][owner] + bits)
+    return owner, offset, mix(windows["key"][owner] + _bits(context, owner, offset, span))
+
+
+def _bits(contexts: np.ndarray, rows: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """Runs of context bits as integers; of a longer run, the first 56 bits."""
+    limbs = eight_bytes_at(contexts.ravel())[rows * contexts.shape[1] + (offsets >> 3)]
+    return limbs >> (offsets & 7).view(np.uint64) & np.uint64(2 ** min(length, 56) - 1)
+
+
+def _share_a_run(ours: np.ndarray, theirs: np.ndarray, length: int) -> np.ndarray:
+    """Whether two contexts have a run of bits in common anywhere, as a short phrase will not."""
+    share = (ours == theirs).all(axis=1)
+    differing = np.flatnonzero(~share)
+    offsets = np.arange(8 * ours.shape[1] - length + 1)
+    for start in range(0, len(differing), _LINKS_AT_ONCE):
+        pairs = differing[start : start + _LINKS_AT_ONCE]
+        rows = np.arange(len(pairs))[:, None]
+        # The lowest bit tells the side, so a common run sorts as two values that differ only there.
+        our_runs = _bits(ours[pairs], rows, offsets, length) << 1
+        their_runs = _bits(theirs[pairs], rows, offsets, length) << 1 | 1
+        both = np.sort(np.hstack([our_runs, their_runs]))
+        share[pairs] = (both[:, :-1] ^ both[:, 1:] == 1).any(axis=1)
+    return share
 
 
 def _in_reading_order(windows: np.ndarray) -> np.ndarray:

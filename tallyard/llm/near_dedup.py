@@ -188,7 +188,7 @@ def _confirmed(edges: DataFrame, docs: DataFrame, similarity: Similarity) -> Dat
     edges = checkpoint(edges.select("node", "neighbour").distinct())
     if edges.isEmpty():
         return edges
-    texts = texts_of(docs, edges.select(F.explode(F.array("node", "neighbour"))))
+    texts = checkpoint(texts_of(docs, edges.select(F.explode(F.array("node", "neighbour")))))
     texts = texts.where(F.col("text").rlike(r"\S")).select("doc_id", F.col("text").cast("binary"))
     pairs = salted_join(edges, texts.toDF("node", "text"), ["node"], "inner", PAIRS_PER_TASK)
     hubs = texts.toDF("neighbour", "hub")

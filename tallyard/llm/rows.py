@@ -51,7 +51,7 @@ def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The different ``(doc_id, text)`` of the documents that the one column of ``ids`` names."""
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     wanted = ids.toDF("doc_id").distinct()
-    return checkpoint(lookup(texts, wanted, ["doc_id"], "left_semi", few_match=True).distinct())
+    return lookup(texts, wanted, ["doc_id"], "left_semi", few_match=True).distinct()
 
 
 def without_copies(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def _suspected_ranges(docs: DataFrame, passages: Passages) -> DataFrame:
             yield pack(split_hot_windows(windows, hot_keys, passages.span), "key", shards)
 
     def send_links(packets: pa.Table) -> pa.Table:
-        links = link_windows(unpack(packets, passages.window_type), passages.span)
+        links = link_windows(unpack(packets, passages.window_type), passages)
         return pa.table(pack(links, "doc", shards))
 
     def vote(packets: pa.Table) -> pa.Table:
@@ -140,7 +140,7 @@ def _verified(ranges: DataFrame, docs: DataFrame, passages: Passages) -> DataFra
         found = [confirmed_passages(text.as_py(), own.as_py(), passages) for text, own in pairs]
         return pa.array(found, passages_type)
 
-    texts = texts_of(docs, ranges.select(F.explode(F.array("doc_id", "source_id"))))
+    suspects, sources = (texts_of(docs, ranges.select(name)) for name in ("doc_id", "source_id"))
     # A source is split into words once per bundle of requests, and a popular one has many bundles.
     wanted_words = F.sum(F.col("source_end") - F.col("source_start"))
     bundle_count = F.ceil(wanted_words / WORDS_PER_BUNDLE).alias("bundles")
@@ -152,7 +152,7 @@ def _verified(ranges: DataFrame, docs: DataFrame, passages: Passages) -> DataFra
         .withColumnRenamed("source_id", "doc_id")
     )
     excerpts = (
-        salted_join(requests, texts, ["doc_id"], rows_per_salt=1)
+        salted_join(requests, sources, ["doc_id"], rows_per_salt=1)
         .select("wanted", cut(valid_text(), "wanted").alias("words"))
         .select(F.inline(F.arrays_zip("wanted", "words")))
         .select("wanted.*", "words")
@@ -160,7 +160,7 @@ def _verified(ranges: DataFrame, docs: DataFrame, passages: Passages) -> DataFra
         .agg(F.collect_list(F.struct("start", "end", "source_id", "words")).alias("excerpts"))
     )
     return (
-        texts.join(excerpts, "doc_id")
+        suspects.join(excerpts, "doc_id")
         .select(row_key(), evaluated_once(verify(valid_text(), "excerpts")).alias("passages"))
         .where(F.size("passages") > 0)
     )

@@ -8,7 +8,13 @@ import pytest
 
 from tallyard.llm import queries, substring_dedup
 from tallyard.llm.arrays import GOLDEN, hash_shingles, mix, split_words
-from tallyard.llm.compact_windows import Passages, find_windows, split_hot_windows
+from tallyard.llm.compact_windows import (
+    Passages,
+    find_windows,
+    join_intervals,
+    link_windows,
+    split_hot_windows,
+)
 from tallyard.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns, words
 
@@ -53,6 +59,18 @@ def test_hot_windows_of_different_batches_meet_once_per_span(rng):
     assert np.isin(one["key"], other["key"]).sum() == 11 * passages.hashes
 
 
+def test_the_shortest_near_copies_are_suspected_and_shared_phrases_are_not(rng):
+    texts, passages = [], Passages()
+    for _ in range(500):
+        original = prose(rng, 50)
+        copies = [original, edited(rng, original, [rng.randrange(50)]), original[:80]]
+        texts += [f"{prose(rng, 60)} {copy} {prose(rng, 60)}" for copy in copies]
+    windows = find_windows(np.arange(len(texts)), pa.array(texts), passages)
+    suspects = np.unique(join_intervals(link_windows(windows, passages), passages)["doc_id"])
+    originals, near_copies, phrases = np.bincount(suspects % 3, minlength=3)
+    assert originals == 0 and near_copies >= 495 and phrases <= 5
+
+
 def test_sample_documents(spark, sample_dir):
     texts = dict(queries.read_table(spark, sample_dir, "documents")[["doc_id", "text"]].collect())
     assert_all_verbatim_repeats_are_cut(texts, queries.repeated_passages(spark, sample_dir))
