@@ -13,7 +13,7 @@ from tallyard.llm.neighbours import nearest_neighbours
 from tallyard.llm.personal_data import RULE_KINDS, find_personal_data
 from tallyard.llm.piece_model import load_model
 from tallyard.llm.substring_dedup import remove_repeated_passages
-from tallyard.llm.tokenizing import encode_documents, with_round_trip
+from tallyard.llm.tokenizing import encode_documents
 from tallyard.sources.files import require
 from tallyard.sources.tables import location
 
@@ -94,8 +94,7 @@ def tokenized_documents(
     spark: SparkSession, data_dir: str, model_file: str | None = None
 ) -> DataFrame:
     """Every document's token ids, and whether decoding them gives the text back."""
-    model = load_model(model_file)
-    return with_round_trip(encode_documents(read_table(spark, data_dir, "documents"), model), model)
+    return encode_documents(read_table(spark, data_dir, "documents"), load_model(model_file))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

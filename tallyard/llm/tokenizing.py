@@ -29,7 +29,9 @@ _KEY = "struct<doc_id: long, text_sha256: string>"
 def encode_documents(
     docs: DataFrame, model: PieceModel, chunk_chars: int = CHUNK_CHARS
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``text_sha256``, ``token_ids`` and ``n_tokens``.
+    """For every row: ``doc_id``, ``text_sha256``, ``token_ids``, ``n_tokens`` and ``round_trip``.
+
+    ``round_trip`` tells whether decoding the ids gave the text back.
 
     Null and empty texts have no tokens. Control strings such as ``</s>`` are ordinary text. The ids
     are SentencePiece's own, except that a literal U+2581 is spelled in bytes and not mistaken for a
@@ -48,9 +50,14 @@ def encode_documents(
     def backtrace(texts: pa.Array) -> pa.Array:
         return best_paths(model, texts)
 
+    @F.arrow_udf("ids array<int>, spelled binary")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = best_paths(model, texts)
+        return pa.StructArray.from_arrays([ids, spell(model, ids)], ["ids", "spelled"])
+
     # No text has more characters than bytes, and bytes are known without counting.
     is_giant = F.octet_length("text") > chunk_chars
-    whole = texts.where(~is_giant).select(*columns).select("key", backtrace("text").alias("ids"))
+    whole = texts.where(~is_giant).select(*columns).withColumn("both", there_and_back("text"))
     parts = _cut_along_best_path(texts.where(is_giant).select(*columns), model, chunk_chars)
     in_order = F.array_sort(F.collect_list(F.struct("number", "ids")))
     assembled = (
@@ -58,9 +65,14 @@ def encode_documents(
         .groupBy("key", "copies")
         .agg(F.flatten(in_order["ids"]).alias("ids"))
         .select("key", "ids", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("key", "ids", decoded("ids", model).cast("binary"))
     )
-    return whole.union(assembled.select("key", "ids")).select(
-        "key.*", F.col("ids").alias("token_ids"), F.size("ids").cast("long").alias("n_tokens")
+    encoded = whole.select("key", "both.*").union(assembled)
+    return encoded.select(
+        "key.*",
+        F.col("ids").alias("token_ids"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        (F.sha2("spelled", 256) == F.col("key.text_sha256")).alias("round_trip"),
     )
 
 
@@ -78,12 +90,6 @@ def decoded(token_ids: Column | str, model: PieceModel) -> Column:
     return F.make_valid_utf8(spelled(token_ids).cast("string"))
 
 
-def with_round_trip(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``round_trip`` to encoded documents: whether their ids decode to their text."""
-    digest = F.sha2(decoded("token_ids", model), 256)
-    return encoded.withColumn("round_trip", digest == F.col("text_sha256"))
-
-
 def _cut_along_best_path(texts: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
     """Numbered parts of each text that begin and end where a piece of its best path does."""
     margin = model.longest
