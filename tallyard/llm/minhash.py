@@ -45,7 +45,7 @@ class Sketcher:
     def sketch(self, texts: pa.Array) -> pa.Array:
         """A struct of :data:`SKETCH_SCHEMA` for each text. Without words there are no buckets."""
         sizes, buckets, parities = [], [], []
-        for shingles in self._sets(texts):
+        for shingles in hashed_sets(texts, self.similarity.shingle_words):
             sizes.append(len(shingles))
             buckets.append(self._buckets(shingles) if len(shingles) else [])
             parities.append(_parity(shingles))
@@ -71,13 +71,14 @@ class Sketcher:
         weighted = self.signature(shingles) * self.multipliers
         return weighted.reshape(self.similarity.bands, -1).sum(axis=1).view(np.int64)
 
-    def _sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for part in slices(texts):
-            words = split_words(texts[part])
-            hashes, offsets = hash_shingles(words, self.similarity.shingle_words)
-            for shingles in np.split(hashes, offsets[1:-1]):
-                shingles.sort()
-                yield shingles[run_starts(shingles)]
+
+def hashed_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
+    """The sorted, different hashes of each text's shingles."""
+    for part in slices(texts):
+        hashes, offsets = hash_shingles(split_words(texts[part]), shingle_words)
+        for shingles in np.split(hashes, offsets[1:-1]):
+            shingles.sort()
+            yield shingles[run_starts(shingles)]
 
 
 def possible_partners(

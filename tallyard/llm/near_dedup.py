@@ -2,28 +2,25 @@
 
 1. Every text is sketched in one pass. Of equal texts only one goes on.
 2. In each bucket, every member is compared with one hub, so ``n`` members cost ``n - 1`` pairs.
-3. A member may resemble another but not the hub. Whoever is left outside its bucket's largest
-   component therefore becomes the centre of a star of its own, and a lossless bitmap test cuts that
-   star down to the members that it can be linked with. Large buckets are worked in tiles.
+3. Members that resemble each other but not the hub are found by :mod:`tallyard.llm.outsiders`.
 
 Every link is confirmed on the full sets of shingles.
 """
 
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.arrays import exact_shingles
-from tallyard.llm.minhash import SKETCH_SCHEMA, Similarity, Sketcher, possible_partners
+from tallyard.llm.minhash import SKETCH_SCHEMA, Similarity, Sketcher
+from tallyard.llm.outsiders import outsider_edges
 from tallyard.llm.rows import row_key, texts_of, whole_text, without_copies
 from tallyard.operators.components import connected_components
 from tallyard.operators.joins import lookup, salted_join
 from tallyard.scratch import checkpoint
 
-TILE_MEMBERS = 2_000
 PAIRS_PER_TASK = 10_000
 
 
@@ -50,7 +47,11 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     links = _confirmed(_hub_edges(members), docs, similarity)
     components = connected_components(links)
-    missed = _confirmed(_outsider_edges(members, components, nodes, similarity), docs, similarity)
+    labelled = lookup(members, components, ["node"], "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("component")
+    )
+    sketches = nodes.select("node", "n_shingles", "parity")
+    missed = _confirmed(outsider_edges(labelled, sketches, docs, similarity), docs, similarity)
     if not missed.isEmpty():
         components = connected_components(missed.union(components))
 
@@ -100,74 +101,12 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return checkpoint(shared.select("bucket", "node", company.alias("company")))
 
 
-def _hub() -> Column:
-    return F.min_by("node", F.struct(-F.col("company"), "node"))
-
-
 def _hub_edges(members: DataFrame) -> DataFrame:
-    hubs = members.groupBy("bucket").agg(_hub().alias("neighbour"))
+    hub = F.min_by("node", F.struct(-F.col("company"), "node"))
+    hubs = members.groupBy("bucket").agg(hub.alias("neighbour"))
     return lookup(members, hubs, ["bucket"]).where(F.col("node") != F.col("neighbour"))
 
 
-def _outsider_edges(
-    members: DataFrame, components: DataFrame, nodes: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The pairs that share a bucket, lie in different components and may yet be similar."""
-    labelled = lookup(members, components, ["node"], "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component")
-    )
-    # In a bucket of two, the edge to the hub was the only pair.
-    open_buckets = (
-        labelled.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"),
-            F.sum("count").alias("size"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-        )
-        .where((F.col("size") > 2) & (F.col("outsiders") > 0))
-    )
-    unsettled = checkpoint(lookup(labelled, open_buckets, ["bucket"]))
-    sketches = nodes.select("node", "n_shingles", "parity")
-    wanted = unsettled.select("node").distinct()
-    sketches = lookup(sketches, wanted, ["node"], "left_semi", few_match=True).distinct()
-    return (
-        _in_tiles(salted_join(unsettled, sketches, ["node"]))
-        .groupBy("bucket", "centre_block", "member_block")
-        .applyInArrow(lambda tile: _stars(tile, similarity.percent), "node long, neighbour long")
-    )
-
-
-def _in_tiles(members: DataFrame) -> DataFrame:
-    """Copy rows so that each block of a bucket's outsiders meets each block of its members."""
-
-    def own_block(size: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / TILE_MEMBERS))
-
-    def every_block(size: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(size) / TILE_MEMBERS) - 1))
-
-    columns = ["bucket", "node", "component", "n_shingles", "parity"]
-    centres = members.where(F.col("component") != F.col("largest")).select(
-        *columns, F.lit(True), own_block("outsiders"), every_block("size")
-    )
-    partners = members.select(*columns, F.lit(False), every_block("outsiders"), own_block("size"))
-    return centres.union(partners).toDF(*columns, "is_centre", "centre_block", "member_block")
-
-
-def _stars(tile: pa.Table, percent: int) -> pa.Table:
-    node, component, sizes, is_centre = (
-        tile[name].to_numpy() for name in ("node", "component", "n_shingles", "is_centre")
-    )
-    edges = [np.empty((2, 0), np.int64)]
-    centres = np.flatnonzero(is_centre)
-    for centre, near in possible_partners(sizes, tile["parity"].to_pylist(), centres, percent):
-        partners = node[near[~is_centre[near] & (component[near] != component[centre])]]
-        edges.append([np.maximum(partners, node[centre]), np.minimum(partners, node[centre])])
-    return pa.table(list(np.concatenate(edges, axis=1)), ["node", "neighbour"])
-
-
 def _confirmed(edges: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The edges ``(node, neighbour)`` whose texts are similar enough, word for word."""
 

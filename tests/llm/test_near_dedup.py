@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyard.llm import near_dedup, queries
+from tallyard.llm import near_dedup, outsiders, queries
 from tallyard.llm.minhash import Similarity, Sketcher, possible_partners
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns, words
@@ -66,7 +66,7 @@ def test_sample_documents(spark, data_root):
 
 
 def test_chains_ties_and_a_hot_family_at_the_threshold(spark, rng, monkeypatch, as_on_a_cluster):
-    monkeypatch.setattr(near_dedup, "TILE_MEMBERS", 25)
+    monkeypatch.setattr(outsiders, "TILE_MEMBERS", 10)
     monkeypatch.setattr(near_dedup, "PAIRS_PER_TASK", 20)
     base, ribbon, border = prose(rng, 100), words(rng, 400), words(rng, 101)
     texts = [edited(rng, base, rng.sample(range(100), rng.randint(2, 5))) for _ in range(150)]
@@ -86,6 +86,23 @@ def test_members_are_linked_even_if_neither_resembles_the_hub(spark, rng, monkey
     assert Counter(rows_of(found)) == by_brute_force(rows, 5)
 
 
+def test_a_crowd_that_only_shares_a_passage_is_ruled_out_before_the_tiles(spark, rng, monkeypatch):
+    tiled, in_tiles = [], outsiders._in_tiles
+
+    def recording_tiles(members):
+        tiled.append(members.count())
+        return in_tiles(members)
+
+    monkeypatch.setattr(outsiders, "_in_tiles", recording_tiles)
+    monkeypatch.setattr(outsiders, "TILE_MEMBERS", 3)
+    passage = prose(rng, 100)
+    texts = [f"{passage} {prose(rng, 20)}" for _ in range(200)]
+    rows = list(enumerate(texts + [text + " more" for text in texts[:50]]))
+    found = near_dedup.find_near_duplicates(documents(spark, rows))
+    assert Counter(rows_of(found)) == by_brute_force(rows, 5)
+    assert tiled[0] < 20
+
+
 def test_odd_rows(spark, rng):
     long = prose(rng, 150_000)
     cases = [
