@@ -25,6 +25,7 @@ from tallyard.scratch import checkpoint
 
 # What a sender gathers before it sends, and about what an owner receives.
 FINGERPRINTS_PER_TASK = 4_000_000
+COPIES_PER_TASK = 10_000
 
 
 def find_exact_duplicates(docs: DataFrame, false_alarm_rate: float = 0.001) -> DataFrame:
@@ -67,7 +68,7 @@ def _verified_copies(docs: DataFrame, false_alarm_rate: float) -> DataFrame:
         .agg(F.max("key.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    verified = salted_join(suspects, groups, ["fingerprint", "text"])
+    verified = salted_join(suspects, groups, ["fingerprint", "text"], "inner", COPIES_PER_TASK)
     return verified.select("key", "keep_id", "group_size")
 
 
