@@ -16,7 +16,7 @@ from tallyard.llm.piece_model import SPACE_MARK, PieceModel
 
 # The more text is taken at once, the more of its words are repeats that need no work.
 _TEXT_BYTES = 8 * 1024**2
-_LATTICE_BYTES = 256 * 1024
+_LATTICE_BYTES = 128 * 1024
 _SECTION_PIECES = 16
 
 
@@ -30,6 +30,8 @@ class Transfer(NamedTuple):
 def best_paths(model: PieceModel, texts: pa.Array) -> pa.Array:
     """The ids along the best path through each text; unknown characters fall back on bytes."""
     parts = [_encode_slice(model, texts[part]) for part in slices(texts, _TEXT_BYTES)]
+    # Arrow's allocator would otherwise keep the working memory for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
     return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
 

@@ -13,7 +13,7 @@ from tallyard.operators.joins import lookup
 from tallyard.scratch import checkpoint
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 8 * 1024**2
+ARROW_BATCH_BYTES = 4 * 1024**2
 
 
 def whole_text() -> Column:
