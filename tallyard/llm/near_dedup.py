@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyard.llm.arrays import exact_shingles
 from tallyard.llm.minhash import SKETCH_SCHEMA, Similarity, Sketcher
 from tallyard.llm.outsiders import outsider_edges
-from tallyard.llm.rows import row_key, texts_of, whole_text, without_copies
+from tallyard.llm.rows import limit_arrow_batches, row_key, texts_of, whole_text, without_copies
 from tallyard.operators.components import connected_components
 from tallyard.operators.joins import lookup, salted_join
 from tallyard.scratch import checkpoint
@@ -41,6 +41,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    limit_arrow_batches(docs.sparkSession)
     rows = _sketched_rows(docs, similarity)
     nodes = rows.where(F.col("node") == F.col("key.doc_id"))
     members = _shared_buckets(nodes)
