@@ -8,7 +8,6 @@ every step, which shrinks even a plain chain by a constant factor (Bögeholz, Br
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,26 +27,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are strings or integers, and not null. A component is named after one of its nodes, which
     one is not specified.
     """
-    return _contract(edges.select("node", "neighbour"), step=0)
+    return _contract(edges.select("node", "neighbour").distinct(), step=0)
 
 
 def _contract(edges: DataFrame, step: int) -> DataFrame:
-    edges = checkpoint(edges.distinct())
+    edges = checkpoint(edges)
     num_edges = edges.count()
     if not num_edges:
         return edges.toDF("node", "component").limit(0)
 
-    # Ranges keep the edges of an ordinary node together and split those of a hub.
+    # No table of a step is much larger than its edges, so none needs more tasks than slices.
     slices = max(FEWEST_SLICES, math.ceil(num_edges / EDGES_PER_SLICE))
-    both_ways = edges.union(edges.select("neighbour", "node"))
-    sliced = both_ways.repartitionByRange(slices, "node", "neighbour")
+    merged = _merge_within_slices(_sliced(edges.coalesce(slices), slices, step), step)
     # A node has at most one row per slice here.
     chosen = F.min("component").over(Window.partitionBy("node"))
-    names = checkpoint(_merge_within_slices(sliced, step).withColumn("chosen", chosen).distinct())
+    names = checkpoint(merged.withColumn("chosen", chosen).distinct().coalesce(slices))
 
     is_chosen = F.col("component") == F.col("chosen")
     links = names.where(~is_chosen).select("component", "chosen").toDF("node", "neighbour")
-    renamed = _contract(links, step + 1).toDF("chosen", "final")
+    renamed = _contract(links.distinct().coalesce(slices), step + 1).toDF("chosen", "final")
     return checkpoint(
         lookup(names.where(is_chosen), renamed, ["chosen"], "left").select(
             "node", F.coalesce("final", "chosen").alias("component")
@@ -55,12 +53,19 @@ def _contract(edges: DataFrame, step: int) -> DataFrame:
     )
 
 
+def _sliced(edges: DataFrame, slices: int, step: int) -> DataFrame:
+    """Each edge with the ``slice`` of either end. The edges of a hub are spread over all slices."""
+    both_ways = edges.union(edges.select("neighbour", "node"))
+    # There are at most eight hubs per slice, few enough to broadcast.
+    hubs = both_ways.groupBy("node").count().where(F.col("count") > EDGES_PER_SLICE / 4)
+    salt = F.when(F.col("count").isNotNull(), F.col("neighbour"))
+    own_slice = F.pmod(F.xxhash64(F.lit(step), "node", salt), F.lit(slices)).alias("slice")
+    return both_ways.join(F.broadcast(hubs), "node", "left").select("node", "neighbour", own_slice)
+
+
 def _merge_within_slices(sliced: DataFrame, step: int) -> DataFrame:
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = [batch.to_numpy().ravel() for batch in batches]
-        if not ends:
-            return
-        codes, nodes = pd.factorize(np.concatenate(ends))
+    def merge(edges: pd.DataFrame) -> pd.DataFrame:
+        codes, nodes = pd.factorize(edges[["node", "neighbour"]].to_numpy().ravel())
         by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(step)))
         nodes, pairs = nodes[by_hash], np.argsort(by_hash)[codes].reshape(-1, 2)
         root = np.arange(len(nodes))
@@ -70,7 +75,7 @@ def _merge_within_slices(sliced: DataFrame, step: int) -> DataFrame:
                 root = root[root]
             pairs = root[pairs]
             pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+        return pd.DataFrame({"node": nodes, "component": nodes[root]})
 
     kind = sliced.schema["node"].dataType.simpleString()
-    return sliced.mapInPandas(merge, f"node {kind}, component {kind}")
+    return sliced.groupBy("slice").applyInPandas(merge, f"node {kind}, component {kind}")
