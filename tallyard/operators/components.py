@@ -19,6 +19,7 @@ from tallyard.scratch import checkpoint
 
 EDGES_PER_SLICE = 500_000
 FEWEST_SLICES = 4
+SMALLEST_HUB = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def _contract(edges: DataFrame, step: int) -> DataFrame:
 
     # No table of a step is much larger than its edges, so none needs more tasks than slices.
     slices = max(FEWEST_SLICES, math.ceil(num_edges / EDGES_PER_SLICE))
-    merged = _merge_within_slices(_sliced(edges.coalesce(slices), slices, step), step)
+    merged = _merge_within_slices(_sliced(edges.coalesce(slices), num_edges, slices, step), step)
     # A node has at most one row per slice here.
     chosen = F.min("component").over(Window.partitionBy("node"))
     names = checkpoint(merged.withColumn("chosen", chosen).distinct().coalesce(slices))
@@ -53,11 +54,12 @@ def _contract(edges: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _sliced(edges: DataFrame, slices: int, step: int) -> DataFrame:
+def _sliced(edges: DataFrame, num_edges: int, slices: int, step: int) -> DataFrame:
     """Each edge with the ``slice`` of either end. The edges of a hub are spread over all slices."""
     both_ways = edges.union(edges.select("neighbour", "node"))
-    # There are at most eight hubs per slice, few enough to broadcast.
-    hubs = both_ways.groupBy("node").count().where(F.col("count") > EDGES_PER_SLICE / 4)
+    # A hub would fill an eighth of a slice, so there are few enough to broadcast.
+    hub_degree = max(SMALLEST_HUB, 2 * num_edges / slices / 8)
+    hubs = both_ways.groupBy("node").count().where(F.col("count") >= hub_degree)
     salt = F.when(F.col("count").isNotNull(), F.col("neighbour"))
     own_slice = F.pmod(F.xxhash64(F.lit(step), "node", salt), F.lit(slices)).alias("slice")
     return both_ways.join(F.broadcast(hubs), "node", "left").select("node", "neighbour", own_slice)
