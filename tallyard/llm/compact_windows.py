@@ -25,6 +25,7 @@ from tallyard.llm.arrays import (
 )
 
 # Two windows with one min-hash: ``count`` spans from token ``first`` on, in either document.
+# ``voters`` has a bit for each hash function under which they are known to agree.
 LINK = np.dtype(
     [
         ("doc", "i8"),
@@ -33,7 +34,7 @@ LINK = np.dtype(
         ("source", "i8"),
         ("source_first", "i4"),
         ("source_count", "i2"),
-        ("function", "u1"),
+        ("voters", "u4"),
     ]
 )
 
@@ -63,8 +64,8 @@ class Passages:
     def __post_init__(self) -> None:
         if not 1 <= self.span < 2**15:
             raise ValueError("The shortest passage must have from 1 to 32,767 shingles.")
-        if not 1 <= self.votes <= self.hashes <= 64:
-            raise ValueError("Ask for at least one vote, out of at most 64 hashes.")
+        if not 1 <= self.votes <= self.hashes <= 32:
+            raise ValueError("Ask for at least one vote, out of at most 32 hashes.")
 
     @property
     def span(self) -> int:
@@ -80,10 +81,13 @@ class Passages:
 
     @property
     def window_type(self) -> np.dtype:
-        """``count`` spans from token ``first`` on; ``context`` has a bit of each token in them."""
+        """``count`` spans from token ``first`` on; ``context`` has a bit of each token in them.
+
+        Under the first hash function, each span also has its own fingerprint in ``prints``.
+        """
         place = [("doc", "i8"), ("first", "i4"), ("count", "i2")]
-        context = ("context", "u1", ((2 * self.span + 6) // 8,))
-        return np.dtype([("key", "u8"), ("function", "u1"), *place, context])
+        content = [("context", "u1", ((2 * self.span + 6) // 8,)), ("prints", "u2", (self.span,))]
+        return np.dtype([("key", "u8"), ("function", "u1"), *place, *content])
 
 
 def find_windows(doc_ids: np.ndarray, texts: pa.Array, passages: Passages) -> np.ndarray:
@@ -99,12 +103,16 @@ def find_windows(doc_ids: np.ndarray, texts: pa.Array, passages: Passages) -> np
         tokens = mix(tokens + GOLDEN)
         left, node, right = _wide_subtrees(tokens & ~_LOW_HALF | tie_breaks, offsets, span)
         first = np.maximum(left, node - span + 1)
-        windows = np.empty(len(node), passages.window_type)
+        windows = np.zeros(len(node), passages.window_type)
         windows["key"], windows["function"] = mix(tokens[node]), function
         windows["doc"], windows["first"] = doc_ids[owner[node]], position[first]
         windows["count"] = np.minimum(node, right - span) - first + 1
         places = first[:, None] + context_places
         windows["context"] = _next_eight_bits(tokens).take(places, mode="clip")
+        if function == 0:
+            windows["prints"] = _span_prints(tokens, first, windows["count"], span)
+            # In this order the unused prints lie together, and the shuffle compresses them away.
+            windows = windows[windows["count"].argsort()]
         found.append(windows)
     return np.concatenate(found)
 
@@ -113,7 +121,7 @@ def split_hot_windows(windows: np.ndarray, hot_keys: np.ndarray, span: int) -> n
     """Re-key the windows of one batch whose min-hash is too frequent to meet in one task.
 
     They meet only their own batch under the min-hash. Across batches each of their spans is keyed
-    by its context as well, and only the batch's first document with that key sends it.
+    by its content as well, and only the batch's first document with that key sends it.
     """
     is_hot = np.isin(windows["key"], hot_keys)
     if not is_hot.any():
@@ -129,7 +137,7 @@ def split_hot_windows(windows: np.ndarray, hot_keys: np.ndarray, span: int) -> n
     spans = hot[owner[first]]
     spans["first"] += offset[first]
     spans["count"] = offset[last] - offset[first] + 1
-    spans["key"], spans["context"] = keys[first], 0
+    spans["key"], spans["context"], spans["prints"] = keys[first], 0, 0
     hot["key"] = mix(hot["key"] + hot["doc"][:1].astype(np.uint64) * GOLDEN)
     return np.concatenate([windows[~is_hot], hot, spans])
 
@@ -137,24 +145,31 @@ def split_hot_windows(windows: np.ndarray, hot_keys: np.ndarray, span: int) -> n
 def link_windows(windows: np.ndarray, passages: Passages) -> np.ndarray:
     """Link windows to earlier documents' windows with the same key, in stars and not in all pairs.
 
-    Each is linked to the first with its key, and for each of its spans to the first whose context
-    agrees there too. So a document that merely shares a phrase cannot hide the true source. Only
-    documents that have all but the outermost words of a span can, as few bits tell them apart.
+    Each is linked to the first with its key, and for each of its spans to the first whose content
+    agrees there too. So a document that has only part of a passage cannot hide the true source.
+    Spans with equal fingerprints are equal, and so agree under every hash function.
     """
     windows = _in_reading_order(windows[pd.Index(windows["key"]).duplicated(keep=False)])
+
+    def between_documents(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        return (later << 32 | earlier)[windows["doc"][earlier] < windows["doc"][later]]
+
     first_with_key = _first_equal(windows["key"])
-    crowded = np.flatnonzero(np.bincount(first_with_key)[first_with_key] > 2)
-    owner, _, keys = _span_keys(windows[crowded], passages.span)
+    by_key = between_documents(np.arange(len(windows)), first_with_key)
+    is_crowded = np.bincount(first_with_key)[first_with_key] > 2
+    examined = np.flatnonzero(is_crowded | (windows["function"] == 0))
+    owner, _, keys = _span_keys(windows[examined], passages.span)
     earlier = owner[_first_equal(keys)]
     changes = run_starts(owner, earlier)
-    later = np.concatenate([np.arange(len(windows)), crowded[owner[changes]]])
-    earlier = np.concatenate([first_with_key, crowded[earlier[changes]]])
-    pairs = pd.unique((later << 32 | earlier)[windows["doc"][earlier] < windows["doc"][later]])
+    by_span = between_documents(examined[owner[changes]], examined[earlier[changes]])
+    pairs = pd.unique(np.concatenate([by_key, by_span]))
 
     ours, theirs = windows[pairs >> 32], windows[pairs & 0xFFFFFFFF]
     links = np.empty(len(pairs), LINK)
-    links[["doc", "first", "count", "function"]] = ours[["doc", "first", "count", "function"]]
+    links[["doc", "first", "count"]] = ours[["doc", "first", "count"]]
     links[["source", "source_first", "source_count"]] = theirs[["doc", "first", "count"]]
+    links["voters"] = np.uint32(1) << ours["function"]
+    links["voters"][(ours["function"] == 0) & np.isin(pairs, by_span)] = 2**passages.hashes - 1
     return links[_share_a_run(ours["context"], theirs["context"], passages.shared_run)]
 
 
@@ -162,15 +177,13 @@ def join_intervals(links: np.ndarray, passages: Passages) -> pa.Table:
     """The ranges of words in which enough hash functions link the same two documents.
 
     A link is a rectangle of span starts, one side in each document. A sweep joins the rectangles
-    that overlap, and those with enough votes are merged into ranges. A source's range gets a
-    margin, as single context bits can misplace a span by a word or two in repetitive text.
+    that overlap, and those with enough votes are merged into ranges.
     """
     links = links[np.lexsort([links[name] for name in ("source_first", "first", "source", "doc")])]
-    voter = np.uint64(1) << links["function"]
-    voters = voter.copy()
+    voters = links["voters"].copy()
     for one, other in _overlapping(links):
-        voters[one] |= voter[other]
-        voters[other] |= voter[one]
+        voters[one] |= links["voters"][other]
+        voters[other] |= links["voters"][one]
     links = links[np.bitwise_count(voters) >= passages.votes]
 
     opens = run_starts(links["doc"], links["source"])
@@ -178,11 +191,10 @@ def join_intervals(links: np.ndarray, passages: Passages) -> pa.Table:
         opens[1:] |= np.abs(np.diff(links[side])) > 3 * passages.span
     opens = np.flatnonzero(opens)
     ranges = {"doc_id": links["doc"][opens], "source_id": links["source"][opens]}
-    for side, margin in (("", 0), ("source_", passages.shingle_words)):
+    for side in ("", "source_"):
         first, count = links[f"{side}first"], links[f"{side}count"]
-        end = first + count + passages.min_words - 1
-        ranges[f"{side}start"] = np.maximum(np.minimum.reduceat(first, opens) - margin, 0)
-        ranges[f"{side}end"] = np.maximum.reduceat(end, opens) + margin
+        ranges[f"{side}start"] = np.minimum.reduceat(first, opens)
+        ranges[f"{side}end"] = np.maximum.reduceat(first + count, opens) + passages.min_words - 1
     return pa.table(ranges)
 
 
@@ -211,11 +223,20 @@ def _next_eight_bits(tokens: np.ndarray) -> np.ndarray:
     return bits
 
 
+def _span_prints(tokens: np.ndarray, first: np.ndarray, count: np.ndarray, span: int) -> np.ndarray:
+    """Per window, 16 bits of a hash of each of its spans, padded with zeros."""
+    sums = np.cumsum(np.append(np.uint64(0), tokens))
+    prints = ((sums[span:] - sums[:-span]) >> 16).astype(np.uint16)
+    offsets = np.arange(span)
+    return prints.take(first[:, None] + offsets, mode="clip") * (offsets < count[:, None])
+
+
 def _span_keys(windows: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every span: its window, its offset in it, and a key of its min-hash and context."""
+    """For every span: its window, its offset in it, and a key of its min-hash and content."""
     owner, offset = spread(windows["count"])
-    context = windows["context"]
-    return owner, offset, mix(windows["key"][owner] + _bits(context, owner, offset, span))
+    bits = _bits(windows["context"], owner, offset, span)
+    prints = windows["prints"][owner, offset]
+    return owner, offset, mix(windows["key"][owner] + bits + prints * GOLDEN)
 
 
 def _bits(contexts: np.ndarray, rows: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:

@@ -102,9 +102,10 @@ def test_partial_copies_do_not_hide_a_source(spark, rng, monkeypatch, as_on_a_cl
     monkeypatch.setattr(substring_dedup, "WORDS_PER_BUNDLE", 500)
     common = words(rng, 80)
     shares = [common[:45], common[20:65], common[35:], *[common] * 90]
-    # Numbers on either side keep a share from growing by chance.
-    shares = [[str(number), *share, str(number)] for number, share in enumerate(shares)]
+    # Two documents go on alike for one more word than the crowd.
+    shares += [[*common, "further"]] * 2
     texts = [" ".join(words(rng, 30) + share + words(rng, 30)) for share in shares]
+    texts += ["ho " * 49 + word for word in words(rng, 9)]
     texts += ["ha " * 60 + "ho " * 70, "hi " * 20 + "ho " * 300 + "ha " * 200]
     result = remove_repeated_passages(documents(spark, enumerate(texts)))
     assert_all_verbatim_repeats_are_cut(dict(enumerate(texts)), result)
