@@ -1,30 +1,39 @@
-"""Shuffle small NumPy records in packets, at a fraction of the cost of a Spark row each."""
+"""Shuffle small NumPy records in packets, at a fraction of the cost of a Spark row each.
+
+A packet holds only the bytes of its records that are not zero, and a bitmap of their places.
+"""
 
 import numpy as np
 import pyarrow as pa
 
-from tallyard.llm.arrays import mix, run_starts
+from tallyard.llm.arrays import from_utf8, mix, run_starts, to_offsets, utf8
 
-PACKET_SCHEMA = "shard long, packet binary"
+PACKET_SCHEMA = "shard long, places binary, content binary"
 
 
 def pack(records: np.ndarray, field: str, shards: int) -> pa.RecordBatch:
-    """One packet for each shard that a hash of the 64-bit ``field`` sends records to.
-
-    Bytes are stored plane by plane, which lets the shuffle's compression remove constant ones.
-    """
+    """One packet for each shard that a hash of the 64-bit ``field`` sends records to."""
     shard = (mix(records[field].astype(np.uint64)) % np.uint64(shards)).view(np.int64)
     order = shard.astype(np.min_scalar_type(shards)).argsort(kind="stable")
     rows = records.view(np.uint8).reshape(-1, records.itemsize)[order]
-    starts = np.flatnonzero(run_starts(shard[order]))
-    packets = pa.array([part.T.tobytes() for part in np.split(rows, starts)[1:]], pa.binary())
-    return pa.record_batch({"shard": shard[order[starts]], "packet": packets})
+    bounds = np.append(np.flatnonzero(run_starts(shard[order])), len(rows))
+    is_used = rows != 0
+    places = np.packbits(is_used, axis=1)
+    sizes = np.bitwise_count(places).sum(axis=1)
+    return pa.record_batch(
+        {
+            "shard": shard[order[bounds[:-1]]],
+            "places": from_utf8(places.ravel(), bounds * places.shape[1]).cast(pa.binary()),
+            "content": from_utf8(rows[is_used], to_offsets(sizes)[bounds]).cast(pa.binary()),
+        }
+    )
 
 
 def unpack(packets: pa.Table, record_type: np.dtype) -> np.ndarray:
     """All the records of some packets."""
-    planes = [
-        np.frombuffer(packet.as_buffer(), np.uint8).reshape(record_type.itemsize, -1)
-        for packet in packets["packet"]
-    ]
-    return np.concatenate(planes, axis=1).T.copy().view(record_type).ravel()
+    places, content = (utf8(packets[name].combine_chunks())[0] for name in ("places", "content"))
+    size = record_type.itemsize
+    is_used = np.unpackbits(places.reshape(-1, (size + 7) // 8), axis=1, count=size).view(bool)
+    rows = np.zeros(is_used.shape, np.uint8)
+    rows[is_used] = content
+    return rows.view(record_type).ravel()
