@@ -111,7 +111,7 @@ def find_windows(doc_ids: np.ndarray, texts: pa.Array, passages: Passages) -> np
         windows["context"] = _next_eight_bits(tokens).take(places, mode="clip")
         if function == 0:
             windows["prints"] = _span_prints(tokens, first, windows["count"], span)
-            # In this order the unused prints lie together, and the shuffle compresses them away.
+            # Neighbours with equally many prints compress better in the shuffle.
             windows = windows[windows["count"].argsort()]
         found.append(windows)
     return np.concatenate(found)
