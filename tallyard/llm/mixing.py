@@ -34,6 +34,7 @@ TOPIC_KEYWORDS = {
 
 CELLS_PER_TASK = 200_000
 _SWEEPS_PER_CHECK = 4
+_WORD = r"[^\s\p{Punct}]+"
 
 
 @dataclass(frozen=True)
@@ -74,11 +75,12 @@ class Mixture:
 def weigh_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """For every row: ``doc_id``, its cell, ``n_tokens``, ``probability`` and ``sampled``.
 
-    Tokens are words between white space. No document is drawn twice: a value that cannot fill its
-    target is taken whole, and the others share what it leaves. Targets that contradict each other
-    are raked for ``max_sweeps``. A null source, language or topic is ``unknown``. Null and empty
-    texts have no tokens and are drawn like the rest of their cell. The draw is a hash of the seed,
-    id and text, so repeated rows share their fate. Other columns are ignored.
+    Tokens are the words between white space and punctuation. No document is drawn twice: a value
+    that cannot fill its target is taken whole, and the others share what it leaves. Targets that
+    contradict each other are raked for ``max_sweeps``. A null source, language or topic is
+    ``unknown``. Null and empty texts have no tokens and are drawn like the rest of their cell. The
+    draw is a hash of the seed, id and text, so repeated rows share their fate. Other columns are
+    ignored.
     """
     drawn = _drawn(docs, mixture)
     return drawn.select("row.doc_id", "cell.*", "n_tokens", "probability", "sampled")
@@ -90,22 +92,24 @@ def sample_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
 
 def _drawn(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    topic = F.col(mixture.topic_column) if mixture.topic_column else _topic(mixture.keywords)
-    values = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic}
+    row, words = F.col("row"), F.col("words")
+    topic = row[mixture.topic_column] if mixture.topic_column else _topic(words, mixture.keywords)
+    values = {"source": row["source"], "lang": row["lang"], "topic": topic}
     cell = [F.coalesce(v.cast("string"), F.lit(UNKNOWN)).alias(name) for name, v in values.items()]
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), row_key()), 11) / 2**53
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        evaluated_once(F.struct(*cell)).alias("cell"),
-        F.regexp_count(whole_text(), F.lit(r"\S+")).cast("long").alias("n_tokens"),
-        draw.alias("draw"),
+    split = evaluated_once(F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0))
+    rows = docs.select(F.struct("*").alias("row"), draw.alias("draw"), split.alias("words")).select(
+        "row",
+        "draw",
+        F.size(words).cast("long").alias("n_tokens"),
+        F.struct(*cell).alias("cell"),
     )
     cells = checkpoint(rows.groupBy("cell").agg(F.sum("n_tokens").cast("double").alias("tokens")))
     weighed = lookup(rows, _rake(cells, mixture), ["cell"])
     return weighed.withColumn("sampled", F.col("draw") < F.col("probability"))
 
 
-def _topic(keywords: Mapping[str, tuple[str, ...]]) -> Column:
+def _topic(text_words: Column, keywords: Mapping[str, tuple[str, ...]]) -> Column:
     def best(found: Column) -> Column:
         votes = [
             F.struct(
@@ -117,7 +121,6 @@ def _topic(keywords: Mapping[str, tuple[str, ...]]) -> Column:
         return F.when(F.size(found) > 0, F.array_max(F.array(*votes))["topic"])
 
     every_keyword = sorted({word for words in keywords.values() for word in words})
-    text_words = F.split(F.lower(whole_text()), r"[\s\p{Punct}]+")
     found = F.array_intersect(text_words, F.lit(every_keyword))
     # As the argument of a function, the costly search is evaluated once.
     return F.coalesce(F.transform(F.array(found), best)[0], F.lit(GENERAL_TOPIC))
