@@ -59,6 +59,28 @@ class BusiestClusterCharts:
         curve = self._charts.density(points)
         return curve.select("cluster_id", self._size, "point", "x", "density", expected)
 
+    def chart(self, points: int = 200) -> DataFrame:
+        """Both ``series`` in one table, each ``height`` in applications per bin.
+
+        A bar of the ``histogram`` spans ``lo`` to ``hi`` seconds. For a point of the ``density``
+        the two are equal.
+        """
+
+        def series(name: str, rows: DataFrame, position: str, lo: str, hi: str, height: str):
+            return rows.select(
+                "cluster_id",
+                "n",
+                F.lit(name).alias("series"),
+                F.col(position).alias("position"),
+                F.col(lo).alias("lo"),
+                F.col(hi).alias("hi"),
+                F.col(height).cast("double").alias("height"),
+            )
+
+        bars = series("histogram", self.histogram(), "bin", "lo", "hi", "count")
+        curve = series("density", self.density(points), "point", "x", "x", "expected_count")
+        return bars.union(curve)
+
 
 def duration_summary(timeline: DataFrame) -> DataFrame:
     """Per cluster, the exact shortest, median, mean, 95th-percentile and longest duration."""

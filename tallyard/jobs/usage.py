@@ -25,8 +25,7 @@ STATISTICS = "usage_stats.txt"
 BAR_CHART = "charts/applications_per_cluster.csv"
 HISTOGRAM = "charts/duration_histogram.csv"
 DENSITY = "charts/duration_density.csv"
-BUSIEST_HISTOGRAM = "charts/busiest_cluster_histogram.csv"
-BUSIEST_DENSITY = "charts/busiest_cluster_density.csv"
+BUSIEST_CHART = "charts/busiest_cluster_chart.csv"
 
 TIMELINE_SCHEMA = (
     "cluster_id string, application_id string, app_number string,"
@@ -36,6 +35,9 @@ SUMMARY_SCHEMA = (
     "cluster_id string, num_applications long,"
     " cluster_first_app timestamp, cluster_last_app timestamp"
 )
+CHART_SCHEMA = (
+    "cluster_id string, n long, series string, position int, lo double, hi double, height double"
+)
 
 
 class SavedUsage(NamedTuple):
@@ -82,6 +84,11 @@ def read_saved(spark: SparkSession, output: str) -> SavedUsage:
     )
 
 
+def read_busiest_chart(spark: SparkSession, output: str) -> DataFrame:
+    """Open the busiest cluster's chart data that :func:`run` or :func:`resume` saved."""
+    return read_csv(spark, join(output, BUSIEST_CHART), CHART_SCHEMA)
+
+
 def _write_charts(timeline: DataFrame, summary: DataFrame, output: str) -> None:
     bars = _busiest_first(summary).select("cluster_id", "num_applications")
     run_together(
@@ -102,12 +109,8 @@ def _write_all_clusters(timeline: DataFrame, output: str) -> None:
 
 
 def _write_busiest_cluster(timeline: DataFrame, output: str) -> None:
-    charts = BusiestClusterCharts(timeline)
-    run_together(
-        timeline.sparkSession,
-        lambda: write_csv(in_one_file(charts.histogram(), "bin"), output, BUSIEST_HISTOGRAM),
-        lambda: write_csv(in_one_file(charts.density(), "point"), output, BUSIEST_DENSITY),
-    )
+    chart = BusiestClusterCharts(timeline).chart()
+    write_csv(in_one_file(chart, F.desc("series"), "position"), output, BUSIEST_CHART)
 
 
 def _busiest_first(summary: DataFrame) -> DataFrame:

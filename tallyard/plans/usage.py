@@ -9,6 +9,15 @@ from tallyard.plans.sql_terms import LOGS, TIMELINE, half_even
 from tallyard.scratch import checkpoint, new_folder
 from tallyard.sources.tables import container_logs, location
 
+# The log durations `z` of the cluster with the most applications.
+_BUSIEST = """
+measured AS (
+    SELECT cluster_id, log10(app_sec) AS z FROM timeline
+    WHERE app_sec > 0 AND cluster_id = (
+        SELECT cluster_id FROM timeline GROUP BY cluster_id ORDER BY count(*) DESC, 1 LIMIT 1
+    )
+)"""
+
 # The bins of the values `z` in `measured`, and the count of each cluster in each of them.
 _HISTOGRAM = """
 axis AS (
@@ -175,13 +184,7 @@ def busiest_cluster_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BUSIEST_CLUSTER_DURATIONS_SQL = f"""
-WITH {LOGS}, {TIMELINE},
-measured AS (
-    SELECT cluster_id, log10(app_sec) AS z FROM timeline
-    WHERE app_sec > 0 AND cluster_id = (
-        SELECT cluster_id FROM timeline GROUP BY cluster_id ORDER BY count(*) DESC, 1 LIMIT 1
-    )
-), {_HISTOGRAM}
+WITH {LOGS}, {TIMELINE}, {_BUSIEST}, {_HISTOGRAM}
 SELECT * FROM histogram
 """
 
@@ -191,6 +194,35 @@ def busiest_cluster_density(spark: SparkSession, data_dir: str, points: int = 20
     return durations.BusiestClusterCharts(checkpoint(app_timeline(spark, data_dir))).density(points)
 
 
+def busiest_cluster_chart(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run the usage job and give the busiest cluster's saved chart: bars, curve and sample size."""
+    output = output or new_folder(spark, "usage")
+    usage_job.run(spark, location(data_dir, "container_logs"), output)
+    return usage_job.read_busiest_chart(spark, output)
+
+
+BUSIEST_CLUSTER_CHART_SQL = f"""
+WITH {LOGS}, {TIMELINE}, {_BUSIEST}, {_HISTOGRAM},
+grid AS (
+    SELECT n, width, point, low + (point - 1) * bins * width / 199 AS g,
+        (SELECT stddev_samp(z) FROM measured) * pow(n, -0.2) AS h
+    FROM axis, generate_series(1, 200) AS points (point) WHERE width > 0
+),
+curve AS (
+    SELECT cluster_id, n, point::INTEGER AS point, pow(10, g) AS x,
+        sum(width * exp(-pow((g - z) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS height
+    FROM measured, grid GROUP BY ALL
+)
+SELECT cluster_id, n, 'histogram' AS series, bin AS position, lo, hi, count::DOUBLE AS height
+FROM histogram
+UNION ALL
+SELECT cluster_id, n, 'density', point, x, x, CASE WHEN height < 1e-100 THEN 0 ELSE height END
+FROM curve
+"""
+
+
 def cluster_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster and day, count the applications started and active and their running time."""
     return usage.daily_usage(app_timeline(spark, data_dir))

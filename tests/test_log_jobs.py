@@ -12,7 +12,7 @@ from tallyard.session import default_settings
 from tallyard.sinks.stored_table import StoredTable
 from tallyard.streaming.timeline import AppTimeline
 from tests.builders import entry, files_in, lines_of, log_path, text_of, write_tree
-from tests.comparison import rows_of
+from tests.comparison import assert_same_result, rows_of
 from tests.running import run_command
 
 FILES = {
@@ -132,12 +132,22 @@ class TestUsageJob:
             log.unlink()
         assert run_command("usage", "--resume", "--output", output) == 0
         assert text_of(output / usage.HISTOGRAM).splitlines()[1].startswith("1700000000001,1,10.0,")
-        bins = list(csv.DictReader(io.StringIO(text_of(output / usage.BUSIEST_HISTOGRAM))))
-        assert [(row["n"], row["count"]) for row in bins] == [("2", "1"), ("2", "1")]
+        chart = list(csv.DictReader(io.StringIO(text_of(output / usage.BUSIEST_CHART))))
+        bins = [row for row in chart if row["series"] == "histogram"]
+        assert [(row["n"], row["height"]) for row in bins] == [("2", "1.0"), ("2", "1.0")]
         # Logarithms 1 and 2 have the bandwidth 0.61557; two bins of width 0.5 hold two of them.
-        curve = list(csv.DictReader(io.StringIO(text_of(output / usage.BUSIEST_DENSITY))))
+        curve = [row for row in chart if row["series"] == "density"]
         assert len(curve) == 200
-        assert float(curve[0]["expected_count"]) == pytest.approx(0.41065, abs=1e-5)
+        assert float(curve[0]["height"]) == pytest.approx(0.41065, abs=1e-5)
+
+    def test_resuming_repeats_the_chart_and_a_rerun_replaces_it(self, spark, store, output):
+        usage.run(spark, store, output)
+        first = usage.read_busiest_chart(spark, output).toArrow()
+        usage.resume(spark, output)
+        assert_same_result(usage.read_busiest_chart(spark, output), first)
+        usage.run(spark, f"{store}/*_0008/*.log", output)
+        one_bar = ("1700000000001", 1, "histogram", 1, 10.0, 10.0, 1.0)
+        assert rows_of(usage.read_busiest_chart(spark, output)) == [one_bar]
 
     def test_resuming_names_the_missing_file(self, spark, output, capsys):
         output.mkdir()
