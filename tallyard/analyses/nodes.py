@@ -1,22 +1,23 @@
-"""The worker machines: what ran on them, how full they got and how fast they are.
+"""The worker machines: what ran on them, how full they got, and how fast and sound they are.
 
 ``nodes`` is the inventory, with one row per ``host``. The logs may name hosts that it lacks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.analyses.parsing import (
     find_messages,
     in_applications,
     in_containers,
+    is_message,
     outline,
     time_span,
 )
 from tallyard.analyses.resources import configurations
 from tallyard.analyses.stages import STAGE_KEY, stage_durations
-from tallyard.analyses.tasks import finished_runs
-from tallyard.functions.messages import LAUNCH, REQUEST
+from tallyard.analyses.tasks import TASK_MESSAGES, finished_runs
+from tallyard.functions.messages import LAUNCH, REQUEST, TASK_FAILURE, TASK_FINISH
 from tallyard.functions.numbers import ratio
 from tallyard.functions.paths import container_application
 from tallyard.functions.positions import of_first_line
@@ -98,6 +99,63 @@ def slow_nodes(lines: DataFrame) -> DataFrame:
     )
 
 
+def failure_prone_nodes(lines: DataFrame) -> DataFrame:
+    """Per host, its failed and lost task tries against those that its applications explain.
+
+    A try is a task id in one file; it is *lost* if it neither finished nor failed. Each try is
+    expected to go wrong as often as all tries of its application do, so a ``failure_ratio`` well
+    above 1 points to the machine and not to the jobs. It is null if no failure is expected. Tries
+    in containers without a launch message are left out. Messages need no time, and repeats change
+    nothing.
+    """
+    counted = checkpoint(in_applications(_tries_and_launches(lines)))
+    is_launch = F.col("host").isNotNull()
+    sums = [F.sum(name).alias(name) for name in ("num_tries", "num_failed", "num_lost")]
+    went_wrong = F.sum(F.col("num_failed") + F.col("num_lost"))
+    # An application has one row per host by then, however many tries it made.
+    application = Window.partitionBy("application_id")
+    rate = went_wrong.over(application) / F.sum("num_tries").over(application)
+    expected = F.sum(F.col("num_tries") * F.col("rate"))
+    return (
+        in_containers(counted.where(~is_launch))
+        .groupBy("application_id", "container_id")
+        .agg(*sums)
+        .join(_first_launches(counted.where(is_launch), "host"), "container_id")
+        .groupBy("application_id", "host")
+        .agg(*sums)
+        .withColumn("rate", rate)
+        .groupBy("host")
+        .agg(
+            *sums,
+            F.count("*").alias("num_applications"),
+            expected.alias("expected_failures"),
+            F.try_divide(went_wrong, expected).alias("failure_ratio"),
+        )
+    )
+
+
+def _tries_and_launches(lines: DataFrame) -> DataFrame:
+    """In one scan: each file's launches, and in a row without ``host`` the counts of its tries."""
+    finished, failed = F.col("finished"), F.col("failed")
+    first_line = F.min("line_no").alias("line_no")
+    return (
+        find_messages(lines, {**dict.fromkeys(TASK_MESSAGES, ["tid"]), LAUNCH: LAUNCH.fields})
+        .groupBy("file_path", "tid", *LAUNCH.fields)
+        .agg(
+            first_line,
+            F.bool_or(is_message(TASK_FINISH)).alias("finished"),
+            F.bool_or(is_message(TASK_FAILURE)).alias("failed"),
+        )
+        .groupBy("file_path", *LAUNCH.fields)
+        .agg(
+            first_line,
+            F.count("*").alias("num_tries"),
+            F.count_if(~finished & failed).alias("num_failed"),
+            F.count_if(~finished & ~failed).alias("num_lost"),
+        )
+    )
+
+
 def _launches(lines: DataFrame) -> DataFrame:
     return find_messages(lines, {LAUNCH: LAUNCH.fields})
 

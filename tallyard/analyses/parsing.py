@@ -93,23 +93,26 @@ def is_message(message: Message) -> Column:
     return F.col("message") == message.name
 
 
-def outline(lines: DataFrame, *keep: Message) -> DataFrame:
+def outline(lines: DataFrame, *keep: Message, **earliest: Message) -> DataFrame:
     """Shrink the logs, in one scan, to their time spans and a few rare messages.
 
     Lines that may be one of the messages to ``keep`` stay, once each. The other lines of a file
     fold into one row with null ``line_no`` and ``value``. Every row has the ``start_time`` and
-    ``end_time`` of the lines that it stands for, null if none is timed.
+    ``end_time`` of the lines that it stands for, null if none is timed. For a message that is too
+    frequent to keep, a keyword in ``earliest`` names a column for its earliest time in those lines.
     """
     is_kept = any_of(message.may_occur() for message in keep)
+    firsts = [F.min(F.when(F.col(name), F.col("timestamp"))).alias(name) for name in earliest]
     return (
         lines.select(
             "file_path",
             F.when(is_kept, F.col("line_no")).alias("line_no"),
             F.when(is_kept, F.col("value")).alias("value"),
             log_timestamp().alias("timestamp"),
+            *(message.occurs().alias(name) for name, message in earliest.items()),
         )
         .groupBy("file_path", "line_no", "value")
-        .agg(*time_span("timestamp", "timestamp"))
+        .agg(*time_span("timestamp", "timestamp"), *firsts)
     )
 
 

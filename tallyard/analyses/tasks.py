@@ -22,7 +22,7 @@ from tallyard.functions.times import elapsed_seconds
 from tallyard.operators.quantiles import median, percentile, with_ranks
 from tallyard.operators.ranking import share_of
 
-_TASK_MESSAGES = (TASK_START, TASK_FINISH, TASK_FAILURE)
+TASK_MESSAGES = (TASK_START, TASK_FINISH, TASK_FAILURE)
 
 
 def task_runs(lines: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def task_runs(lines: DataFrame) -> DataFrame:
     within_line = F.when(is_message(TASK_START), 0).when(is_message(TASK_FINISH), 1).otherwise(2)
     position = F.col("line_no") * 3 + within_line
     runs = (
-        timed(find_messages(lines, dict.fromkeys(_TASK_MESSAGES, ["tid", *identity])))
+        timed(find_messages(lines, dict.fromkeys(TASK_MESSAGES, ["tid", *identity])))
         .groupBy("file_path", "tid")
         .agg(
             *(F.min_by(name, position).alias(name) for name in identity),
@@ -118,7 +118,7 @@ def task_retries(lines: DataFrame) -> DataFrame:
     task = ["stage", "stage_try", "task_index"]
     finished, failed = F.col("finished"), F.col("failed")
     return (
-        in_applications(find_messages(lines, dict.fromkeys(_TASK_MESSAGES, [*task, "tid"])))
+        in_applications(find_messages(lines, dict.fromkeys(TASK_MESSAGES, [*task, "tid"])))
         .groupBy("application_id", *task, "tid")
         .agg(
             F.bool_or(is_message(TASK_FINISH)).alias("finished"),

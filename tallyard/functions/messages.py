@@ -84,6 +84,10 @@ class Message:
         """A cheap substring test that every line with this message passes."""
         return as_column(line).contains(max(self._wording, key=len))
 
+    def occurs(self, line: ColumnOrName = "value") -> Column:
+        """Whether the line is this message."""
+        return self.may_occur(line) & as_column(line).rlike(self._capturing(self.fields[0]))
+
     def field_text(self, name: str, line: ColumnOrName = "value") -> Column:
         """A field as it is written; null or empty if the line is not this message."""
         return F.when(self.may_occur(line), F.regexp_extract(line, self._capturing(name), 1))

@@ -2,8 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.analyses import nodes, resources, sizing
-from tallyard.plans.sql_terms import CONFIGURATIONS, CONTAINER_ASKS, LAUNCHES, LOGS, RUNS, TIMELINE
+from tallyard.analyses import nodes, resources, sizing, startup
+from tallyard.plans.sql_terms import (
+    CONFIGURATIONS,
+    CONTAINER_ASKS,
+    LAUNCHES,
+    LOGS,
+    REQUESTS,
+    RUNS,
+    TASK_EVENTS,
+    TASK_STARTS,
+    TIMELINE,
+)
 from tallyard.sources.tables import container_logs, worker_nodes
 
 _FIRST_LAUNCHES = f"""{LAUNCHES},
@@ -87,6 +97,31 @@ LEFT JOIN (
 """
 
 
+def executor_startup_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long each executor took from request to launch, to its log and to its first task."""
+    return startup.startup_delays(container_logs(spark, data_dir))
+
+
+EXECUTOR_STARTUP_DELAYS_SQL = f"""
+WITH {LOGS}, {REQUESTS}, {LAUNCHES}, {TASK_STARTS},
+placed AS (
+    SELECT launched AS container_id, application_id, host, ts AS launch_time, file_path, line_no
+    FROM launches WHERE ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY launched ORDER BY file_path, line_no) = 1
+),
+asked AS (SELECT file_path, line_no, ts AS request_time FROM requests WHERE ts IS NOT NULL),
+booted AS (SELECT container_id, min(ts) AS boot_time FROM log_rows GROUP BY ALL),
+working AS (SELECT container_id, min(ts) AS task_time FROM task_starts GROUP BY ALL)
+SELECT container_id, application_id, host, launch_time,
+    date_diff('second', request_time, launch_time) AS allocation_sec,
+    date_diff('second', launch_time, boot_time) AS boot_sec,
+    date_diff('second', boot_time, task_time) AS first_task_sec
+FROM placed
+ASOF LEFT JOIN asked ON placed.file_path = asked.file_path AND placed.line_no > asked.line_no
+LEFT JOIN booted USING (container_id) LEFT JOIN working USING (container_id)
+"""
+
+
 def resource_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend executors, cores and memory for each application, with the evidence and reasons."""
     return sizing.recommend(sizing.observed_usage(container_logs(spark, data_dir)))
@@ -155,3 +190,27 @@ FROM (
 )
 JOIN first_launches USING (container_id) WHERE median_sec > 0 GROUP BY host
 """
+
+
+def failure_prone_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the hosts on which tasks fail more often than their applications explain."""
+    return nodes.failure_prone_nodes(container_logs(spark, data_dir))
+
+
+FAILURE_PRONE_NODES_SQL = f"""
+WITH {LOGS}, {TASK_EVENTS}, {_FIRST_LAUNCHES},
+tries AS (
+    SELECT file_path, tid, application_id, container_id,
+        bool_or(kind = 'finish') AS finished, bool_or(kind = 'failure') AS failed
+    FROM task_events WHERE application_id <> '' GROUP BY ALL
+)
+SELECT host, count(*) AS num_tries, count(*) FILTER (failed AND NOT finished) AS num_failed,
+    count(*) FILTER (NOT failed AND NOT finished) AS num_lost,
+    count(DISTINCT application_id) AS num_applications, sum(rate) AS expected_failures,
+    (num_failed + num_lost) / nullif(expected_failures, 0) AS failure_ratio
+FROM (
+    SELECT *, avg((NOT finished)::INTEGER) OVER (PARTITION BY application_id) AS rate
+    FROM tries JOIN first_launches USING (container_id)
+)
+GROUP BY host
+"""

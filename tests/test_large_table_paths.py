@@ -12,7 +12,9 @@ SIZE_DEPENDENT = [
     "daily_trip_metrics",
     "error_bursts",
     "exception_root_causes",
+    "executor_startup_delays",
     "executor_utilization",
+    "failure_prone_nodes",
     "first_error_context",
     "log_silences",
     "multiline_entries",
