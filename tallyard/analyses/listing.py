@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard.analyses.parsing import in_applications, with_application, with_cluster
 from tallyard.functions.line_sets import distinct_lines, line_word, sum_over_distinct_lines
-from tallyard.functions.numbers import total
+from tallyard.functions.numbers import or_zero, total
 from tallyard.functions.paths import app_number, is_log_file
 from tallyard.operators.ranking import top
 from tallyard.operators.running import with_preceding
@@ -52,6 +52,33 @@ def top_apps_by_files(listing: DataFrame, size: int = 5) -> DataFrame:
     return top(files_per_app(listing), size, F.desc("num_files"), "application_id")
 
 
+def folder_inventory(entries: DataFrame) -> DataFrame:
+    """Per folder of a store's own ``(folder, name, size_bytes)``, its files and their log bytes.
+
+    Rows without a name stand for the folder itself. A folder without log files has zeros.
+    """
+    log_size = F.when(is_log_file("name"), F.col("size_bytes"))
+    return entries.groupBy("folder").agg(
+        F.count("name").alias("num_files"),
+        F.count(log_size).alias("num_log_files"),
+        F.count_if(log_size == 0).alias("num_empty_logs"),
+        total(log_size).alias("log_bytes"),
+        or_zero(F.max(log_size)).alias("max_log_bytes"),
+    )
+
+
+def inventory_totals(folders: DataFrame) -> DataFrame:
+    """One row that sums up :func:`folder_inventory`; all zeros if there are no folders."""
+    return folders.agg(
+        F.count("*").alias("num_folders"),
+        total("num_log_files").alias("num_log_files"),
+        or_zero(F.avg("num_log_files")).alias("mean_log_files"),
+        or_zero(F.min("log_bytes")).alias("min_folder_bytes"),
+        or_zero(F.avg("log_bytes")).alias("mean_folder_bytes"),
+        or_zero(F.max("log_bytes")).alias("max_folder_bytes"),
+    )
+
+
 def app_number_gaps(listing: DataFrame) -> DataFrame:
     """The runs of application numbers for which a cluster has no file of any kind.
 

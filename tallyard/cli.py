@@ -15,7 +15,7 @@ from tallyard.analyses.applications import submissions
 from tallyard.analyses.sampling import UniformSample
 from tallyard.analyses.search import query_logs
 from tallyard.errors import TallyardError
-from tallyard.jobs import daily_trips, exports, levels, self_test, trip_quality, usage
+from tallyard.jobs import daily_trips, exports, inventory, levels, self_test, trip_quality, usage
 from tallyard.jobs.timeline_store import TimelineStore
 from tallyard.jobs.trip_store import TripStore
 from tallyard.models import submission, workloads
@@ -45,6 +45,7 @@ SCORERS = {
 SHOWN_ROWS = 60
 
 _LOGS = "a log store, a pattern of text logs, or a Parquet table of lines"
+_STORE = "the folder that holds the application_* folders"
 _TRIPS = "monthly Parquet files: a folder or a pattern"
 
 
@@ -110,6 +111,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     exports.ingest_log_store(spark, args.input, args.output, args.pattern, args.part)
 
 
+def _inventory(spark: SparkSession, args: Namespace) -> None:
+    """List every file of a log store, and count the files and bytes of each application folder."""
+    inventory.run(spark, args.input, args.output, args.hadoop_client)
+
+
 def _parse(spark: SparkSession, args: Namespace) -> None:
     """Store every line with its time, level, component and ids."""
     exports.save_parsed_logs(read_logs(spark, args.input), args.output)
@@ -238,10 +244,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--year", type=int, required=True)
     command.add_argument("--reissue", action="store_true", help="replace the input's months only")
 
-    command = add("ingest", _ingest, "the folder that holds the application_* folders")
+    command = add("ingest", _ingest, _STORE)
     command.add_argument("--pattern", default=TREE_PATTERN, help="the files to take in this run")
     command.add_argument("--part", default="all", help="the name under which they are stored")
 
+    command = add("inventory", _inventory, _STORE)
+    command.add_argument("--hadoop-client", action="store_true", help="list on one machine")
+
     add("parse", _parse, _LOGS)
     add("export", _export, _LOGS).add_argument("--text", default="ERROR")
     add("sql", _sql, _LOGS, must_write=False).add_argument("statement")

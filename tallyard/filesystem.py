@@ -52,6 +52,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def list_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders among the matches of a glob pattern."""
+    filesystem, path = _resolve(spark, pattern)
+    matches = filesystem.globStatus(path) or []
+    return [status.getPath().toString() for status in matches if status.isDirectory()]
+
+
 def list_files(spark: SparkSession, folders: str, names: str, prefix: str = "") -> list[File]:
     """The files in the matching ``folders`` whose names match ``names`` and start with ``prefix``.
 
