@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import any_of, evaluated_once
+from tallyard.functions.numbers import total
 from tallyard.llm.rows import row_key, whole_text
 from tallyard.operators.joins import lookup
-from tallyard.scratch import checkpoint
+from tallyard.scratch import checkpoint, new_folder
+from tallyard.sinks.files import write_table
 
 # The source is raked last, so its targets prevail where not all can be met.
 DIMENSIONS = ("topic", "lang", "source")
@@ -128,27 +130,44 @@ def _topic(text_words: Column, keywords: Mapping[str, tuple[str, ...]]) -> Colum
 
 def _rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """Each cell's ``probability``. Its ``weight`` may pass 1, but counts only up to 1."""
-    tasks = max(1, math.ceil(cells.count() / CELLS_PER_TASK))
-    cells = checkpoint(_with_targets(cells.select("*", "cell.*").coalesce(tasks), mixture))
+    num_cells, tokens = cells.agg(F.count("*"), total("tokens")).first()
+    tasks = max(1, math.ceil(num_cells / CELLS_PER_TASK))
+    cells = cells.select("*", "cell.*").coalesce(tasks)
+    crowded = [name for name in DIMENSIONS if tasks > 1 and _has_crowded_value(cells, name)]
+    cells = checkpoint(_with_targets(cells, mixture, mixture.token_share * tokens))
     probability = F.least("weight", F.lit(1.0))
-
-    def reached(dimension: str) -> Column:
-        return F.sum(F.col("tokens") * probability).over(Window.partitionBy(dimension))
+    expected_tokens = F.sum(F.col("tokens") * probability)
+
+    def with_reached(cells: DataFrame, dimension: str) -> DataFrame:
+        """Add the tokens that each cell's value has ``reached``. Crowds are summed in parts."""
+        if dimension not in crowded:
+            return cells.withColumn("reached", expected_tokens.over(Window.partitionBy(dimension)))
+        cells = checkpoint(cells.drop("reached"))
+        sums = cells.groupBy(dimension).agg(expected_tokens.alias("reached"))
+        # A checkpoint would keep the size estimate, and every further join would square it.
+        sums = write_table(sums, new_folder(cells.sparkSession, "raking"), dimension)
+        return lookup(cells, sums, [dimension])
 
     for _ in range(0, mixture.max_sweeps, _SWEEPS_PER_CHECK):
         cells = cells.coalesce(tasks)
         for dimension in DIMENSIONS * _SWEEPS_PER_CHECK:
-            factor = F.try_divide(f"{dimension}_target", reached(dimension))
-            cells = cells.withColumn("weight", F.col("weight") * F.coalesce(factor, F.lit(1.0)))
+            factor = F.coalesce(F.try_divide(f"{dimension}_target", "reached"), F.lit(1.0))
+            cells = with_reached(cells, dimension).withColumn("weight", F.col("weight") * factor)
         cells = checkpoint(cells)
-        misses = [F.abs(F.try_divide(reached(name), f"{name}_target") - 1) for name in DIMENSIONS]
-        missed = cells.coalesce(tasks).select(F.greatest(*misses).alias("miss"))
+        missed = cells.coalesce(tasks).withColumn("miss", F.lit(0.0))
+        for dimension in DIMENSIONS:
+            miss = F.abs(F.try_divide("reached", f"{dimension}_target") - 1)
+            missed = with_reached(missed, dimension).withColumn("miss", F.greatest("miss", miss))
         if missed.where(F.col("miss") > mixture.tolerance).isEmpty():
             break
     return cells.select("cell", probability.alias("probability"))
 
 
-def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
+def _has_crowded_value(cells: DataFrame, dimension: str) -> bool:
+    return not cells.groupBy(dimension).count().where(F.col("count") > CELLS_PER_TASK).isEmpty()
+
+
+def _with_targets(cells: DataFrame, mixture: Mixture, budget: float) -> DataFrame:
     """Add the tokens wanted for each of a cell's values, and the weight that raking starts from."""
     weights = {name: getattr(mixture, name).weights for name in DIMENSIONS}
     is_unwanted = any_of(
@@ -158,16 +177,15 @@ def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
     )
     stock = cells.withColumn("usable", F.when(is_unwanted, 0.0).otherwise(F.col("tokens")))
     for name in DIMENSIONS:
-        marginal = _marginal(stock, name, getattr(mixture, name), mixture.token_share)
-        cells = lookup(cells, marginal, [name])
+        cells = lookup(cells, _marginal(stock, name, getattr(mixture, name), budget), [name])
     is_scarce = any_of(F.col(f"{name}_is_scarce") for name in DIMENSIONS)
     start = F.when(is_unwanted, 0.0).when(is_scarce, math.inf).otherwise(mixture.token_share)
     return cells.withColumn("weight", start)
 
 
-def _marginal(cells: DataFrame, name: str, target: Target, token_share: float) -> DataFrame:
+def _marginal(cells: DataFrame, name: str, target: Target, budget: float) -> DataFrame:
     """Share the budget out by weight, with no value getting more than it has (water filling)."""
-    values = cells.groupBy(name).sum("tokens", "usable").toDF(name, "tokens", "stock")
+    values = checkpoint(cells.groupBy(name).agg(F.sum("usable").alias("stock")))
     if target.weights:
         given = F.map_from_arrays(
             F.lit(list(target.weights)), F.lit([float(w) for w in target.weights.values()])
@@ -176,16 +194,28 @@ def _marginal(cells: DataFrame, name: str, target: Target, token_share: float) -
     else:
         weight = F.pow("stock", target.exponent)
     values = values.withColumn("weight", F.when(F.col("stock") > 0, weight).otherwise(0.0))
-
-    everything = Window.partitionBy()
-    scarcest_first = Window.orderBy(F.try_divide("stock", "weight"), name)
-    budget = token_share * F.sum("tokens").over(everything)
-    taken_whole = F.sum("stock").over(scarcest_first) - F.col("stock")
-    weight_taken = F.sum("weight").over(scarcest_first) - F.col("weight")
-    level = F.try_divide(budget - taken_whole, F.sum("weight").over(everything) - weight_taken)
-    offered = F.coalesce(F.max("level").over(everything) * F.col("weight"), F.lit(0.0))
-    return values.withColumn("level", level).select(
+    offered = _water_level(values, budget) * F.col("weight")
+    return values.select(
         name,
         F.least("stock", offered).alias(f"{name}_target"),
         ((offered >= F.col("stock")) & (offered > 0)).alias(f"{name}_is_scarce"),
     )
+
+
+def _water_level(values: DataFrame, budget: float) -> float:
+    """The tokens per unit of ``weight`` that use up the budget, or else every value's ``stock``.
+
+    Each pass takes the values that fall short of the level whole, and raises the level to share
+    out what they leave (Michelot, 1986). It needs only sums, so the values are never sorted.
+    """
+    level, known_scarce = 0.0, -1
+    while True:
+        is_scarce = F.col("stock") <= level * F.col("weight")
+        scarce, taken_whole, open_weight = values.agg(
+            F.count_if(is_scarce),
+            total(F.when(is_scarce, F.col("stock"))),
+            total(F.when(~is_scarce, F.col("weight"))),
+        ).first()
+        if scarce <= known_scarce or not open_weight:
+            return level
+        level, known_scarce = max(level, (budget - taken_whole) / open_weight), scarce

@@ -7,7 +7,9 @@ import pytest
 
 from tallyard.llm import mixing, queries
 from tallyard.llm.mixing import Mixture, Target, sample_mixture, weigh_documents
+from tallyard.session import default_settings
 from tests.llm.corpora import documents, with_clashing_columns
+from tests.shuffles import measured
 
 
 def tokens_by(rows, dimension: str, factor: str | None = None) -> Counter:
@@ -59,6 +61,32 @@ def test_a_scarce_source_is_taken_whole_and_an_unnamed_one_left_out(spark):
     assert tokens_by(result, "source", "probability") == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(
+    ("token_share", "expected"),
+    [(0.0, [0, 0, 0, 0]), (0.5, [10, 27, 31, 32]), (1.0, [10, 27, 31, 132])],
+)
+def test_what_one_source_leaves_can_exhaust_the_next(spark, token_share, expected):
+    sizes = {"a": 10, "b": 27, "c": 31, "d": 132}
+    rows = [(size, "word " * size, "en", source) for source, size in sizes.items()]
+    mixture = Mixture(Target(exponent=0), token_share=token_share)
+    result = weigh_documents(documents(spark, rows), mixture).collect()
+    assert tokens_by(result, "source", "probability") == pytest.approx(dict(zip(sizes, expected)))
+
+
+def test_no_task_gets_all_sources_or_all_cells_of_a_language(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "CELLS_PER_TASK", 400)
+    rows = [(n, "x " * (5 + n % 5), "en" if n % 3 else "de", f"site {n}") for n in range(3_000)]
+    docs, mixture = documents(spark, rows).checkpoint(), Mixture(lang=Target(), token_share=0.3)
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with default_settings(spark, unmerged), measured(spark) as shuffled:
+        result = weigh_documents(docs, mixture).collect()
+    assert 0 < shuffled.largest_read < 500
+    stock = tokens_by(result, "source")
+    scale = 0.3 * stock.total() / sum(tokens**0.5 for tokens in stock.values())
+    wanted = {source: scale * tokens**0.5 for source, tokens in stock.items()}
+    assert tokens_by(result, "source", "probability") == pytest.approx(wanted)
+
+
 def test_sample_documents_follow_their_temperatures(spark, data_root):
     result = queries.source_mixture(spark, str(data_root / "sf0.1")).collect()
     for dimension, exponent in (("source", 0.5), ("lang", 0.7), ("topic", 0.9)):
