@@ -117,15 +117,18 @@ def find_windows(doc_ids: np.ndarray, texts: pa.Array, passages: Passages) -> np
     return np.concatenate(found)
 
 
-def split_hot_windows(windows: np.ndarray, hot_keys: np.ndarray, span: int) -> np.ndarray:
+def split_hot_windows(
+    windows: np.ndarray, hot_keys: np.ndarray, span: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Re-key the windows of one batch whose min-hash is too frequent to meet in one task.
 
     They meet only their own batch under the min-hash. Across batches each of their spans is keyed
-    by its content as well, and only the batch's first document with that key sends it.
+    by its content as well, and only the batch's first document with that key sends it. Returns the
+    windows, and the records of those spans.
     """
     is_hot = np.isin(windows["key"], hot_keys)
     if not is_hot.any():
-        return windows
+        return windows, windows[:0]
     hot = _in_reading_order(windows[is_hot])
     owner, offset, keys = _span_keys(hot, span)
     docs = hot["doc"][owner]
@@ -139,7 +142,18 @@ def split_hot_windows(windows: np.ndarray, hot_keys: np.ndarray, span: int) -> n
     spans["count"] = offset[last] - offset[first] + 1
     spans["key"], spans["context"], spans["prints"] = keys[first], 0, 0
     hot["key"] = mix(hot["key"] + hot["doc"][:1].astype(np.uint64) * GOLDEN)
-    return np.concatenate([windows[~is_hot], hot, spans])
+    return np.concatenate([windows[~is_hot], hot]), spans
+
+
+def relay_of(spans: np.ndarray, relays: int) -> int:
+    """Which of so many relays takes the hot spans of this batch."""
+    return int(mix(spans["doc"][:1].astype(np.uint64))[0]) % relays
+
+
+def of_first_documents(spans: np.ndarray) -> np.ndarray:
+    """What a relay passes on: for each key, the records of the first document that has it."""
+    spans = _in_reading_order(spans)
+    return spans[spans["doc"] == spans["doc"][_first_equal(spans["key"])]]
 
 
 def link_windows(windows: np.ndarray, passages: Passages) -> np.ndarray:

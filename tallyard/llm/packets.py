@@ -11,10 +11,11 @@ from tallyard.llm.arrays import from_utf8, mix, run_starts, to_offsets, utf8
 PACKET_SCHEMA = "shard long, places binary, content binary"
 
 
-def pack(records: np.ndarray, field: str, shards: int) -> pa.RecordBatch:
-    """One packet for each shard that a hash of the 64-bit ``field`` sends records to."""
-    shard = (mix(records[field].astype(np.uint64)) % np.uint64(shards)).view(np.int64)
-    order = shard.astype(np.min_scalar_type(shards)).argsort(kind="stable")
+def pack(records: np.ndarray, field: str, shards: range, salt: int = 0) -> pa.RecordBatch:
+    """One packet for each shard that a salted hash of the 64-bit ``field`` sends records to."""
+    hashes = mix(records[field].astype(np.uint64) + np.uint64(salt))
+    shard = (hashes % np.uint64(len(shards))).view(np.int64)
+    order = shard.astype(np.min_scalar_type(len(shards))).argsort(kind="stable")
     rows = records.view(np.uint8).reshape(-1, records.itemsize)[order]
     bounds = np.append(np.flatnonzero(run_starts(shard[order])), len(rows))
     is_used = rows != 0
@@ -22,7 +23,7 @@ def pack(records: np.ndarray, field: str, shards: int) -> pa.RecordBatch:
     sizes = np.bitwise_count(places).sum(axis=1)
     return pa.record_batch(
         {
-            "shard": shard[order[bounds[:-1]]],
+            "shard": shards.start + shard[order[bounds[:-1]]],
             "places": from_utf8(places.ravel(), bounds * places.shape[1]).cast(pa.binary()),
             "content": from_utf8(rows[is_used], to_offsets(sizes)[bounds]).cast(pa.binary()),
         }

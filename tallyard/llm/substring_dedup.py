@@ -5,9 +5,12 @@
    functions agree.
 3. Excerpts are cut from the sources and brought to the suspected documents, which verify them.
 
-A census beforehand finds the min-hashes of passages so common that they have to be split.
+A census beforehand finds the min-hashes of passages so common that they have to be split. Their
+copies meet within a batch first, then within a relay of batches, and only each relay's first meets
+those of the other relays.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +27,8 @@ from tallyard.llm.compact_windows import (
     find_windows,
     join_intervals,
     link_windows,
+    of_first_documents,
+    relay_of,
     split_hot_windows,
 )
 from tallyard.llm.packets import PACKET_SCHEMA, pack, unpack
@@ -37,6 +42,8 @@ TEXT_BYTES_PER_SHARD = 4 * 1024**2
 # holds less than a millionth of all windows.
 HOT_WINDOWS = 20_000
 HOT_KEYS = 1_000_000
+# A relay gets one record of a hot span from each of its batches: some 30,000 records, or 4 MB.
+TEXT_BYTES_PER_RELAY = 128 * 1024**3
 WORDS_PER_BUNDLE = 100_000
 
 _RANGES = "doc_id long, source_id long, start int, end int, source_start int, source_end int"
@@ -70,27 +77,44 @@ def _suspected_ranges(docs: DataFrame, passages: Passages) -> DataFrame:
         F.col("doc_id").cast("long"), valid_text().alias("text")
     )
     (size,) = texts.agg(total(F.octet_length("text"))).first()
-    shards = shard_count(docs.sparkSession, size, TEXT_BYTES_PER_SHARD)
+    shards = range(shard_count(docs.sparkSession, size, TEXT_BYTES_PER_SHARD))
+    relays = max(1, math.ceil(size / TEXT_BYTES_PER_RELAY))
+
+    def vote(packets: pa.Table) -> pa.Table:
+        return join_intervals(unpack(packets, LINK), passages)
+
+    return _links(texts, passages, shards, relays).groupBy("shard").applyInArrow(vote, _RANGES)
+
+
+def _links(texts: DataFrame, passages: Passages, shards: range, relays: int) -> DataFrame:
+    """Packets of links, sharded by document. A single relay has no others to pass spans on to."""
     hot_keys = _hot_keys(texts, passages)
+    span_shards = range(shards.stop, 2 * shards.stop) if relays > 1 else shards
 
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows in _windows(batches, passages):
-            yield pack(split_hot_windows(windows, hot_keys, passages.span), "key", shards)
+            windows, spans = split_hot_windows(windows, hot_keys, passages.span)
+            yield pack(windows, "key", shards)
+            if len(spans):
+                yield pack(spans, "key", span_shards, relay_of(spans, relays))
 
     def send_links(packets: pa.Table) -> pa.Table:
         links = link_windows(unpack(packets, passages.window_type), passages)
         return pa.table(pack(links, "doc", shards))
 
-    def vote(packets: pa.Table) -> pa.Table:
-        return join_intervals(unpack(packets, LINK), passages)
-
-    return (
-        texts.mapInArrow(send_windows, PACKET_SCHEMA)
-        .groupBy("shard")
-        .applyInArrow(send_links, PACKET_SCHEMA)
-        .groupBy("shard")
-        .applyInArrow(vote, _RANGES)
-    )
+    def send_links_and_spans(packets: pa.Table) -> pa.Table:
+        if packets["shard"][0].as_py() in shards:
+            return send_links(packets)
+        spans = of_first_documents(unpack(packets, passages.window_type))
+        return pa.concat_tables([send_links(packets), pa.table(pack(spans, "key", span_shards))])
+
+    windows = texts.mapInArrow(send_windows, PACKET_SCHEMA).groupBy("shard")
+    if relays == 1:
+        return windows.applyInArrow(send_links, PACKET_SCHEMA)
+    sent = checkpoint(windows.applyInArrow(send_links_and_spans, PACKET_SCHEMA))
+    holds_links = F.col("shard") < shards.stop
+    relayed = sent.where(~holds_links).groupBy("shard").applyInArrow(send_links, PACKET_SCHEMA)
+    return sent.where(holds_links).union(relayed)
 
 
 def _windows(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[np.ndarray]:

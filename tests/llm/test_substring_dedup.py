@@ -1,6 +1,7 @@
 """Passage dedup against planted passages and a table of all 50-word runs."""
 
 import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,13 @@ from tallyard.llm.compact_windows import (
     find_windows,
     join_intervals,
     link_windows,
+    of_first_documents,
+    relay_of,
     split_hot_windows,
 )
+from tallyard.llm.packets import pack
 from tallyard.llm.substring_dedup import remove_repeated_passages
+from tallyard.session import default_settings
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns, words
 
 
@@ -55,10 +60,37 @@ def test_windows_give_every_span_its_min_hash_once(rng):
 def test_hot_windows_of_different_batches_meet_once_per_span(rng):
     texts, passages = pa.array([prose(rng, 60)] * 100), Passages()
     batches = [find_windows(np.arange(100) + first, texts, passages) for first in (0, 100)]
-    one, other = (split_hot_windows(own, batches[0]["key"], passages.span) for own in batches)
+    split = (split_hot_windows(own, batches[0]["key"], passages.span) for own in batches)
+    one, other = map(np.concatenate, split)
     assert np.isin(one["key"], other["key"]).sum() == 11 * passages.hashes
 
 
+def test_relays_share_out_a_span_that_every_batch_has(rng):
+    text, passages = pa.array([prose(rng, 50)]), Passages(hashes=1, votes=1)
+    received = defaultdict(list)
+    for doc_id in range(400):
+        windows = find_windows(np.array([doc_id]), text, passages)
+        _, spans = split_hot_windows(windows, windows["key"], passages.span)
+        (shard,) = pack(spans, "key", range(10**6), relay_of(spans, 20))["shard"].to_pylist()
+        received[shard].append(spans)
+    passed_on = np.concatenate([of_first_documents(np.hstack(own)) for own in received.values()])
+    assert max(map(len, received.values())) < 40
+    assert len(passed_on) == 20 and 0 in passed_on["doc"]
+
+
+def test_no_repeat_is_lost_between_relays(spark, rng, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "HOT_WINDOWS", 10)
+    monkeypatch.setattr(substring_dedup, "TEXT_BYTES_PER_SHARD", 5_000)
+    monkeypatch.setattr(substring_dedup, "TEXT_BYTES_PER_RELAY", 20_000)
+    common = words(rng, 80)
+    shares = [common[:45], common[20:75], common, common, ["ho"] * 70] * 30
+    rng.shuffle(shares)
+    texts = [" ".join(words(rng, 30) + share + words(rng, 30)) for share in shares]
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        result = remove_repeated_passages(documents(spark, enumerate(texts)))
+        assert_all_verbatim_repeats_are_cut(dict(enumerate(texts)), result)
+
+
 def test_the_shortest_near_copies_are_suspected_and_shared_phrases_are_not(rng):
     texts, passages = [], Passages()
     for _ in range(500):
