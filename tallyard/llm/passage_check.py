@@ -24,7 +24,9 @@ class _Run(NamedTuple):
 def confirmed_passages(text: str, excerpts: list[dict], passages: Passages) -> list[dict]:
     """Compare ranges of a text's words with excerpts from their supposed sources.
 
-    The passages that hold come in order and do not overlap. Their ends are in code points.
+    The passages that hold come in order and do not overlap. Their ends are in code points. One that
+    adjoins the one before takes in the space between them, so that the text left is the same
+    whether a stretch is traced to one source or to several.
     """
     words = text.encode().lower().split()
     found = []
@@ -36,8 +38,10 @@ def confirmed_passages(text: str, excerpts: list[dict], passages: Passages) -> l
 
     confirmed = _without_overlaps(found)
     places = [word.span() for word in _WORD.finditer(text)] if confirmed else []
+    ends = {passage["end"]: places[passage["end"] - 1][1] for passage in confirmed}
     for passage in confirmed:
-        passage.update(start=places[passage["start"]][0], end=places[passage["end"] - 1][1])
+        start = ends.get(passage["start"], places[passage["start"]][0])
+        passage.update(start=start, end=ends[passage["end"]])
     return confirmed
 
 

@@ -128,6 +128,14 @@ def test_planted_passages_go_and_everything_else_stays(spark, rng):
     assert cut == [[], *([own] if goes else [] for own, goes in planted)]
 
 
+def test_the_text_left_does_not_depend_on_the_sources_named(spark, rng):
+    one, other = prose(rng, 60), prose(rng, 60)
+    texts = [one, other, f"a {one} {other} b", f"c {one} {other} d"]
+    rows = remove_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [passage.source_id for passage in rows[2].passages] == [0, 1]
+    assert [row.text for row in rows] == [one, other, "a  b", "c  d"]
+
+
 @pytest.mark.parametrize("hot_windows", [10, 20_000])
 def test_partial_copies_do_not_hide_a_source(spark, rng, monkeypatch, as_on_a_cluster, hot_windows):
     monkeypatch.setattr(substring_dedup, "HOT_WINDOWS", hot_windows)
