@@ -31,7 +31,7 @@ def test_slices_cover_a_batch_and_let_a_long_text_through():
 def test_packets_bring_equal_keys_together_and_lose_nothing():
     records = np.zeros(500, LINK)
     records["doc"], records["first"] = np.arange(500) % 37 - 9, np.arange(500)
-    packed = pa.table(packets.pack(records, "doc", 5))
+    packed = pa.table(packets.pack(records, "doc", range(5)))
     shards = [packets.unpack(packed.slice(row, 1), LINK) for row in range(len(packed))]
     assert sum(len(set(shard["doc"])) for shard in shards) == 37
     assert (np.sort(np.concatenate(shards), order="first") == records).all()
