@@ -145,6 +145,12 @@ def split_hot_windows(
     return np.concatenate([windows[~is_hot], hot]), spans
 
 
+def first_hot_windows(windows: np.ndarray, hot_keys: np.ndarray) -> np.ndarray:
+    """A batch's first window of each hot min-hash, which has its partners in other batches."""
+    hot = _in_reading_order(windows[np.isin(windows["key"], hot_keys)])
+    return hot[~pd.Index(hot["key"]).duplicated()]
+
+
 def relay_of(spans: np.ndarray, relays: int) -> int:
     """Which of so many relays takes the hot spans of this batch."""
     return int(mix(spans["doc"][:1].astype(np.uint64))[0]) % relays

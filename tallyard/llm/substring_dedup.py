@@ -25,6 +25,7 @@ from tallyard.llm.compact_windows import (
     LINK,
     Passages,
     find_windows,
+    first_hot_windows,
     join_intervals,
     link_windows,
     of_first_documents,
@@ -93,7 +94,9 @@ def _links(texts: DataFrame, passages: Passages, shards: range, relays: int) ->
 
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows in _windows(batches, passages):
+            firsts = first_hot_windows(windows, hot_keys)
             windows, spans = split_hot_windows(windows, hot_keys, passages.span)
+            spans = np.concatenate([spans, firsts])
             yield pack(windows, "key", shards)
             if len(spans):
                 yield pack(spans, "key", span_shards, relay_of(spans, relays))

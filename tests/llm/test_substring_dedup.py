@@ -91,6 +91,22 @@ def test_no_repeat_is_lost_between_relays(spark, rng, monkeypatch):
         assert_all_verbatim_repeats_are_cut(dict(enumerate(texts)), result)
 
 
+@pytest.mark.parametrize("hot_windows, relay_bytes", [(20_000, 10**9), (10, 10**9), (10, 20_000)])
+def test_near_copies_of_a_common_passage_go(spark, rng, monkeypatch, hot_windows, relay_bytes):
+    monkeypatch.setattr(substring_dedup, "HOT_WINDOWS", hot_windows)
+    monkeypatch.setattr(substring_dedup, "TEXT_BYTES_PER_RELAY", relay_bytes)
+    common = prose(rng, 80)
+    # Every batch but the first opens with an edited copy that has no 50 words intact.
+    texts = [common] * 4
+    for place in range(35, 45):
+        texts += [edited(rng, common, [place]), *[common] * 3]
+    docs = documents(spark, enumerate(texts)).coalesce(1).sortWithinPartitions("doc_id")
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        rows = remove_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [row.doc_id for row in rows if row.text] == [0]
+    assert rows[0].text == common
+
+
 def test_the_shortest_near_copies_are_suspected_and_shared_phrases_are_not(rng):
     texts, passages = [], Passages()
     for _ in range(500):
