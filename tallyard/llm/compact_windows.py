@@ -84,10 +84,11 @@ class Passages:
         """``count`` spans from token ``first`` on; ``context`` has a bit of each token in them.
 
         Under the first hash function, each span also has its own fingerprint in ``prints``.
+        A ``hot`` window does not meet all the others with its min-hash.
         """
         place = [("doc", "i8"), ("first", "i4"), ("count", "i2")]
         content = [("context", "u1", ((2 * self.span + 6) // 8,)), ("prints", "u2", (self.span,))]
-        return np.dtype([("key", "u8"), ("function", "u1"), *place, *content])
+        return np.dtype([("key", "u8"), ("function", "u1"), ("hot", "?"), *place, *content])
 
 
 def find_windows(doc_ids: np.ndarray, texts: pa.Array, passages: Passages) -> np.ndarray:
@@ -142,6 +143,7 @@ def split_hot_windows(
     spans["count"] = offset[last] - offset[first] + 1
     spans["key"], spans["context"], spans["prints"] = keys[first], 0, 0
     hot["key"] = mix(hot["key"] + hot["doc"][:1].astype(np.uint64) * GOLDEN)
+    hot["hot"] = True
     return np.concatenate([windows[~is_hot], hot]), spans
 
 
@@ -193,6 +195,23 @@ def link_windows(windows: np.ndarray, passages: Passages) -> np.ndarray:
     return links[_share_a_run(ours["context"], theirs["context"], passages.shared_run)]
 
 
+def mark_crowded(windows: np.ndarray, passages: Passages) -> np.ndarray:
+    """Link to itself each window that may be one of a pair which the stars leave out.
+
+    That takes three windows with one key, of which the pair shares a run, or a hot min-hash.
+    """
+    codes, _ = pd.factorize(windows["key"])
+    crowd = windows[(np.bincount(codes)[codes] > 2) & ~windows["hot"]]
+    owner, offset = spread(crowd["count"].astype(np.int64) + passages.span - passages.shared_run)
+    runs = crowd["key"][owner] + _bits(crowd["context"], owner, offset, passages.shared_run)
+    sharing = crowd[pd.unique(owner[pd.Index(runs).duplicated(keep=False)])]
+    places = np.concatenate([sharing, windows[windows["hot"]]])[["doc", "first", "count"]]
+    marks = np.empty(len(places), LINK)
+    marks[["doc", "first", "count"]] = marks[["source", "source_first", "source_count"]] = places
+    marks["voters"] = 2**passages.hashes - 1
+    return marks
+
+
 def join_intervals(links: np.ndarray, passages: Passages) -> pa.Table:
     """The ranges of words in which enough hash functions link the same two documents.
 

@@ -3,7 +3,7 @@
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import groupby
+from operator import sub
 from statistics import mode
 from typing import NamedTuple
 
@@ -33,7 +33,7 @@ def confirmed_passages(text: str, excerpts: list[dict], passages: Passages) -> l
     for excerpt in excerpts:
         offset = excerpt["start"]
         ours, theirs = words[offset : excerpt["end"]], excerpt["words"].split()
-        for start, end, similarity in _similar_ranges(ours, theirs, passages):
+        for start, end, similarity in similar_ranges(ours, theirs, passages):
             found.append((offset + start, offset + end, excerpt["source_id"], similarity))
 
     confirmed = _without_overlaps(found)
@@ -60,20 +60,24 @@ def _without_overlaps(found: list[tuple[int, int, int, float]]) -> list[dict]:
     return merged
 
 
-def _similar_ranges(
-    our_words: list[bytes], their_words: list[bytes], passages: Passages
+def similar_ranges(
+    our_words: list[bytes],
+    their_words: list[bytes],
+    passages: Passages,
+    tokens: tuple[list[int], list[int]] | None = None,
 ) -> Iterator[tuple[int, int, float]]:
     """Long ranges of our words that begin and end with shared shingles and are similar enough.
 
     From each run of shared shingles, the farthest run within two spans that qualifies is taken.
+    Both sides' hashed shingles, if given as ``tokens``, make for a quicker trial.
     """
     if len(our_words) < passages.min_words:
         return
     if _spaced(our_words) in _spaced(their_words):
         yield 0, len(our_words), 1.0
         return
-    ours = exact_shingles(our_words, passages.shingle_words)
-    theirs = exact_shingles(their_words, passages.shingle_words)
+    width = passages.shingle_words
+    ours, theirs = tokens or (exact_shingles(our_words, width), exact_shingles(their_words, width))
     runs = list(_shared_runs(ours, theirs))
     covered = 0
     for number, first in enumerate(runs):
@@ -109,8 +113,8 @@ def _spaced(words: list[bytes]) -> bytes:
 
 def _shared_runs(ours: list[tuple], theirs: list[tuple]) -> Iterator[_Run]:
     first_place = dict(zip(reversed(theirs), range(len(theirs) - 1, -1, -1)))
-    places = enumerate(map(first_place.get, ours))
-    for is_shared, run in groupby(places, key=lambda pair: pair[1] is not None):
-        if is_shared:
-            run = list(run)
-            yield _Run(run[0][0], run[-1][0] + 1, mode(there - here for here, there in run))
+    for run in re.finditer(b"\1+", bytes(map(first_place.__contains__, ours))):
+        start, end = run.span()
+        shifts = list(map(sub, map(first_place.get, ours[start:end]), range(start, end)))
+        is_even = shifts.count(shifts[0]) == len(shifts)
+        yield _Run(start, end, shifts[0] if is_even else mode(shifts))

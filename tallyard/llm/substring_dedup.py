@@ -4,6 +4,7 @@
 2. The links are shuffled by document, where an interval join keeps the ranges on which enough hash
    functions agree.
 3. Excerpts are cut from the sources and brought to the suspected documents, which verify them.
+4. Words that are left, but might be cut with another partner, are tried against all the others.
 
 A census beforehand finds the min-hashes of passages so common that they have to be split. Their
 copies meet within a batch first, then within a relay of batches, and only each relay's first meets
@@ -28,10 +29,12 @@ from tallyard.llm.compact_windows import (
     first_hot_windows,
     join_intervals,
     link_windows,
+    mark_crowded,
     of_first_documents,
     relay_of,
     split_hot_windows,
 )
+from tallyard.llm.hidden_sources import further_ranges
 from tallyard.llm.packets import PACKET_SCHEMA, pack, unpack
 from tallyard.llm.passage_check import confirmed_passages
 from tallyard.llm.rows import limit_arrow_batches, row_key, shard_count, texts_of, valid_text
@@ -61,9 +64,8 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     one id are not sources for each other, and each keeps its row. Other columns are ignored.
     """
     limit_arrow_batches(docs.sparkSession)
-    ranges = checkpoint(_suspected_ranges(docs, passages))
     rows = docs.select(row_key(), valid_text().alias("text"))
-    marked = lookup(rows, _verified(ranges, docs, passages), ["key"], "left", few_match=True)
+    marked = lookup(rows, _repeated(docs, passages), ["key"], "left", few_match=True)
     removed = F.aggregate("passages", F.lit(0), lambda chars, p: chars + p["end"] - p["start"])
     return marked.withColumn("passages", F.coalesce("passages", F.array())).select(
         "key.doc_id",
@@ -73,7 +75,23 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     )
 
 
+def _repeated(docs: DataFrame, passages: Passages) -> DataFrame:
+    """``(key, passages)`` of the texts with repeats. One with further sources is verified anew."""
+    suspected = checkpoint(_suspected_ranges(docs, passages))
+    is_crowded = F.col("doc_id") == F.col("source_id")
+    ranges = suspected.where(~is_crowded)
+    verified = checkpoint(_verified(ranges, docs, passages))
+    further = checkpoint(further_ranges(suspected.where(is_crowded), verified, docs, passages))
+    if further.isEmpty():
+        return verified
+    reopened = further.select("doc_id").distinct()
+    ranges = ranges.join(reopened, "doc_id", "left_semi").unionByName(further)
+    settled = verified.join(reopened, F.col("key.doc_id") == F.col("doc_id"), "left_anti")
+    return settled.union(_verified(checkpoint(ranges), docs, passages))
+
+
 def _suspected_ranges(docs: DataFrame, passages: Passages) -> DataFrame:
+    """The ranges to verify, and the crowded stretches as ranges that are their own source."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), valid_text().alias("text")
     )
@@ -102,7 +120,8 @@ def _links(texts: DataFrame, passages: Passages, shards: range, relays: int) ->
                 yield pack(spans, "key", span_shards, relay_of(spans, relays))
 
     def send_links(packets: pa.Table) -> pa.Table:
-        links = link_windows(unpack(packets, passages.window_type), passages)
+        windows = unpack(packets, passages.window_type)
+        links = np.concatenate([link_windows(windows, passages), mark_crowded(windows, passages)])
         return pa.table(pack(links, "doc", shards))
 
     def send_links_and_spans(packets: pa.Table) -> pa.Table:

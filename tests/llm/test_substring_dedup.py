@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tallyard.llm import queries, substring_dedup
-from tallyard.llm.arrays import GOLDEN, hash_shingles, mix, split_words
+from tallyard.llm.arrays import GOLDEN, exact_shingles, hash_shingles, mix, split_words
 from tallyard.llm.compact_windows import (
     Passages,
     find_windows,
@@ -43,6 +43,21 @@ def assert_all_verbatim_repeats_are_cut(texts: dict[int, str], result) -> None:
                 assert is_cut[[first for first, _ in places[start : start + 50]]].all()
 
 
+def repeated_words(texts: list[str]) -> set[tuple[int, int]]:
+    """``(doc, word)`` in 50-word runs that begin and end like an earlier run and resemble it."""
+    earlier, repeated = defaultdict(set), set()
+    for doc, text in enumerate(texts):
+        shingles = exact_shingles(text.encode().split(), 5)
+        spans = [shingles[start : start + 46] for start in range(len(shingles) - 45)]
+        for start, span in enumerate(spans):
+            ours = set(span)
+            if any(len(ours & own) / len(ours | own) >= 0.8 for own in earlier[span[0], span[-1]]):
+                repeated.update((doc, word) for word in range(start, start + 50))
+        for span in spans:
+            earlier[span[0], span[-1]].add(frozenset(span))
+    return repeated
+
+
 def test_windows_give_every_span_its_min_hash_once(rng):
     texts = pa.array([prose(rng, 900), "", prose(rng, 49), prose(rng, 50), "la la lu " * 400])
     windows = find_windows(np.arange(5), texts, Passages(hashes=1, votes=1))
@@ -167,6 +182,37 @@ def test_partial_copies_do_not_hide_a_source(spark, rng, monkeypatch, as_on_a_cl
     assert_all_verbatim_repeats_are_cut(dict(enumerate(texts)), result)
 
 
+@pytest.mark.parametrize("in_small_parts", [False, True])
+def test_partial_copies_do_not_hide_a_near_copy(spark, rng, monkeypatch, request, in_small_parts):
+    if in_small_parts:
+        request.getfixturevalue("as_on_a_cluster")
+        monkeypatch.setattr(substring_dedup, "HOT_WINDOWS", 2)
+        monkeypatch.setattr(substring_dedup, "TEXT_BYTES_PER_RELAY", 20_000)
+        monkeypatch.setattr("tallyard.llm.hidden_sources.TILE_CONTEXTS", 2)
+    texts, near_copies = [], []
+    for number in range(30):
+        whole = words(rng, 120 if number % 3 == 2 else 80)
+        passage, middle = " ".join(whole), len(whole) // 2
+        fragments = [" ".join(whole[start : start + 45]) for start in (0, 18, 35)]
+        heavy_edits = [edited(rng, passage, range(start, 80, 15)) for start in (0, 5, 10)]
+        halves = [" ".join(whole[start : start + 60]) for start in (0, 60)]
+        shares = [*(fragments, heavy_edits, halves)[number % 3], passage]
+        shares.append(edited(rng, passage, [middle]))
+        texts += [f"{prose(rng, 30)} {share} {prose(rng, 30)}" for share in shares]
+        near_copies.append((len(texts) - 1, 30 + middle))
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        rows = remove_repeated_passages(documents(spark, enumerate(texts))).collect()
+    cut = {
+        (row.doc_id, number)
+        for row in rows
+        for number, word in enumerate(re.finditer(r"\S+", texts[row.doc_id]))
+        if any(passage.start <= word.start() < passage.end for passage in row.passages)
+    }
+    assert len(rows) == len(texts)
+    assert sum(word in cut for word in near_copies) == len(near_copies)
+    assert cut == repeated_words(texts)
+
+
 def test_odd_rows(spark, rng):
     passage, refrain, long = prose(rng, 60), prose(rng, 60), prose(rng, 200_000)
     cases = [
