@@ -52,6 +52,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def name_expression(spark: SparkSession, names: str) -> str:
+    """A regular expression for the whole names that a glob pattern matches."""
+    return rf"(?s)^(?:{spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(names).pattern()})\z"
+
+
 def list_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders among the matches of a glob pattern."""
     filesystem, path = _resolve(spark, pattern)

@@ -3,7 +3,6 @@
 import re
 import uuid
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from tallyard.operators.joins import lookup
 from tallyard.scratch import new_folder
 from tallyard.sinks.files import SUCCESS_MARKER, write_table
 from tallyard.sources.files import open_files, read_parquet, require
+from tallyard.sources.store_listing import list_matching
 
 LINES_SCHEMA = "file_path string, line_no long, value string"
 LISTING_SCHEMA = "file_path string, size_bytes long, modified_at timestamp_ntz"
@@ -58,11 +58,9 @@ def read_log_tree(spark: SparkSession, root: str, pattern: str = TREE_PATTERN) -
 
 def list_log_files(spark: SparkSession, root: str, pattern: str = TREE_PATTERN) -> DataFrame:
     """List all files of a log store, empty ones too, with paths relative as above."""
-    found = filesystem.list_files(spark, *_folders_and_names(spark, filesystem.join(root, pattern)))
-    rows = [file._asdict() for file in found if _is_log(file.location)]
-    schema = pa.schema(zip(filesystem.File._fields, (pa.string(), pa.int64(), pa.int64())))
+    found = _log_files(spark, *_folders_and_names(spark, filesystem.join(root, pattern)))
     modified = F.timestamp_millis("modified_ms")
-    return spark.createDataFrame(pa.Table.from_pylist(rows, schema)).select(
+    return found.select(
         _below_root(F.col("location"), pattern).alias("file_path"),
         "size_bytes",
         F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),
@@ -105,17 +103,18 @@ def _folders_and_names(spark: SparkSession, pattern: str) -> tuple[str, str]:
     return folders, names
 
 
-def _is_log(location: str) -> bool:
-    name = location.rpartition("/")[2]
-    return not name.startswith(".") and name != SUCCESS_MARKER
+def _log_files(spark: SparkSession, folders: str, names: str, prefix: str = "") -> DataFrame:
+    name = F.substring_index("location", "/", -1)
+    files = list_matching(spark, folders, names, prefix)
+    return files.where(~name.startswith(".") & (name != SUCCESS_MARKER))
 
 
 def _scan(spark: SparkSession, pattern: str) -> DataFrame:
     """The ``file_path``, ``value`` and ``split``, a byte offset, of the matching files' lines."""
     folders, names = _folders_and_names(spark, pattern)
     lines = _with_path(open_files(spark, "text", folders, pathGlobFilter=names), _source_path())
-    underscored = filesystem.list_files(spark, folders, names, prefix="_")
-    if hidden := [file.location for file in underscored if _is_log(file.location)]:
+    underscored = _log_files(spark, folders, names, prefix="_")
+    if hidden := [file.location for file in underscored.collect()]:
         lines = lines.union(_scan_under_aliases(spark, hidden))
     if lines.isEmpty():
         require(spark, pattern)

@@ -6,11 +6,13 @@ files and names that start with an underscore.
 
 import logging
 import math
+from collections.abc import Callable
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyard import filesystem
@@ -20,6 +22,8 @@ FOLDER_PREFIX = "application_"
 FOLDERS_PER_TASK = 1_000
 
 _ENTRIES = pa.schema({"folder": pa.string(), "name": pa.string(), "size_bytes": pa.int64()})
+_DATED_ENTRIES = _ENTRIES.append(pa.field("modified_ms", pa.int64()))
+_FILES = pa.schema(zip(filesystem.File._fields, (pa.string(), pa.int64(), pa.int64())))
 _log = logging.getLogger(__name__)
 
 
@@ -45,6 +49,34 @@ def list_store(spark: SparkSession, root: str, hadoop_client: bool = False) -> D
     return _list_in_tasks(spark, store, base)
 
 
+def list_matching(spark: SparkSession, folders: str, names: str, prefix: str = "") -> DataFrame:
+    """The rows of :func:`filesystem.list_files`, listed by tasks if PyArrow can open the store."""
+    found, stores = filesystem.list_folders(spark, folders), {}
+
+    def locate(folder: str) -> tuple[fs.FileSystem, str]:
+        parent, _, name = folder.rpartition("/")
+        store, base = stores[parent]
+        return store, f"{base.rstrip('/')}/{name}"
+
+    try:
+        for parent, folder in {folder.rpartition("/")[0]: folder for folder in found}.items():
+            stores[parent] = arrow_store(spark, f"{parent}/")
+            store, path = locate(folder)
+            # This also fails where only Hadoop holds the credentials.
+            if store.get_file_info(path).type != fs.FileType.Directory:
+                raise NotADirectoryError(path)
+    except (pa.ArrowException, OSError) as error:
+        _log.warning("Listing %s on one machine, as PyArrow cannot open it: %s", folders, error)
+        rows = [file._asdict() for file in filesystem.list_files(spark, folders, names, prefix)]
+        return spark.createDataFrame(pa.Table.from_pylist(rows, _FILES))
+    name = F.col("name")
+    return (
+        _list_folders(spark, found, locate)
+        .where(name.startswith(prefix) & name.rlike(filesystem.name_expression(spark, names)))
+        .select(F.concat_ws("/", "folder", name).alias("location"), "size_bytes", "modified_ms")
+    )
+
+
 def arrow_store(spark: SparkSession, location: str) -> tuple[fs.FileSystem, str]:
     """PyArrow's client and path for an existing location, with the session's S3A settings."""
     conf = spark._jsparkSession.sessionState().newHadoopConf()
@@ -75,18 +107,28 @@ def _list_in_tasks(spark: SparkSession, store: fs.FileSystem, base: str) -> Data
         for entry in store.get_file_info(fs.FileSelector(base))
         if entry.type == fs.FileType.Directory and entry.base_name.startswith(FOLDER_PREFIX)
     ]
+    entries = _list_folders(spark, folders, lambda name: (store, f"{base.rstrip('/')}/{name}"))
+    return entries.select(*_ENTRIES.names)
+
 
+def _list_folders(
+    spark: SparkSession, folders: list[str], locate: Callable[[str], tuple[fs.FileSystem, str]]
+) -> DataFrame:
     def list_folders(batches):
         for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
-            entries = store.get_file_info(fs.FileSelector(f"{base.rstrip('/')}/{folder}"))
+            store, path = locate(folder)
+            entries = store.get_file_info(fs.FileSelector(path))
             files = [file for file in entries if file.is_file and file.base_name[0] != "."]
             names = [None, *(file.base_name for file in files)]
             sizes = [None, *(file.size for file in files)]
-            yield pa.record_batch([[folder] * len(names), names, sizes], schema=_ENTRIES)
+            times = [None, *(file.mtime_ns and file.mtime_ns // 10**6 for file in files)]
+            columns = [[folder] * len(names), names, sizes, times]
+            yield pa.record_batch(columns, schema=_DATED_ENTRIES)
 
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(len(folders) / FOLDERS_PER_TASK))
     dealt = spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
-    return dealt.repartition(tasks, "folder").mapInArrow(list_folders, from_arrow_schema(_ENTRIES))
+    schema = from_arrow_schema(_DATED_ENTRIES)
+    return dealt.repartition(tasks, "folder").mapInArrow(list_folders, schema)
 
 
 def _list_with_hadoop(spark: SparkSession, root: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Reading text logs, trip files and saved results."""
 
 import gzip
+import os
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyard import filesystem
 from tallyard.errors import MissingColumnError, MissingInputError
 from tallyard.jobs.exports import ingest_log_store
 from tallyard.plans.listing import corpus_inventory, listing_reconciliation
@@ -102,6 +104,19 @@ class TestTextLogs:
         listing = logs.list_log_files(spark, write_tree(tmp_path, {log_path(): ["one", "two"]}))
         assert rows_of(listing.drop("modified_at")) == [(log_path().removeprefix("/logs"), 8)]
 
+    def test_tasks_list_the_files_and_find_the_underscored(self, spark, tmp_path, monkeypatch):
+        files = {"a.log": [], "_b.log": ["one"], "c.log.old": ["no log"], ".d.log": ["hidden"]}
+        root = write_tree(tmp_path, {f"/logs/application_1/{n}": own for n, own in files.items()})
+        for name in files:
+            os.utime(f"{root}/application_1/{name}", (0, 86_400.25))
+        monkeypatch.setattr(filesystem, "list_files", lambda *_, **__: pytest.fail("Not in tasks"))
+        modified = datetime(1970, 1, 2, 0, 0, 0, 250_000)
+        assert rows_of(logs.list_log_files(spark, root)) == [
+            ("/application_1/_b.log", 4, modified),
+            ("/application_1/a.log", 0, modified),
+        ]
+        assert rows_of(logs.read_log_tree(spark, root)) == [("/application_1/_b.log", 1, "one")]
+
 
 class TestTripFiles:
     @pytest.fixture
