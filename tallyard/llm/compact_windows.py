@@ -9,6 +9,7 @@ its min-hash. Only about ``2 / span`` of the nodes have room for a span (Peng, W
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -91,31 +92,52 @@ class Passages:
         return np.dtype([("key", "u8"), ("function", "u1"), ("hot", "?"), *place, *content])
 
 
-def find_windows(doc_ids: np.ndarray, texts: pa.Array, passages: Passages) -> np.ndarray:
-    """The compact windows of some texts under every hash function."""
+class Placed(NamedTuple):
+    """The windows of one hash function, with ``first`` as a place among all texts' ``tokens``."""
+
+    tokens: np.ndarray
+    key: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+
+
+def place_windows(tokens: np.ndarray, offsets: np.ndarray, passages: Passages) -> Iterator[Placed]:
+    """Where the compact windows are under each hash function, without the cost of their content."""
     span = passages.span
-    tokens, offsets = hash_shingles(split_words(texts), passages.shingle_words)
-    owner, position = spread(np.diff(offsets))
+    _, position = spread(np.diff(offsets))
     # Equal hashes are ordered by a scattered position, which keeps repetitive text's tree shallow.
     tie_breaks = position.view(np.uint64) * _SCATTER & _LOW_HALF
-    context_places = 8 * np.arange(passages.window_type["context"].shape[0])
-    found = []
-    for function in range(passages.hashes):
+    for _ in range(passages.hashes):
         tokens = mix(tokens + GOLDEN)
         left, node, right = _wide_subtrees(tokens & ~_LOW_HALF | tie_breaks, offsets, span)
         first = np.maximum(left, node - span + 1)
-        windows = np.zeros(len(node), passages.window_type)
-        windows["key"], windows["function"] = mix(tokens[node]), function
-        windows["doc"], windows["first"] = doc_ids[owner[node]], position[first]
-        windows["count"] = np.minimum(node, right - span) - first + 1
+        yield Placed(tokens, mix(tokens[node]), first, np.minimum(node, right - span) - first + 1)
+
+
+def find_windows(doc_ids: np.ndarray, texts: pa.Array, passages: Passages) -> np.ndarray:
+    """The compact windows of some texts under every hash function."""
+    shingles, offsets = hash_shingles(split_words(texts), passages.shingle_words)
+    owner = np.arange(len(texts)).repeat(np.diff(offsets))
+    context_places = 8 * np.arange(passages.window_type["context"].shape[0])
+    found = []
+    for function, placed in enumerate(place_windows(shingles, offsets, passages)):
+        tokens, key, first, count = placed
+        windows = np.zeros(len(key), passages.window_type)
+        windows["key"], windows["function"], windows["count"] = key, function, count
+        windows["doc"], windows["first"] = doc_ids[owner[first]], first - offsets[owner[first]]
         places = first[:, None] + context_places
         windows["context"] = _next_eight_bits(tokens).take(places, mode="clip")
         if function == 0:
-            windows["prints"] = _span_prints(tokens, first, windows["count"], span)
+            windows["prints"] = _span_prints(tokens, first, windows["count"], passages.span)
             # Neighbours with equally many prints compress better in the shuffle.
-            windows = windows[windows["count"].argsort()]
+            windows = windows.take(windows["count"].argsort())
         found.append(windows)
-    return np.concatenate(found)
+    return concatenate_records(found)
+
+
+def concatenate_records(parts: list[np.ndarray]) -> np.ndarray:
+    """Join records as bytes, where NumPy would copy them field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
 
 
 def split_hot_windows(
@@ -171,7 +193,7 @@ def link_windows(windows: np.ndarray, passages: Passages) -> np.ndarray:
     agrees there too. So a document that has only part of a passage cannot hide the true source.
     Spans with equal fingerprints are equal, and so agree under every hash function.
     """
-    windows = _in_reading_order(windows[pd.Index(windows["key"]).duplicated(keep=False)])
+    windows = _in_reading_order(windows.compress(_is_repeated(windows["key"])))
 
     def between_documents(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         return (later << 32 | earlier)[windows["doc"][earlier] < windows["doc"][later]]
@@ -180,13 +202,13 @@ def link_windows(windows: np.ndarray, passages: Passages) -> np.ndarray:
     by_key = between_documents(np.arange(len(windows)), first_with_key)
     is_crowded = np.bincount(first_with_key)[first_with_key] > 2
     examined = np.flatnonzero(is_crowded | (windows["function"] == 0))
-    owner, _, keys = _span_keys(windows[examined], passages.span)
+    owner, _, keys = _span_keys(windows.take(examined), passages.span)
     earlier = owner[_first_equal(keys)]
     changes = run_starts(owner, earlier)
     by_span = between_documents(examined[owner[changes]], examined[earlier[changes]])
     pairs = pd.unique(np.concatenate([by_key, by_span]))
 
-    ours, theirs = windows[pairs >> 32], windows[pairs & 0xFFFFFFFF]
+    ours, theirs = windows.take(pairs >> 32), windows.take(pairs & 0xFFFFFFFF)
     links = np.empty(len(pairs), LINK)
     links[["doc", "first", "count"]] = ours[["doc", "first", "count"]]
     links[["source", "source_first", "source_count"]] = theirs[["doc", "first", "count"]]
@@ -201,10 +223,17 @@ def mark_crowded(windows: np.ndarray, passages: Passages) -> np.ndarray:
     That takes three windows with one key, of which the pair shares a run, or a hot min-hash.
     """
     codes, _ = pd.factorize(windows["key"])
-    crowd = windows[(np.bincount(codes)[codes] > 2) & ~windows["hot"]]
-    owner, offset = spread(crowd["count"].astype(np.int64) + passages.span - passages.shared_run)
-    runs = crowd["key"][owner] + _bits(crowd["context"], owner, offset, passages.shared_run)
-    sharing = crowd[pd.unique(owner[pd.Index(runs).duplicated(keep=False)])]
+    crowd = windows.compress((np.bincount(codes)[codes] > 2) & ~windows["hot"])
+    keys, counts, contexts = crowd["key"], crowd["count"].astype(np.int64), crowd["context"].copy()
+    # Equal windows share all their runs, so only one of them is compared with the others.
+    numbers = np.arange(len(crowd))
+    twin = _first_equal(keys + _bits(contexts, numbers, counts - 1, passages.span))
+    is_equal = (keys == keys[twin]) & (counts == counts[twin]) & (contexts == contexts[twin]).all(1)
+    shares = is_equal & (twin != numbers)
+    owner, offset = spread((counts + passages.span - passages.shared_run) * ~shares)
+    runs = keys[owner] + _bits(contexts, owner, offset, passages.shared_run)
+    shares[np.append(twin[shares], owner[_is_repeated(runs)])] = True
+    sharing = crowd.compress(shares)
     places = np.concatenate([sharing, windows[windows["hot"]]])[["doc", "first", "count"]]
     marks = np.empty(len(places), LINK)
     marks[["doc", "first", "count"]] = marks[["source", "source_first", "source_count"]] = places
@@ -280,7 +309,7 @@ def _span_keys(windows: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray,
 
 def _bits(contexts: np.ndarray, rows: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
     """Runs of context bits as integers; of a longer run, the first 56 bits."""
-    limbs = eight_bytes_at(contexts.ravel())[rows * contexts.shape[1] + (offsets >> 3)]
+    limbs = eight_bytes_at(contexts.ravel()).take(rows * contexts.shape[1] + (offsets >> 3))
     return limbs >> (offsets & 7).view(np.uint64) & np.uint64(2 ** min(length, 56) - 1)
 
 
@@ -301,7 +330,11 @@ def _share_a_run(ours: np.ndarray, theirs: np.ndarray, length: int) -> np.ndarra
 
 
 def _in_reading_order(windows: np.ndarray) -> np.ndarray:
-    return windows[np.lexsort((windows["first"], windows["doc"]))]
+    return windows.take(np.lexsort((windows["first"], windows["doc"])))
+
+
+def _is_repeated(keys: np.ndarray) -> np.ndarray:
+    return pd.Series(keys).duplicated(keep=False).to_numpy()
 
 
 def _first_equal(keys: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ that share no more than what is cut already have no open words, and cost linear
 import hashlib
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import accumulate, combinations_with_replacement, compress, groupby, islice
@@ -18,12 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyard.llm.arrays import hash_shingles, slices, split_words
-from tallyard.llm.compact_windows import Passages, find_windows
+from tallyard.functions.numbers import total
+from tallyard.llm.arrays import hash_shingles, slices, split_words, to_offsets
+from tallyard.llm.compact_windows import Passages, place_windows
+from tallyard.llm.packets import PACKET_SCHEMA, pack, pack_for, unpack
 from tallyard.llm.passage_check import similar_ranges
 from tallyard.llm.rows import row_key, shard_count, texts_of, valid_text
 from tallyard.operators.joins import lookup
@@ -31,6 +34,7 @@ from tallyard.scratch import checkpoint
 
 TILE_CONTEXTS = 2_000
 
+_BYTES_PER_BUNDLE = 2 * 1024**2
 _ROWS_AT_ONCE = 2_000
 _ROUNDING = 0.01
 # So few are tried sooner than they are ruled out.
@@ -48,6 +52,11 @@ _RANGES = pa.schema(
     dict.fromkeys(["doc_id", "source_id"], pa.int64())
     | dict.fromkeys(["start", "end", "source_start", "source_end"], pa.int32())
 )
+# A token, its ``number`` among a bundle's different ones, and its first and last holder there.
+_HELD = np.dtype(
+    [("token", "u8"), ("bundle", "i4"), ("number", "i4"), ("first_id", "i8"), ("last_id", "i8")]
+)
+_SHARED = np.dtype([("number", "i4"), ("first_id", "i8")])
 
 
 class _Context(NamedTuple):
@@ -69,8 +78,7 @@ def further_ranges(
     """
     stretches = _different(_stretches(crowded, verified, docs), ["words"], ["doc_id", "start"])
     stretches = checkpoint(stretches.withColumn("stretch", F.monotonically_increasing_id()))
-    rated = stretches.join(_shared_tokens(stretches, passages).hint("merge"), "stretch")
-    outlines = checkpoint(_flat_map(rated, lambda batch: _outlines(batch, passages), _OUTLINES))
+    outlines = checkpoint(_outlined(stretches, passages))
     wanted = lookup(outlines, _open_min_hashes(outlines), ["min_hash"], "left_semi", few_match=True)
     wanted = _different(wanted, ["min_hash", "digest"], ["doc_id", "stretch", "low", "high"])
     tiled = checkpoint(_in_tiles(checkpoint(wanted)))
@@ -105,12 +113,16 @@ def _stretches(crowded: DataFrame, verified: DataFrame, docs: DataFrame) -> Data
                 yield row["doc_id"], own.start, b" ".join(words[own]), flags
 
     wanted = crowded.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("wanted"))
+    by_key = F.map_from_entries(F.collect_list(F.struct("key", "passages")))
+    cut = verified.groupBy(F.col("key.doc_id").alias("doc_id")).agg(by_key.alias("cut"))
+    # The findings are joined first, which spares the texts a shuffle.
     texts = (
         texts_of(docs, crowded.select("doc_id"))
-        .join(wanted, "doc_id")
-        .select(row_key(), "doc_id", valid_text().alias("text"), "wanted")
+        .join(wanted.join(cut, "doc_id", "left"), "doc_id")
+        .withColumn("passages", F.try_element_at("cut", row_key()))
+        .select("doc_id", valid_text().alias("text"), "wanted", "passages")
     )
-    return _flat_map(texts.join(verified, "key", "left"), cut_out, _STRETCHES)
+    return _flat_map(texts, cut_out, _STRETCHES)
 
 
 def _different(rows: DataFrame, content: list[str], place: list[str]) -> DataFrame:
@@ -122,70 +134,106 @@ def _different(rows: DataFrame, content: list[str], place: list[str]) -> DataFra
     )
 
 
-def _shared_tokens(stretches: DataFrame, passages: Passages) -> DataFrame:
-    """Per stretch, the places of tokens ``shared`` with any document and ``seen`` in an earlier."""
-
-    @F.arrow_udf("array<long>")
-    def tokens_of(texts: pa.Array) -> pa.Array:
-        tokens, offsets = hash_shingles(split_words(texts), passages.shingle_words)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.view(np.int64))
-
-    tokens = stretches.select("stretch", "doc_id", tokens_of("words").alias("tokens"))
-    tokens = tokens.select("stretch", "doc_id", F.posexplode_outer("tokens").alias("at", "token"))
-    shared = (
-        tokens.groupBy("token")
-        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        .where(F.col("first_id") < F.col("last_id"))
-        .drop("last_id")
-    )
-    seen = F.when(F.col("first_id") < F.col("doc_id"), F.col("at"))
-    return (
-        lookup(tokens, shared, ["token"])
-        .groupBy("stretch")
-        .agg(F.collect_list("at").alias("shared"), F.collect_list(seen).alias("seen"))
-    )
-
+def _outlined(stretches: DataFrame, passages: Passages) -> DataFrame:
+    """The outlines of all windows, once each bundle of stretches knows which tokens are shared.
 
-def _outlines(batch: pa.RecordBatch, passages: Passages) -> Iterator[tuple]:
+    A bundle asks about each of its different tokens once, so a common token is no hot key.
+    """
+    (size,) = stretches.agg(total(F.octet_length("words"))).first()
+    shards = range(shard_count(stretches.sparkSession, size, _BYTES_PER_BUNDLE))
+
+    def ask(bundle: pa.Table) -> pa.Table:
+        tokens, offsets = _tokens(bundle["words"], passages)
+        ids = bundle["doc_id"].to_numpy().repeat(np.diff(offsets))
+        held, _ = _holders(tokens, ids, ids)
+        held["bundle"] = bundle["shard"][0].as_py()
+        return pa.table(pack(held, "token", shards))
+
+    def answer(packets: pa.Table) -> pa.Table:
+        asked = unpack(packets, _HELD)
+        held = np.take(*_holders(asked["token"], asked["first_id"], asked["last_id"]))
+        is_shared = held["first_id"] < held["last_id"]
+        shared, bundle = np.empty(len(asked), _SHARED), asked["bundle"].astype(np.int64)
+        shared["number"], shared["first_id"] = asked["number"], held["first_id"]
+        return pa.table(pack_for(shared.compress(is_shared), bundle[is_shared], shards))
+
+    def outline(bundle: pa.Table, packets: pa.Table) -> pa.Table:
+        rows = list(_outlines(bundle, unpack(packets, _SHARED), passages)) if len(packets) else []
+        return pa.Table.from_batches([_as_batch(rows, _OUTLINES)] if rows else [], _OUTLINES)
+
+    def bundles() -> GroupedData:
+        shard = F.pmod(F.xxhash64("stretch"), F.lit(len(shards)))
+        return stretches.withColumn("shard", shard).groupBy("shard")
+
+    questions = bundles().applyInArrow(ask, PACKET_SCHEMA).groupBy("shard")
+    answers = questions.applyInArrow(answer, PACKET_SCHEMA).groupBy("shard")
+    return bundles().cogroup(answers).applyInArrow(outline, from_arrow_schema(_OUTLINES))
+
+
+def _tokens(words: pa.ChunkedArray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+    words, width = words.combine_chunks(), passages.shingle_words
+    tokens, offsets = zip(*(hash_shingles(split_words(words[own]), width) for own in slices(words)))
+    return np.concatenate(tokens), to_offsets(np.concatenate(list(map(np.diff, offsets))))
+
+
+def _holders(
+    tokens: np.ndarray, first_ids: np.ndarray, last_ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The different tokens in order, with their first and last holders, and each token's number."""
+    different, numbers = np.unique(tokens, return_inverse=True)
+    held = np.zeros(len(different), _HELD)
+    held["token"], held["number"] = different, np.arange(len(different))
+    for name, ids, pick in (("first_id", first_ids, np.minimum), ("last_id", last_ids, np.maximum)):
+        held[name][numbers] = ids
+        pick.at(held[name], numbers, ids)
+    return held, numbers
+
+
+def _outlines(bundle: pa.Table, answers: np.ndarray, passages: Passages) -> Iterator[tuple]:
     """The context of each window: its words, less the ends that no other document has."""
-    for part in (batch[some] for some in slices(batch["words"])):
-        tokens, offsets = hash_shingles(split_words(part["words"]), passages.shingle_words)
-        windows = find_windows(np.arange(len(part)), part["words"], passages)
-        windows = windows[windows["doc"].argsort()]
-        bounds = np.searchsorted(windows["doc"], np.arange(1, len(part)))
-        tokens, windows = np.split(tokens, offsets[1:-1]), np.split(windows, bounds)
-        for row, own_tokens, own in zip(part.to_pylist(), tokens, windows):
-            shared, is_open = np.sort(row["shared"]), b""
-            if row["flags"]:
-                hopeful = _hopeful_words(own_tokens, row["seen"], passages)
-                is_open = (hopeful & np.frombuffer(row["flags"], bool)).tobytes()
-            limits = [own["first"], own["first"] + own["count"] + passages.span - 1]
-            first, end = np.searchsorted(shared, limits)
-            lows, ends = shared.take(first, mode="clip"), shared[end - 1] + 1
-            found = np.column_stack([own["key"].astype(np.int64), lows, ends])
-            has_room = (first < end) & (ends - lows >= passages.span)
-            for min_hash, low, end in found[has_room].tolist():
-                high = end + passages.shingle_words - 1
-                digest = hashlib.blake2b(own_tokens[low:end], digest_size=16).digest()
-                flags = is_open[low:high] if 1 in is_open[low:high] else None
-                yield min_hash, row["doc_id"], row["stretch"], low, high, digest, flags
-
-
-def _hopeful_words(tokens: np.ndarray, seen: list[int], passages: Passages) -> np.ndarray:
-    """Marks the words that would be in a passage if one source had all the ``seen`` tokens.
+    tokens, offsets = _tokens(bundle["words"], passages)
+    different, numbers = np.unique(tokens, return_inverse=True)
+    first_ids = np.full(len(different), nobody := np.iinfo(np.int64).max)
+    first_ids[answers["number"]] = answers["first_id"]
+    shared = np.flatnonzero(first_ids[numbers] < nobody)
+    is_seen = first_ids[numbers] < bundle["doc_id"].to_numpy().repeat(np.diff(offsets))
+
+    placed = (own[1:] for own in place_windows(tokens, offsets, passages))
+    keys, starts, counts = map(np.concatenate, zip(*placed))
+    first, end = np.searchsorted(shared, [starts, starts + counts + passages.span - 1])
+    lows, ends = shared.take(first, mode="clip"), shared[end - 1] + 1
+    owners = np.searchsorted(offsets, starts, "right") - 1
+    found = [owners, keys.view(np.int64), lows - offsets[owners], ends - offsets[owners]]
+    has_room = (first < end) & (ends - lows >= passages.span)
+
+    rows = bundle.select(["doc_id", "stretch", "flags"]).to_pylist()
+    for owner in np.unique(owners[has_room]):
+        row, own = rows[owner], slice(offsets[owner], offsets[owner + 1])
+        row["tokens"], row["is_open"] = tokens[own].data, b""
+        if row["flags"]:
+            hopeful = _hopeful_words(tokens[own], is_seen[own], passages)
+            row["is_open"] = (hopeful & np.frombuffer(row["flags"], bool)).tobytes()
+    for owner, min_hash, low, end in zip(*(column[has_room].tolist() for column in found)):
+        row, high = rows[owner], end + passages.shingle_words - 1
+        digest = hashlib.blake2b(row["tokens"][low:end], digest_size=16).digest()
+        flags = is_open if 1 in (is_open := row["is_open"][low:high]) else None
+        yield min_hash, row["doc_id"], row["stretch"], low, high, digest, flags
+
+
+def _hopeful_words(tokens: np.ndarray, is_seen: np.ndarray, passages: Passages) -> np.ndarray:
+    """Marks the words that would be in a passage if one source had all the tokens seen before.
 
     A passage begins and ends with such tokens, and the others count against its similarity. Those
     that repeat count only once in a set, and here not at all.
     """
     places = np.arange(len(tokens))
-    is_seen = np.isin(places, seen)
     _, kinds, counts = np.unique(tokens, return_inverse=True, return_counts=True)
     gains = np.where(is_seen, 1 - passages.similarity, -passages.similarity * (counts[kinds] == 1))
     sums = np.append(0, gains.cumsum())
     best_from_end = np.maximum.accumulate(np.where(is_seen, sums[1:], -np.inf)[::-1])
     ends = len(tokens) - np.searchsorted(best_from_end, sums[:-1] - _ROUNDING)
     ends = (ends + passages.shingle_words - 1) * (is_seen & (ends - places >= passages.span))
-    reach = np.maximum.accumulate(np.pad(ends, (0, passages.shingle_words - 1)))
+    reach = np.maximum.accumulate(np.append(ends, np.zeros(passages.shingle_words - 1, int)))
     return reach > np.arange(len(reach))
 
 
@@ -272,19 +320,21 @@ def _search(tile: list[_Context], passages: Passages) -> Iterator[tuple]:
         untried = (1 << bisect_left(sources, context.doc_id, key=lambda own: own.doc_id)) - 1
         untried = untried and untried & _around_open_words(held, is_open, passages)
         untried = untried and untried & _with_a_run(held, passages.shared_run)
+        ours, is_sifted = context.words.encode().split(), False
         while untried:
             bit = untried & -untried
             untried ^= bit
             source, before = sources[bit.bit_length() - 1], is_open.count(1)
-            ours, theirs = context.words.encode().split(), source.words.encode().split()
-            tokens = context.tokens, source.tokens
+            theirs, tokens = source.words.encode().split(), (context.tokens, source.tokens)
             for start, end, _ in similar_ranges(ours, theirs, passages, tokens):
                 is_open[start:end] = bytes(end - start)
             if is_open.count(1) < before:
                 our_range = context.start, context.start + len(ours)
                 their_range = source.start, source.start + len(theirs)
                 yield context.doc_id, source.doc_id, *our_range, *their_range
-                untried &= _around_open_words(held, is_open, passages)
+                untried, is_sifted = untried & _around_open_words(held, is_open, passages), False
+            elif untried.bit_count() > 2 and not is_sifted:
+                untried, is_sifted = _sifted(untried, context.tokens, held, is_open, passages), True
             elif untried.bit_count() > _FEW_SOURCES:
                 is_held = [own & bit for own in held]
                 if not _holds_enough(context.tokens, is_held, is_open, passages):
@@ -306,14 +356,37 @@ def _holds_enough(
     return False
 
 
+def _sifted(
+    sources: int, tokens: list[int], held: list[int], is_open: bytearray, passages: Passages
+) -> int:
+    """Those ``sources`` whose own tokens make an open word hopeful, all examined at once."""
+    size = (sources.bit_length() + 7) // 8
+    packed = b"".join((own & sources).to_bytes(size, "little") for own in (sources, *held))
+    bits = np.frombuffer(packed, np.uint8).reshape(-1, size)
+    numbers = np.flatnonzero(np.unpackbits(bits[0], bitorder="little"))
+    is_held = (bits[1:, numbers >> 3] & (1 << (numbers & 7)).astype(np.uint8)) > 0
+    is_single = np.array(list(map(Counter(tokens).get, tokens)))[:, None] == 1
+    gains = np.where(is_held, 1 - passages.similarity, -passages.similarity * is_single)
+    sums = gains.cumsum(axis=0)
+    best_later = np.maximum.accumulate(np.where(is_held, sums, -np.inf)[::-1])[::-1]
+    lasts = _earliest_lasts(len(held), is_open, passages)
+    before = np.where(is_held, sums - gains, np.inf)[: len(lasts)]
+    is_hopeful = (best_later[lasts] >= before - _ROUNDING).any(axis=0)
+    return sum(1 << number for number in numbers[is_hopeful].tolist())
+
+
 def _around_open_words(held: list[int], is_open: bytearray, passages: Passages) -> int:
     """The sources that hold the first and the last token of a long range with an open word."""
     held_later = list(accumulate(reversed(held), or_))[::-1]
-    sources = 0
-    for first in range(min(is_open.rfind(1), len(held) - passages.span) + 1):
-        last = max(first + passages.span, is_open.find(1, first) - passages.shingle_words + 2) - 1
-        sources |= held[first] & held_later[last]
-    return sources
+    lasts = _earliest_lasts(len(held), is_open, passages)
+    return reduce(or_, map(and_, held, map(held_later.__getitem__, lasts)), 0)
+
+
+def _earliest_lasts(tokens: int, is_open: bytearray, passages: Passages) -> list[int]:
+    """For each token from which a long range can reach an open word, the first that can end it."""
+    span, width = passages.span, passages.shingle_words
+    firsts = range(min(is_open.rfind(1), tokens - span) + 1)
+    return [max(first + span, is_open.find(1, first) - width + 2) - 1 for first in firsts]
 
 
 def _with_a_run(held: list[int], length: int) -> int:
@@ -331,6 +404,10 @@ def _flat_map(rows: DataFrame, rows_of: Callable, schema: pa.Schema) -> DataFram
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = (row for batch in batches for row in rows_of(batch))
         while some := list(islice(made, _ROWS_AT_ONCE)):
-            yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
+            yield _as_batch(some, schema)
 
     return rows.mapInArrow(convert, from_arrow_schema(schema))
+
+
+def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch(list(map(list, zip(*rows))), schema=schema)

@@ -14,7 +14,11 @@ PACKET_SCHEMA = "shard long, places binary, content binary"
 def pack(records: np.ndarray, field: str, shards: range, salt: int = 0) -> pa.RecordBatch:
     """One packet for each shard that a salted hash of the 64-bit ``field`` sends records to."""
     hashes = mix(records[field].astype(np.uint64) + np.uint64(salt))
-    shard = (hashes % np.uint64(len(shards))).view(np.int64)
+    return pack_for(records, (hashes % np.uint64(len(shards))).view(np.int64), shards)
+
+
+def pack_for(records: np.ndarray, shard: np.ndarray, shards: range) -> pa.RecordBatch:
+    """One packet for each shard, given every record's ``shard`` as a place among the ``shards``."""
     order = shard.astype(np.min_scalar_type(len(shards))).argsort(kind="stable")
     rows = records.view(np.uint8).reshape(-1, records.itemsize)[order]
     bounds = np.append(np.flatnonzero(run_starts(shard[order])), len(rows))

@@ -3,22 +3,16 @@
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from operator import sub
 from statistics import mode
-from typing import NamedTuple
+
+import numpy as np
 
 from tallyard.llm.arrays import exact_shingles
 from tallyard.llm.compact_windows import Passages
 
-_WORD = re.compile(r"\S+", re.ASCII)
-
-
-class _Run(NamedTuple):
-    """Shingles in a row that the source has too, most of them ``shift`` places further on."""
-
-    start: int
-    end: int
-    shift: int
+_RUN = re.compile(b"\1+")
 
 
 def confirmed_passages(text: str, excerpts: list[dict], passages: Passages) -> list[dict]:
@@ -37,14 +31,21 @@ def confirmed_passages(text: str, excerpts: list[dict], passages: Passages) -> l
             found.append((offset + start, offset + end, excerpt["source_id"], similarity))
 
     confirmed = _without_overlaps(found)
-    places = [word.span() for word in _WORD.finditer(text)] if confirmed else []
-    ends = {passage["end"]: places[passage["end"] - 1][1] for passage in confirmed}
+    places = _word_places(text if confirmed else "")
+    ends = {passage["end"]: int(places[passage["end"] - 1, 1]) for passage in confirmed}
     for passage in confirmed:
-        start = ends.get(passage["start"], places[passage["start"]][0])
+        start = ends.get(passage["start"], int(places[passage["start"], 0]))
         passage.update(start=start, end=ends[passage["end"]])
     return confirmed
 
 
+def _word_places(text: str) -> np.ndarray:
+    """A row for each word, with its start and its end in code points."""
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    return np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2)
+
+
 def _without_overlaps(found: list[tuple[int, int, int, float]]) -> list[dict]:
     """Overlapping ranges merge, at their lowest similarity, if their source is the same."""
     merged, covered = [], 0
@@ -76,32 +77,47 @@ def similar_ranges(
     if _spaced(our_words) in _spaced(their_words):
         yield 0, len(our_words), 1.0
         return
-    width = passages.shingle_words
+    width, span = passages.shingle_words, passages.span
     ours, theirs = tokens or (exact_shingles(our_words, width), exact_shingles(their_words, width))
-    runs = list(_shared_runs(ours, theirs))
-    covered = 0
-    for number, first in enumerate(runs):
-        reach = bisect_left(runs, first.end + 2 * passages.span, key=lambda run: run.start)
-        for last in reversed(runs[number:reach]):
-            if last.end <= covered or last.end - first.start < passages.span:
+    first_place = dict(zip(reversed(theirs), range(len(theirs) - 1, -1, -1)))
+    runs = [run.span() for run in _RUN.finditer(bytes(map(first_place.__contains__, ours)))]
+    held_before = [0, *accumulate(end - start for start, end in runs)]
+    repeats = len(ours) - len(set(ours))
+    covered, shifts = 0, {}
+
+    def shift(number: int) -> int:
+        """So many places further on the source has most of a run's shingles."""
+        if number not in shifts:
+            start, end = runs[number]
+            own = list(map(sub, map(first_place.get, ours[start:end]), range(start, end)))
+            shifts[number] = own[0] if 2 * own.count(own[0]) >= len(own) else mode(own)
+        return shifts[number]
+
+    for first, (start, first_end) in enumerate(runs):
+        for last in reversed(range(first, bisect_left(runs, (first_end + 2 * span,)))):
+            end, held = runs[last][1], held_before[last + 1] - held_before[first]
+            if end <= covered or end - start < span:
                 break
-            our_set = set(ours[first.start : last.end])
-            their_set = set(theirs[max(0, first.start + first.shift) : last.end + last.shift])
+            # The gaps between the runs rule out most ranges before any set is built.
+            if held / max(held, end - start - repeats) < passages.similarity:
+                continue
+            our_set = set(ours[start:end])
+            their_set = set(theirs[max(0, start + shift(first)) : end + shift(last)])
             shared = len(our_set & their_set)
             similarity = shared / (len(our_set) + len(their_set) - shared)
             if similarity >= passages.similarity:
-                covered = last.end
-                yield first.start, last.end + passages.shingle_words - 1, similarity
-        if covered < first.end and first.end - first.start >= passages.span:
-            yield from _verbatim_spans(our_words, their_words, first, passages)
+                covered = end
+                yield start, end + width - 1, similarity
+        if covered < first_end and first_end - start >= span:
+            yield from _verbatim_spans(our_words, their_words, range(start, first_end), passages)
 
 
 def _verbatim_spans(
-    our_words: list[bytes], their_words: list[bytes], run: _Run, passages: Passages
+    our_words: list[bytes], their_words: list[bytes], run: range, passages: Passages
 ) -> Iterator[tuple[int, int, float]]:
     """In repetitive text no one shift may fit a whole run, so its spans are looked up singly."""
     source = _spaced(their_words)
-    for start in range(run.start, run.end - passages.span + 1):
+    for start in range(run.start, run.stop - passages.span + 1):
         end = start + passages.min_words
         if _spaced(our_words[start:end]) in source:
             yield start, end, 1.0
@@ -109,12 +125,3 @@ def _verbatim_spans(
 
 def _spaced(words: list[bytes]) -> bytes:
     return b" ".join([b"", *words, b""])
-
-
-def _shared_runs(ours: list[tuple], theirs: list[tuple]) -> Iterator[_Run]:
-    first_place = dict(zip(reversed(theirs), range(len(theirs) - 1, -1, -1)))
-    for run in re.finditer(b"\1+", bytes(map(first_place.__contains__, ours))):
-        start, end = run.span()
-        shifts = list(map(sub, map(first_place.get, ours[start:end]), range(start, end)))
-        is_even = shifts.count(shifts[0]) == len(shifts)
-        yield _Run(start, end, shifts[0] if is_even else mode(shifts))

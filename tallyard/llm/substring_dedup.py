@@ -21,16 +21,18 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.columns import evaluated_once
 from tallyard.functions.numbers import total
-from tallyard.llm.arrays import slices
+from tallyard.llm.arrays import hash_shingles, slices, split_words
 from tallyard.llm.compact_windows import (
     LINK,
     Passages,
+    concatenate_records,
     find_windows,
     first_hot_windows,
     join_intervals,
     link_windows,
     mark_crowded,
     of_first_documents,
+    place_windows,
     relay_of,
     split_hot_windows,
 )
@@ -39,7 +41,7 @@ from tallyard.llm.packets import PACKET_SCHEMA, pack, unpack
 from tallyard.llm.passage_check import confirmed_passages
 from tallyard.llm.rows import limit_arrow_batches, row_key, shard_count, texts_of, valid_text
 from tallyard.operators.joins import lookup, salted_join
-from tallyard.scratch import checkpoint
+from tallyard.scratch import checkpoint, releasing_shuffles
 
 TEXT_BYTES_PER_SHARD = 4 * 1024**2
 # A min-hash with this many windows is split. At most HOT_KEYS are, 8 MB of them; any other then
@@ -65,7 +67,8 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     """
     limit_arrow_batches(docs.sparkSession)
     rows = docs.select(row_key(), valid_text().alias("text"))
-    marked = lookup(rows, _repeated(docs, passages), ["key"], "left", few_match=True)
+    with releasing_shuffles(docs.sparkSession):
+        marked = lookup(rows, _repeated(docs, passages), ["key"], "left", few_match=True)
     removed = F.aggregate("passages", F.lit(0), lambda chars, p: chars + p["end"] - p["start"])
     return marked.withColumn("passages", F.coalesce("passages", F.array())).select(
         "key.doc_id",
@@ -143,16 +146,22 @@ def _windows(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[
     for batch in batches:
         ids, texts = batch["doc_id"].to_numpy(), batch["text"]
         if parts := [find_windows(ids[part], texts[part], passages) for part in slices(texts)]:
-            yield np.concatenate(parts)
+            yield concatenate_records(parts)
 
 
 def _hot_keys(texts: DataFrame, passages: Passages) -> np.ndarray:
     """The most frequent min-hashes. One that is alone in its batch gains nothing from a split."""
 
+    def min_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
+        for part in slices(texts):
+            tokens, offsets = hash_shingles(split_words(texts[part]), passages.shingle_words)
+            yield from (placed.key for placed in place_windows(tokens, offsets, passages))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for windows in _windows(batches, passages):
-            keys, counts = np.unique(windows["key"].astype(np.int64), return_counts=True)
-            yield pa.record_batch({"key": keys[counts > 1], "windows": counts[counts > 1]})
+        for batch in batches:
+            if parts := list(min_hashes(batch["text"])):
+                keys, counts = np.unique(np.concatenate(parts).view(np.int64), return_counts=True)
+                yield pa.record_batch({"key": keys[counts > 1], "windows": counts[counts > 1]})
 
     hottest = (
         texts.mapInArrow(count, "key long, windows long")

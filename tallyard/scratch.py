@@ -6,11 +6,15 @@ tasks that it was running.
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard import filesystem
 from tallyard.errors import SharedFolderError
+from tallyard.session import default_settings
+
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,3 +41,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, for the several steps that read them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop the shuffle files of a frame made in the block as soon as it is computed.
+
+    They otherwise stay until a garbage collection happens to find them, so a chain of checkpoints
+    needs the disk of all its steps together. Make frames that are computed repeatedly elsewhere.
+    """
+    return default_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"})

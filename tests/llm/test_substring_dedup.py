@@ -1,6 +1,7 @@
 """Passage dedup against planted passages and a table of all 50-word runs."""
 
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -22,6 +23,7 @@ from tallyard.llm.packets import pack
 from tallyard.llm.substring_dedup import remove_repeated_passages
 from tallyard.session import default_settings
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns, words
+from tests.shuffles import shuffle_files
 
 
 def assert_all_verbatim_repeats_are_cut(texts: dict[int, str], result) -> None:
@@ -213,6 +215,22 @@ def test_partial_copies_do_not_hide_a_near_copy(spark, rng, monkeypatch, request
     assert cut == repeated_words(texts)
 
 
+def test_finished_steps_leave_no_shuffle_files(spark, rng, monkeypatch):
+    frame_class, steps = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+    # Holding on to the steps keeps a garbage collection from tidying up after them.
+    monkeypatch.setattr(frame_class, "checkpoint", lambda own: steps.append(own) or checkpoint(own))
+    common = prose(rng, 80)
+    texts = [f"{prose(rng, 200)} {common}" for _ in range(20)]
+    before = shuffle_files(spark)
+    result = remove_repeated_passages(documents(spark, enumerate(texts)))
+    deadline = time.monotonic() + 10
+    while (left := shuffle_files(spark) - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert steps and not left
+    assert_all_verbatim_repeats_are_cut(dict(enumerate(texts)), result)
+
+
 def test_odd_rows(spark, rng):
     passage, refrain, long = prose(rng, 60), prose(rng, 60), prose(rng, 200_000)
     cases = [

@@ -37,3 +37,9 @@ def measured(spark: SparkSession) -> Iterator[Shuffled]:
                     shuffled.records += written["Shuffle Records Written"]
                     shuffled.size_bytes += written["Shuffle Bytes Written"]
                     shuffled.largest_read = max(shuffled.largest_read, read["Total Records Read"])
+
+
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The shuffle files that a local session has on disk just now."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
