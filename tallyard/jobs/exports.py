@@ -25,7 +25,7 @@ def ingest_log_store(
 ) -> None:
     """Turn a tree of text logs into the tables of lines and files that the named queries read.
 
-    Spark holds the list of the files that it reads in memory. Take a store with millions of them
+    Spark holds the list of large or compressed files in memory. Take a store with millions of them
     in several runs, each with a narrower ``pattern`` and a ``part`` name of its own; a rerun
     replaces only its part.
     """

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from tallyard import filesystem
 from tallyard.errors import MissingInputError
 from tallyard.operators.joins import lookup
-from tallyard.scratch import new_folder
+from tallyard.scratch import checkpoint, new_folder
 from tallyard.sinks.files import SUCCESS_MARKER, write_table
 from tallyard.sources.files import open_files, read_parquet, require
-from tallyard.sources.store_listing import list_matching
+from tallyard.sources.small_files import read_small_files
+from tallyard.sources.store_listing import find_folders, list_files, list_matching
 
 LINES_SCHEMA = "file_path string, line_no long, value string"
 LISTING_SCHEMA = "file_path string, size_bytes long, modified_at timestamp_ntz"
@@ -20,6 +22,9 @@ LISTING_SCHEMA = "file_path string, size_bytes long, modified_at timestamp_ntz"
 # Where YARN puts the logs below the root of a log store.
 TREE_PATTERN = "application_*/*.log"
 
+SMALL_FILE_BYTES = 4 * 1024**2
+_COMPRESSED = r"(?i)\.(br|bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zst|zstd)$"
+
 
 def read_logs(spark: SparkSession, location: str, numbered: bool = True) -> DataFrame:
     """Read ``(file_path, line_no, value)`` from wherever the logs are.
@@ -39,11 +44,30 @@ def read_logs(spark: SparkSession, location: str, numbered: bool = True) -> Data
 def read_text(spark: SparkSession, pattern: str, numbered: bool = True) -> DataFrame:
     """The lines of the matching text files, as ``file_path``, ``position`` from 1, and ``value``.
 
-    Every file is streamed, a large one by many tasks, and a line keeps its bytes even where they
-    are not UTF-8. As in a shell, names that start with a dot do not match.
+    Tasks list the files and read the small ones whole. Large and compressed ones are streamed by
+    Spark's reader, a large one by many tasks, as is a store that PyArrow cannot open. A line keeps
+    its bytes even where they are not UTF-8. As in a shell, names that start with a dot do not
+    match.
     """
-    lines = _scan(spark, pattern)
-    return _number_by_splits(lines) if numbered else lines.drop("split")
+
+    def finished(scan: DataFrame) -> DataFrame:
+        return _number_by_splits(scan) if numbered else scan.drop("split")
+
+    above, slash, names = pattern.rpartition("/")
+    if not (folders := find_folders(spark, above + slash or ".")):
+        return finished(_scan(spark, pattern))
+    location, size = F.col("location"), F.col("size_bytes")
+    files = _without_hidden(list_files(folders, names))
+    files = checkpoint(files.where((size > 0) & ~location.endswith("._COPYING_")))
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_small = (size <= min(SMALL_FILE_BYTES, split_bytes)) & ~location.rlike(_COMPRESSED)
+    if files.where(is_small).isEmpty():
+        return finished(_scan(spark, pattern))
+    lines = read_small_files(files.where(is_small), folders)
+    lines = lines if numbered else lines.drop("position")
+    for scan in _scan_files(spark, [file.location for file in files.where(~is_small).collect()]):
+        lines = lines.unionByName(finished(scan))
+    return lines
 
 
 def read_log_tree(spark: SparkSession, root: str, pattern: str = TREE_PATTERN) -> DataFrame:
@@ -104,8 +128,11 @@ def _folders_and_names(spark: SparkSession, pattern: str) -> tuple[str, str]:
 
 
 def _log_files(spark: SparkSession, folders: str, names: str, prefix: str = "") -> DataFrame:
+    return _without_hidden(list_matching(spark, folders, names, prefix))
+
+
+def _without_hidden(files: DataFrame) -> DataFrame:
     name = F.substring_index("location", "/", -1)
-    files = list_matching(spark, folders, names, prefix)
     return files.where(~name.startswith(".") & (name != SUCCESS_MARKER))
 
 
@@ -123,6 +150,15 @@ def _scan(spark: SparkSession, pattern: str) -> DataFrame:
     return lines
 
 
+def _scan_files(spark: SparkSession, files: list[str]) -> Iterator[DataFrame]:
+    """Scans like :func:`_scan`, which together cover just these files."""
+    hidden = {file for file in files if file.rpartition("/")[2].startswith("_")}
+    if literal := [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files if file not in hidden]:
+        yield _with_path(open_files(spark, "text", *literal), _source_path())
+    if hidden:
+        yield _scan_under_aliases(spark, sorted(hidden))
+
+
 def _scan_under_aliases(spark: SparkSession, files: list[str]) -> DataFrame:
     """Spark skips files whose names start with an underscore, so a Hadoop view renames them."""
     view = f"logs-{uuid.uuid4().hex}"

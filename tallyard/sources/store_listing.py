@@ -7,6 +7,7 @@ files and names that start with an underscore.
 import logging
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyard import filesystem
 from tallyard.errors import MissingInputError
+from tallyard.scratch import checkpoint
 
 FOLDER_PREFIX = "application_"
 FOLDERS_PER_TASK = 1_000
@@ -27,6 +29,13 @@ _FILES = pa.schema(zip(filesystem.File._fields, (pa.string(), pa.int64(), pa.int
 _log = logging.getLogger(__name__)
 
 
+class Folders(NamedTuple):
+    """A frame with a ``folder`` column, and what gives PyArrow's client and path for each."""
+
+    rows: DataFrame
+    locate: Callable[[str], tuple[fs.FileSystem, str]]
+
+
 def list_store(spark: SparkSession, root: str, hadoop_client: bool = False) -> DataFrame:
     """``(folder, name, size_bytes)`` for the files directly in the application folders of ``root``.
 
@@ -51,13 +60,35 @@ def list_store(spark: SparkSession, root: str, hadoop_client: bool = False) -> D
 
 def list_matching(spark: SparkSession, folders: str, names: str, prefix: str = "") -> DataFrame:
     """The rows of :func:`filesystem.list_files`, listed by tasks if PyArrow can open the store."""
-    found, stores = filesystem.list_folders(spark, folders), {}
+    if found := find_folders(spark, folders):
+        return list_files(found, names, prefix)
+    rows = [file._asdict() for file in filesystem.list_files(spark, folders, names, prefix)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _FILES))
+
+
+def find_folders(spark: SparkSession, pattern: str) -> Folders | None:
+    """The URIs of the folders that match a pattern, or None if PyArrow cannot open their store.
+
+    A wildcard in the last name, as in ``logs/application_*``, is expanded by tasks.
+    """
+    above, _, last = pattern.rstrip("/").rpartition("/")
+    in_tasks = bool(above) and "*" in last and last.count("{") == last.count("}")
+    found, stores = filesystem.list_folders(spark, f"{above}/" if in_tasks else pattern), {}
+    if in_tasks:
+        found = [filesystem.join(parent, "") for parent in found]
 
     def locate(folder: str) -> tuple[fs.FileSystem, str]:
         parent, _, name = folder.rpartition("/")
         store, base = stores[parent]
         return store, f"{base.rstrip('/')}/{name}"
 
+    def list_children(batches):
+        for parent in (name for batch in batches for name in batch["folder"].to_pylist()):
+            store, path = locate(parent)
+            entries = store.get_file_info(fs.FileSelector(path))
+            names = (own.base_name for own in entries if own.type == fs.FileType.Directory)
+            yield from _as_table([parent + name for name in names]).to_batches(FOLDERS_PER_TASK)
+
     try:
         for parent, folder in {folder.rpartition("/")[0]: folder for folder in found}.items():
             stores[parent] = arrow_store(spark, f"{parent}/")
@@ -66,13 +97,21 @@ def list_matching(spark: SparkSession, folders: str, names: str, prefix: str = "
             if store.get_file_info(path).type != fs.FileType.Directory:
                 raise NotADirectoryError(path)
     except (pa.ArrowException, OSError) as error:
-        _log.warning("Listing %s on one machine, as PyArrow cannot open it: %s", folders, error)
-        rows = [file._asdict() for file in filesystem.list_files(spark, folders, names, prefix)]
-        return spark.createDataFrame(pa.Table.from_pylist(rows, _FILES))
-    name = F.col("name")
+        _log.warning("Listing %s on one machine, as PyArrow cannot open it: %s", pattern, error)
+        return None
+    rows = spark.createDataFrame(_as_table(found))
+    if in_tasks:
+        name, wanted = F.substring_index("folder", "/", -1), filesystem.name_expression(spark, last)
+        rows = checkpoint(rows.mapInArrow(list_children, rows.schema).where(name.rlike(wanted)))
+    return Folders(rows, locate)
+
+
+def list_files(folders: Folders, names: str, prefix: str = "") -> DataFrame:
+    """The rows of :func:`filesystem.list_files`, listed by tasks."""
+    name, wanted = F.col("name"), filesystem.name_expression(folders.rows.sparkSession, names)
     return (
-        _list_folders(spark, found, locate)
-        .where(name.startswith(prefix) & name.rlike(filesystem.name_expression(spark, names)))
+        _list_folders(*folders)
+        .where(name.startswith(prefix) & name.rlike(wanted))
         .select(F.concat_ws("/", "folder", name).alias("location"), "size_bytes", "modified_ms")
     )
 
@@ -107,12 +146,17 @@ def _list_in_tasks(spark: SparkSession, store: fs.FileSystem, base: str) -> Data
         for entry in store.get_file_info(fs.FileSelector(base))
         if entry.type == fs.FileType.Directory and entry.base_name.startswith(FOLDER_PREFIX)
     ]
-    entries = _list_folders(spark, folders, lambda name: (store, f"{base.rstrip('/')}/{name}"))
+    rows = spark.createDataFrame(_as_table(folders))
+    entries = _list_folders(rows, lambda name: (store, f"{base.rstrip('/')}/{name}"))
     return entries.select(*_ENTRIES.names)
 
 
+def _as_table(folders: list[str]) -> pa.Table:
+    return pa.table({"folder": pa.array(folders, pa.string())})
+
+
 def _list_folders(
-    spark: SparkSession, folders: list[str], locate: Callable[[str], tuple[fs.FileSystem, str]]
+    folders: DataFrame, locate: Callable[[str], tuple[fs.FileSystem, str]]
 ) -> DataFrame:
     def list_folders(batches):
         for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
@@ -125,10 +169,10 @@ def _list_folders(
             columns = [[folder] * len(names), names, sizes, times]
             yield pa.record_batch(columns, schema=_DATED_ENTRIES)
 
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(len(folders) / FOLDERS_PER_TASK))
-    dealt = spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
+    cores = folders.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(folders.count() / FOLDERS_PER_TASK))
     schema = from_arrow_schema(_DATED_ENTRIES)
-    return dealt.repartition(tasks, "folder").mapInArrow(list_folders, schema)
+    return folders.repartition(tasks, "folder").mapInArrow(list_folders, schema)
 
 
 def _list_with_hadoop(spark: SparkSession, root: str) -> DataFrame:

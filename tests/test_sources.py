@@ -40,6 +40,46 @@ class TestTextLogs:
         assert len(lines) == sum(map(len, files.values()))
         assert all(line.value == str(line.position) for line in lines)
 
+    def test_many_small_files_take_few_tasks_and_no_central_listing(
+        self, spark, tmp_path, monkeypatch
+    ):
+        root = write_tree(tmp_path, {log_path(app): ["one", str(app)] for app in range(300)})
+        listed, list_folders = [], filesystem.list_folders
+
+        def recording_list(*arguments):
+            listed.extend(found := list_folders(*arguments))
+            return found
+
+        monkeypatch.setattr(filesystem, "list_folders", recording_list)
+        lines = logs.read_log_tree(spark, root)
+        assert len(listed) == 1 and not lines.inputFiles()
+        assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert set(rows_of(lines)) == {
+            (log_path(app).removeprefix("/logs"), *line)
+            for app in range(300)
+            for line in ((1, "one"), (2, str(app)))
+        }
+
+    @pytest.mark.parametrize("numbered", [True, False])
+    def test_whole_and_streamed_files_give_the_same_rows(
+        self, spark, tmp_path, monkeypatch, numbered
+    ):
+        folder = tmp_path / "a store" / "application_1_2"
+        folder.mkdir(parents=True)
+        # Made-up damage and odd line ends.
+        mark, text = "\ufeff".encode(), b"caf\xe9\r\r\n\x0b\x0c\x1c\xc2\x85\n\nlast\r"
+        contents = {"mark": mark, "marks": 2 * mark, "blank": mark + b"\n", "small": mark + text}
+        contents |= dict.fromkeys(["large", "a [1]{2}*+%41", "_large"], text * 10)
+        for name, content in contents.items():
+            (folder / f"{name}.log").write_bytes(content)
+        results = []
+        for limit in (0, 100, 1_000):
+            monkeypatch.setattr(logs, "SMALL_FILE_BYTES", limit)
+            lines = logs.read_text(spark, f"{folder.parent}/{logs.TREE_PATTERN}", numbered)
+            results.append(rows_of(lines.withColumn("value", F.hex("value"))))
+        assert len(results[0]) == 2 + 31 * 5
+        assert results[0] == results[1] == results[2]
+
     def test_invalid_bytes_cost_no_lines(self, spark, tmp_path):
         # Made-up damage: bytes that are not UTF-8, at the ends of the lines.
         (tmp_path / "damaged.log").write_bytes(b"\xff first line \xe6\nINFO \xf0\x9f\n\xc3")
