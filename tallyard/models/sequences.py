@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyard.analyses.parsing import timed
 from tallyard.functions.lines import component, log_level
 from tallyard.operators.joins import lookup
-from tallyard.operators.line_order import LineOrder
+from tallyard.operators.line_order import BLOCK_KEY, LineOrder
 from tallyard.operators.ranking import share_of
 from tallyard.scratch import checkpoint
 from tallyard.sinks.files import write_table
@@ -21,16 +21,17 @@ _TRANSITION = (*_PREVIOUS_KIND, *_KIND)
 
 
 def transition_counts(lines: DataFrame) -> DataFrame:
-    """Per file and pair of kinds, the ``count`` of its transitions. Repeats count once."""
+    """Per block of a file and pair of kinds, the ``count`` of transitions. Repeats count once."""
     kinds = timed(lines).select(
         "file_path", "line_no", log_level().alias("log_level"), component().alias("component")
     )
     return (
         LineOrder(lines)
-        .with_previous(kinds, _KIND)
+        .blocks_with_previous(kinds, _KIND)
         .where(F.col("previous_log_level").isNotNull())
-        .groupBy("file_path", *_TRANSITION)
+        .groupBy(*BLOCK_KEY, *_TRANSITION)
         .count()
+        .select("file_path", *_TRANSITION, "count")
     )
 
 

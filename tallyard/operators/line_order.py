@@ -1,16 +1,20 @@
 """Work that follows the order of the lines in a file, for files of any length."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyard.functions.numbers import total
 from tallyard.operators.joins import lookup, probably_in, surely_not_in
 
 BLOCK_LINES = 65_536
+# Spark sizes tasks by shuffled bytes, but log lines take many times those once they are unpacked.
+LINES_PER_TASK = 500_000
 
 # Paths share their first bytes, so the hash comes first to give the sort something to go by.
-_BLOCK_KEY = ("_block_hash", "file_path", "_block")
+BLOCK_KEY = ("_block_hash", "file_path", "_block")
 
 
 class LineOrder:
@@ -19,7 +23,8 @@ class LineOrder:
     One pass over the two key columns finds out which precautions the table needs. Repeats are
     normally dropped after the shuffle, for free; only in files where they overfill a block are
     they dropped before it as well. Likewise, only files longer than a block are parsed a second
-    time to find what carries over from block to block.
+    time to find what carries over from block to block. The pass also counts the lines, so that a
+    larger table is sorted by more tasks and not by larger ones.
 
     The methods take ``rows`` derived from ``lines``, with ``file_path`` and ``line_no`` unchanged.
     """
@@ -28,8 +33,9 @@ class LineOrder:
         self._block = F.floor(F.col("line_no") / BLOCK_LINES).alias("_block")
         blocks = lines.groupBy("file_path", self._block).count()
         is_overfull = F.col("count") > 4 * BLOCK_LINES
-        findings = blocks.agg(F.bool_or(is_overfull), F.bool_or(F.col("_block") != 0))
-        self._has_flooded_files, self._has_long_files = findings.first()
+        is_later = F.col("_block") != 0
+        findings = blocks.agg(F.bool_or(is_overfull), F.bool_or(is_later), total("count"))
+        self._has_flooded_files, self._has_long_files, self._line_count = findings.first()
         self._flooded_files = blocks.where(is_overfull).select("file_path")
         beyond_first_block = ~F.col("line_no").between(0, BLOCK_LINES - 1)
         self._long_files = lines.where(beyond_first_block).select("file_path")
@@ -46,6 +52,12 @@ class LineOrder:
         With ``among``, only lines that meet it count as earlier lines. Their ``columns`` must not
         be null. The new columns are null where no such line precedes.
         """
+        return self.blocks_with_previous(rows, columns, among).drop("_block_hash", "_block")
+
+    def blocks_with_previous(
+        self, rows: DataFrame, columns: Sequence[str], among: Column | None = None
+    ) -> DataFrame:
+        """:meth:`with_previous` with the :data:`BLOCK_KEY`, by which grouping needs no shuffle."""
         carried = {
             f"previous_{name}": F.col(name) if among is None else F.when(among, F.col(name))
             for name in columns
@@ -55,12 +67,14 @@ class LineOrder:
             openings = self._carried_into_blocks(rows, columns, among)
             blocked = blocked.unionByName(openings, allowMissingColumns=True)
             carried = {name: F.coalesce(name, own) for name, own in carried.items()}
-        in_block = Window.partitionBy(*_BLOCK_KEY).orderBy("line_no")
+        in_block = Window.partitionBy(*BLOCK_KEY).orderBy("line_no")
         return (
-            _hashed(blocked)
+            self._by_block(blocked)
             .select(
                 *rows.columns,
                 *(_last_before(value, in_block).alias(name) for name, value in carried.items()),
+                "_block_hash",
+                "_block",
                 _is_new_line(in_block).alias("_keep"),
             )
             .where("_keep")
@@ -82,18 +96,26 @@ class LineOrder:
             blocked = lookup(blocked, tails, ["file_path", "_block"], "left").select(
                 *rows.columns, home.alias("_block")
             )
-        in_block = Window.partitionBy(*_BLOCK_KEY).orderBy("line_no")
+        in_block = Window.partitionBy(*BLOCK_KEY).orderBy("line_no")
         so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         section = F.max(F.when(opens, F.col("line_no"))).over(so_far)
         return (
-            _hashed(blocked)
+            self._by_block(blocked)
             .withColumns({"_section": section, "_keep": _is_new_line(in_block)})
             .where("_keep")
-            .groupBy(*_BLOCK_KEY, "_section")
+            .groupBy(*BLOCK_KEY, "_section")
             .agg(*aggregates)
             .drop("_block_hash", "_block", "_section")
         )
 
+    def _by_block(self, blocked: DataFrame) -> DataFrame:
+        hashed = blocked.withColumn("_block_hash", F.xxhash64("file_path", "_block"))
+        if self._line_count <= LINES_PER_TASK:
+            return hashed
+        cores = blocked.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(self._line_count / LINES_PER_TASK / cores)
+        return hashed.repartition(waves * cores, *BLOCK_KEY)
+
     def _thinned(self, rows: DataFrame) -> DataFrame:
         if not self._has_flooded_files:
             return rows
@@ -133,10 +155,6 @@ class LineOrder:
         )
 
 
-def _hashed(blocked: DataFrame) -> DataFrame:
-    return blocked.withColumn("_block_hash", F.xxhash64("file_path", "_block"))
-
-
 def _is_new_line(in_block: WindowSpec) -> Column:
     """False for a repeat, and for the row without a number that carries values into the block."""
     return ~F.col("line_no").eqNullSafe(F.lag("line_no").over(in_block))

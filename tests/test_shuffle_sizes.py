@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyard.analyses.incidents import log_silences
 from tallyard.analyses.search import first_matches
 from tallyard.jobs.timeline_store import TimelineStore
+from tallyard.models.sequences import learn_and_score
 from tallyard.models.template_miner import TemplateMiner
+from tallyard.operators import line_order
 from tallyard.streaming.bursts import ErrorBursts
 from tallyard.streaming.tasks import TaskDurations
 from tallyard.streaming.timeline import AppTimeline
@@ -48,6 +50,22 @@ def test_templates_are_mined_without_shuffling_text(spark, long_lines, tmp_path)
     assert "shape#" not in plan_of(tagged, "formatted")
 
 
+@pytest.mark.parametrize("files", [200, 800])
+def test_more_lines_are_ordered_by_more_tasks(spark, tmp_path, monkeypatch, files):
+    monkeypatch.setattr(line_order, "LINES_PER_TASK", 1_000, raising=False)
+    path, line_no = F.floor(F.col("id") / 50).cast("string"), F.col("id") % 50
+    lines = spark.range(50 * files).select(path, line_no, F.lit(entry(0, "a: b")))
+    with measured(spark) as shuffled:
+        scores = learn_and_score(lines.toDF("file_path", "line_no", "value"), tmp_path).collect()
+    assert [row[1:] for row in scores] == [(49, 0, 0)] * files
+    assert shuffled.largest_read < 2_000
+
+
+def test_dealing_lines_to_more_tasks_shuffles_no_text(spark, long_lines, monkeypatch):
+    monkeypatch.setattr(line_order, "LINES_PER_TASK", 1_000)
+    test_silences_are_found_without_shuffling_text(spark, long_lines)
+
+
 @pytest.mark.parametrize("kind", [AppTimeline, ErrorBursts, TaskDurations, TimelineStore])
 def test_a_small_batch_does_not_shuffle_the_stored_applications(spark, tmp_path, kind):
     store = kind(spark, tmp_path)
