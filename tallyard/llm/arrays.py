@@ -90,13 +90,18 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all the bytes of each non-empty range."""
-    lengths = ends - starts
-    limb_counts = (lengths + 7) >> 3
-    owner, place = spread(limb_counts)
-    surplus_bits = 8 * np.maximum(8 * place + 8 - lengths[owner], 0)
-    limbs = eight_bytes_at(data)[starts[owner] + 8 * place] << surplus_bits.view(np.uint64)
-    terms = mix(limbs + place.view(np.uint64) * GOLDEN)
-    return mix(np.add.reduceat(terms, to_offsets(limb_counts)[:-1]) + lengths.view(np.uint64))
+    lengths, limbs = ends - starts, eight_bytes_at(data)
+
+    def limb(first: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        return limbs[first] << (8 * np.maximum(8 - remaining, 0)).view(np.uint64)
+
+    # Most ranges fit into their first eight bytes, and only the others have further terms.
+    sums, long = mix(limb(starts, lengths)), np.flatnonzero(lengths > 8)
+    owner, place = spread((lengths[long] - 1) >> 3)
+    owner, place = long[owner], place + 1
+    further = limb(starts[owner] + 8 * place, lengths[owner] - 8 * place)
+    np.add.at(sums, owner, mix(further + place.view(np.uint64) * GOLDEN))
+    return mix(sums + lengths.view(np.uint64))
 
 
 def split_words(texts: pa.Array) -> Words:

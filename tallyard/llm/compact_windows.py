@@ -273,14 +273,16 @@ def _wide_subtrees(ranks: np.ndarray, offsets: np.ndarray, span: int) -> np.ndar
     """
     subtrees = [np.empty((3, 0), np.int64)]
     ranks = np.append(ranks, np.uint64(0))
-    text_start, ends = offsets[:-1], np.column_stack([offsets[:-1], offsets[1:]])
-    while (is_wide := ends[:, 1] - ends[:, 0] >= span).any():
-        text_start, ends = text_start[is_wide], ends[is_wide]
-        lowest = np.minimum.reduceat(ranks[: ends[-1, 1] + 1], ends.ravel())[::2]
-        root = text_start + (lowest * _GATHER & _LOW_HALF).view(np.int64)
-        subtrees.append([ends[:, 0], root, ends[:, 1]])
-        ends = np.column_stack([ends[:, 0], root, root + 1, ends[:, 1]]).reshape(-1, 2)
-        text_start = text_start.repeat(2)
+    text_start, left, right = offsets[:-1], offsets[:-1], offsets[1:]
+    while len(wide := np.flatnonzero(right - left >= span).repeat(2)):
+        # Each subtree is listed twice, and then cut down to its left and its right child.
+        text_start, left, right = text_start[wide], left[wide], right[wide]
+        ends = left.copy()
+        ends[1::2] = right[1::2]
+        lowest = np.minimum.reduceat(ranks[: ends[-1] + 1], ends)[::2]
+        root = text_start[::2] + (lowest * _GATHER & _LOW_HALF).view(np.int64)
+        subtrees.append([ends[::2], root, ends[1::2]])
+        right[::2], left[1::2] = root, root + 1
     return np.concatenate(subtrees, axis=1)
 
 
@@ -318,12 +320,13 @@ def _share_a_run(ours: np.ndarray, theirs: np.ndarray, length: int) -> np.ndarra
     share = (ours == theirs).all(axis=1)
     differing = np.flatnonzero(~share)
     offsets = np.arange(8 * ours.shape[1] - length + 1)
+    narrow = np.uint32 if length < 32 else np.uint64
     for start in range(0, len(differing), _LINKS_AT_ONCE):
         pairs = differing[start : start + _LINKS_AT_ONCE]
         rows = np.arange(len(pairs))[:, None]
         # The lowest bit tells the side, so a common run sorts as two values that differ only there.
-        our_runs = _bits(ours[pairs], rows, offsets, length) << 1
-        their_runs = _bits(theirs[pairs], rows, offsets, length) << 1 | 1
+        our_runs = _bits(ours[pairs], rows, offsets, length).astype(narrow) << 1
+        their_runs = _bits(theirs[pairs], rows, offsets, length).astype(narrow) << 1 | 1
         both = np.sort(np.hstack([our_runs, their_runs]))
         share[pairs] = (both[:, :-1] ^ both[:, 1:] == 1).any(axis=1)
     return share

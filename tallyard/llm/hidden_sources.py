@@ -7,15 +7,9 @@ window with an open word meets all the different earlier contexts of its min-has
 that share no more than what is cut already have no open words, and cost linear time.
 """
 
-import hashlib
-import re
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import reduce
-from itertools import accumulate, combinations_with_replacement, compress, groupby, islice
-from operator import and_, or_
-from typing import NamedTuple
+from hashlib import blake2b
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyard.functions.numbers import total
-from tallyard.llm.arrays import hash_shingles, slices, split_words, to_offsets
+from tallyard.llm.arrays import hash_shingles, run_starts, slices, split_words, to_offsets
 from tallyard.llm.compact_windows import Passages, place_windows
 from tallyard.llm.packets import PACKET_SCHEMA, pack, pack_for, unpack
 from tallyard.llm.passage_check import similar_ranges
 from tallyard.llm.rows import row_key, shard_count, texts_of, valid_text
+from tallyard.llm.source_sieve import SOURCES_AT_ONCE, Sieve
 from tallyard.operators.joins import lookup
 from tallyard.scratch import checkpoint
 
@@ -37,8 +32,6 @@ TILE_CONTEXTS = 2_000
 _BYTES_PER_BUNDLE = 2 * 1024**2
 _ROWS_AT_ONCE = 2_000
 _ROUNDING = 0.01
-# So few are tried sooner than they are ruled out.
-_FEW_SOURCES = 16
 # A document's ``words`` from ``start`` on. ``flags`` marks those that may yet be cut, or is null.
 _PLACE = {"doc_id": pa.int64(), "start": pa.int32(), "words": pa.string(), "flags": pa.binary()}
 _STRETCHES = pa.schema(_PLACE)
@@ -59,16 +52,6 @@ _HELD = np.dtype(
 _SHARED = np.dtype([("number", "i4"), ("first_id", "i8")])
 
 
-class _Context(NamedTuple):
-    tile: int
-    doc_id: int
-    start: int
-    words: str
-    flags: bytes | None
-    is_source: bool
-    tokens: list[int]
-
-
 def further_ranges(
     crowded: DataFrame, verified: DataFrame, docs: DataFrame, passages: Passages
 ) -> DataFrame:
@@ -158,8 +141,9 @@ def _outlined(stretches: DataFrame, passages: Passages) -> DataFrame:
         return pa.table(pack_for(shared.compress(is_shared), bundle[is_shared], shards))
 
     def outline(bundle: pa.Table, packets: pa.Table) -> pa.Table:
-        rows = list(_outlines(bundle, unpack(packets, _SHARED), passages)) if len(packets) else []
-        return pa.Table.from_batches([_as_batch(rows, _OUTLINES)] if rows else [], _OUTLINES)
+        if not len(packets):
+            return _OUTLINES.empty_table()
+        return _outlines(bundle, unpack(packets, _SHARED), passages)
 
     def bundles() -> GroupedData:
         shard = F.pmod(F.xxhash64("stretch"), F.lit(len(shards)))
@@ -189,7 +173,7 @@ def _holders(
     return held, numbers
 
 
-def _outlines(bundle: pa.Table, answers: np.ndarray, passages: Passages) -> Iterator[tuple]:
+def _outlines(bundle: pa.Table, answers: np.ndarray, passages: Passages) -> pa.Table:
     """The context of each window: its words, less the ends that no other document has."""
     tokens, offsets = _tokens(bundle["words"], passages)
     different, numbers = np.unique(tokens, return_inverse=True)
@@ -202,22 +186,25 @@ def _outlines(bundle: pa.Table, answers: np.ndarray, passages: Passages) -> Iter
     keys, starts, counts = map(np.concatenate, zip(*placed))
     first, end = np.searchsorted(shared, [starts, starts + counts + passages.span - 1])
     lows, ends = shared.take(first, mode="clip"), shared[end - 1] + 1
-    owners = np.searchsorted(offsets, starts, "right") - 1
-    found = [owners, keys.view(np.int64), lows - offsets[owners], ends - offsets[owners]]
     has_room = (first < end) & (ends - lows >= passages.span)
-
-    rows = bundle.select(["doc_id", "stretch", "flags"]).to_pylist()
-    for owner in np.unique(owners[has_room]):
-        row, own = rows[owner], slice(offsets[owner], offsets[owner + 1])
-        row["tokens"], row["is_open"] = tokens[own].data, b""
-        if row["flags"]:
+    keys, lows, ends = keys[has_room].view(np.int64), lows[has_room], ends[has_room]
+    parts = map(tokens.data.__getitem__, map(slice, lows.tolist(), ends.tolist()))
+    digests = [blake2b(part, digest_size=16).digest() for part in parts]
+    owners = np.searchsorted(offsets, lows, "right") - 1
+    lows, highs = lows - offsets[owners], ends - offsets[owners] + passages.shingle_words - 1
+
+    is_open = bundle["flags"].fill_null(b"").to_pylist()
+    for owner in np.unique(owners).tolist():
+        if is_open[owner]:
+            own = slice(offsets[owner], offsets[owner + 1])
             hopeful = _hopeful_words(tokens[own], is_seen[own], passages)
-            row["is_open"] = (hopeful & np.frombuffer(row["flags"], bool)).tobytes()
-    for owner, min_hash, low, end in zip(*(column[has_room].tolist() for column in found)):
-        row, high = rows[owner], end + passages.shingle_words - 1
-        digest = hashlib.blake2b(row["tokens"][low:end], digest_size=16).digest()
-        flags = is_open if 1 in (is_open := row["is_open"][low:high]) else None
-        yield min_hash, row["doc_id"], row["stretch"], low, high, digest, flags
+            is_open[owner] = (hopeful & np.frombuffer(is_open[owner], bool)).tobytes()
+    flags = [
+        part if 1 in (part := is_open[owner][low:high]) else None
+        for owner, low, high in zip(owners.tolist(), lows.tolist(), highs.tolist())
+    ]
+    places = bundle.select(["doc_id", "stretch"]).take(owners).columns
+    return pa.table([keys, *places, lows, highs, digests, flags], schema=_OUTLINES)
 
 
 def _hopeful_words(tokens: np.ndarray, is_seen: np.ndarray, passages: Passages) -> np.ndarray:
@@ -255,9 +242,12 @@ def _contexts(outlines: DataFrame, stretches: DataFrame) -> DataFrame:
     """Fill in the words of some outlines."""
 
     def cut_out(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for row in batch.to_pylist():
+        fields = batch["wanted"].flatten().flatten()
+        wanted = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in fields))
+        rows = batch.select(["doc_id", "start", "words"]).to_pylist()
+        for row, count in zip(rows, batch["wanted"].value_lengths().to_pylist()):
             words = row["words"].encode().split()
-            for tile, low, high, *roles in map(dict.values, row["wanted"]):
+            for tile, low, high, *roles in islice(wanted, count):
                 yield tile, row["doc_id"], row["start"] + low, b" ".join(words[low:high]), *roles
 
     outline = F.struct("tile", "low", "high", "flags", "is_source")
@@ -293,109 +283,49 @@ def _in_tiles(contexts: DataFrame) -> DataFrame:
 
 def _search_tiles(tiles: pa.Table, passages: Passages) -> pa.Table:
     tiles = tiles.sort_by([(name, "ascending") for name in ("tile", "doc_id", "start", "words")])
-    words = split_words(tiles["words"].combine_chunks())
-    hashes, offsets = hash_shingles(words, passages.shingle_words)
-    tokens = (own.tolist() for own in np.split(hashes, offsets[1:-1]))
-    contexts = map(_Context, *(tiles[name].to_pylist() for name in _CONTEXTS.names), tokens)
-    found = [
-        dict(zip(_RANGES.names, own))
-        for _, tile in groupby(contexts, key=lambda context: context.tile)
-        for own in _search(list(tile), passages)
-    ]
+    found = [dict(zip(_RANGES.names, own)) for own in _search(tiles, passages)]
     return pa.Table.from_pylist(found, _RANGES)
 
 
-def _search(tile: list[_Context], passages: Passages) -> Iterator[tuple]:
-    """Try each open context against the earlier sources, for as long as one could cut more."""
-    sources = [context for context in tile if context.is_source]
-    seekers = [context for context in tile if context.flags]
-    # A set of sources is an integer with a bit for each.
-    holders = dict.fromkeys(set().union(*(context.tokens for context in seekers)), 0)
-    for number, source in enumerate(sources):
-        for token in holders.keys() & source.tokens:
-            holders[token] |= 1 << number
-
-    for context in seekers:
-        is_open, held = bytearray(context.flags), [holders[token] for token in context.tokens]
-        untried = (1 << bisect_left(sources, context.doc_id, key=lambda own: own.doc_id)) - 1
-        untried = untried and untried & _around_open_words(held, is_open, passages)
-        untried = untried and untried & _with_a_run(held, passages.shared_run)
-        ours, is_sifted = context.words.encode().split(), False
-        while untried:
-            bit = untried & -untried
-            untried ^= bit
-            source, before = sources[bit.bit_length() - 1], is_open.count(1)
-            theirs, tokens = source.words.encode().split(), (context.tokens, source.tokens)
-            for start, end, _ in similar_ranges(ours, theirs, passages, tokens):
-                is_open[start:end] = bytes(end - start)
-            if is_open.count(1) < before:
-                our_range = context.start, context.start + len(ours)
-                their_range = source.start, source.start + len(theirs)
-                yield context.doc_id, source.doc_id, *our_range, *their_range
-                untried, is_sifted = untried & _around_open_words(held, is_open, passages), False
-            elif untried.bit_count() > 2 and not is_sifted:
-                untried, is_sifted = _sifted(untried, context.tokens, held, is_open, passages), True
-            elif untried.bit_count() > _FEW_SOURCES:
-                is_held = [own & bit for own in held]
-                if not _holds_enough(context.tokens, is_held, is_open, passages):
-                    # Nor does any source that holds just the same of these tokens.
-                    untried &= reduce(or_, (~own if own & bit else own for own in set(held)))
-
-
-def _holds_enough(
-    tokens: list[int], is_held: list[int], is_open: bytearray, passages: Passages
-) -> bool:
-    """Whether the tokens that a source holds could make a range with an open word similar."""
-    runs = [run.span() for run in re.finditer(b"\1+", bytes(map(bool, is_held)))]
-    held = set(compress(tokens, is_held))
-    for (start, _), (_, end) in combinations_with_replacement(runs, 2):
-        if end - start >= passages.span and 1 in is_open[start : end + passages.shingle_words - 1]:
-            ours = set(tokens[start:end])
-            if len(ours & held) / len(ours) >= passages.similarity:
-                return True
-    return False
-
-
-def _sifted(
-    sources: int, tokens: list[int], held: list[int], is_open: bytearray, passages: Passages
-) -> int:
-    """Those ``sources`` whose own tokens make an open word hopeful, all examined at once."""
-    size = (sources.bit_length() + 7) // 8
-    packed = b"".join((own & sources).to_bytes(size, "little") for own in (sources, *held))
-    bits = np.frombuffer(packed, np.uint8).reshape(-1, size)
-    numbers = np.flatnonzero(np.unpackbits(bits[0], bitorder="little"))
-    is_held = (bits[1:, numbers >> 3] & (1 << (numbers & 7)).astype(np.uint8)) > 0
-    is_single = np.array(list(map(Counter(tokens).get, tokens)))[:, None] == 1
-    gains = np.where(is_held, 1 - passages.similarity, -passages.similarity * is_single)
-    sums = gains.cumsum(axis=0)
-    best_later = np.maximum.accumulate(np.where(is_held, sums, -np.inf)[::-1])[::-1]
-    lasts = _earliest_lasts(len(held), is_open, passages)
-    before = np.where(is_held, sums - gains, np.inf)[: len(lasts)]
-    is_hopeful = (best_later[lasts] >= before - _ROUNDING).any(axis=0)
-    return sum(1 << number for number in numbers[is_hopeful].tolist())
-
-
-def _around_open_words(held: list[int], is_open: bytearray, passages: Passages) -> int:
-    """The sources that hold the first and the last token of a long range with an open word."""
-    held_later = list(accumulate(reversed(held), or_))[::-1]
-    lasts = _earliest_lasts(len(held), is_open, passages)
-    return reduce(or_, map(and_, held, map(held_later.__getitem__, lasts)), 0)
-
-
-def _earliest_lasts(tokens: int, is_open: bytearray, passages: Passages) -> list[int]:
-    """For each token from which a long range can reach an open word, the first that can end it."""
-    span, width = passages.span, passages.shingle_words
-    firsts = range(min(is_open.rfind(1), tokens - span) + 1)
-    return [max(first + span, is_open.find(1, first) - width + 2) - 1 for first in firsts]
-
-
-def _with_a_run(held: list[int], length: int) -> int:
-    """The sources that hold so many tokens in a row."""
-    known = 1
-    while known < length:
-        step = min(known, length - known)
-        held, known = list(map(and_, held, held[step:])), known + step
-    return reduce(or_, held, 0)
+def _search(tiles: pa.Table, passages: Passages) -> Iterator[tuple]:
+    """Try each open context against its tile's earlier sources, while one could cut more."""
+    tile, ids, starts, is_source = (
+        tiles[name].to_numpy() for name in ("tile", "doc_id", "start", "is_source")
+    )
+    sieve = Sieve(tile, *_tokens(tiles["words"], passages), passages)
+    for is_open, flags in zip(sieve.is_open, tiles["flags"].to_pylist()):
+        if flags:
+            is_open[: len(flags)] = np.frombuffer(flags, bool)
+
+    def trial(seeker: int, source: int) -> tuple | None:
+        ours, theirs = (tiles["words"][row].as_py().encode().split() for row in (seeker, source))
+        is_open, before = sieve.is_open[seeker], sieve.is_open[seeker].sum()
+        for start, end, _ in similar_ranges(ours, theirs, passages):
+            is_open[start:end] = False
+        if is_open.sum() == before:
+            return None
+        our_range = starts[seeker], starts[seeker] + len(ours)
+        return ids[seeker], ids[source], *our_range, starts[source], starts[source] + len(theirs)
+
+    # Among all sources, a context's own are those from ``first`` up to ``end``.
+    all_sources, sources_before = np.flatnonzero(is_source), to_offsets(is_source)[:-1]
+    first = np.maximum.accumulate(sources_before * run_starts(tile))
+    end = np.maximum.accumulate(sources_before * run_starts(tile, ids))
+    for done in range(0, (end - first).max(), SOURCES_AT_ONCE):
+        seekers = np.flatnonzero((first + done < end) & sieve.is_open.any(axis=1))
+        numbers = first[seekers, None] + done + np.arange(SOURCES_AT_ONCE)
+        untried = np.where(numbers < end[seekers, None], all_sources.take(numbers, mode="clip"), -1)
+        while len(seekers):
+            untried[~sieve.hopeful(seekers, untried)] = -1
+            for row in np.flatnonzero((untried >= 0).any(axis=1)):
+                for column in np.flatnonzero(untried[row] >= 0):
+                    source, untried[row, column] = untried[row, column], -1
+                    if found := trial(seekers[row], source):
+                        yield found
+                        # With fewer words open, the other sources are sifted again.
+                        break
+            goes_on = (untried >= 0).any(axis=1) & sieve.is_open[seekers].any(axis=1)
+            seekers, untried = seekers[goes_on], untried[goes_on]
 
 
 def _flat_map(rows: DataFrame, rows_of: Callable, schema: pa.Schema) -> DataFrame:

@@ -20,16 +20,21 @@ def pack(records: np.ndarray, field: str, shards: range, salt: int = 0) -> pa.Re
 def pack_for(records: np.ndarray, shard: np.ndarray, shards: range) -> pa.RecordBatch:
     """One packet for each shard, given every record's ``shard`` as a place among the ``shards``."""
     order = shard.astype(np.min_scalar_type(len(shards))).argsort(kind="stable")
-    rows = records.view(np.uint8).reshape(-1, records.itemsize)[order]
+    rows = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
     bounds = np.append(np.flatnonzero(run_starts(shard[order])), len(rows))
     is_used = rows != 0
     places = np.packbits(is_used, axis=1)
-    sizes = np.bitwise_count(places).sum(axis=1)
+    place_bounds = bounds * places.shape[1]
+    sizes = np.add.reduceat(np.bitwise_count(places).ravel(), place_bounds[:-1], dtype=np.int64)
+    # Arrow picks out the bytes twice as fast as NumPy does.
+    bitmap = pa.py_buffer(np.packbits(is_used, bitorder="little"))
+    mask = pa.Array.from_buffers(pa.bool_(), rows.size, [None, bitmap])
+    content = pa.array(rows.ravel()).filter(mask).to_numpy()
     return pa.record_batch(
         {
             "shard": shards.start + shard[order[bounds[:-1]]],
-            "places": from_utf8(places.ravel(), bounds * places.shape[1]).cast(pa.binary()),
-            "content": from_utf8(rows[is_used], to_offsets(sizes)[bounds]).cast(pa.binary()),
+            "places": from_utf8(places.ravel(), place_bounds).cast(pa.binary()),
+            "content": from_utf8(content, to_offsets(sizes)).cast(pa.binary()),
         }
     )
 

@@ -3,7 +3,7 @@
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, count
 from operator import sub
 from statistics import mode
 
@@ -62,15 +62,11 @@ def _without_overlaps(found: list[tuple[int, int, int, float]]) -> list[dict]:
 
 
 def similar_ranges(
-    our_words: list[bytes],
-    their_words: list[bytes],
-    passages: Passages,
-    tokens: tuple[list[int], list[int]] | None = None,
+    our_words: list[bytes], their_words: list[bytes], passages: Passages
 ) -> Iterator[tuple[int, int, float]]:
     """Long ranges of our words that begin and end with shared shingles and are similar enough.
 
     From each run of shared shingles, the farthest run within two spans that qualifies is taken.
-    Both sides' hashed shingles, if given as ``tokens``, make for a quicker trial.
     """
     if len(our_words) < passages.min_words:
         return
@@ -78,9 +74,12 @@ def similar_ranges(
         yield 0, len(our_words), 1.0
         return
     width, span = passages.shingle_words, passages.span
-    ours, theirs = tokens or (exact_shingles(our_words, width), exact_shingles(their_words, width))
-    first_place = dict(zip(reversed(theirs), range(len(theirs) - 1, -1, -1)))
-    runs = [run.span() for run in _RUN.finditer(bytes(map(first_place.__contains__, ours)))]
+    # A shingle goes by its first place in the source, or else by a number beyond the source's end.
+    number_of, numbers = {}.setdefault, count()
+    theirs = list(map(number_of, exact_shingles(their_words, width), numbers))
+    ours = list(map(number_of, exact_shingles(our_words, width), numbers))
+    source_end = len(theirs)
+    runs = [run.span() for run in _RUN.finditer(bytes([own < source_end for own in ours]))]
     held_before = [0, *accumulate(end - start for start, end in runs)]
     repeats = len(ours) - len(set(ours))
     covered, shifts = 0, {}
@@ -89,7 +88,7 @@ def similar_ranges(
         """So many places further on the source has most of a run's shingles."""
         if number not in shifts:
             start, end = runs[number]
-            own = list(map(sub, map(first_place.get, ours[start:end]), range(start, end)))
+            own = list(map(sub, ours[start:end], range(start, end)))
             shifts[number] = own[0] if 2 * own.count(own[0]) >= len(own) else mode(own)
         return shifts[number]
 
